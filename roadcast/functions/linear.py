@@ -24,10 +24,3 @@ def predicted_class(weights: Sql, features: Sql) -> Sql:
 def index_of_max(values: Sql) -> Sql:
     """The index, from 0, of the first largest element."""
     return let("values", values, "int(array_position(values, array_max(values)) - 1)")
-
-
-def log_loss(weights: Sql, features: Sql, label: Sql) -> Sql:
-    """Minus the natural log of the softmax probability of `label`."""
-    partition = "aggregate(scores, 0D, (total, score) -> total + exp(score - top))"
-    loss = let("top", "array_max(scores)", f"top - scores[{label}] + ln({partition})")
-    return let("scores", margins(weights, features), loss)

@@ -40,12 +40,12 @@ def congestion_episodes(stats: DataFrame) -> DataFrame:
         "avg_speed AS min_speed",
         f"NOT {_CONGESTED} AS cleared",
     )
-    adjacent = f"first_minute = {add_minutes('previous.first_minute', 'previous.n_minutes')}"
     episodes = merge_runs(
         pieces,
         key="monitor_id",
         order=["first_minute"],
-        continues=adjacent,
+        head="first_minute",
+        tail=add_minutes("first_minute", "n_minutes"),
         measures=[
             "min(first_minute) AS first_minute",
             "sum(n_minutes) AS n_minutes",

@@ -7,8 +7,7 @@ from roadcast.functions.clock import HOUR, period_start
 from roadcast.functions.speed import is_congested_class, speed_class
 from roadcast.functions.sql import aggregate, share
 from roadcast.operators import features, registry
-from roadcast.operators.forecasting import score_with_usable_models
-from roadcast.operators.samples import labelled_samples
+from roadcast.operators.forecasting import score_history
 from roadcast.workspace import materialize
 
 IS_JAM = is_congested_class("label")
@@ -63,9 +62,8 @@ def compare_model_versions(stats: DataFrame, runs: DataFrame, saved: DataFrame)
     """Score every usable version of a target's model on all of the target's minutes."""
     run = ["run_id", "target_id"]
     versions = registry.load_models(registry.accept_models(runs), saved)
-    samples = labelled_samples(versions.selectExpr(*run, "monitors"), stats)
     scores = aggregate(
-        score_with_usable_models(samples, runs, saved),
+        score_history(versions.selectExpr(*run, "monitors"), features.speed_series(stats), versions),
         run,
         "count(*) AS n_samples",
         "count_if(prediction = label) AS n_correct",

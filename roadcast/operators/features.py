@@ -16,7 +16,7 @@ grows with the length of the history.
 from pyspark.sql import DataFrame
 
 from roadcast.defaults import FILL_SPEED, LAGS
-from roadcast.functions.clock import MINUTE, add_minutes, minutes_between, period_number, period_start
+from roadcast.functions.clock import MINUTE, add_minutes, period_number, period_start
 from roadcast.functions.speed import mean_speed, speed_class
 from roadcast.functions.sql import Sql, aggregate, let
 from roadcast.workspace import parallelism
@@ -24,7 +24,7 @@ from roadcast.workspace import parallelism
 # At most 63, so that any choice of a block's minutes fits the bits of one BIGINT.
 BLOCK_MINUTES = 60
 
-_PANEL_COLUMNS = ("block_start", "width", "speeds", "own_speeds")
+_PANEL_COLUMNS = ("block_start", "width", "speeds", "own_speeds", "place")
 
 
 def speed_series(stats: DataFrame, lags: int = LAGS) -> DataFrame:
@@ -94,12 +94,13 @@ def fill_missing_speed(
 def attach_label(panels: DataFrame, lags: int = LAGS) -> DataFrame:
     """Repeat each panel for every `minute_ts` of its block in which the target has a speed.
 
-    Adds that `speed`, its class as `label`, and the target's `previous_speed`. None is ever filled.
+    Adds the minute's `place` in the block, that `speed`, its class as `label`, and the target's
+    `previous_speed`. These speeds are never filled in.
     """
     minutes = f"posexplode(slice(own_speeds, {lags + 1}, {BLOCK_MINUTES})) AS (place, speed)"
     measured = panels.selectExpr("*", minutes).where("speed IS NOT NULL")
     return measured.selectExpr(
-        "* EXCEPT (place)",
+        "*",
         f"{add_minutes('block_start', 'place')} AS minute_ts",
         f"{speed_class('speed')} AS label",
         f"own_speeds[place + {lags - 1}] AS previous_speed",
@@ -107,16 +108,9 @@ def attach_label(panels: DataFrame, lags: int = LAGS) -> DataFrame:
 
 
 def assemble_features(rows: DataFrame, lags: int = LAGS) -> DataFrame:
-    """Replace each row's panel by `features`, the vector for the row's `minute_ts`."""
-    place = f"int({minutes_between('block_start', 'minute_ts')})"
-    return rows.selectExpr(
-        f"* EXCEPT ({', '.join(_PANEL_COLUMNS)})", f"{feature_vector(place, lags)} AS features"
-    )
-
-
-def feature_vector(place: Sql | int, lags: int = LAGS) -> Sql:
-    """The slice of a panel that predicts the minute `place` minutes after its `block_start`."""
-    return f"slice(speeds, {place} * width + 1, {lags} * width)"
+    """Replace each row's panel by `features`, the vector for the minute at `place` in the block."""
+    vector = f"slice(speeds, place * width + 1, {lags} * width) AS features"
+    return rows.selectExpr(f"* EXCEPT ({', '.join(_PANEL_COLUMNS)})", vector)
 
 
 def count_missing(speeds: Sql) -> Sql:
@@ -141,9 +135,7 @@ def features_at(
     minutes = (
         panels.selectExpr("*", f"explode(sequence(0, {BLOCK_MINUTES - 1})) AS place")
         .where("getbit(places, place) = 1")
-        .selectExpr(
-            "* EXCEPT (place, places)", f"{add_minutes('block_start', 'place')} AS minute_ts"
-        )
+        .selectExpr("* EXCEPT (places)", f"{add_minutes('block_start', 'place')} AS minute_ts")
     )
     vectors = assemble_features(minutes, lags)
     counted = vectors.selectExpr("*", f"{count_missing('features')} AS n_filled")

@@ -2,14 +2,17 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadcast.defaults import LAGS
+from roadcast.defaults import CLASSES, LAGS
 from roadcast.functions.clock import MINUTE, add_minutes, instant, period_start
 from roadcast.functions.linear import predicted_class
 from roadcast.functions.speed import class_speed, congestion_verdict, mean_speed, speed_class
 from roadcast.functions.sql import aggregate
-from roadcast.operators import features, registry
+from roadcast.operators import features, registry, softmax
 from roadcast.operators.samples import history_range, minute_between
 from roadcast.workspace import materialize
 
@@ -59,15 +62,11 @@ def backtest_forecasts(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> D
 
     Minutes whose model is unusable have no row; an older model never stands in.
     """
-    block_seconds = features.BLOCK_MINUTES * MINUTE
-    series = features.speed_series(stats)
-    blocks = stats.selectExpr(
-        "monitor_id AS target_id", f"{period_start('minute_ts', block_seconds)} AS block_start"
-    )
-    periods = registry.periods_by_block(blocks, runs, block_seconds).drop("model_path")
-    panels = features.fill_missing_speed(features.lagged_speeds(periods, series))
-    served = features.attach_label(panels).where(registry.in_service_at("minute_ts"))
-    return score_with_usable_models(features.assemble_features(served), runs, saved).selectExpr(
+    series = materialize(features.speed_series(stats))
+    blocks = series.selectExpr("monitor_id AS target_id", "block_start")
+    periods = registry.periods_by_block(blocks, runs, features.BLOCK_MINUTES * MINUTE)
+    scored = score_history(periods, series, registry.load_models(runs, saved))
+    return scored.where(registry.in_service_at("minute_ts")).selectExpr(
         "target_id",
         "minute_ts",
         "run_id",
@@ -77,12 +76,27 @@ def backtest_forecasts(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> D
     )
 
 
-def score_with_usable_models(vectors: DataFrame, runs: DataFrame, saved: DataFrame) -> DataFrame:
-    """Add `prediction` to rows with `features` and a `run_id`, dropping those without a model."""
-    models = registry.load_models(runs, saved).selectExpr("target_id", "run_id", "weights")
-    return vectors.join(models, ["target_id", "run_id"]).selectExpr(
-        "* EXCEPT (weights)", f"{predicted_class('weights', 'features')} AS prediction"
-    )
+def score_history(lists: DataFrame, series: DataFrame, models: DataFrame) -> DataFrame:
+    """The `prediction` and `label` of every measured minute, for the lists whose run has a model.
+
+    Here all minutes of a block are wanted, so a panel and its weights go to NumPy once for sixty
+    predictions. That is several times faster than evaluating `predicted_class` for each minute.
+    """
+    run = ["target_id", "run_id"]
+    panels = features.lagged_speeds(lists, series).where("own_speeds IS NOT NULL")
+    weighted = features.fill_missing_speed(panels).join(models.selectExpr(*run, "weights"), run)
+    predict = F.arrow_udf(_predict_blocks, "ARRAY<INT>")
+    scored = weighted.withColumn("predictions", predict("speeds", "width", F.flatten("weights")))
+    return features.attach_label(scored).selectExpr("*", "predictions[place] AS prediction")
+
+
+def _predict_blocks(panels: pa.Array, widths: pa.Array, models: pa.Array) -> pa.Array:
+    predictions = []
+    for speeds, width, model in zip(panels, widths.to_numpy(), models):
+        weights = model.values.to_numpy().reshape(CLASSES, -1)
+        vectors = sliding_window_view(speeds.values.to_numpy(), weights.shape[1])[::width]
+        predictions.append(softmax.margins(weights, vectors).argmax(axis=1).astype("int32"))
+    return pa.array(predictions, pa.list_(pa.int32()))
 
 
 def multi_step_forecast(

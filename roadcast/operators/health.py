@@ -44,7 +44,8 @@ def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
         slice_seconds=DAY,
         keep=f"{n_minutes} >= {min_minutes:d}",
     )
-    ranks = _feed_minute_ranks(stats)
+    # Reading the speed here as well lets both uses of `stats` share one scan and shuffle.
+    ranks = _feed_minute_ranks(speeds.where("monitor_id IS NOT NULL AND speed IS NOT NULL"))
     return (
         gaps.selectExpr("*", "previous.minute_ts AS last_seen")
         .join(ranks.selectExpr("minute_ts AS last_seen", "rank AS rank_before"), "last_seen")
@@ -91,7 +92,8 @@ def stuck_monitors(
         ),
         key="monitor_id",
         order=["first_ts", "speed"],
-        continues="speed = previous.speed",
+        head="speed",
+        tail="speed",
         measures=[
             "min(first_ts) AS first_ts",
             "max(last_ts) AS last_ts",

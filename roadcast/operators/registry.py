@@ -66,7 +66,7 @@ def periods_by_block(blocks: DataFrame, runs: DataFrame, block_seconds: int) ->
     These are the ones that begin inside the block, and the last one that began before it. An as-of
     join then becomes an equi-join on the block, instead of a range join with all of a target's runs.
     """
-    period = "struct(valid_from, run_id, valid_to, model_path, monitors) AS period"
+    period = "struct(valid_from, run_id, valid_to, monitors) AS period"
     starting = service_periods(runs).selectExpr(
         "target_id", f"{period_start('valid_from', block_seconds)} AS block_start", period
     )

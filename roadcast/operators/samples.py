@@ -33,7 +33,13 @@ def labelled_samples(
     The columns are the keys of `lists`, `minute_ts`, `features`, `label`, `speed` and
     `previous_speed`. With `fill=None`, missing features stay null.
     """
-    series = features.speed_series(stats, lags)
+    return samples_of_series(lists, features.speed_series(stats, lags), lags, fill)
+
+
+def samples_of_series(
+    lists: DataFrame, series: DataFrame, lags: int = LAGS, fill: float | None = FILL_SPEED
+) -> DataFrame:
+    """`labelled_samples` from series that were packed with the same `lags`."""
     panels = features.lagged_speeds(lists, series, lags + features.BLOCK_MINUTES)
     if fill is not None:
         panels = features.fill_missing_speed(panels, fill=fill)

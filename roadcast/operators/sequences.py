@@ -50,7 +50,8 @@ def merge_runs(
     pieces: DataFrame,
     key: str,
     order: Sequence[str],
-    continues: Sql,
+    head: Sql,
+    tail: Sql,
     measures: Sequence[Sql],
     slice_seconds: Sequence[int],
     keep: Sql,
@@ -60,14 +61,12 @@ def merge_runs(
     Args:
         pieces: rows that each describe a run of length one.
         order: starts with the piece's first timestamp and is unique within a key.
-        continues: whether a piece extends the one before it, which it sees as `previous`.
+        head, tail: a piece extends the one before it if its head equals that one's tail.
         measures: aggregates that rebuild every column but `key` from the pieces of a run.
         slice_seconds: lengths of the slices to merge within, each a multiple of the one before.
     """
     runs = pieces.selectExpr("*", "true AS opens_slice", "true AS closes_slice")
-    piece = f"struct({', '.join(runs.columns)})"
     window = f"OVER (PARTITION BY {key}, time_slice, settled ORDER BY {', '.join(order)})"
-    extends = f"coalesce(previous.closes_slice AND opens_slice AND ({continues}), false)"
     whole_history = "'all'"
     for time_slice in [*(period_number(order[0], n) for n in slice_seconds), whole_history]:
         # A run that touches neither end of its slice is final, and passes through on its own.
@@ -75,18 +74,25 @@ def merge_runs(
             "*",
             f"{time_slice} AS time_slice",
             f"if(opens_slice OR closes_slice, NULL, {order[0]}) AS settled",
+            f"if(opens_slice, {head}, NULL) AS head",
+            f"if(closes_slice, {tail}, NULL) AS tail",
         )
         linked = sliced.selectExpr(
-            "*", f"lag({piece}) {window} AS previous", f"lead(true) {window} IS NULL AS is_last"
+            "*",
+            f"(lag(tail) {window} = head) IS TRUE AS extends",
+            f"lead(head) {window} = tail AS is_extended",
+            f"opens_slice AND lag(true) {window} IS NULL AS is_first",
+            f"closes_slice AND lead(true) {window} IS NULL AS is_last",
         )
-        numbered = linked.selectExpr("*", f"count_if(NOT {extends}) {window} AS run")
-        runs = aggregate(
-            numbered,
+        relevant = linked.where(f"extends OR is_extended OR is_first OR is_last OR ({keep})")
+        merged = aggregate(
+            relevant.selectExpr("*", f"count_if(NOT extends) {window} AS run"),
             [key, "time_slice", "settled", "run"],
             *measures,
-            "bool_or(opens_slice AND previous IS NULL) AS opens_slice",
-            "bool_or(closes_slice AND is_last) AS closes_slice",
+            "bool_or(is_first) AS opens_slice",
+            "bool_or(is_last) AS closes_slice",
+        )
+        runs = merged.where(f"opens_slice OR closes_slice OR ({keep})").selectExpr(
+            *pieces.columns, "opens_slice", "closes_slice"
         )
-        runs = runs.where(f"opens_slice OR closes_slice OR ({keep})")
-        runs = runs.drop("time_slice", "settled", "run")
     return runs.where(keep).selectExpr(*pieces.columns)

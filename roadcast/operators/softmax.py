@@ -12,14 +12,17 @@ import numpy as np
 
 from roadcast.defaults import CLASSES
 
+# A matrix with one row of features per sample, and the samples' labels.
+Samples = tuple[np.ndarray, np.ndarray]
+
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-4  # a fit ends when its next step promises less than this drop in mean log loss
+TOLERANCE = 1e-3  # a fit ends when its next step promises less than this drop in mean log loss
 _MEMORY = 10
 _SAMPLES_PER_STACK = 8192
 
 
-def fit_all(training_sets: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """The `CLASSES x n_features` weights, without intercept or penalty, of each (features, labels).
+def fit_all(training_sets: Sequence[Samples]) -> list[np.ndarray]:
+    """The `CLASSES x n_features` weights, without intercept or penalty, for each set.
 
     A set's padding depends on its own size only, so its weights do not depend on the other sets.
     """
@@ -45,6 +48,20 @@ def fit_all(training_sets: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.n
     return [weights[index] for index in range(len(training_sets))]
 
 
+def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """One row per sample and one column per class.
+
+    A matrix product could round equal rows of weights differently, and so break their tie.
+    """
+    return np.einsum("sf,cf->sc", features, weights)
+
+
+def total_log_loss(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> float:
+    """The sum over the samples of minus the natural log of the label's probability."""
+    scores = margins(weights, features)
+    return (np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]).sum()
+
+
 def _whitening(inputs: np.ndarray) -> np.ndarray:
     """Maps that decorrelate the inputs. Speeds along one road are too alike to fit as they are."""
     scale = np.maximum(np.abs(inputs).max(axis=2, keepdims=True), 1.0)
@@ -88,12 +105,12 @@ def _loss_and_gradient(
     weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Classes without a sample get no gradient, so their rows stay zero and tie exactly."""
-    margins = weights @ inputs
-    margins -= margins.max(axis=1, keepdims=True)
-    odds = np.exp(margins)
+    scores = weights @ inputs
+    scores -= scores.max(axis=1, keepdims=True)
+    odds = np.exp(scores)
     total = odds.sum(axis=1, keepdims=True)
     sample_weight = targets.sum(axis=1, keepdims=True)
-    loss = _dot(np.log(total), sample_weight) - _dot(margins, targets)
+    loss = _dot(np.log(total), sample_weight) - _dot(scores, targets)
     gradient = (odds * (sample_weight / total) - targets) @ inputs.transpose(0, 2, 1)
     return loss, gradient * targets.any(axis=2, keepdims=True)
 

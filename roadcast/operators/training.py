@@ -1,34 +1,35 @@
 """Fit and test one speed-class model per target, for all targets in one Spark job.
 
-A model is a multinomial logistic regression without intercept or penalty. Only the fit runs in
-Python; models are tested with the same SQL expression that serves them.
+A model is a multinomial logistic regression without intercept or penalty.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast import schemas
+from roadcast.defaults import CLASSES
 from roadcast.functions.clock import HOUR, add_minutes, instant, period_start
-from roadcast.functions.linear import log_loss, predicted_class
-from roadcast.functions.sql import aggregate
+from roadcast.functions.linear import predicted_class
+from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import softmax
+from roadcast.operators.features import BLOCK_MINUTES, speed_series
 from roadcast.operators.samples import (
     history_range,
     labelled_samples,
+    samples_of_series,
     trained_as_of,
     training_range,
 )
-from roadcast.workspace import parallelism
+from roadcast.workspace import materialize, parallelism
 
 MAX_SAMPLES_PER_FIT = 100_000
 
-_N_CORRECT = f"size(filter(test, each -> {predicted_class('weights', 'each.features')} = each.label))"
-
 
 def sample_sets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each model's samples, in time order, into the arrays `train` and `test`.
@@ -46,29 +47,26 @@ def sample_sets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def train_models(sets: DataFrame) -> DataFrame:
-    """Add the `weights` fitted to each `train` array; null if it is empty."""
-    fit = F.arrow_udf(_fit, schemas.WEIGHTS)
-    return sets.withColumn("weights", fit(F.expr("flatten(train.features)"), F.expr("train.label")))
-
-
-def model_accuracy(fitted: DataFrame) -> DataFrame:
-    """Replace the sample arrays by `n_train`, `n_test`, `test_minutes` and the test `accuracy`.
+    """Fit each set's `train` samples and test the result on its `test` samples.
 
-    A model that could not be tested is discarded: its weights become null.
+    The arrays give way to `n_train`, `n_test`, `test_minutes`, `weights` (null without training
+    samples) and `accuracy`, the share of test samples put into the right one of all classes.
     """
-    return fitted.selectExpr(
-        "* EXCEPT (train, test, weights)",
+    fit = F.arrow_udf(_fit_and_test, f"weights {schemas.WEIGHTS}, n_correct BIGINT")
+    return sets.withColumn("model", fit(*_flat("train"), *_flat("test"))).selectExpr(
+        "* EXCEPT (train, test, model)",
         "bigint(size(train)) AS n_train",
         "bigint(size(test)) AS n_test",
         "test.minute_ts AS test_minutes",
-        "if(size(test) > 0, weights, NULL) AS weights",
-        f"if(size(train) > 0, try_divide({_N_CORRECT}, size(test)), NULL) AS accuracy",
+        "model.weights",
+        "try_divide(model.n_correct, size(test)) AS accuracy",
     )
 
 
 def train_and_test(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One tested model for each group of samples, split by their `is_train`."""
-    return model_accuracy(train_models(sample_sets(samples, keys)))
+    """One model for each group of samples. A model that cannot be tested gets null weights."""
+    models = train_models(sample_sets(samples, keys))
+    return models.withColumn("weights", F.expr("if(n_test > 0, weights, NULL)"))
 
 
 def train_targets(targets: DataFrame, samples: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def walk_forward(lists: DataFrame, stats: DataFrame) -> DataFrame:
         struct({serving_hour} AS as_of, false AS is_train))"""
     samples = labelled_samples(lists, stats).selectExpr("*", f"inline({uses})")
     sets = sample_sets(samples, ["target_id", "as_of"]).where("size(train) > 0 AND size(test) > 0")
-    return model_accuracy(train_models(sets)).drop("test_minutes")
+    return train_models(sets).drop("test_minutes")
 
 
 def tune_lags_and_hours(
@@ -102,33 +100,28 @@ def tune_lags_and_hours(
     Samples are built and shuffled once, with the longest look-back, whose tail is the shorter ones.
     """
     longest = max(lags)
-    settings = ", ".join(
-        f"struct({n_lags:d} AS n_lags, {n_hours:d} AS n_hours,"
-        f" {instant(training_range(as_of, n_hours, n_lags)[0])} AS first_minute)"
-        for n_lags, n_hours in product(sorted(set(lags)), sorted(set(hours)))
-    )
-    per_setting = f"inline(array({settings}))"
     start, end = history_range(as_of, max(hours))
     samples = labelled_samples(lists, stats.where(f"minute_ts >= {instant(start)}"), longest)
     samples = samples.selectExpr("*", f"minute_ts <= {instant(end)} AS is_train")
+    per_setting = _tuning_settings(as_of, lags, hours)
+    keys = ["target_id", "n_lags", "n_hours"]
 
-    def shortened(features: str) -> str:
+    def shortened(features: Sql) -> Sql:
         length = f"int(size({features}) div {longest} * n_lags)"
         return f"slice({features}, -{length}, {length})"
 
     train = f"""transform(
         filter(train, each -> each.minute_ts >= first_minute),
         each -> struct(each.label AS label, {shortened("each.features")} AS features))"""
-    keys = ["target_id", "n_lags", "n_hours"]
     sets = sample_sets(samples.where("is_train"), ["target_id"]).selectExpr("*", per_setting)
-    models = train_models(sets.selectExpr(*keys, f"{train} AS train"))
+    models = train_models(sets.selectExpr(*keys, f"{train} AS train", "test"))
     grid = lists.selectExpr("target_id", per_setting).join(
-        models.selectExpr(*keys, "size(train) AS n_train", "weights"), keys, "left"
+        models.selectExpr(*keys, "n_train", "weights"), keys, "left"
     )
     tested = aggregate(
-        grid.join(samples.where("NOT is_train"), "target_id", "left"),
+        grid.join(samples.where("NOT is_train").hint("merge"), "target_id", "left"),
         keys,
-        "bigint(coalesce(first(n_train), 0)) AS n_train",
+        "coalesce(first(n_train), 0) AS n_train",
         "count(label) AS n_test",
         "if(count(label) > 0, first(weights), NULL) AS weights",
         f"avg(int({predicted_class('weights', shortened('features'))} = label)) AS accuracy",
@@ -137,51 +130,102 @@ def tune_lags_and_hours(
     return tested.selectExpr("*", f"{rank} = 1 AND accuracy IS NOT NULL AS chosen")
 
 
+def _tuning_settings(as_of: datetime, lags: Sequence[int], hours: Sequence[int]) -> Sql:
+    """Generator: `n_lags`, `n_hours` and the `first_minute` that such a model trains on."""
+    settings = (
+        f"struct({n_lags:d} AS n_lags, {n_hours:d} AS n_hours,"
+        f" {instant(training_range(as_of, n_hours, n_lags)[0])} AS first_minute)"
+        for n_lags, n_hours in product(sorted(set(lags)), sorted(set(hours)))
+    )
+    return f"inline(array({', '.join(settings)}))"
+
+
 def fit_full_history(
     lists: DataFrame, stats: DataFrame, test_from: datetime, max_samples: int = MAX_SAMPLES_PER_FIT
 ) -> DataFrame:
     """Fit each target's model on all samples before `test_from`, and test it on all later ones.
 
-    A target with more than `max_samples` is dealt at random into even shards, whose fits are
-    averaged (Zhang, Duchi and Wainwright 2013). Every sample is used, no task holds more than a
-    shard, and with shards this large the average is statistically as good as a single fit.
+    A history longer than `max_samples` is dealt at random into even shards, whose fits are averaged
+    (Zhang, Duchi and Wainwright 2013). Every sample is used, no row holds more than a shard, and
+    with shards this large the average is statistically as good as a single fit.
     """
-    n_shards = aggregate(stats, ["monitor_id AS target_id"], f"ceil(count(*) / {max_samples}) AS n")
-    samples = labelled_samples(lists.join(n_shards, "target_id"), stats).selectExpr(
-        "*", f"minute_ts < {instant(test_from)} AS is_train", "pmod(xxhash64(minute_ts), n) AS shard"
+    series = materialize(speed_series(stats))
+    n_shards = f"ceil(count(*) * {BLOCK_MINUTES} / {max_samples}) AS n_shards"
+    sized = lists.join(aggregate(series, ["monitor_id AS target_id"], n_shards), "target_id")
+    samples = samples_of_series(sized, series).selectExpr(
+        "*",
+        f"minute_ts < {instant(test_from)} AS is_train",
+        "pmod(xxhash64(minute_ts), n_shards) AS shard",
     )
     shards = sample_sets(samples, ["target_id", "shard"])
-    models = _average_shards(train_models(shards.where("size(train) > 0")))
-    loss = log_loss("weights", "each.features", "each.label")
+    models = _average_shards(train_models(shards))
+    evaluate = F.arrow_udf(_evaluate, "loss DOUBLE, n_correct BIGINT")
+    outcome = evaluate(F.flatten("weights"), *_flat("train"), *_flat("test"))
     return aggregate(
-        shards.join(models, "target_id", "left"),
+        shards.join(models, "target_id", "left").withColumn("outcome", outcome),
         ["target_id"],
         "sum(size(train)) AS n_train",
         "sum(size(test)) AS n_test",
         "first(weights) AS weights",
-        f"try_divide(sum(aggregate(train, 0D, (loss, each) -> loss + {loss})), sum(size(train)))"
-        " AS train_loss",
-        f"try_divide(sum(if(weights IS NULL, NULL, {_N_CORRECT})), sum(size(test))) AS accuracy",
+        "try_divide(sum(outcome.loss), sum(size(train))) AS train_loss",
+        "try_divide(sum(outcome.n_correct), sum(size(test))) AS accuracy",
     )
 
 
 def _average_shards(fitted: DataFrame) -> DataFrame:
-    fits = aggregate(
-        fitted, ["target_id"], "sort_array(collect_list(struct(shard, weights))).weights AS fits"
-    )
+    fits = aggregate(fitted, ["target_id"], "sort_array(collect_list(weights)) AS fits")
     add = "(total, fit) -> zip_with(total, fit, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
     mean = "total -> transform(total, row -> transform(row, x -> x / size(fits)))"
-    return fits.selectExpr(
+    return fits.where("size(fits) > 0").selectExpr(
         "target_id", f"aggregate(slice(fits, 2, size(fits)), fits[0], {add}, {mean}) AS weights"
     )
 
 
-def _fit(features: pa.Array, labels: pa.Array) -> pa.Array:
-    training_sets = {
-        row: (flat.values.to_numpy().reshape(len(classes), -1), classes.values.to_numpy())
-        for row, (flat, classes) in enumerate(zip(features, labels))
+def _flat(samples: str) -> tuple[Column, Column]:
+    """An array of samples as two flat arrays, which reach NumPy without a copy."""
+    return F.expr(f"flatten({samples}.features)"), F.expr(f"{samples}.label")
+
+
+def _unflatten(features: pa.Array, labels: pa.Array) -> list[softmax.Samples | None]:
+    return [
+        (flat.values.to_numpy().reshape(len(classes), -1), classes.values.to_numpy())
         if len(classes)
-    }
-    fitted = dict(zip(training_sets, softmax.fit_all(list(training_sets.values()))))
-    weights = [list(fitted[row]) if row in fitted else None for row in range(len(labels))]
-    return pa.array(weights, pa.list_(pa.list_(pa.float64())))
+        else None
+        for flat, classes in zip(features, labels)
+    ]
+
+
+def _n_correct(weights: np.ndarray, samples: softmax.Samples | None) -> int:
+    if samples is None:
+        return 0
+    features, labels = samples
+    return np.count_nonzero(softmax.margins(weights, features).argmax(axis=1) == labels)
+
+
+def _fit_and_test(
+    train_features: pa.Array, train_labels: pa.Array, test_features: pa.Array, test_labels: pa.Array
+) -> pa.Array:
+    trains, tests = _unflatten(train_features, train_labels), _unflatten(test_features, test_labels)
+    rows = [row for row, train in enumerate(trains) if train is not None]
+    models = [(None, None)] * len(trains)
+    for row, weights in zip(rows, softmax.fit_all([trains[row] for row in rows])):
+        models[row] = list(weights), _n_correct(weights, tests[row])
+    fields = {"weights": pa.list_(pa.list_(pa.float64())), "n_correct": pa.int64()}
+    return pa.array(models, pa.struct(fields))
+
+
+def _evaluate(
+    models: pa.Array,
+    train_features: pa.Array,
+    train_labels: pa.Array,
+    test_features: pa.Array,
+    test_labels: pa.Array,
+) -> pa.Array:
+    trains, tests = _unflatten(train_features, train_labels), _unflatten(test_features, test_labels)
+    outcomes = [(None, None)] * len(models)
+    for row, (model, train, test) in enumerate(zip(models, trains, tests)):
+        if model.is_valid:
+            weights = model.values.to_numpy().reshape(CLASSES, -1)
+            loss = 0.0 if train is None else softmax.total_log_loss(weights, *train)
+            outcomes[row] = loss, _n_correct(weights, test)
+    return pa.array(outcomes, pa.struct({"loss": pa.float64(), "n_correct": pa.int64()}))

@@ -4,16 +4,15 @@ A model is addressed by its path, `<root>/<target>_<yyyyMMddHHmmss>`. A saved mo
 retraining makes a new path, and older versions stay.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from typing import Protocol
 from urllib.parse import quote, urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import schemas
@@ -70,12 +69,13 @@ class ModelFolders:
 
     def save(self, models: DataFrame) -> None:
         texts = models.selectExpr("model_path", "to_json(weights) AS text")
-        texts.foreachPartition(partial(_write_models, default_system=self._default_system))
+        write = partial(_write_models, default_system=self._default_system)
+        texts.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
 
     def load(self, wanted: DataFrame) -> DataFrame:
         paths = wanted.select("model_path").where("model_path IS NOT NULL").distinct()
         read = partial(_read_models, default_system=self._default_system)
-        texts = paths.mapInPandas(read, "model_path STRING, text STRING").where("text IS NOT NULL")
+        texts = paths.mapInArrow(read, "model_path STRING, text STRING").where("text IS NOT NULL")
         return texts.selectExpr("model_path", f"from_json(text, '{schemas.WEIGHTS}') AS weights")
 
 
@@ -97,18 +97,21 @@ def _model_file(model_path: str, default_system: str) -> tuple[fs.FileSystem, st
     return fs.FileSystem.from_uri(f"{quote(uri, safe='/:@')}/{_MODEL_FILE}")
 
 
-def _write_models(models: Iterator[Row], default_system: str) -> None:
-    for model_path, text in models:
-        system, path = _model_file(model_path, default_system)
-        if not system.get_file_info(path).is_file:
-            system.create_dir(path.rpartition("/")[0])
-            draft = f"{path}.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
-                stream.write(text.encode())
-            system.move(draft, path)
-
-
-def _read_models(batches: Iterator[pd.DataFrame], default_system: str) -> Iterator[pd.DataFrame]:
+def _write_models(batches: Iterator[pa.RecordBatch], default_system: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for model in batch.to_pylist():
+            system, path = _model_file(model["model_path"], default_system)
+            if not system.get_file_info(path).is_file:
+                # The file gets its name only when it is whole, in case the executor is lost.
+                draft = f"{path}.{uuid.uuid4().hex}"
+                system.create_dir(path.rpartition("/")[0])
+                with system.open_output_stream(draft) as stream:
+                    stream.write(model["text"].encode())
+                system.move(draft, path)
+        yield batch
+
+
+def _read_models(batches: Iterator[pa.RecordBatch], default_system: str) -> Iterator[pa.RecordBatch]:
     def read(model_path: str) -> str | None:
         try:
             system, path = _model_file(model_path, default_system)
@@ -118,4 +121,5 @@ def _read_models(batches: Iterator[pd.DataFrame], default_system: str) -> Iterat
             return None
 
     for batch in batches:
-        yield batch.assign(text=[read(model_path) for model_path in batch["model_path"]])
+        texts = [read(model_path) for model_path in batch["model_path"].to_pylist()]
+        yield batch.append_column("text", pa.array(texts, pa.string()))

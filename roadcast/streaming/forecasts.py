@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.defaults import LAGS
 from roadcast.functions.clock import QUARTER_HOUR, add_minutes, minutes_between, period_start
-from roadcast.functions.speed import congestion_verdict, speed_class
+from roadcast.functions.speed import speed_class
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster
 from roadcast.operators import features
 from roadcast.operators.evaluation import IS_ALARM, IS_JAM
-from roadcast.operators.forecasting import score_with_usable_models
-from roadcast.operators.registry import current_runs
+from roadcast.operators.forecasting import score_features
+from roadcast.operators.registry import current_runs, load_models
 from roadcast.sources.model_store import ModelRegistry, ModelStore
 from roadcast.sources.tables import Table, UpsertTable
 from roadcast.streaming.runner import Run, unless_empty
@@ -38,8 +38,7 @@ def live_forecasts(
 
     def write(series: DataFrame, write_id: int) -> None:
         scored = _forecast(series, LAGS, registry, models)
-        verdict = f"{congestion_verdict('prediction')} AS verdict"
-        forecasts.upsert(scored.selectExpr("*", verdict, f"{write_id}L AS write_id"))
+        forecasts.upsert(scored.selectExpr("*", f"{write_id}L AS write_id"))
 
     return run.for_each_batch(_series(messages, LAGS), lambda batch: unless_empty(batch, write))
 
@@ -110,11 +109,15 @@ def _forecast(
     series: DataFrame, n_minutes: int, registry: ModelRegistry, models: ModelStore
 ) -> DataFrame:
     runs = current_runs(registry.read())
-    lists = runs.selectExpr("target_id", "run_id", "monitors")
+    usable = load_models(runs, models.load(runs))
+    lists = usable.selectExpr("target_id", "run_id", "monitors")
     last_minute = f"slice(speeds, {LAGS - 1} * width + 1, width)"
     panels = features.lagged_speeds(lists, series.drop("write_id"), n_minutes)
     due = panels.where(f"{features.count_missing(last_minute)} < width").selectExpr(
-        "*", "block_start AS minute_ts", f"{speed_class(f'get(own_speeds, {LAGS})')} AS label"
+        "*",
+        "0 AS place",
+        "block_start AS minute_ts",
+        f"{speed_class(f'get(own_speeds, {LAGS})')} AS label",
     )
     vectors = features.assemble_features(features.fill_missing_speed(due))
-    return score_with_usable_models(vectors, runs, models.load(runs))
+    return score_features(vectors, usable, ["target_id"])
