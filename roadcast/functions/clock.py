@@ -93,17 +93,24 @@ def second_digits(ts: Sql) -> Sql:
     return f"lpad(string(pmod(unix_seconds({ts}), {MINUTE})), 2, '0')"
 
 
-def minute_from_digits(digits: Sql) -> Sql:
-    """The minute written as `yyyyMMddHHmm`. Impossible dates and times are null, not rolled over."""
-    year, month, day, hour, minute = (
-        f"try_cast(substr({digits}, {start}, {length}) AS INT)"
-        for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
-    )
-    return f"try_make_timestamp(nullif({year}, 0), {month}, {day}, {hour}, {minute}, 0, 'Z')"
+def minute_from_digits(date: Sql, time: Sql) -> Sql:
+    """The minute given by the digits `yyyyMMdd` and `HHmm`; null if there is no such minute."""
+    dashed = f"concat_ws('-', substr({date}, 1, 4), substr({date}, 5, 2), substr({date}, 7, 2))"
+    return _real_minute(dashed, f"substr({time}, 1, 2)", f"substr({time}, 3, 2)")
 
 
 def parse_minute(text: Sql) -> Sql:
-    """The minute written exactly as `yyyy-MM-dd HH:mm`, else null."""
+    """The minute written exactly as `yyyy-MM-dd HH:mm`; null if there is no such minute."""
     well_formed = matches(text, "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}")
-    digits = f"translate({text}, '- :', '')"
-    return f"CASE WHEN {well_formed} THEN {minute_from_digits(digits)} END"
+    minute = _real_minute(f"substr({text}, 1, 10)", f"substr({text}, 12, 2)", f"substr({text}, 15)")
+    return f"CASE WHEN {well_formed} THEN {minute} END"
+
+
+def _real_minute(date: Sql, hour: Sql, minute: Sql) -> Sql:
+    """Impossible dates and times do not roll over, and there is no year 0."""
+    seconds = (
+        f"unix_date(try_cast({date} AS DATE)) * {DAY}L"
+        f" + try_cast({hour} AS INT) * {HOUR} + try_cast({minute} AS INT) * {MINUTE}"
+    )
+    in_range = f"{hour} < '24' AND {minute} < '60' AND {date} >= '0001'"
+    return f"CASE WHEN {in_range} THEN timestamp_seconds({seconds}) END"

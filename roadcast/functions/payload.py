@@ -1,13 +1,13 @@
 """The wire format: one JSON object per vehicle, such as `{"monitor_id":"0107","speed":"052"}`."""
 
-from roadcast.functions.sql import Sql, let, matches
+from roadcast.functions.sql import Sql, matches
 
 # Senders zero-pad the id and the speed to these numbers of digits.
 ID_DIGITS = 4
 SPEED_DIGITS = 3
 
 _USUAL_PAYLOAD = r'\{"monitor_id":"[0-9]+","speed":"[0-9]+"\}'
-_STRICT_JSON = (
+_STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
@@ -15,32 +15,29 @@ _STRICT_JSON = (
 
 def encode_payload(monitor_id: Sql, speed: Sql) -> Sql:
     """The payload for one reading. Padding never cuts a value, and leaves non-numeric ids alone."""
-    short_id = matches(monitor_id, f"[0-9]{{1,{ID_DIGITS - 1}}}")
-    padded_id = f"if({short_id}, lpad({monitor_id}, {ID_DIGITS}, '0'), {monitor_id})"
-    digits = f"string(abs(bigint({speed})))"
-    padded_digits = f"lpad({digits}, greatest({SPEED_DIGITS}, length({digits})), '0')"
-    padded_speed = f"concat(if({speed} < 0, '-', ''), {padded_digits})"
-    return f"to_json({_fields(padded_id, padded_speed)})"
+    is_short_id = f"octet_length({monitor_id}) < {ID_DIGITS} AND {matches(monitor_id, '[0-9]+')}"
+    padded_id = f"if({is_short_id}, lpad({monitor_id}, {ID_DIGITS}, '0'), {monitor_id})"
+    short = 10 ** (SPEED_DIGITS - 1) - 1
+    padded_speed = f"""CASE
+        WHEN {speed} NOT BETWEEN -{short} AND {short} THEN string({speed})
+        WHEN {speed} >= 0 THEN lpad(string({speed}), {SPEED_DIGITS}, '0')
+        ELSE concat('-', lpad(string(-{speed}), {SPEED_DIGITS}, '0')) END"""
+    return f"to_json(struct({padded_id} AS monitor_id, {padded_speed} AS speed))"
 
 
 def payload_fields(payload: Sql) -> Sql:
-    """A struct of the top-level `monitor_id` and `speed` as text; null unless it is one JSON object.
+    """A struct of the top-level `monitor_id` and `speed` as text, and `corrupt`.
 
-    Nearly all payloads have exactly the usual layout, and are cut apart without a JSON parser.
+    Unless the payload is exactly one JSON object, the struct is null or `corrupt` is set. Nearly all
+    payloads have the usual layout, and are cut apart without a JSON parser.
     """
-    cut = _fields(
-        f"""substring_index(substring_index({payload}, '"', 4), '"', -1)""",
-        f"""substring_index(substring_index({payload}, '"', -2), '"', 1)""",
-    )
-    parsed = let(
-        "json",
-        f"from_json({payload}, 'monitor_id STRING, speed STRING, corrupt STRING', {_STRICT_JSON})",
-        f"CASE WHEN json.corrupt IS NULL THEN {_fields('json.monitor_id', 'json.speed')} END",
-    )
-    return (
-        f"CASE WHEN {matches(payload, _USUAL_PAYLOAD)} THEN {cut}"
-        f" WHEN {_is_one_json_value(payload)} THEN {parsed} END"
-    )
+    cut = f"""struct(
+        substring_index(substring_index({payload}, '"', 4), '"', -1) AS monitor_id,
+        substring_index(substring_index({payload}, '"', -2), '"', 1) AS speed,
+        string(NULL) AS corrupt)"""
+    parsed = f"from_json({payload}, 'monitor_id STRING, speed STRING, corrupt STRING', {_STRICT})"
+    return f"""CASE WHEN {matches(payload, _USUAL_PAYLOAD)} THEN {cut}
+                    WHEN {_is_one_json_value(payload)} THEN {parsed} END"""
 
 
 def parse_speed(text: Sql) -> Sql:
@@ -48,10 +45,6 @@ def parse_speed(text: Sql) -> Sql:
     return f"CASE WHEN {matches(text, '[+-]?[0-9]+')} THEN try_cast({text} AS INT) END"
 
 
-def _fields(monitor_id: Sql, speed: Sql) -> Sql:
-    return f"named_struct('monitor_id', {monitor_id}, 'speed', {speed})"
-
-
 def _is_one_json_value(text: Sql) -> Sql:
     """`from_json` ignores whatever follows the first value, so count values inside an array.
 

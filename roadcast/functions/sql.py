@@ -22,6 +22,15 @@ def let(name: str, value: Sql, body: Sql) -> Sql:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def compute_once(**columns: Sql) -> Sql:
+    """Generator: add costly columns that later filters will read.
+
+    The optimizer pushes a filter below a projection by repeating the projected expressions in it,
+    once for every mention. It cannot do that with the output of a generator.
+    """
+    return f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})"
+
+
 def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text matches. Unlike `$`, this does not forgive a trailing line break."""
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"

@@ -105,7 +105,7 @@ def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table)
 
     Returns each corrected minute with `n_late`, its totals, and its verdicts before and after.
     """
-    late = valid_readings(messages.where(is_late())).selectExpr(
+    late = valid_readings(messages.where(is_late())).distinct().selectExpr(
         "*", f"{minute_of('ts')} AS minute_ts", f"{new_write_id()}L AS write_id"
     )
     with cached(late):

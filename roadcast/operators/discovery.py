@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadcast.defaults import SEED
 from roadcast.functions.clock import MINUTE, period_number
 from roadcast.functions.speed import is_congested, mean_speed
-from roadcast.functions.sql import aggregate
+from roadcast.functions.sql import aggregate, compute_once
 from roadcast.workspace import materialize, parallelism
 
 MIN_SIMILARITY = 0.6
@@ -45,7 +45,7 @@ def discover_neighbours(
         _candidates(patterns, min_similarity)
         .join(followers, "follower_pattern")
         .join(leaders, "leader_pattern")
-        .selectExpr("*", f"explode(array({shared})) AS shared")
+        .selectExpr("*", compute_once(shared=shared))
         .selectExpr("*", "shared / (follower_n_minutes + leader_n_minutes - shared) AS similarity")
         .where(f"similarity >= {min_similarity}D")
     )

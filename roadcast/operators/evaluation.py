@@ -13,6 +13,18 @@ from roadcast.workspace import materialize
 IS_JAM = is_congested_class("label")
 IS_ALARM = is_congested_class("prediction")
 
+_PRECISION_AND_RECALL = (
+    "try_divide(n_hits, n_alarms) AS jam_precision",
+    "try_divide(n_hits, n_jams) AS jam_recall",
+)
+
+
+def model_accuracy(scored: DataFrame) -> DataFrame:
+    """Per target, the number of scored rows and the share whose `prediction` is the `label`."""
+    return aggregate(
+        scored, ["target_id"], "count(*) AS n_test", f"{share('prediction = label')} AS accuracy"
+    )
+
 
 def live_model_accuracy(backtest: DataFrame, runs: DataFrame) -> DataFrame:
     """Each model's accuracy in service, beside its test accuracy and repeating the last minute."""
@@ -51,13 +63,33 @@ def verdict_quality_by_hour(backtest: DataFrame) -> DataFrame:
         f"count_if({IS_JAM}) AS n_jams",
         f"count_if({IS_ALARM}) AS n_alarms",
         f"count_if({is_hit}) AS n_hits",
-        f"try_divide(count_if({is_hit}), count_if({IS_ALARM})) AS jam_precision",
-        f"try_divide(count_if({is_hit}), count_if({IS_JAM})) AS jam_recall",
+        *_PRECISION_AND_RECALL,
         f"count_if({is_onset}) AS n_onsets",
         f"count_if({is_onset} AND {IS_ALARM}) AS n_onsets_caught",
     )
 
 
+def alarm_levels(probabilities: DataFrame, n_levels: int = 20) -> DataFrame:
+    """What alarming from each `level` of `probability` upwards would catch, and at what cost.
+
+    Rows are counted once per step of probability; a step then counts towards every level below it.
+    """
+    steps = aggregate(
+        probabilities,
+        [f"int(least(floor(probability * {n_levels}), {n_levels - 1})) AS step"],
+        "count(*) AS n_rows",
+        "count_if(congested) AS n_jams",
+    )
+    levels = aggregate(
+        steps.selectExpr("*", f"explode(sequence(0, {n_levels - 1})) AS lowest"),
+        [f"lowest / {n_levels} AS level"],
+        "sum(n_jams) AS n_jams",
+        "sum(if(step >= lowest, n_rows, 0)) AS n_alarms",
+        "sum(if(step >= lowest, n_jams, 0)) AS n_hits",
+    )
+    return levels.selectExpr("*", *_PRECISION_AND_RECALL)
+
+
 def compare_model_versions(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> DataFrame:
     """Score every usable version of a target's model on all of the target's minutes."""
     run = ["run_id", "target_id"]

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import date_digits, minute_from_digits, time_digits
-from roadcast.functions.sql import matches
+from roadcast.functions.sql import compute_once, matches
 
 POINTER_KEY = "model"
 
@@ -55,19 +55,24 @@ def from_pointer_rows(hash_rows: DataFrame) -> DataFrame:
 
 
 def _parse(hash_rows: DataFrame) -> DataFrame:
-    values = f"""struct(
-        substr(hash_key, 10) AS monitor_id,
-        {minute_from_digits("concat(left(hash_key, 8), hash_field)")} AS minute_ts,
-        try_cast(substring_index(hash_value, '_', 1) AS BIGINT) AS speed_sum,
-        try_cast(substring_index(hash_value, '_', -1) AS BIGINT) AS vehicle_count)"""
-    reason = f"""CASE
-        WHEN NOT {matches("left(hash_key, 9)", "[0-9]{8}_")} THEN 'bad_key'
-        WHEN NOT {matches("hash_field", "[0-9]{4}")} THEN 'bad_field'
-        WHEN minute_ts IS NULL THEN 'impossible_time'
-        WHEN NOT {matches("hash_value", "-?[0-9]+_[0-9]+")} THEN 'bad_value'
-        WHEN speed_sum IS NULL OR vehicle_count IS NULL THEN 'value_too_large'
-        WHEN vehicle_count = 0 THEN 'no_vehicles' END"""
-    entries = hash_rows.where(f"hash_key != '{POINTER_KEY}'")
-    # Filters cannot move below a generator, which keeps them from parsing the row again.
-    parsed = entries.selectExpr("*", f"inline(array({values}))")
-    return parsed.selectExpr("*", f"{reason} AS reason")
+    flaw = f"""CASE WHEN NOT {matches("hash_key", "(?s)[0-9]{8}_.*")} THEN 'bad_key'
+                    WHEN NOT {matches("hash_field", "[0-9]{4}")} THEN 'bad_field'
+                    WHEN NOT {matches("hash_value", "-?[0-9]+_[0-9]+")} THEN 'bad_value' END"""
+    values = {
+        "monitor_id": "substr(hash_key, 10)",
+        "minute_ts": minute_from_digits("hash_key", "hash_field"),
+        "speed_sum": "try_cast(substring_index(hash_value, '_', 1) AS BIGINT)",
+        "vehicle_count": "try_cast(substring_index(hash_value, '_', -1) AS BIGINT)",
+    }
+    reason = """CASE WHEN flaw IS NOT NULL THEN flaw
+                     WHEN minute_ts IS NULL THEN 'impossible_time'
+                     WHEN speed_sum IS NULL OR vehicle_count IS NULL THEN 'value_too_large'
+                     WHEN vehicle_count = 0 THEN 'no_vehicles' END"""
+    # A failed cast costs a hundred good ones, so only well-formed rows are converted.
+    typed = compute_once(**{name: f"if(flaw IS NULL, {sql}, NULL)" for name, sql in values.items()})
+    return (
+        hash_rows.where(f"hash_key != '{POINTER_KEY}'")
+        .selectExpr("*", f"{flaw} AS flaw")
+        .selectExpr("*", typed)
+        .selectExpr("*", f"{reason} AS reason")
+    )

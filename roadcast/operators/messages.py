@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from roadcast.defaults import LATE_AFTER_SECONDS
 from roadcast.functions.clock import longer_than
 from roadcast.functions.payload import encode_payload, parse_speed, payload_fields
-from roadcast.functions.sql import Sql
+from roadcast.functions.sql import Sql, compute_once
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     The other statuses are `malformed`, `no_monitor`, `no_speed` and `bad_speed`. Speeds are not
     range-checked. With `strict`, the first bad message fails the job.
     """
-    status = """CASE WHEN fields IS NULL THEN 'malformed'
+    status = """CASE WHEN fields IS NULL OR fields.corrupt IS NOT NULL THEN 'malformed'
                      WHEN fields.monitor_id IS NULL THEN 'no_monitor'
                      WHEN fields.speed IS NULL THEN 'no_speed'
                      WHEN number IS NULL THEN 'bad_speed'
@@ -28,14 +28,14 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = f"concat_ws(': ', 'bad message', {status}, payload)"
         status = f"if({status} = 'ok', 'ok', raise_error({complaint}))"
-    # Filters cannot move below a generator, which keeps them from parsing the payload again.
-    parsed = messages.selectExpr("*", f"explode(array({payload_fields('payload')})) AS fields")
-    parsed = parsed.selectExpr("*", f"explode(array({parse_speed('fields.speed')})) AS number")
-    return parsed.selectExpr("*", f"{status} AS status").selectExpr(
+    parsed = messages.selectExpr("*", f"{payload_fields('payload')} AS fields")
+    parsed = parsed.selectExpr("*", f"{parse_speed('fields.speed')} AS number")
+    checked = compute_once(status=status, id_text="fields.monitor_id", speed_value="number")
+    return parsed.selectExpr(*messages.columns, checked).selectExpr(
         *messages.columns,
         "status",
-        "if(status = 'ok', fields.monitor_id, NULL) AS monitor_id",
-        "if(status = 'ok', number, NULL) AS speed",
+        "if(status = 'ok', id_text, NULL) AS monitor_id",
+        "if(status = 'ok', speed_value, NULL) AS speed",
     )
 
 

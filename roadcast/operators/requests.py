@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import parse_minute
-from roadcast.functions.sql import aggregate
+from roadcast.functions.sql import aggregate, compute_once
 from roadcast.operators.features import features_at
 from roadcast.workspace import parallelism
 
 
 def parse_times(rows: DataFrame) -> DataFrame:
     """Add `minute_ts`, the minute in `time_text`; null unless it is a real `yyyy-MM-dd HH:mm`."""
-    return rows.selectExpr("*", f"{parse_minute('time_text')} AS minute_ts")
+    return rows.selectExpr("*", compute_once(minute_ts=parse_minute("time_text")))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

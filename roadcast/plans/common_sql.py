@@ -100,6 +100,12 @@ ASKED_MINUTE = """
     CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
          THEN try_strptime(time_text, '%Y-%m-%d %H:%M') END"""
 
+TIMETABLE = f"""{LISTS},
+times AS (SELECT DISTINCT {ASKED_MINUTE} AS minute_ts FROM forecast_times WHERE minute_ts NOT NULL),
+timetable AS (
+    SELECT target_id, monitors, unnest((SELECT list(minute_ts) FROM times)) AS minute_ts FROM lists
+)"""
+
 # Adds `features` and `n_filled` to the distinct rows of `wanted`, which has `monitors` and
 # `minute_ts`, by looking up every neighbour at every lag.
 VECTORS = """

@@ -7,17 +7,16 @@ from roadcast.plans.common_sql import (
     RUNS,
     SCORED,
     STORED_MINUTES,
+    TIMETABLE,
     USABLE,
     VECTORS,
 )
 
 FORECAST_FROM_HASH_STORE = f"""
-WITH {DUMPED_MINUTES}, {LISTS},
-times AS (SELECT DISTINCT {ASKED_MINUTE} AS minute_ts FROM forecast_times WHERE minute_ts NOT NULL),
+WITH {DUMPED_MINUTES}, {TIMETABLE},
 wanted AS (
-    SELECT target_id, monitors, hash_value AS model_path,
-           unnest((SELECT list(minute_ts) FROM times)) AS minute_ts
-    FROM lists LEFT JOIN hash_rows ON hash_key = 'model' AND hash_field = target_id
+    SELECT timetable.*, hash_value AS model_path
+    FROM timetable LEFT JOIN hash_rows ON hash_key = 'model' AND hash_field = target_id
 ), {VECTORS}, {SCORED}
 SELECT target_id, minute_ts, model_path, prediction, verdict FROM scored
 """

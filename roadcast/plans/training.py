@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.functions.clock import instant
 from roadcast.functions.speed import is_congested
 from roadcast.jobs.training import retrain_stale, train_and_publish
-from roadcast.operators import pooled, training
+from roadcast.operators import evaluation, pooled, training
 from roadcast.operators.neighbours import trainable_lists
 from roadcast.plans import AS_OF, TEST_FROM
 from roadcast.sources.archive import Archive
@@ -92,6 +92,11 @@ def congestion_probability(
     )
 
 
+def alarm_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alarm level from 0 to 95%, the share of jams caught and of alarms that are true."""
+    return evaluation.alarm_levels(congestion_probability(spark, data_dir))
+
+
 def _score_with_pooled_model(spark: SparkSession, data_dir: str, test_from: datetime) -> DataFrame:
     """Fit on the earlier samples, save the model, and score the later ones with what was saved."""
     archive = Archive(spark, data_dir)

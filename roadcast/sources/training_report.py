@@ -11,7 +11,7 @@ from roadcast.workspace import parallelism
 class TrainingReport:
     """A folder `samples` of text files, with tables such as each target's accuracy beside it.
 
-    A row of text is the URL-encoded target, the minute as `yyyyMMddHHmm` and the sample's line,
+    A row of text is the URL-encoded target, `yyyyMMdd`, `HHmm` and the sample's line,
     separated by tabs. Rows are ordered by target and minute across the files, which keeps a target
     together without a file per target. Writing a report replaces the earlier one.
     """
@@ -28,8 +28,13 @@ class TrainingReport:
             .repartitionByRange(parallelism(self.spark), *key)
             .sortWithinPartitions(*key)
         )
-        minute = f"concat({date_digits('minute_ts')}, {time_digits('minute_ts')})"
-        row = rf"concat_ws('\t', url_encode(target_id), {minute}, {format_sample('label', 'features')})"
+        fields = [
+            "url_encode(target_id)",
+            date_digits("minute_ts"),
+            time_digits("minute_ts"),
+            format_sample("label", "features"),
+        ]
+        row = rf"concat_ws('\t', {', '.join(fields)})"
         with self._versions.replace() as folder:
             ordered.selectExpr(f"{row} AS value").write.text(f"{folder}/samples")
             for name, rows in {"accuracy": accuracy, **tables}.items():
@@ -46,12 +51,12 @@ class TrainingReport:
         """Each sample's `line`, the `label` and `features` in it, and its target's `accuracy`."""
         folder = self.folder()
         rows = self.spark.read.text(f"{folder}/samples")
-        samples = rows.selectExpr(r"explode(array(split(value, '\t'))) AS part").selectExpr(
+        samples = rows.selectExpr(r"split(value, '\t') AS part").selectExpr(
             "url_decode(part[0]) AS target_id",
-            f"{minute_from_digits('part[1]')} AS minute_ts",
-            "part[2] AS line",
-            f"{sample_label('part[2]')} AS label",
-            f"{sample_features('part[2]')} AS features",
+            f"{minute_from_digits('part[1]', 'part[2]')} AS minute_ts",
+            "part[3] AS line",
+            f"{sample_label('part[3]')} AS label",
+            f"{sample_features('part[3]')} AS features",
         )
         accuracy = self.spark.read.schema("target_id STRING, accuracy DOUBLE")
         return samples.join(accuracy.parquet(f"{folder}/accuracy"), "target_id", "left")

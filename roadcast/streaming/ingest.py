@@ -36,6 +36,11 @@ def set_aside_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, key, dated_by="arrived_at")
 
 
+def land_messages(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Keep every raw message, exactly once, for longer than the broker does."""
+    return run.start(messages.writeStream.format("parquet").option("path", folder))
+
+
 def ingest_arrival_minutes(
     messages: DataFrame, store: MinuteStore, quarantine: UpsertTable, run: Run
 ) -> StreamingQuery:

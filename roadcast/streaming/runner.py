@@ -11,10 +11,12 @@ from roadcast.defaults import TRIGGER
 from roadcast.functions.clock import instant
 from roadcast.sources import files
 from roadcast.sources.feed import stream_parquet
-from roadcast.workspace import cached
+from roadcast.workspace import PARTITIONS_SETTING, cached, parallelism, settings
 
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
+_POLL_SECONDS = 10
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -45,17 +47,21 @@ class Run:
         That id is the batch's start time, which Spark records in the checkpoint. It is the same when
         a batch is replayed and, unlike the batch number, keeps rising under a new checkpoint.
         """
+        spark = stream.sparkSession
+        adaptive = spark.conf.get(_ADAPTIVE)
+
+        def run_batch(batch: DataFrame, _: int) -> None:
+            # Spark turns adaptive execution off for a stateful query, but what `handle` does is
+            # ordinary batch work that needs its skew handling.
+            with settings(batch.sparkSession, {_ADAPTIVE: adaptive}):
+                handle(batch)
+
         stamped = stream.selectExpr("*", "unix_micros(current_timestamp()) AS write_id")
-        writer = stamped.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-        # Only in append mode can a batch without input have output. A query copies the session's
-        # settings as it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_EMPTY_BATCHES)
-        settings.set(_EMPTY_BATCHES, mode == "append")
-        try:
-            return self.start(writer)
-        finally:
-            settings.set(_EMPTY_BATCHES, usual)
+        # A query copies the session's settings as it starts. Only in append mode can a batch
+        # without input have output.
+        own = {_EMPTY_BATCHES: mode == "append", PARTITIONS_SETTING: parallelism(spark)}
+        with settings(spark, own):
+            return self.start(stamped.writeStream.outputMode(mode).foreachBatch(run_batch))
 
 
 @dataclass(frozen=True)
@@ -92,9 +98,17 @@ def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(batch, write_id)
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Block until a query stops, and fail if its source was so out of order that rows were lost."""
-    query.awaitTermination()
-    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
-    if any(each.numRowsDroppedByWatermark for each in operators):
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have stopped. If one fails, stop the others and raise its error.
+
+    It is also an error if a source was so far out of order that messages missed their minute.
+    """
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+    batches = (batch for query in queries for batch in query.recentProgress)
+    if any(each.numRowsDroppedByWatermark for batch in batches for each in batch.stateOperators):
         raise RuntimeError("messages came after their minute had closed: the feed is out of order")

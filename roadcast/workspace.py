@@ -1,13 +1,14 @@
-"""Shared scratch space: reliable checkpoints and working folders under `spark.checkpoint.dir`."""
+"""What jobs take from their session: shared scratch space, checkpoints and the number of tasks."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="roadcast-")
     if context.getCheckpointDir() is None:
@@ -46,5 +47,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The session's shuffle width, for stages whose cost is computation rather than bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use where Spark cannot tell from the bytes: model fits and stream state.
+
+    This is `spark.sql.shuffle.partitions` if it was set, and otherwise follows the number of cores.
+    """
+    if chosen := spark.conf.get(PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
