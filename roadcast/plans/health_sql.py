@@ -1,4 +1,4 @@
-"""The exact health queries, stated as DuckDB SQL."""
+"""The health queries, stated as DuckDB SQL."""
 
 from roadcast.plans.common_sql import DECODED, READINGS, STORED_MINUTES
 
@@ -46,3 +46,24 @@ SELECT monitor_id, minute_ts, coalesce(sent.n, 0) AS event_count,
        arrived.speed AS arrival_speed, (sent.speed < 30) != (arrived.speed < 30) AS verdict_differs
 FROM sent FULL JOIN arrived USING (monitor_id, minute_ts)
 """
+
+# The exact values behind the three estimates.
+HOURLY_SPEEDS = f"""
+WITH {READINGS}
+SELECT monitor_id, date_trunc('hour', ts) AS hour_ts, list(speed ORDER BY speed) AS speeds
+FROM readings GROUP BY ALL
+"""
+
+DELIVERY_DELAYS = f"""
+WITH {DECODED}
+SELECT time_bucket(INTERVAL 15 MINUTE, arrived_at) AS window_start,
+       list_sort(list((epoch_us(arrived_at) - epoch_us(ts)) // 1000)) AS delays
+FROM decoded WHERE ts <= arrived_at GROUP BY ALL
+"""
+
+EXACT_ACTIVE_MONITORS = f"""
+WITH {READINGS}
+SELECT grain, date_trunc(grain, ts) AS period_start, count(*) AS n_readings,
+       count(DISTINCT monitor_id) AS n_monitors
+FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM readings) GROUP BY ALL
+"""
