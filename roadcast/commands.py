@@ -230,7 +230,7 @@ def serve(
     lists = _read(spark, neighbours, schemas.NEIGHBOURS)
     service = ForecastService(spark, root, lists, retrain_minutes)
     asked = stream_parquet(spark, requests, schemas.FORECAST_REQUESTS)
-    wait_for(*service.start(_feed(feed).read_messages(spark), asked, _run(checkpoint, catch_up)))
+    service.serve(_feed(feed).read_messages(spark), asked, _run(checkpoint, catch_up))
 
 
 def decode(

@@ -11,7 +11,7 @@ def has_shape(weights: Sql, n_features: Sql) -> Sql:
 
 
 def margins(weights: Sql, features: Sql) -> Sql:
-    """Each class's dot product with the features, summed in order so that equal rows tie exactly."""
+    """Each class's dot product with the features, summed in order so that equal rows tie."""
     dot = "aggregate(zip_with(row, vector, (w, x) -> w * x), 0D, (total, term) -> total + term)"
     return let("vector", features, f"transform({weights}, row -> {dot})")
 

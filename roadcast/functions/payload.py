@@ -7,6 +7,7 @@ ID_DIGITS = 4
 SPEED_DIGITS = 3
 
 _USUAL_PAYLOAD = r'\{"monitor_id":"[0-9]+","speed":"[0-9]+"\}'
+_UNQUOTED_ID = r'("monitor_id"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
@@ -28,14 +29,16 @@ def encode_payload(monitor_id: Sql, speed: Sql) -> Sql:
 def payload_fields(payload: Sql) -> Sql:
     """A struct of the top-level `monitor_id` and `speed` as text, and `corrupt`.
 
-    Unless the payload is exactly one JSON object, the struct is null or `corrupt` is set. Nearly all
+    Unless the payload is exactly one JSON object, the struct is null or `corrupt` is set. Most
     payloads have the usual layout, and are cut apart without a JSON parser.
     """
     cut = f"""struct(
         substring_index(substring_index({payload}, '"', 4), '"', -1) AS monitor_id,
         substring_index(substring_index({payload}, '"', -2), '"', 1) AS speed,
         string(NULL) AS corrupt)"""
-    parsed = f"from_json({payload}, 'monitor_id STRING, speed STRING, corrupt STRING', {_STRICT})"
+    # The parser would rewrite an unquoted id such as 1.50, so it gets quotes first.
+    quoted = f"""regexp_replace({payload}, r'{_UNQUOTED_ID}', '$1"$2"')"""
+    parsed = f"from_json({quoted}, 'monitor_id STRING, speed STRING, corrupt STRING', {_STRICT})"
     return f"""CASE WHEN {matches(payload, _USUAL_PAYLOAD)} THEN {cut}
                     WHEN {_is_one_json_value(payload)} THEN {parsed} END"""
 

@@ -78,7 +78,7 @@ def prepare_requests(
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Answers requests from the minute store and the registered models, as they are at each call."""
+    """Forecasts from the minute store and the registered models, as they are at each call."""
 
     store: MinuteStore
     registry: ModelRegistry
@@ -107,7 +107,8 @@ class Forecaster:
         """
         runs = self.registry.read()
         open_requests = answers.missing(distinct_requests(requests))
-        resolved = materialize(resolve_models(open_requests, runs, "asked_at" if as_asked else None))
-        used = runs.join(resolved, ["target_id", "run_id"], "left_semi")
+        model_time = "asked_at" if as_asked else None
+        resolved = materialize(resolve_models(open_requests, runs, model_time))
+        used = runs.join(resolved.select("run_id").distinct(), "run_id")
         stats = self.store.read_before(resolved)
         answers.append(answer_requests(resolved, runs, self.models.load(used), stats))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast import schemas
 from roadcast.operators.messages import bad_messages, decode_messages, project_readings
 from roadcast.sources.tables import Table
+from roadcast.workspace import together
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:
@@ -22,7 +23,10 @@ def bad_messages_table(spark: SparkSession, path: str) -> Table:
 def decode_archive(
     messages: DataFrame, readings: Table, quarantine: Table, strict: bool = False
 ) -> None:
-    """Put each message into one of the two tables. With `strict`, a bad one fails the job first."""
+    """Put each message into one of the two tables. With `strict`, a bad one fails both writes."""
     decoded = decode_messages(messages, strict)
-    quarantine.insert_missing(bad_messages(decoded))
-    readings.insert_missing(project_readings(decoded))
+    together(
+        messages.sparkSession,
+        lambda: readings.insert_missing(project_readings(decoded)),
+        lambda: quarantine.insert_missing(bad_messages(decoded)),
+    )

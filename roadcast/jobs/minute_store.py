@@ -13,7 +13,7 @@ from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, minute_stats
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.snapshots import Snapshots
 from roadcast.sources.tables import Table, new_write_id
-from roadcast.workspace import cached
+from roadcast.workspace import cached, together
 
 COMPACT_SCHEMA = f"{schemas.MINUTE_WRITES}, n_writes BIGINT, stat_date DATE"
 
@@ -68,8 +68,11 @@ def backfill(store: MinuteStore, readings: DataFrame) -> DataFrame:
 
 def import_hash_rows(hash_rows: DataFrame, store: MinuteStore, quarantine: Table) -> None:
     """Write a dump of the key-value store into the minute store, replacing what it overlaps."""
-    quarantine.insert_missing(unreadable_hash_rows(hash_rows))
-    store.upsert(from_hash_rows(hash_rows))
+    together(
+        store.spark,
+        lambda: store.upsert(from_hash_rows(hash_rows)),
+        lambda: quarantine.insert_missing(unreadable_hash_rows(hash_rows)),
+    )
 
 
 def migrate_hash_rows(hash_rows: DataFrame, store: MinuteStore, quarantine: Table) -> DataFrame:
@@ -80,8 +83,11 @@ def migrate_hash_rows(hash_rows: DataFrame, store: MinuteStore, quarantine: Tabl
     """
     write_id = new_write_id()
     dumped = from_hash_rows(hash_rows)
-    quarantine.insert_missing(unreadable_hash_rows(hash_rows))
-    store.insert_missing(dumped.withColumn("write_id", F.lit(write_id)))
+    together(
+        store.spark,
+        lambda: store.insert_missing(dumped.withColumn("write_id", F.lit(write_id))),
+        lambda: quarantine.insert_missing(unreadable_hash_rows(hash_rows)),
+    )
     class_ = speed_class(mean_speed())
     dumped_classes = dumped.selectExpr(*MINUTE_KEY, f"{class_} AS dumped_class")
     return (

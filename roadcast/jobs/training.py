@@ -4,7 +4,7 @@ A model is always saved before anything points to it, so a stop in between leave
 serving. A rejected model is not saved, and its target keeps the model that it had.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
@@ -30,30 +30,28 @@ def train_and_publish(
     as_of: datetime,
     hours: int = HOURS,
     min_accuracy: float = MIN_ACCURACY,
+    trained_at: datetime | None = None,
 ) -> DataFrame:
     """Train every target on the key-value store's `hours` up to `as_of`, and move its pointer.
 
-    `as_of` also names the new version. The report lists every sample, each target's accuracy,
-    whether its list is trainable, and the rows that could not be read.
+    `trained_at`, by default the present second, names the new version. The report lists every
+    sample, each target's accuracy, whether its list is trainable, and the unreadable rows.
 
     Returns one row per target: `n_samples`, `test_minutes`, `weights`, `accuracy`, `published`.
     """
     start, end = history_range(as_of, hours)
     days = [start.date() + timedelta(n) for n in range((end.date() - start.date()).days + 1)]
     history = store.history(neighbours, days)
-    samples = materialize(
-        split_samples(build_samples(trainable_lists(neighbours), from_hash_rows(history), as_of, hours))
-    )
-    results = materialize(
-        train_targets(checked_lists(neighbours).drop("monitors"), samples).selectExpr(
-            "*", f"{is_accepted(min_accuracy)} AS published"
-        )
-    )
+    recent = build_samples(trainable_lists(neighbours), from_hash_rows(history), as_of, hours)
+    samples = materialize(split_samples(recent))
+    trained = train_targets(checked_lists(neighbours).drop("monitors"), samples)
+    results = materialize(trained.selectExpr("*", f"{is_accepted(min_accuracy)} AS published"))
     report.write(
         samples, results.drop("test_minutes", "weights"), unreadable=unreadable_hash_rows(history)
     )
-    accepted = results.where("published").selectExpr("*", f"{instant(as_of)} AS trained_at")
-    published = with_model_path(accepted, models.root)
+
+    version = f"{instant(trained_at or datetime.now(timezone.utc))} AS trained_at"
+    published = with_model_path(results.where("published").selectExpr("*", version), models.root)
     models.save(published)
     store.upsert(to_pointer_rows(published))
     return results.drop("trainable")

@@ -15,13 +15,16 @@ from roadcast.workspace import materialize, parallelism
 MAX_EDGES_PER_TASK = 2_000_000
 MIN_EDGES_PER_TASK = 2_000
 
+# A node is at home in the task that holds its own edges, and a guest in its neighbours' tasks.
+_PIECES = "node STRING, piece STRING, is_home BOOLEAN"
+
 
 def connected_components(
     edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
     """Map each `node` of the string pairs `(src, dst)` to a `component`, named after some member.
 
-    The edge list is cut into even ranges, so a hub is shared among tasks. Each task contracts what
+    The edge list is cut into even ranges, so a hub is shared among tasks. Each task merges what
     it sees, and nodes that several tasks see link those pieces into a smaller graph, which is
     solved in the same way. Pieces are named after their member with the lowest fresh hash, which
     removes a constant share of the nodes in expectation: the number of levels is logarithmic, even
@@ -33,11 +36,11 @@ def connected_components(
 def _components(edges: DataFrame, max_edges_per_task: int, level: int) -> DataFrame:
     n_edges = edges.count()
     busy_tasks = min(parallelism(edges.sparkSession), n_edges // MIN_EDGES_PER_TASK)
-    n_tasks = max(1, busy_tasks if level == 0 else 1, math.ceil(n_edges / max_edges_per_task))
+    n_tasks = max(1, busy_tasks, math.ceil(n_edges / max_edges_per_task))
     pieces = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .repartitionByRange(n_tasks, "src", "dst")
-        .mapInArrow(partial(_contract, level=level), "node STRING, piece STRING, is_home BOOLEAN")
+        .mapInArrow(partial(_name_pieces, level=level), _PIECES)
     )
     if n_tasks == 1:
         return pieces.selectExpr("node", "piece AS component")
@@ -61,7 +64,7 @@ def _components(edges: DataFrame, max_edges_per_task: int, level: int) -> DataFr
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _name_pieces(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     """Name the connected piece of every node of one task's edges."""
     edges = [batch.to_pandas() for batch in batches]
     if not edges:

@@ -19,6 +19,7 @@ from roadcast.functions.speed import (
     overall_speed,
 )
 from roadcast.functions.sql import aggregate, share
+from roadcast.operators.joins import look_up
 from roadcast.operators.minutes import MINUTE_TOTALS, average_speed, classify_minutes, period_totals
 from roadcast.operators.sequences import merge_runs
 
@@ -131,7 +132,7 @@ def corridor_congestion(stats: DataFrame, neighbours: DataFrame) -> DataFrame:
     members = neighbours.select("target_id", "monitor_id").distinct()
     sizes = aggregate(members, ["target_id"], "int(count(*)) AS n_monitors")
     return aggregate(
-        stats.join(members.join(sizes, "target_id"), "monitor_id"),
+        stats.join(look_up(members, sizes, "target_id"), "monitor_id"),
         ["target_id", "minute_ts", "n_monitors"],
         "int(count(*)) AS n_reporting",
         f"int(count_if({_CONGESTED})) AS n_congested",

@@ -49,7 +49,8 @@ def discover_neighbours(
         .selectExpr("*", "shared / (follower_n_minutes + leader_n_minutes - shared) AS similarity")
         .where(f"similarity >= {min_similarity}D")
     )
-    follower_ids, leader_ids = _by_role(members.withColumnRenamed("monitor_id", "id"), "pattern", "id")
+    ids = members.withColumnRenamed("monitor_id", "id")
+    follower_ids, leader_ids = _by_role(ids, "pattern", "id")
     pair = ["follower_id", "leader_id"]
     listed = aggregate(
         neighbours, ["target_id AS follower_id", "monitor_id AS leader_id"], "true AS listed"
@@ -95,9 +96,9 @@ def _candidates(patterns: DataFrame, min_similarity: float) -> DataFrame:
     banded = materialize(signed).selectExpr("*", "explode(bands) AS band")
     followers, leaders = _by_role(banded, "band", "pattern", "n_minutes")
     sizes = "follower_n_minutes, leader_n_minutes"
-    close = f"follower_band = leader_band AND least({sizes}) / greatest({sizes}) >= {min_similarity}D"
-    pairs = followers.join(leaders.hint("merge"), F.expr(close))
-    return pairs.select("follower_pattern", "leader_pattern").distinct()
+    like_size = f"least({sizes}) / greatest({sizes}) >= {min_similarity}D"
+    pairs = followers.join(leaders.hint("merge"), F.expr("follower_band = leader_band"))
+    return pairs.where(like_size).select("follower_pattern", "leader_pattern").distinct()
 
 
 def _by_role(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from roadcast.functions.speed import is_congested_class, speed_class
 from roadcast.functions.sql import aggregate, share
 from roadcast.operators import features, registry
 from roadcast.operators.forecasting import score_history
+from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize
 
 IS_JAM = is_congested_class("label")
@@ -94,8 +95,9 @@ def compare_model_versions(stats: DataFrame, runs: DataFrame, saved: DataFrame)
     """Score every usable version of a target's model on all of the target's minutes."""
     run = ["run_id", "target_id"]
     versions = registry.load_models(registry.accept_models(runs), saved)
+    lists = versions.selectExpr(*run, "monitors")
     scores = aggregate(
-        score_history(versions.selectExpr(*run, "monitors"), features.speed_series(stats), versions),
+        score_history(lists, features.speed_series(stats), versions),
         run,
         "count(*) AS n_samples",
         "count_if(prediction = label) AS n_correct",
@@ -114,7 +116,7 @@ def compare_model_versions(stats: DataFrame, runs: DataFrame, saved: DataFrame)
         "max(struct(trained_at, run_id)).run_id AS newest",
         "max(struct(n_correct, trained_at, run_id)).run_id AS best",
     )
-    return scored.join(winners, "target_id").selectExpr(
+    return look_up(scored, winners, "target_id").selectExpr(
         *run, "n_samples", "n_correct", "run_id = newest AS is_newest", "run_id = best AS is_best"
     )
 

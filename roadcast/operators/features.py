@@ -19,6 +19,7 @@ from roadcast.defaults import FILL_SPEED, LAGS
 from roadcast.functions.clock import MINUTE, add_minutes, period_number, period_start
 from roadcast.functions.speed import mean_speed, speed_class
 from roadcast.functions.sql import Sql, aggregate, let
+from roadcast.operators.joins import look_up
 from roadcast.workspace import parallelism
 
 # At most 63, so that any choice of a block's minutes fits the bits of one BIGINT.
@@ -32,8 +33,8 @@ def speed_series(stats: DataFrame, lags: int = LAGS) -> DataFrame:
     minutes = stats.selectExpr(
         "monitor_id", f"{period_number('minute_ts', MINUTE)} AS minute", f"{mean_speed()} AS speed"
     )
-    blocks = f"sequence(floor(minute / {BLOCK_MINUTES}), floor((minute + {lags}) / {BLOCK_MINUTES}))"
-    slotted = minutes.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+    first, last = (f"floor((minute + {ahead}) / {BLOCK_MINUTES})" for ahead in (0, lags))
+    slotted = minutes.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
         "monitor_id",
         f"timestamp_seconds(block * {BLOCK_MINUTES * MINUTE}) AS block_start",
         f"int(minute - block * {BLOCK_MINUTES} + {lags}) AS slot",
@@ -62,11 +63,11 @@ def lagged_speeds(
     """Join lists with series of `n_minutes` speeds into panels.
 
     `lists` has `target_id`, `monitors` and any further key columns. If `block_start` is among them,
-    exactly those panels are built; otherwise there is one for each block in which a member has data.
+    exactly those panels are built; otherwise one for each block in which a member has data.
     """
     members = expand_neighbours(lists)
     if "block_start" in lists.columns:
-        joined = members.join(series, ["monitor_id", "block_start"], "left")
+        joined = look_up(members, series, ["monitor_id", "block_start"], "left")
     else:
         joined = members.join(series, "monitor_id")
     keys = [name for name in joined.columns if name not in ("monitor_id", "pos", "speeds")]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.defaults import CLASSES, LAGS
-from roadcast.functions.clock import MINUTE, add_minutes, instant, period_start
+from roadcast.functions.clock import MINUTE, add_minutes, instant
 from roadcast.functions.linear import predicted_class
 from roadcast.functions.speed import class_speed, congestion_verdict, mean_speed, speed_class
 from roadcast.functions.sql import aggregate

@@ -18,6 +18,7 @@ from roadcast.functions.clock import (
 )
 from roadcast.functions.speed import is_congested, mean_speed
 from roadcast.functions.sql import aggregate
+from roadcast.operators.joins import look_up
 from roadcast.operators.messages import valid_readings
 from roadcast.operators.minutes import complete_readings
 from roadcast.operators.sequences import merge_runs, with_adjacent
@@ -29,7 +30,7 @@ COVERAGE_LOG_REGISTERS = 14
 
 
 def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
-    """Gaps of `min_minutes` or more inside each monitor's history, which forecasts read as free road.
+    """Gaps of `min_minutes` or more in a monitor's history, which forecasts read as free road.
 
     `n_feed_minutes` counts the gap's minutes in which other monitors reported: it is 0 where the
     whole feed stopped, and `n_minutes` where only this monitor did.
@@ -44,35 +45,43 @@ def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
         slice_seconds=DAY,
         keep=f"{n_minutes} >= {min_minutes:d}",
     )
-    # Reading the speed here as well lets both uses of `stats` share one scan and shuffle.
-    ranks = _feed_minute_ranks(speeds.where("monitor_id IS NOT NULL AND speed IS NOT NULL"))
-    return (
-        gaps.selectExpr("*", "previous.minute_ts AS last_seen")
-        .join(ranks.selectExpr("minute_ts AS last_seen", "rank AS rank_before"), "last_seen")
-        .join(ranks, "minute_ts")
-        .selectExpr(
-            "monitor_id",
-            f"{add_minutes('last_seen', 1)} AS first_missing",
-            f"{add_minutes('minute_ts', -1)} AS last_missing",
-            f"{n_minutes} AS n_minutes",
-            "rank - rank_before - 1 AS n_feed_minutes",
-            "previous.speed AS speed_before",
-            "speed AS speed_after",
-        )
+    outages = gaps.selectExpr(
+        "monitor_id",
+        "previous.minute_ts AS last_seen",
+        "minute_ts AS seen_again",
+        "previous.speed AS speed_before",
+        "speed AS speed_after",
     )
+    # Reading the same columns as above lets both uses of `stats` share one scan and shuffle.
+    reported = speeds.where("speed IS NOT NULL")
+    return _with_feed_minutes(outages, reported).selectExpr(
+        "monitor_id",
+        f"{add_minutes('last_seen', 1)} AS first_missing",
+        f"{add_minutes('seen_again', -1)} AS last_missing",
+        f"{minutes_between('last_seen', 'seen_again')} - 1 AS n_minutes",
+        "n_feed_minutes",
+        "speed_before",
+        "speed_after",
+    )
+
 
+def _with_feed_minutes(outages: DataFrame, reported: DataFrame) -> DataFrame:
+    """Count the reported minutes between `last_seen` and `seen_again`, day by day.
 
-def _feed_minute_ranks(stats: DataFrame) -> DataFrame:
-    """Number the minutes in which any monitor reported. The running total has one row per day."""
+    Both ends are reported minutes themselves, so their places in the sorted days give the count.
+    """
     days = aggregate(
-        stats,
+        reported,
         [f"{period_number('minute_ts', DAY)} AS day"],
         "sort_array(collect_set(minute_ts)) AS minutes",
     )
-    return (
-        days.selectExpr("minutes", "sum(size(minutes)) OVER (ORDER BY day) - size(minutes) AS before")
-        .selectExpr("before", "posexplode(minutes) AS (place, minute_ts)")
-        .selectExpr("minute_ts", "before + place AS rank")
+    first_day, last_day = period_number("last_seen", DAY), period_number("seen_again", DAY)
+    per_day = outages.selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS day")
+    up_to_end = f"if(day = {last_day}, array_position(minutes, seen_again) - 1, size(minutes))"
+    return aggregate(
+        look_up(per_day, days, "day"),
+        outages.columns,
+        f"sum({up_to_end} - array_position(minutes, last_seen)) AS n_feed_minutes",
     )
 
 
@@ -132,7 +141,7 @@ def delivery_delay_percentiles(messages: DataFrame) -> DataFrame:
 
 
 def compare_arrival_and_event_time(messages: DataFrame) -> DataFrame:
-    """Each monitor's minutes by the sender's clock and by arrival, and where their verdicts differ."""
+    """Each monitor's minutes by the sender's clock and by arrival, and where verdicts differ."""
     stamps = f"stack(2, 'event', {minute_of('ts')}, 'arrival', {minute_of('arrived_at')})"
     readings = valid_readings(messages.where("ts IS NOT NULL"))
     minutes = aggregate(

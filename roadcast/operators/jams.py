@@ -61,7 +61,7 @@ def _congested_stretches(stats: DataFrame) -> DataFrame:
 
 
 def _touching(stretches: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Two stretches touch if one begins during the other or in the minute after it: an equi-join."""
+    """Two stretches touch if one begins during the other or in the minute after it."""
     links = neighbours.where("target_id != monitor_id").selectExpr(
         "stack(2, target_id, monitor_id, monitor_id, target_id) AS (monitor_id, near_id)"
     )

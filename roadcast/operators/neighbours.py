@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from roadcast.functions.sql import aggregate
 from roadcast.operators.components import connected_components
+from roadcast.operators.joins import look_up
 
 _ORDERED_LIST = "sort_array(collect_list(struct(pos, monitor_id))).monitor_id"
 _TIMES_SELF_LISTED = "count_if(monitor_id = target_id)"
@@ -33,7 +34,7 @@ def validate_neighbours(neighbours: DataFrame, writes: DataFrame) -> DataFrame:
     """Describe the flaws of each list: target absent or doubled, repeats, monitors never heard."""
     heard = aggregate(writes, ["monitor_id"], "true AS heard")
     lists = aggregate(
-        neighbours.join(heard, "monitor_id", "left"),
+        look_up(neighbours, heard, "monitor_id", "left"),
         ["target_id"],
         f"{_ORDERED_LIST} AS monitors",
         f"int({_TIMES_SELF_LISTED}) AS n_self",
@@ -86,6 +87,6 @@ def road_groups(neighbours: DataFrame) -> DataFrame:
         "count(*) AS n_monitors",
         "count(is_target) AS n_targets",
     )
-    return members.join(groups, "component").selectExpr(
+    return look_up(members, groups, "component").selectExpr(
         "node AS monitor_id", "group_id", "n_monitors", "n_targets"
     )

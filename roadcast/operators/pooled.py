@@ -28,7 +28,7 @@ SCHEMA = "cell INT, chances ARRAY<DOUBLE>"
 
 
 def pooled_samples(lists: DataFrame, stats: DataFrame) -> DataFrame:
-    """`(target_id, minute_ts, speed, label, cell)` for every sample of lists that hold their target."""
+    """`(target_id, minute_ts, speed, label, cell)` for every sample of trainable lists."""
     placed = lists.selectExpr("*", "int(array_position(monitors, target_id)) - 1 AS own")
     samples = labelled_samples(placed, stats).selectExpr("*", f"size(features) div {LAGS} AS n")
 

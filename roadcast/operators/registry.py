@@ -13,6 +13,7 @@ from roadcast.defaults import LAGS, MIN_ACCURACY
 from roadcast.functions.clock import HOUR, MINUTE, instant, longer_than, period_start
 from roadcast.functions.linear import has_shape
 from roadcast.functions.sql import Sql, aggregate
+from roadcast.operators.joins import look_up
 from roadcast.operators.sequences import with_adjacent
 
 MAX_AGE_MINUTES = 60
@@ -64,7 +65,7 @@ def periods_by_block(blocks: DataFrame, runs: DataFrame, block_seconds: int) ->
     """The service periods that can overlap each `(target_id, block_start)` of `blocks`.
 
     These are the ones that begin inside the block, and the last one that began before it. An as-of
-    join then becomes an equi-join on the block, instead of a range join with all of a target's runs.
+    join then becomes an equi-join on the block, instead of a range join with all earlier runs.
     """
     period = "struct(valid_from, run_id, valid_to, monitors) AS period"
     starting = service_periods(runs).selectExpr(
@@ -88,9 +89,10 @@ def periods_by_block(blocks: DataFrame, runs: DataFrame, block_seconds: int) ->
 
 
 def resolve_models(requests: DataFrame, runs: DataFrame, at: str | None = None) -> DataFrame:
-    """Add the `run_id` that serves each row's target now, or at the time in column `at`, or null."""
+    """Add the `run_id`, if any, that serves each row's target now or at the time in `at`."""
     if at is None:
-        return requests.join(current_runs(runs).select("target_id", "run_id"), "target_id", "left")
+        serving = current_runs(runs).select("target_id", "run_id")
+        return look_up(requests, serving, "target_id", "left")
     rows = requests.selectExpr("*", f"{period_start(at, HOUR)} AS block_start")
     periods = periods_by_block(rows, runs, HOUR).selectExpr(
         "target_id AS served_id", "block_start AS served_hour", "run_id", "valid_from", "valid_to"
@@ -108,7 +110,7 @@ def load_models(runs: DataFrame, saved: DataFrame, lags: int = LAGS) -> DataFram
 def staleness(
     lists: DataFrame, runs: DataFrame, as_of: datetime, max_age_minutes: int = MAX_AGE_MINUTES
 ) -> DataFrame:
-    """Add each list's `old_run_id` and a `reason`: `no_model`, `list_changed`, `stale` or `fresh`."""
+    """Add `old_run_id` and a `reason`: `no_model`, `list_changed`, `stale` or `fresh`."""
     serving = current_runs(runs, as_of).selectExpr(
         "target_id", "run_id AS old_run_id", "trained_at", "monitors AS trained"
     )
@@ -127,15 +129,17 @@ def audit_model_store(
     saved: DataFrame, runs: DataFrame, pointers: DataFrame, lags: int = LAGS
 ) -> DataFrame:
     """Say for every path that is saved or named how it is used, and whether its model is sound."""
-    accepted = accept_models(runs).selectExpr("model_path", f"{lags} * size(monitors) AS n_features")
+    accepted = accept_models(runs).selectExpr("model_path", f"{lags} * size(monitors) AS needed")
     served = current_runs(runs).select("model_path").union(pointers.select("model_path"))
-    mentions = accepted.unionByName(served.selectExpr("*", "true AS served"), allowMissingColumns=True)
+    mentions = accepted.unionByName(
+        served.selectExpr("*", "true AS served"), allowMissingColumns=True
+    )
     named = aggregate(
         mentions.where("model_path IS NOT NULL"),
         ["model_path"],
         "if(bool_or(served), 'current', 'superseded') AS model_use",
-        "min(n_features) AS fewest",
-        "max(n_features) AS most",
+        "min(needed) AS fewest",
+        "max(needed) AS most",
     )
     width = "size(get(weights, 0))"
     inspected = saved.selectExpr(

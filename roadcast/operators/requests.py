@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from roadcast.functions.clock import parse_minute
 from roadcast.functions.sql import aggregate, compute_once
 from roadcast.operators.features import features_at
+from roadcast.operators.joins import look_up
 from roadcast.workspace import parallelism
 
 
@@ -23,12 +24,12 @@ def check_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
     known = lists.selectExpr("target_id", "true AS known")
     reason = """CASE WHEN minute_ts IS NULL THEN 'bad_time'
                      WHEN known IS NULL THEN 'unknown_target' END"""
-    checked = distinct_requests(requests).join(known, "target_id", "left")
+    checked = look_up(distinct_requests(requests), known, "target_id", "left")
     return checked.selectExpr("* EXCEPT (known)", f"{reason} AS reason")
 
 
 def request_features(checked: DataFrame, lists: DataFrame, stats: DataFrame) -> DataFrame:
-    """The model input for each target and minute that sound requests ask about, and their number."""
+    """Per target and minute, the number of sound requests and the model input."""
     key = ["target_id", "minute_ts"]
     asked = aggregate(checked.where("reason IS NULL"), key, "count(*) AS n_requests")
     return asked.join(features_at(asked, lists, stats, on=["target_id"]).hint("merge"), key)

@@ -49,7 +49,7 @@ def samples_of_series(
 def build_samples(
     lists: DataFrame, stats: DataFrame, as_of: datetime, hours: int = HOURS, lags: int = LAGS
 ) -> DataFrame:
-    """The samples of the `hours` up to `as_of`: at most 58 per target for one hour and three lags."""
+    """The samples of the `hours` up to `as_of`: by default, at most 58 per target."""
     recent = stats.where(minute_between(*history_range(as_of, hours)))
     samples = labelled_samples(lists, recent, lags)
     return samples.where(minute_between(*training_range(as_of, hours, lags)))
@@ -80,8 +80,9 @@ def trained_as_of(every_seconds: int, hours: int = HOURS, lags: int = LAGS) -> S
     """An array of the periodic as-of minutes whose training range holds a sample's `minute_ts`."""
     reach = (60 * hours - lags) * MINUTE
     first = f"ceil(unix_seconds(minute_ts) / {every_seconds})"
-    candidates = f"sequence({first}, {first} + {reach // every_seconds})"
-    in_reach = f"filter({candidates}, n -> n * {every_seconds} <= unix_seconds(minute_ts) + {reach})"
+    last = f"floor((unix_seconds(minute_ts) + {reach}) / {every_seconds})"
+    # There may be none, and `sequence` would then count down.
+    in_reach = f"if({first} <= {last}, sequence({first}, {last}), array())"
     return f"transform({in_reach}, n -> timestamp_seconds(n * {every_seconds}))"
 
 

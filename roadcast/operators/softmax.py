@@ -51,7 +51,7 @@ def fit_all(training_sets: Sequence[Samples]) -> list[np.ndarray]:
 def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """One row per sample and one column per class.
 
-    A matrix product could round equal rows of weights differently, and so break their tie.
+    A matrix product could sum equal rows of weights in different orders, and so break their tie.
     """
     return np.einsum("sf,cf->sc", features, weights)
 
@@ -95,8 +95,9 @@ def _minimize(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         if not going.any():
             break
         if not going.all():
-            state = active, inputs, targets, weights, gradient, loss, step, scale
-            active, inputs, targets, weights, gradient, loss, step, scale = (x[going] for x in state)
+            active, inputs, targets = active[going], inputs[going], targets[going]
+            weights, gradient, loss = weights[going], gradient[going], loss[going]
+            step, scale = step[going], scale[going]
             history = [tuple(x[going] for x in entry) for entry in history]
     return result
 

@@ -70,7 +70,7 @@ def train_and_test(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def train_targets(targets: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add `n_samples`, `test_minutes`, `weights` and `accuracy`, also to targets without samples."""
+    """Add `n_samples`, `test_minutes`, `weights` and `accuracy` to every target."""
     return targets.join(train_and_test(samples, ["target_id"]), "target_id", "left").selectExpr(
         *targets.columns,
         "coalesce(n_train + n_test, 0) AS n_samples",
@@ -81,7 +81,7 @@ def train_targets(targets: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def walk_forward(lists: DataFrame, stats: DataFrame) -> DataFrame:
-    """Replay hourly retraining: at each whole hour `as_of`, train on the last and test on the next."""
+    """Replay hourly retraining: train on the hour up to each `as_of`, test on the next."""
     serving_hour = period_start(add_minutes("minute_ts", -1), HOUR)
     uses = f"""array_append(
         transform({trained_as_of(HOUR)}, hour -> struct(hour AS as_of, true AS is_train)),

@@ -58,7 +58,8 @@ requests AS (
 _ONE_STEP = """
 step_{step} AS MATERIALIZED (
     WITH minutes AS (FROM speeds_{before}),
-    wanted AS (SELECT *, as_of + INTERVAL {step} MINUTE AS minute_ts FROM models), {vectors}, {scored}
+    wanted AS (SELECT *, as_of + INTERVAL {step} MINUTE AS minute_ts FROM models),
+    {vectors}, {scored}
     SELECT target_id, {step} AS step, minute_ts, prediction, verdict FROM scored
 ),
 speeds_{step} AS MATERIALIZED (

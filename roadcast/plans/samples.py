@@ -53,7 +53,7 @@ def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all samples as text, with the accuracy of each target's last run, and read them back."""
+    """Write all samples as text, with each target's last recorded accuracy, and read them back."""
     archive = Archive(spark, data_dir)
     lists = trainable_lists(archive.read("neighbours"))
     report = TrainingReport(spark, new_folder(spark, "report"))

@@ -189,7 +189,7 @@ def train_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def run_training(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Train every target on the minute store, and register the accepted models in a new registry."""
+    """Train every target on the minute store, and put accepted models into a new registry."""
     archive, folder = Archive(spark, data_dir), new_folder(spark, "training")
     return train_and_register(
         archive.minute_store(),
@@ -218,7 +218,8 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = ModelFolders(spark, new_folder(spark, "models"))
     models = with_model_path(load_models(spark, data_dir), folders.root)
     folders.save(models)
-    return folders.load(models).selectExpr("substring_index(model_path, '/', -1) AS name", "weights")
+    loaded = folders.load(models)
+    return loaded.selectExpr("substring_index(model_path, '/', -1) AS name", "weights")
 
 
 def resolve_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from roadcast.functions.clock import date_of
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster, answers_table
 from roadcast.jobs.training import train_and_register
+from roadcast.operators.joins import look_up
 from roadcast.operators.minutes import MINUTE_KEY, MINUTE_TOTALS, classify_minutes
 from roadcast.operators.neighbours import checked_lists
 from roadcast.sources.archive import Archive
@@ -26,7 +27,7 @@ FEED_AS_OF = datetime(2025, 3, 13, 0, 50, tzinfo=timezone.utc)
 
 
 class Replay:
-    """The archive as a feed, with a new working folder and a run that stops when it has caught up."""
+    """The archive as a feed, with a new folder and a run that stops when it has caught up."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -48,7 +49,7 @@ class Replay:
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archived readings to an empty feed, and return the messages that it then holds."""
+    """Publish the archived readings to an empty feed, and return what it then holds."""
     feed = FolderFeed(new_folder(spark, "feed"))
     publish_table(Archive(spark, data_dir).read("speed_readings"), feed)
     return spark.read.schema("payload STRING, ts TIMESTAMP").parquet(feed.path)
@@ -204,12 +205,11 @@ def continuous_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFram
     service = ForecastService(spark, replay.output, archive.read("neighbours"))
     service.models.save(archive.read("saved_models"))
     service.registry.register(archive.read("model_runs"))
-    for query in service.start(replay.messages(), archive.stream("forecast_requests"), replay.run):
-        wait_for(query)
+    service.serve(replay.messages(), archive.stream("forecast_requests"), replay.run)
 
     run = ["target_id", "run_id"]
     inherited = archive.read("model_runs").selectExpr(*run, "false AS retrained")
     runs = service.registry.read().join(inherited, run, "left")
     origins = runs.selectExpr(*run, "trained_at", "coalesce(retrained, true) AS retrained")
-    answers = service.answers.read()
-    return answers.join(origins, run, "left").selectExpr(*answers.columns, "trained_at", "retrained")
+    answers = look_up(service.answers.read(), origins, run, "left")
+    return answers.selectExpr(*service.answers.columns, "trained_at", "retrained")

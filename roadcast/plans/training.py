@@ -42,8 +42,8 @@ def retrain_stale_models(spark: SparkSession, data_dir: str, as_of: datetime = A
     archive, folder = Archive(spark, data_dir), new_folder(spark, "retraining")
     registry = ModelRegistry(spark, f"{folder}/registry")
     registry.register(archive.read("model_runs"))
-    models = ModelTable(spark, f"{folder}/models")
-    return retrain_stale(archive.minute_store(), archive.read("neighbours"), models, registry, as_of)
+    store, models = archive.minute_store(), ModelTable(spark, f"{folder}/models")
+    return retrain_stale(store, archive.read("neighbours"), models, registry, as_of)
 
 
 def fit_full_history_models(
@@ -54,8 +54,8 @@ def fit_full_history_models(
     lists = trainable_lists(archive.read("neighbours"))
     results = materialize(training.fit_full_history(lists, archive.minute_stats(), test_from))
     models = ModelTable(spark, new_folder(spark, "models"))
-    fitted = results.where("weights IS NOT NULL").selectExpr("*", f"{instant(test_from)} trained_at")
-    models.save(with_model_path(fitted, models.root))
+    versioned = results.selectExpr("*", f"{instant(test_from)} AS trained_at")
+    models.save(with_model_path(versioned.where("weights IS NOT NULL"), models.root))
     return results
 
 

@@ -21,6 +21,8 @@ from roadcast.operators.registry import accept_models
 from roadcast.sources import files
 from roadcast.sources.tables import Table
 
+Batches = Iterator[pa.RecordBatch]
+
 _MODEL_FILE = "weights.json"
 
 
@@ -97,7 +99,7 @@ def _model_file(model_path: str, default_system: str) -> tuple[fs.FileSystem, st
     return fs.FileSystem.from_uri(f"{quote(uri, safe='/:@')}/{_MODEL_FILE}")
 
 
-def _write_models(batches: Iterator[pa.RecordBatch], default_system: str) -> Iterator[pa.RecordBatch]:
+def _write_models(batches: Batches, default_system: str) -> Batches:
     for batch in batches:
         for model in batch.to_pylist():
             system, path = _model_file(model["model_path"], default_system)
@@ -111,7 +113,7 @@ def _write_models(batches: Iterator[pa.RecordBatch], default_system: str) -> Ite
         yield batch
 
 
-def _read_models(batches: Iterator[pa.RecordBatch], default_system: str) -> Iterator[pa.RecordBatch]:
+def _read_models(batches: Batches, default_system: str) -> Batches:
     def read(model_path: str) -> str | None:
         try:
             system, path = _model_file(model_path, default_system)

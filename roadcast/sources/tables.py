@@ -153,7 +153,7 @@ class UpsertTable(Table):
         self.upsert(aggregate(pending, self.key, *sums, "max(write_id) AS write_id"))
 
     def latest(self, log: DataFrame, *measures: Sql) -> DataFrame:
-        """The winning write of each key in `log`, with further aggregates over all of its writes."""
+        """The winning write of each key in `log`, with `measures` over all of its writes."""
         winning = (f"max_by({name}, write_id) AS {name}" for name in self.values)
         return aggregate(log, self.key, *winning, "max(write_id) AS write_id", *measures)
 

@@ -1,11 +1,13 @@
 """The training report: every sample as a line of text, for people and tools outside Spark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.functions.clock import date_digits, minute_from_digits, time_digits
 from roadcast.functions.sample_text import format_sample, sample_features, sample_label
 from roadcast.sources.snapshots import Snapshots
-from roadcast.workspace import parallelism
+from roadcast.workspace import parallelism, together
 
 
 class TrainingReport:
@@ -36,9 +38,12 @@ class TrainingReport:
         ]
         row = rf"concat_ws('\t', {', '.join(fields)})"
         with self._versions.replace() as folder:
-            ordered.selectExpr(f"{row} AS value").write.text(f"{folder}/samples")
-            for name, rows in {"accuracy": accuracy, **tables}.items():
-                rows.write.parquet(f"{folder}/{name}")
+            lines = partial(ordered.selectExpr(f"{row} AS value").write.text, f"{folder}/samples")
+            beside = (
+                partial(rows.write.parquet, f"{folder}/{name}")
+                for name, rows in {"accuracy": accuracy, **tables}.items()
+            )
+            together(self.spark, lines, *beside)
 
     def folder(self) -> str:
         """Where the current report lies."""

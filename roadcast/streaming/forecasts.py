@@ -97,7 +97,7 @@ def answer_request_stream(
 
 
 def _series(messages: DataFrame, n_minutes: int) -> DataFrame:
-    """Series for blocks of one predicted minute: its inputs and, with one minute more, its speed."""
+    """Series for blocks of one predicted minute: its inputs, and perhaps its own speed."""
     place = minutes_between("window.start", "arrived_at")
     speeds = ", ".join(f"avg(if({place} = {each}, speed, NULL))" for each in range(n_minutes))
     return monitor_windows(messages, n_minutes, f"array({speeds}) AS speeds").selectExpr(

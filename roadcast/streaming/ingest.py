@@ -58,7 +58,7 @@ def ingest_on_wall_clock(
 def ingest_to_hash_store(
     messages: DataFrame, store: HashStore, quarantine: UpsertTable, run: Run
 ) -> StreamingQuery:
-    """Count by arrival into the key-value store, whose readers expect minutes named by their end."""
+    """Count by arrival into the key-value store, whose readers name a minute by its end."""
 
     def write(totals: DataFrame) -> None:
         by_end = totals.withColumn("minute_ts", F.expr(add_minutes("minute_ts", 1)))
@@ -81,7 +81,8 @@ def ingest_event_minutes(
     times rather than by the watermark, so it does not depend on batch boundaries, and a wrong clock
     cannot close minutes early.
     """
-    untimely = f"CASE WHEN {is_late(late_after_seconds)} THEN 'late' WHEN {is_ahead()} THEN 'ahead' END"
+    untimely = f"""CASE WHEN {is_late(late_after_seconds)} THEN 'late'
+                        WHEN {is_ahead()} THEN 'ahead' END"""
 
     def set_aside(rows: DataFrame) -> None:
         off_time.upsert(rows.where("reason IN ('late', 'ahead')"))
@@ -109,6 +110,7 @@ def ingest_archive(
 def _route(messages: DataFrame, time: Sql, objection: Sql = "NULL") -> DataFrame:
     """Readings at `time`; a bad message, or one with an `objection`, rides along in `set_aside`."""
     reason = f"if(status = 'ok', {objection}, status) AS reason"
+    message = "struct(message_id, payload, ts, arrived_at, reason)"
     return (
         decode_messages(messages)
         .selectExpr("*", reason)
@@ -116,7 +118,7 @@ def _route(messages: DataFrame, time: Sql, objection: Sql = "NULL") -> DataFrame
             "monitor_id",
             "speed",
             f"if(reason IS NULL, {time}, arrived_at) AS ts",
-            "if(reason IS NULL, NULL, struct(message_id, payload, ts, arrived_at, reason)) AS set_aside",
+            f"if(reason IS NULL, NULL, {message}) AS set_aside",
         )
     )
 

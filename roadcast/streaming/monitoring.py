@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.defaults import LAGS
 from roadcast.functions.clock import MINUTE, longer_than, minute_of, period_number
-from roadcast.functions.speed import mean_speed, speed_verdict
+from roadcast.functions.speed import FREE, speed_verdict
 from roadcast.functions.sql import aggregate
 from roadcast.operators.messages import decode_messages, is_ahead, is_late, valid_readings
-from roadcast.operators.minutes import MINUTE_KEY, MINUTE_TOTALS, READING_TOTALS
+from roadcast.operators.minutes import MINUTE_KEY, MINUTE_TOTALS, READING_TOTALS, average_speed
 from roadcast.schemas import MINUTE_STATS
 from roadcast.sources.snapshots import SnapshotTable
 from roadcast.sources.tables import UpsertTable
@@ -98,7 +98,7 @@ def congestion_alerts(messages: DataFrame, alerts: UpsertTable, run: Run) -> Str
     def record(closed: DataFrame, write_id: int) -> None:
         timeline = closed.unionByName(last_changes.read(before=write_id), allowMissingColumns=True)
         changes = (
-            timeline.selectExpr("*", f"lag(verdict, 1, 'free') {in_order} AS before")
+            timeline.selectExpr("*", f"lag(verdict, 1, '{FREE}') {in_order} AS before")
             .where("verdict != before OR write_id IS NULL")
             .selectExpr(
                 "*",
@@ -138,7 +138,8 @@ def silent_monitors(
 
     def record(spans: DataFrame, write_id: int) -> None:
         (now,) = spans.selectExpr("unix_micros(max(last_seen))").first()
-        silent = longer_than("last_seen", f"coalesce(resumed_at, timestamp_micros({now}))", silent_seconds)
+        silent_until = f"coalesce(resumed_at, timestamp_micros({now}))"
+        silent = longer_than("last_seen", silent_until, silent_seconds)
         in_order = "OVER (PARTITION BY monitor_id ORDER BY last_seen, first_seen)"
         timeline = (
             spans.where("monitor_id IS NOT NULL")
@@ -146,10 +147,13 @@ def silent_monitors(
             .selectExpr("*", f"lead(coalesce(first_seen, last_seen)) {in_order} AS resumed_at")
             .selectExpr("* EXCEPT (write_id)", f"{write_id}L AS write_id", f"{silent} AS silent")
         )
+        news = timeline.where("silent AND (warned IS NOT TRUE OR resumed_at IS NOT NULL)")
+        latest = timeline.where("resumed_at IS NULL").selectExpr(
+            "monitor_id", "last_seen", "silent AS warned"
+        )
         with cached(timeline):
-            silences.upsert(timeline.where("silent AND (warned IS NOT TRUE OR resumed_at IS NOT NULL)"))
-            latest = timeline.where("resumed_at IS NULL")
-            sightings.write(latest.selectExpr("monitor_id", "last_seen", "silent AS warned"), write_id)
+            silences.upsert(news)
+            sightings.write(latest, write_id)
 
     def handle(batch: DataFrame) -> None:
         # No silence fits inside a period this short, so its first and last arrival say everything.
@@ -178,8 +182,9 @@ def latest_state(messages: DataFrame, board: SnapshotTable, run: Run) -> Streami
     def update(totals: DataFrame, write_id: int) -> None:
         known = totals.unionByName(board.read(before=write_id), allowMissingColumns=True)
         recency = "rank() OVER (PARTITION BY monitor_id ORDER BY minute_ts DESC) AS recency"
-        newest = aggregate(known.selectExpr("*", recency).where("recency = 1"), MINUTE_KEY, *MINUTE_TOTALS)
-        board.write(newest.selectExpr("*", f"{mean_speed()} AS avg_speed").selectExpr("*", _VERDICT), write_id)
+        newest = known.selectExpr("*", recency).where("recency = 1")
+        speeds = average_speed(aggregate(newest, MINUTE_KEY, *MINUTE_TOTALS))
+        board.write(speeds.selectExpr("*", _VERDICT), write_id)
 
     def handle(batch: DataFrame) -> None:
         unless_empty(aggregate(batch, [*MINUTE_KEY, "write_id"], *READING_TOTALS), update)

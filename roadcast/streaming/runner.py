@@ -1,6 +1,6 @@
 """Starting, pacing and ending stream jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -44,8 +44,8 @@ class Run:
     ) -> StreamingQuery:
         """Start a query that passes each batch to `handle`, with an extra column `write_id`.
 
-        That id is the batch's start time, which Spark records in the checkpoint. It is the same when
-        a batch is replayed and, unlike the batch number, keeps rising under a new checkpoint.
+        That id is the batch's start time, which Spark records in the checkpoint. It is the same
+        when a batch is replayed and, unlike the batch number, keeps rising under a new checkpoint.
         """
         spark = stream.sparkSession
         adaptive = spark.conf.get(_ADAPTIVE)
@@ -98,10 +98,11 @@ def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(batch, write_id)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
+def wait_for(*queries: StreamingQuery, may_skip: Collection[StreamingQuery] = ()) -> None:
     """Block until all queries have stopped. If one fails, stop the others and raise its error.
 
-    It is also an error if a source was so far out of order that messages missed their minute.
+    It is also an error if a source was so far out of order that rows missed their window, except in
+    the queries that `may_skip` such rows.
     """
     try:
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
@@ -109,6 +110,7 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-    batches = (batch for query in queries for batch in query.recentProgress)
+    checked = [query for query in queries if query not in may_skip]
+    batches = (batch for query in checked for batch in query.recentProgress)
     if any(each.numRowsDroppedByWatermark for batch in batches for each in batch.stateOperators):
         raise RuntimeError("messages came after their minute had closed: the feed is out of order")

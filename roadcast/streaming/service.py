@@ -20,7 +20,7 @@ from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.streaming.forecasts import answer_request_stream
 from roadcast.streaming.ingest import ingest_arrival_minutes, set_aside_table
-from roadcast.streaming.runner import Run
+from roadcast.streaming.runner import Run, wait_for
 from roadcast.workspace import materialize
 
 RETRAIN_EVERY_MINUTES = 15
@@ -30,8 +30,8 @@ class ForecastService:
     """Three queries that share nothing but the tables under `root`.
 
     Ingest fills the minute store. Retraining follows that store, and registers new models whenever
-    the feed passes a multiple of `retrain_minutes`. Answering reads the registry anew for each batch
-    of requests, so it switches to a new model without a stop. Training never holds up the other two.
+    the feed passes a multiple of `retrain_minutes`. Answering reads the registry anew for each
+    batch, so it switches to a new model without a stop. Training never holds up the other two.
     """
 
     def __init__(
@@ -59,16 +59,26 @@ class ForecastService:
         """
         forecaster = Forecaster(self.store, self.registry, self.models)
         with ExitStack() as on_failure:
-            ingest = ingest_arrival_minutes(messages, self.store, self.quarantine, run.part("ingest"))
+            ingest = ingest_arrival_minutes(
+                messages, self.store, self.quarantine, run.part("ingest")
+            )
             on_failure.callback(ingest.stop)
             ingest.processAllAvailable()
             retraining = run.part("retrain").for_each_batch(self._due_minutes(), self._retrain)
             on_failure.callback(retraining.stop)
             retraining.processAllAvailable()
-            answering = answer_request_stream(requests, forecaster, self.answers, run.part("answer"))
+            answering = answer_request_stream(
+                requests, forecaster, self.answers, run.part("answer")
+            )
             on_failure.pop_all()
         return [ingest, retraining, answering]
 
+    def serve(self, messages: DataFrame, requests: DataFrame, run: Run) -> None:
+        """Start the queries and block until they stop."""
+        ingest, retraining, answering = self.start(messages, requests, run)
+        # Corrections to old minutes are no reason to retrain.
+        wait_for(ingest, retraining, answering, may_skip=[retraining])
+
     def _due_minutes(self) -> DataFrame:
         """A stream of the periodic `as_of` minutes, each as soon as a later minute is stored."""
         files.make_folder(self.spark, self.store.path)

@@ -25,7 +25,7 @@ def stamp_time(messages: DataFrame) -> DataFrame:
 def stream_minute_stats(
     readings: DataFrame, wait_seconds: int, keys: Sequence[str] = ("monitor_id",)
 ) -> DataFrame:
-    """Running totals per key and minute of `ts`. A minute is forgotten `wait_seconds` after its end."""
+    """Running totals per key and minute of `ts`. A minute closes `wait_seconds` after its end."""
     timed = readings.withWatermark("ts", f"{wait_seconds} seconds")
     totals = aggregate(timed, [*keys, "window(ts, '1 minute')"], *READING_TOTALS)
     return totals.selectExpr("* EXCEPT (window)", "window.start AS minute_ts")
@@ -37,8 +37,9 @@ def monitor_windows(messages: DataFrame, n_minutes: int, *measures: Sql) -> Data
     Bad messages gather under a null `monitor_id`. They are not filtered out beforehand, because
     their arrival also shows that earlier minutes are over.
     """
-    timed = decode_messages(messages.withWatermark("arrived_at", f"{ARRIVAL_SLACK_SECONDS} seconds"))
-    windowed = timed.selectExpr("*", f"window(arrived_at, '{n_minutes} minutes', '1 minute')")
+    timed = messages.withWatermark("arrived_at", f"{ARRIVAL_SLACK_SECONDS} seconds")
+    window = f"window(arrived_at, '{n_minutes} minutes', '1 minute')"
+    windowed = decode_messages(timed).selectExpr("*", window)
     return aggregate(windowed, ["monitor_id", "window"], *measures)
 
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +48,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def together(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions side by side, so that one fills the cores the other leaves."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inherit(action)) for action in actions]:
+            outcome.result()
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use where Spark cannot tell from the bytes: model fits and stream state.
 

@@ -12,13 +12,15 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # At +05:45, any use of the session's zone shifts hours and dates visibly.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -33,9 +33,8 @@ def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
     roadcast("export --store @minutes --into @hashes")
     common = "--store @hashes --neighbours @neighbours --model-root @models"
     roadcast(f"train {common} --report @report --as-of 2025-03-13T00:20")
-    roadcast(
-        f"forecast {common} --bad-times @bad --output @out --targets 0001 --times", "2025-03-13 00:21"
-    )
+    forecast = f"forecast {common} --bad-times @bad --output @out"
+    roadcast(f"{forecast} --targets 0001 --times", "2025-03-13 00:21")
     forecasts = spark.read.parquet(f"{tmp_path}/out").drop("model_path")
     assert rows(forecasts) == [("0001", at("2025-03-13 00:21"), 1, "congested")]
 
@@ -43,8 +42,8 @@ def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
 def test_from_a_backfill_to_answers(spark, roadcast, tmp_path):
     roadcast("backfill --store @minutes --readings @readings")
     roadcast(
-        "scan --store @minutes --monitors 0001 0001 9 --start 2025-03-12T23:59 --end 2025-03-13T00:00"
-        " --output @scanned"
+        "scan --store @minutes --monitors 0001 0001 9 --output @scanned"
+        " --start 2025-03-12T23:59 --end 2025-03-13T00:00"
     )
     scanned = [("0001", at(START, n), 15, 1, 15.0) for n in (29, 30)]
     assert_same(spark.read.parquet(f"{tmp_path}/scanned"), scanned)
@@ -59,7 +58,9 @@ def test_from_a_backfill_to_answers(spark, roadcast, tmp_path):
 
 def test_published_messages_arrive_when_they_are_consumed(spark, roadcast, tmp_path):
     roadcast("publish --readings @readings --feed @feed --checkpoint @sent --catch-up")
-    roadcast("ingest-hashes --feed @feed --store @hashes --quarantine @bad --checkpoint @c --catch-up")
+    roadcast(
+        "ingest-hashes --feed @feed --store @hashes --quarantine @bad --checkpoint @seen --catch-up"
+    )
     stored = TableHashStore(spark, f"{tmp_path}/hashes").read()
     assert rows(stored.select("hash_value")) == [("900_60",)]
 

@@ -17,7 +17,8 @@ def assert_quantiles(estimates, quantiles, values, error):
 
 
 def test_speed_percentiles(spark, data_dir, duck):
-    expected = {(id_, hour): speeds for id_, hour, speeds in rows(duck.sql(health_sql.HOURLY_SPEEDS))}
+    exact = rows(duck.sql(health_sql.HOURLY_SPEEDS))
+    expected = {(monitor, hour): speeds for monitor, hour, speeds in exact}
     for monitor, hour, n_readings, *estimates in rows(health.speed_percentiles(spark, data_dir)):
         speeds = expected.pop((monitor, hour))
         assert n_readings == len(speeds)

@@ -26,7 +26,7 @@ def test_a_graph_many_times_larger_than_a_task(spark):
     spokes = [f"spoke {n}" for n in range(600)]
     edges = [*pairwise(road), *(("hub", spoke) for spoke in spokes), ("alone", "alone")]
     components = connected_components(frame(spark, EDGES, edges * 2), max_edges_per_task=300)
-    assert groups(components) == {frozenset(road), frozenset(["hub", *spokes]), frozenset(["alone"])}
+    assert groups(components) == set(map(frozenset, [road, ["hub", *spokes], ["alone"]]))
 
 
 def test_an_empty_graph_has_no_components(spark):

@@ -16,10 +16,12 @@ GOOD = {
     '{"monitor_id":"1","speed":"057","lane":"2","corrupt":"yes"}': ("1", 57),
     ' {\n"speed" : 52 , "monitor_id" : 104 } ': ("104", 52),
     '{"monitor_id":"\\u0030 ","speed":"+52"}': ("0 ", 52),
+    '{"monitor_id":1.50e0,"speed":-0,"note":"\\"monitor_id\\":7"}': ("1.50e0", 0),
     '{"monitor_id":"","speed":"-2147483648"}': ("", -(2**31)),
     '{"monitor_id":"1","speed":"0000000000002147483647"}': ("1", 2**31 - 1),
     '{"unit":{"speed":"9600"},"monitor_id":"1","speed":"5"}': ("1", 5),
 }
+BAD_QUOTED_SPEEDS = ['""', '" 43"', '"43\\n"', '"43.5"', '"2147483648"', '"٤"']
 BAD = {
     "malformed": [
         None,
@@ -35,13 +37,14 @@ BAD = {
         '[{"monitor_id":"1","speed":"5"}]',
         "{'monitor_id':'1','speed':'5'}",
         '{"monitor_id":"1","speed":052}',
+        '{"monitor_id":01,"speed":52}',
         '{"monitor_id":"1","speed":NaN}',
     ],
     "no_monitor": ["{}", '{"MONITOR_ID":"1","speed":"5"}', '{"monitor_id":null}'],
     "no_speed": ['{"monitor_id":"1"}', '{"monitor_id":"1","unit":{"speed":"5"},"speed":null}'],
     "bad_speed": [
         f'{{"monitor_id":"1","speed":{speed}}}'
-        for speed in ['""', '" 43"', '"43\\n"', '"43.5"', "43.0", "1e2", '"2147483648"', '"٤"', "true"]
+        for speed in [*BAD_QUOTED_SPEEDS, "43.0", "1e2", "true"]
     ],
 }
 
@@ -55,7 +58,8 @@ def test_each_payload_gets_the_first_status_that_applies(spark):
 
 def test_strict_decoding_fails_on_one_bad_message(spark):
     good = [(payload,) for payload in GOOD]
-    assert len(rows(decode_messages(frame(spark, "payload STRING", good), strict=True))) == len(good)
+    decoded = decode_messages(frame(spark, "payload STRING", good), strict=True)
+    assert len(rows(decoded)) == len(good)
     with pytest.raises(SparkRuntimeException, match="malformed: oops"):
         decode_messages(frame(spark, "payload STRING", [*good, ("oops",)]), strict=True).collect()
 

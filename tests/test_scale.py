@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from roadcast import workspace
+from roadcast.functions.sql import aggregate
+from roadcast.operators.joins import look_up
 from roadcast.operators.messages import valid_readings
 from roadcast.plans import catalog
 from roadcast.sources.minute_store import MinuteStore
-from tests.support import assert_same, at, frame
+from tests.support import assert_same, at, frame, rows
 
 QUERIES = catalog.queries()
 
@@ -41,10 +43,28 @@ def test_no_join_depends_on_a_small_side(spark, data_dir, plan_of, name):
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
+def test_a_hot_key_is_shared_among_tasks_when_looked_up(spark):
+    numbers = spark.range(0, 90_000, numPartitions=12)
+    events = numbers.selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "md5(string(id)) AS body")
+    totals = aggregate(events, ["key"], "count(*) AS n")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 24,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with workspace.settings(spark, scaled_down):
+        joined = look_up(events, totals, "key").selectExpr("*", "spark_partition_id() AS task")
+        tasks = rows(aggregate(joined, ["task"], "count(*)", "max(body)", "max(n)"))
+    assert sum(task[1] for task in tasks) == 90_000
+    assert max(task[1] for task in tasks) < 9_000
+
+
 @pytest.mark.parametrize("name", ["build_samples", "scan_minute_store"])
 def test_a_time_range_reaches_the_scan(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(minute_ts.*LessThanOrEqual\(minute", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(minute_ts", plan)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(minute_ts", plan)
 
 
 def test_reads_do_not_open_the_files_of_other_dates(spark, tmp_path):
@@ -70,7 +90,9 @@ def test_ranking_keeps_the_top_of_each_task_before_the_shuffle(spark, data_dir,
 
 def test_working_folders_lie_in_the_configured_shared_folder():
     def cluster(folder):
-        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: folder)
+        context = SimpleNamespace(
+            master="yarn", applicationId="app", getCheckpointDir=lambda: folder
+        )
         return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: folder})
 
     assert workspace.new_folder(cluster("/shared/"), "x").startswith("/shared/roadcast/app/x-")

@@ -42,7 +42,8 @@ def test_stuck_runs_do_not_depend_on_the_slices(spark, slice_seconds):
             times = [ts for ts, _ in run]
             if len(times) >= 5:
                 expected.append((monitor, times[0], times[-1], speed, len(times)))
-    assert_same(stuck_monitors(frame(spark, schemas.READINGS, readings), 5, slice_seconds), expected)
+    stuck = stuck_monitors(frame(spark, schemas.READINGS, readings), 5, slice_seconds)
+    assert_same(stuck, expected)
 
 
 def test_episodes_outlast_days_and_end_at_a_free_or_missing_minute(spark):

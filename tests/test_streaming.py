@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadcast import schemas
+from roadcast.functions.clock import minute_of
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster, answers_table
 from roadcast.operators.minutes import MINUTE_TOTALS
@@ -103,7 +104,9 @@ def test_ingest_to_hash_store(spark, duck, messages, output, quarantine, run, cr
 
 def test_ingest_event_minutes(spark, duck, messages, output, quarantine, run, crash_and_resume):
     store, off_time = MinuteStore(spark, output), ingest.set_aside_table(spark, f"{output}-side")
-    crash_and_resume(lambda: ingest.ingest_event_minutes(messages, store, quarantine, off_time, run))
+    crash_and_resume(
+        lambda: ingest.ingest_event_minutes(messages, store, quarantine, off_time, run)
+    )
     expected = duck.sql(streams_sql.INGEST_EVENT_MINUTES).select("* EXCLUDE (stat_date)")
     assert_matches(store.read(), expected)
     assert rows(off_time.read().select("reason").distinct()) == [("ahead",), ("late",)]
@@ -121,9 +124,10 @@ def test_ingest_on_wall_clock(spark, duck, messages, output, quarantine, run, cr
 
 
 def test_wall_clock_queries_use_the_time_of_the_run(spark, data_dir, duck):
-    start = new_write_id()
-    totals, stamped = streams.ingest_on_wall_clock(spark, data_dir), stages.stamp_time(spark, data_dir)
-    during = f"BETWEEN timestamp_micros({start - 60_000_000}) AND timestamp_micros({new_write_id()})"
+    start = minute_of(f"timestamp_micros({new_write_id()})")
+    totals = streams.ingest_on_wall_clock(spark, data_dir)
+    stamped = stages.stamp_time(spark, data_dir)
+    during = f"BETWEEN {start} AND timestamp_micros({new_write_id()})"
     in_time = totals.where(f"first_minute {during} AND last_minute {during}")
     assert_matches(in_time, duck.sql(streams_sql.MONITOR_TOTALS))
     assert_matches(stamped.where(f"arrived_at {during}"), duck.view("monitor_messages")["payload"])
@@ -136,9 +140,8 @@ def test_published_readings_are_ingested_in_any_order(
     readings = stream_parquet(spark, f"{tmp_path}/readings", schemas.READINGS, ONE_FILE_AT_A_TIME)
     feed, store = FolderFeed(f"{tmp_path}/feed", ONE_FILE_AT_A_TIME), MinuteStore(spark, output)
     wait_for(publish_stream(readings, feed, run.part("publish")))
-    crash_and_resume(
-        lambda: ingest.ingest_archive(feed.read_messages(spark), store, quarantine, run.part("ingest"))
-    )
+    sent = feed.read_messages(spark)
+    crash_and_resume(lambda: ingest.ingest_archive(sent, store, quarantine, run.part("ingest")))
     assert_matches(store.read(), duck.sql(streams_sql.REPLAY_ARCHIVE_THROUGH_INGEST))
     untimed = duck.sql(streams_sql.PUBLISH_READINGS).filter("ts IS NULL")
     assert total(quarantine, "n_copies") == len(untimed)
@@ -188,13 +191,15 @@ def test_congestion_alerts(spark, duck, messages, output, run, crash_resume_and_
 
 
 def test_live_forecasts(spark, duck, archive, messages, output, run, crash_resume_and_end):
-    table, registry, models = forecasts.forecasts_table(spark, output), archive.registry(), archive.models()
+    table = forecasts.forecasts_table(spark, output)
+    registry, models = archive.registry(), archive.models()
     crash_resume_and_end(lambda: forecasts.live_forecasts(messages, registry, models, table, run))
     assert_matches(table.read(), duck.sql(streams_sql.STREAM_FORECASTS))
 
 
 def test_live_accuracy(spark, duck, archive, messages, output, run, crash_resume_and_end):
-    table, registry, models = forecasts.accuracy_table(spark, output), archive.registry(), archive.models()
+    table = forecasts.accuracy_table(spark, output)
+    registry, models = archive.registry(), archive.models()
     crash_resume_and_end(lambda: forecasts.live_accuracy(messages, registry, models, table, run))
     assert_same(forecasts.read_accuracy(table), duck.sql(streams_sql.STREAM_FORECAST_ACCURACY))
 
@@ -202,8 +207,8 @@ def test_live_accuracy(spark, duck, archive, messages, output, run, crash_resume
 def test_retries_in_later_batches_are_answered_once(
     spark, duck, archive, tmp_path, output, run, crash_and_resume
 ):
-    split_into_files(archive.path("forecast_requests"), tmp_path / "asked", order=None)
-    asked = stream_parquet(spark, f"{tmp_path}/asked", schemas.FORECAST_REQUESTS, ONE_FILE_AT_A_TIME)
+    split_into_files(archive.path("forecast_requests"), tmp_path / "log", order=None)
+    asked = stream_parquet(spark, f"{tmp_path}/log", schemas.FORECAST_REQUESTS, ONE_FILE_AT_A_TIME)
     forecaster = Forecaster(archive.minute_store(), archive.registry(), archive.models())
     answers = answers_table(spark, output)
     crash_and_resume(lambda: forecasts.answer_request_stream(asked, forecaster, answers, run))

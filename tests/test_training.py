@@ -1,4 +1,4 @@
-"""Models are judged from outside: by their loss against an exact solver, and on held-out samples."""
+"""Models are checked by their loss against an exact solver, and on held-out samples."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -95,17 +95,20 @@ def test_train_and_publish_models(spark, data_dir, duck):
     results = records(training.train_and_publish_models(spark, data_dir))
     assert len(results) == len(duck.sql("SELECT DISTINCT target_id FROM neighbours"))
     assert all(row["published"] == bool(row["accuracy"]) for row in results)
-    assert_trained_on_last_hour(results, samples_by_target(duck, training_sql.DUMPED_SAMPLES), AS_OF)
+    samples = samples_by_target(duck, training_sql.DUMPED_SAMPLES)
+    assert_trained_on_last_hour(results, samples, AS_OF)
 
 
 def test_run_training(spark, data_dir, duck):
     results = records(stages.run_training(spark, data_dir))
-    assert_trained_on_last_hour(results, samples_by_target(duck, training_sql.STORED_SAMPLES), AS_OF)
+    samples = samples_by_target(duck, training_sql.STORED_SAMPLES)
+    assert_trained_on_last_hour(results, samples, AS_OF)
 
 
 def test_retrain_stale_models(spark, data_dir, duck):
     result = training.retrain_stale_models(spark, data_dir)
-    assert_same(result.select("target_id", "old_run_id", "reason"), duck.sql(training_sql.STALENESS))
+    reasons = result.select("target_id", "old_run_id", "reason")
+    assert_same(reasons, duck.sql(training_sql.STALENESS))
     fresh = result.where("reason = 'fresh'").drop("target_id", "old_run_id", "reason")
     assert set(rows(fresh)) == {(None, None, None, None, False)}
     retrained = records(result.where("reason != 'fresh'"))
