@@ -126,13 +126,8 @@ def class_transitions(stats: DataFrame) -> DataFrame:
 
     The likeliest next class is the simple forecast that a model has to beat.
     """
-    n = features.BLOCK_MINUTES
-    pairs = features.speed_series(stats, lags=1).selectExpr(
-        "monitor_id",
-        f"inline(arrays_zip(slice(speeds, 1, {n}), slice(speeds, 2, {n}))) AS (earlier, later)",
-    )
     counts = aggregate(
-        pairs.where("earlier IS NOT NULL AND later IS NOT NULL"),
+        features.consecutive_speeds(stats),
         [
             "monitor_id",
             f"{speed_class('earlier')} AS from_class",

@@ -48,6 +48,18 @@ def speed_series(stats: DataFrame, lags: int = LAGS) -> DataFrame:
     )
 
 
+def consecutive_speeds(stats: DataFrame) -> DataFrame:
+    """Each monitor's speed at `minute_ts`, as `later`, if it also has one a minute `earlier`."""
+    pairs = f"arrays_zip(slice(speeds, 1, {BLOCK_MINUTES}), slice(speeds, 2, {BLOCK_MINUTES}))"
+    minutes = speed_series(stats, lags=1).selectExpr("*", f"posexplode({pairs}) AS (place, pair)")
+    return minutes.selectExpr(
+        "monitor_id",
+        f"{add_minutes('block_start', 'place')} AS minute_ts",
+        "pair['0'] AS earlier",
+        "pair['1'] AS later",
+    ).where("earlier IS NOT NULL AND later IS NOT NULL")
+
+
 def expand_neighbours(lists: DataFrame) -> DataFrame:
     """Turn each list of `monitors` into rows of `(width, pos, monitor_id)`, order and repeats kept.
 
@@ -77,11 +89,9 @@ def lagged_speeds(
         keys,
         f"{_collect_by_index('pos', 'speeds', 'width + 1')} AS members",
     )
-    slots = f"sequence(0, {n_minutes} * width - 1)"
-    interleaved = f"transform({slots}, slot -> series[slot % width][int(slot div width)])"
-    return grouped.selectExpr(
-        *keys, f"{let('series', 'members', interleaved)} AS speeds", "members[width] AS own_speeds"
-    )
+    by_minute = f"transform(sequence(0, {n_minutes - 1}), n -> transform(listed, each -> each[n]))"
+    interleaved = let("listed", "slice(members, 1, width)", f"flatten({by_minute})")
+    return grouped.selectExpr(*keys, f"{interleaved} AS speeds", "members[width] AS own_speeds")
 
 
 def fill_missing_speed(
@@ -99,8 +109,8 @@ def attach_label(panels: DataFrame, lags: int = LAGS) -> DataFrame:
     `previous_speed`. These speeds are never filled in.
     """
     minutes = f"posexplode(slice(own_speeds, {lags + 1}, {BLOCK_MINUTES})) AS (place, speed)"
-    measured = panels.selectExpr("*", minutes).where("speed IS NOT NULL")
-    return measured.selectExpr(
+    per_minute = panels.where("own_speeds IS NOT NULL").selectExpr("*", minutes)
+    return per_minute.where("speed IS NOT NULL").selectExpr(
         "*",
         f"{add_minutes('block_start', 'place')} AS minute_ts",
         f"{speed_class('speed')} AS label",

@@ -83,7 +83,7 @@ def score_history(lists: DataFrame, series: DataFrame, models: DataFrame) -> Dat
     predictions. That is several times faster than evaluating `predicted_class` for each minute.
     """
     run = ["target_id", "run_id"]
-    panels = features.lagged_speeds(lists, series).where("own_speeds IS NOT NULL")
+    panels = features.lagged_speeds(lists, series)
     weighted = features.fill_missing_speed(panels).join(models.selectExpr(*run, "weights"), run)
     predict = F.arrow_udf(_predict_blocks, "ARRAY<INT>")
     scored = weighted.withColumn("predictions", predict("speeds", "width", F.flatten("weights")))

@@ -17,12 +17,15 @@ from roadcast.functions.clock import (
     periods,
 )
 from roadcast.functions.speed import is_congested, mean_speed
-from roadcast.functions.sql import aggregate
+from roadcast.functions.sql import aggregate, compute_once
 from roadcast.operators.joins import look_up
 from roadcast.operators.messages import valid_readings
 from roadcast.operators.minutes import complete_readings
 from roadcast.operators.sequences import merge_runs, with_adjacent
 
+# Faster than this, in km/h, a reading is a fault code rather than a vehicle.
+MAX_PLAUSIBLE_SPEED = 250
+
 # Sketch sizes: rank errors of 1/2,000 and 1/20,000, and 2^14 registers for an error of about 0.8%.
 SPEED_ACCURACY = 2_000
 DELAY_ACCURACY = 20_000
@@ -36,7 +39,9 @@ def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
     whole feed stopped, and `n_minutes` where only this monitor did.
     """
     n_minutes = f"{minutes_between('previous.minute_ts', 'minute_ts')} - 1"
-    speeds = stats.selectExpr("monitor_id", "minute_ts", f"{mean_speed()} AS speed")
+    # The two uses of `speeds` share one scan and shuffle only if nothing is pushed into either.
+    derived = compute_once(speed=mean_speed(), day=period_number("minute_ts", DAY))
+    speeds = stats.selectExpr("monitor_id", "minute_ts", derived)
     gaps = with_adjacent(
         speeds,
         key="monitor_id",
@@ -52,9 +57,7 @@ def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
         "previous.speed AS speed_before",
         "speed AS speed_after",
     )
-    # Reading the same columns as above lets both uses of `stats` share one scan and shuffle.
-    reported = speeds.where("speed IS NOT NULL")
-    return _with_feed_minutes(outages, reported).selectExpr(
+    return _with_feed_minutes(outages, speeds).selectExpr(
         "monitor_id",
         f"{add_minutes('last_seen', 1)} AS first_missing",
         f"{add_minutes('seen_again', -1)} AS last_missing",
@@ -70,11 +73,7 @@ def _with_feed_minutes(outages: DataFrame, reported: DataFrame) -> DataFrame:
 
     Both ends are reported minutes themselves, so their places in the sorted days give the count.
     """
-    days = aggregate(
-        reported,
-        [f"{period_number('minute_ts', DAY)} AS day"],
-        "sort_array(collect_set(minute_ts)) AS minutes",
-    )
+    days = aggregate(reported, ["day"], "sort_array(collect_set(minute_ts)) AS minutes")
     first_day, last_day = period_number("last_seen", DAY), period_number("seen_again", DAY)
     per_day = outages.selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS day")
     up_to_end = f"if(day = {last_day}, array_position(minutes, seen_again) - 1, size(minutes))"
@@ -114,6 +113,24 @@ def stuck_monitors(
     )
 
 
+def fault_code_impact(readings: DataFrame, max_speed: int = MAX_PLAUSIBLE_SPEED) -> DataFrame:
+    """The minutes with readings outside 0 to `max_speed`, with and without those readings.
+
+    Ingest has no range check, so a single fault code can make a jammed minute look free.
+    """
+    plausible = f"speed BETWEEN 0 AND {max_speed:d}"
+    minutes = aggregate(
+        complete_readings(readings),
+        ["monitor_id", f"{minute_of('ts')} AS minute_ts"],
+        "count(*) AS n_readings",
+        f"count_if(NOT {plausible}) AS n_faults",
+        "avg(speed) AS avg_speed",
+        f"avg(speed) FILTER (WHERE {plausible}) AS clean_speed",
+    )
+    flipped = f"{is_congested('avg_speed')} != {is_congested('clean_speed')} AS verdict_flipped"
+    return minutes.where("n_faults > 0").selectExpr("*", flipped)
+
+
 def speed_percentiles(readings: DataFrame) -> DataFrame:
     """Estimate each monitor's 15th, 50th and 85th percentile vehicle speed per hour."""
     hours = aggregate(

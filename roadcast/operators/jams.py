@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from roadcast.functions.clock import DAY, MINUTE, period_number
+from roadcast.defaults import LAGS
+from roadcast.functions.clock import DAY, MINUTE, add_minutes, period_number
 from roadcast.functions.speed import is_congested, mean_speed
 from roadcast.functions.sql import aggregate
 from roadcast.operators.components import connected_components
+from roadcast.operators.features import consecutive_speeds
 from roadcast.workspace import materialize
 
 
@@ -38,6 +40,39 @@ def jam_clusters(stats: DataFrame, neighbours: DataFrame) -> DataFrame:
     ).drop("jam")
 
 
+def jam_propagation(stats: DataFrame, neighbours: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Per target and other listed monitor: how many of the target's jams began there just before.
+
+    A jam's onset is a congested minute right after a measured free one. The monitor warns of it if
+    it had an onset one to `lags` minutes earlier; `lead_minutes` is the mean of the longest such
+    warnings. High shares point the way that jams come from.
+    """
+    onsets = materialize(
+        consecutive_speeds(stats)
+        .where(f"{is_congested('later')} AND NOT {is_congested('earlier')}")
+        .select("monitor_id", "minute_ts")
+    )
+    link = ["target_id", "monitor_id"]
+    links = neighbours.where("target_id != monitor_id").select(*link).distinct()
+    own = onsets.withColumnRenamed("monitor_id", "target_id")
+    warnings = onsets.selectExpr("*", f"explode(sequence(1, {lags})) AS lead").selectExpr(
+        "monitor_id", f"{add_minutes('minute_ts', 'lead')} AS minute_ts", "lead"
+    )
+    per_onset = aggregate(
+        own.join(links, "target_id").join(warnings, ["monitor_id", "minute_ts"], "left"),
+        [*link, "minute_ts"],
+        "max(lead) AS lead",
+    )
+    return aggregate(
+        per_onset,
+        link,
+        "count(*) AS n_onsets",
+        "count(lead) AS n_warned",
+        "count(lead) / count(*) AS warned_share",
+        "avg(lead) AS lead_minutes",
+    )
+
+
 def _congested_stretches(stats: DataFrame) -> DataFrame:
     """A monitor's consecutive congested minutes within a day, as one graph node.
 

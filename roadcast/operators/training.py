@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from roadcast import schemas
 from roadcast.defaults import CLASSES
-from roadcast.functions.clock import HOUR, add_minutes, instant, period_start
-from roadcast.functions.linear import predicted_class
+from roadcast.functions.clock import HOUR, add_minutes, date_of, instant, period_start
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import softmax
 from roadcast.operators.features import BLOCK_MINUTES, speed_series
@@ -102,29 +101,37 @@ def tune_lags_and_hours(
     longest = max(lags)
     start, end = history_range(as_of, max(hours))
     samples = labelled_samples(lists, stats.where(f"minute_ts >= {instant(start)}"), longest)
-    samples = samples.selectExpr("*", f"minute_ts <= {instant(end)} AS is_train")
+    # The test range is open, so its samples are gathered day by day.
+    samples = samples.selectExpr("*", f"minute_ts <= {instant(end)} AS is_train").selectExpr(
+        "*", f"if(is_train, NULL, {date_of('minute_ts')}) AS test_day"
+    )
     per_setting = _tuning_settings(as_of, lags, hours)
     keys = ["target_id", "n_lags", "n_hours"]
 
-    def shortened(features: Sql) -> Sql:
-        length = f"int(size({features}) div {longest} * n_lags)"
-        return f"slice({features}, -{length}, {length})"
-
-    train = f"""transform(
-        filter(train, each -> each.minute_ts >= first_minute),
-        each -> struct(each.label AS label, {shortened("each.features")} AS features))"""
-    sets = sample_sets(samples.where("is_train"), ["target_id"]).selectExpr("*", per_setting)
-    models = train_models(sets.selectExpr(*keys, f"{train} AS train", "test"))
-    grid = lists.selectExpr("target_id", per_setting).join(
-        models.selectExpr(*keys, "n_train", "weights"), keys, "left"
+    def shortened(samples: Sql) -> Sql:
+        length = f"int(size(each.features) div {longest} * n_lags)"
+        features = f"slice(each.features, -{length}, {length}) AS features"
+        return f"transform({samples}, each -> struct(each.minute_ts, each.label, {features}))"
+
+    sets = (
+        sample_sets(samples, ["target_id", "test_day"])
+        .selectExpr("*", per_setting)
+        .selectExpr(
+            *keys,
+            "size(test) > 0 AS is_test",
+            f"{shortened('filter(train, each -> each.minute_ts >= first_minute)')} AS train",
+            f"{shortened('test')} AS test",
+        )
     )
+    models = train_models(sets.where("NOT is_test")).selectExpr(*keys, "n_train", "weights")
+    grid = lists.selectExpr("target_id", per_setting).join(models, keys, "left")
     tested = aggregate(
-        grid.join(samples.where("NOT is_train").hint("merge"), "target_id", "left"),
+        _with_outcome(grid.join(sets.where("is_test"), keys, "left")),
         keys,
         "coalesce(first(n_train), 0) AS n_train",
-        "count(label) AS n_test",
-        "if(count(label) > 0, first(weights), NULL) AS weights",
-        f"avg(int({predicted_class('weights', shortened('features'))} = label)) AS accuracy",
+        "coalesce(sum(array_size(test)), 0) AS n_test",
+        "first(weights) FILTER (WHERE is_test) AS weights",
+        "sum(outcome.n_correct) / sum(array_size(test)) AS accuracy",
     )
     rank = "row_number() OVER (PARTITION BY target_id ORDER BY accuracy DESC, n_lags, n_hours)"
     return tested.selectExpr("*", f"{rank} = 1 AND accuracy IS NOT NULL AS chosen")
@@ -159,10 +166,8 @@ def fit_full_history(
     )
     shards = sample_sets(samples, ["target_id", "shard"])
     models = _average_shards(train_models(shards))
-    evaluate = F.arrow_udf(_evaluate, "loss DOUBLE, n_correct BIGINT")
-    outcome = evaluate(F.flatten("weights"), *_flat("train"), *_flat("test"))
     return aggregate(
-        shards.join(models, "target_id", "left").withColumn("outcome", outcome),
+        _with_outcome(shards.join(models, "target_id", "left")),
         ["target_id"],
         "sum(size(train)) AS n_train",
         "sum(size(test)) AS n_test",
@@ -181,6 +186,13 @@ def _average_shards(fitted: DataFrame) -> DataFrame:
     )
 
 
+def _with_outcome(sets: DataFrame) -> DataFrame:
+    """Add the `outcome` of each set's `weights`: its total training `loss` and test `n_correct`."""
+    evaluate = F.arrow_udf(_evaluate, "loss DOUBLE, n_correct BIGINT")
+    outcome = evaluate(F.flatten("weights"), *_flat("train"), *_flat("test"))
+    return sets.withColumn("outcome", outcome)
+
+
 def _flat(samples: str) -> tuple[Column, Column]:
     """An array of samples as two flat arrays, which reach NumPy without a copy."""
     return F.expr(f"flatten({samples}.features)"), F.expr(f"{samples}.label")
@@ -189,7 +201,7 @@ def _flat(samples: str) -> tuple[Column, Column]:
 def _unflatten(features: pa.Array, labels: pa.Array) -> list[softmax.Samples | None]:
     return [
         (flat.values.to_numpy().reshape(len(classes), -1), classes.values.to_numpy())
-        if len(classes)
+        if classes.is_valid and len(classes)
         else None
         for flat, classes in zip(features, labels)
     ]

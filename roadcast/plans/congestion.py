@@ -59,6 +59,12 @@ def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return jams.jam_clusters(archive.minute_stats(), archive.read("neighbours"))
 
 
+def jam_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a target's neighbours its jams come from, and how much warning they give."""
+    archive = Archive(spark, data_dir)
+    return jams.jam_propagation(archive.minute_stats(), archive.read("neighbours"))
+
+
 def discover_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitors anywhere in the network whose jams come one minute before another's."""
     archive = Archive(spark, data_dir)

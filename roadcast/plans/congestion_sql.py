@@ -141,6 +141,27 @@ FROM cells JOIN (SELECT cell, min(jam) AS jam FROM reach GROUP BY cell) USING (c
 GROUP BY jam
 """
 
+JAM_PROPAGATION = f"""
+WITH {STORED_MINUTES},
+onsets AS (
+    SELECT b.monitor_id, b.minute_ts
+    FROM minutes a JOIN minutes b
+      ON b.monitor_id = a.monitor_id AND b.minute_ts = a.minute_ts + INTERVAL 1 MINUTE
+    WHERE a.speed >= 30 AND b.speed < 30
+),
+links AS (SELECT DISTINCT target_id, monitor_id FROM neighbours WHERE target_id != monitor_id),
+leads AS (
+    SELECT links.*, own.minute_ts, max(date_diff('minute', other.minute_ts, own.minute_ts)) AS lead
+    FROM links JOIN onsets own ON own.monitor_id = target_id
+    LEFT JOIN onsets other ON other.monitor_id = links.monitor_id
+         AND date_diff('minute', other.minute_ts, own.minute_ts) BETWEEN 1 AND 3
+    GROUP BY ALL
+)
+SELECT target_id, monitor_id, count(*) AS n_onsets, count(lead) AS n_warned,
+       n_warned / n_onsets AS warned_share, avg(lead) AS lead_minutes
+FROM leads GROUP BY target_id, monitor_id
+"""
+
 # Every qualifying pair, of which the discovery of neighbours may miss a few.
 ALL_SIMILAR_PAIRS = f"""
 WITH {STORED_MINUTES},

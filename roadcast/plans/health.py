@@ -16,6 +16,11 @@ def stuck_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stuck_monitors(Archive(spark, data_dir).read("speed_readings"))
 
 
+def fault_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which fault codes were counted as speeds, and whose verdict that flipped."""
+    return health.fault_code_impact(Archive(spark, data_dir).read("speed_readings"))
+
+
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly speed percentiles per monitor, which fault codes cannot distort as they do means."""
     return health.speed_percentiles(Archive(spark, data_dir).read("speed_readings"))

@@ -30,6 +30,15 @@ SELECT monitor_id, min(ts) AS first_ts, max(ts) AS last_ts, speed, count(*) AS n
 FROM numbered GROUP BY monitor_id, speed, run HAVING n_readings >= 10
 """
 
+FAULT_CODE_IMPACT = f"""
+WITH {READINGS}
+SELECT monitor_id, date_trunc('minute', ts) AS minute_ts, count(*) AS n_readings,
+       count(*) FILTER (speed < 0 OR speed > 250) AS n_faults, avg(speed) AS avg_speed,
+       avg(speed) FILTER (speed BETWEEN 0 AND 250) AS clean_speed,
+       (avg_speed < 30) != (clean_speed < 30) AS verdict_flipped
+FROM readings GROUP BY monitor_id, minute_ts HAVING n_faults > 0
+"""
+
 COMPARE_ARRIVAL_AND_EVENT_TIME = f"""
 WITH {DECODED},
 sent AS (

@@ -55,9 +55,10 @@ def test_a_hot_key_is_shared_among_tasks_when_looked_up(spark):
     }
     with workspace.settings(spark, scaled_down):
         joined = look_up(events, totals, "key").selectExpr("*", "spark_partition_id() AS task")
-        tasks = rows(aggregate(joined, ["task"], "count(*)", "max(body)", "max(n)"))
-    assert sum(task[1] for task in tasks) == 90_000
-    assert max(task[1] for task in tasks) < 9_000
+        tasks = rows(aggregate(joined, ["task"], "count(*)", "count_if(n = 30000)", "max(body)"))
+    _, n_rows, n_hot, _ = zip(*tasks)
+    assert (sum(n_rows), sum(n_hot)) == (90_000, 30_000)
+    assert max(n_hot) <= 3_000
 
 
 @pytest.mark.parametrize("name", ["build_samples", "scan_minute_store"])
