@@ -272,6 +272,15 @@ def apply_late(spark: SparkSession, *, store: str, messages: str, ledger: str) -
     )
 
 
+def import_hashes(spark: SparkSession, *, dump: str, store: str, quarantine: str) -> None:
+    """Write a dump of the key-value store into the minute store."""
+    minute_store.import_hash_rows(
+        _read(spark, dump, schemas.HASH_ROWS),
+        MinuteStore(spark, store),
+        minute_store.unreadable_rows_table(spark, quarantine),
+    )
+
+
 def migrate(spark: SparkSession, *, dump: str, store: str, quarantine: str) -> DataFrame:
     """Fill the gaps of the minute store from a dump of the key-value store."""
     return minute_store.migrate_hash_rows(
@@ -281,7 +290,7 @@ def migrate(spark: SparkSession, *, dump: str, store: str, quarantine: str) -> D
     )
 
 
-def export(spark: SparkSession, *, store: str, into: str) -> None:
+def export_hashes(spark: SparkSession, *, store: str, into: str) -> None:
     """Copy the minute store into a key-value store."""
     _hash_store(spark, into).upsert(to_hash_rows(MinuteStore(spark, store).read()))
 

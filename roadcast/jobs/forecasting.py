@@ -27,7 +27,7 @@ from roadcast.workspace import materialize
 
 
 def bad_times_table(spark: SparkSession, path: str) -> Table:
-    """The asked times that are no real minute."""
+    """The asked times that are no real minute. A missing one is listed as empty text."""
     return Table(spark, path, schemas.FORECAST_TIMES, ["time_text"])
 
 
@@ -53,7 +53,7 @@ def forecast_targets(
 
     Each target uses the model that its pointer names; one without a usable model gets null.
     """
-    parsed = materialize(parse_times(times.distinct()))
+    parsed = materialize(parse_times(times.fillna("").distinct()))
     bad_times.insert_missing(parsed.where("minute_ts IS NULL"))
     ends = ", ".join(date_of(add_minutes("minute_ts", -lag)) for lag in (LAGS, 1))
     days = parsed.selectExpr(f"explode(array({ends})) AS day").where("year(day) > 0").distinct()

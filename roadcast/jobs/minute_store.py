@@ -8,6 +8,7 @@ from roadcast.functions.clock import QUARTER_HOUR, date_of, minute_of, period_nu
 from roadcast.functions.speed import mean_speed, speed_class, speed_verdict
 from roadcast.functions.sql import aggregate
 from roadcast.operators.hash_layout import from_hash_rows, unreadable_hash_rows
+from roadcast.operators.joins import look_up, ungrouped
 from roadcast.operators.messages import is_late, valid_readings
 from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, minute_stats
 from roadcast.sources.minute_store import MinuteStore
@@ -116,13 +117,14 @@ def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table)
     )
     with cached(late):
         ledger.insert_missing(late)
-        entries = ledger.read_around(late)
+        touched = ledger.around(late)
+    entries = ledger.read(touched)
     store.accumulate(aggregate(entries, [*MINUTE_KEY, "write_id"], *READING_TOTALS))
 
     corrected = aggregate(entries, MINUTE_KEY, "count(*) AS n_late", "min(write_id) AS first_id")
     stored_speed = f"if(vehicle_count > 0, {mean_speed()}, NULL)"
     minutes = store.latest(
-        store.log().join(corrected, list(MINUTE_KEY)),
+        ungrouped(look_up(store.log(touched), corrected, list(MINUTE_KEY))),
         "max(n_late) AS n_late",
         f"max_by({stored_speed}, write_id) FILTER (WHERE write_id < first_id) AS old_speed",
     )

@@ -1,17 +1,22 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution broadcasts a side that turns out to be small, and otherwise splits a hot key
+among tasks. It refuses to split, however, if one side was just grouped by the join key or the
+result is about to be, because that would cost another shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 
 _ANY_NUMBER_OF_TASKS = 2**20
 
 
+def ungrouped(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how `rows` are partitioned, without moving any of them."""
+    return rows.coalesce(_ANY_NUMBER_OF_TASKS)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join so that a hot key on either side is shared among tasks.
-
-    Adaptive execution broadcasts a side that turns out to be small. Otherwise it splits oversized
-    partitions, but only if both sides come straight from a shuffle, and a side just grouped by the
-    join key does not. `coalesce` makes Spark forget that grouping without moving any data.
-    """
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_TASKS), on, how)
+    """Join `rows` with a table that was grouped by the join key, so that a hot key can be split."""
+    return rows.join(ungrouped(table), on, how)

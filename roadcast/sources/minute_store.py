@@ -29,4 +29,4 @@ class MinuteStore(UpsertTable):
     def read_before(self, wanted: DataFrame, lags: int = LAGS) -> DataFrame:
         """At least the minutes that it takes to forecast each `minute_ts` of `wanted`."""
         ends = f"array({add_minutes('minute_ts', -lags)}, {add_minutes('minute_ts', -1)})"
-        return self.read_around(wanted.selectExpr(f"explode({ends}) AS minute_ts"))
+        return self.read(self.around(wanted.selectExpr(f"explode({ends}) AS minute_ts")))

@@ -48,20 +48,20 @@ class Table:
         self.dated_by = dated_by
         self.columns = StructType.fromDDL(schema).names
 
-    def read(self) -> DataFrame:
-        """One row per key. A table that was never written is empty."""
-        return self._current(self.log())
+    def read(self, where: Sql = "true") -> DataFrame:
+        """One row per key, optionally of a time range. A table that was never written is empty."""
+        return self.log(where)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` to `end`, both included."""
         first, last = instant(start), instant(end)
         dates = f"stat_date BETWEEN {date_of(first)} AND {date_of(last)}"
-        return self._current(self.log(self._within(dates, first, last)))
+        return self.read(self._within(dates, first, last))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least those rows that have the same time as one of `rows`."""
+    def around(self, rows: DataFrame) -> Sql:
+        """A filter for `read` or `log` that covers the times of `rows`, and only their dates."""
         if self.dated_by is None or not files.exists(self.spark, self.path):
-            return self.read()
+            return "true"
         micros = f"unix_micros({self.dated_by})"
         days = aggregate(
             rows.where(f"{self.dated_by} IS NOT NULL"),
@@ -70,11 +70,11 @@ class Table:
             f"max({micros})",
         ).collect()
         if not days:
-            return self.read().limit(0)
+            return "false"
         numbers, firsts, lasts = zip(*days)
         dates = f"unix_date(stat_date) IN ({', '.join(map(str, numbers))})"
         first, last = f"timestamp_micros({min(firsts)})", f"timestamp_micros({max(lasts)})"
-        return self._current(self.log(self._within(dates, first, last)))
+        return self._within(dates, first, last)
 
     def log(self, where: Sql = "true") -> DataFrame:
         """The rows as they were written."""
@@ -84,10 +84,8 @@ class Table:
         return stored.where(where).drop("stat_date")
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the table lacks."""
-        key = f"struct({', '.join(self.key)})"
-        stored = self.read_around(rows).selectExpr(f"{key} AS stored_key")
-        return rows.join(stored, F.expr(f"{key} = stored_key"), "left_anti")
+        """Those of `rows` whose key the table lacks. A key with a null in it is never found."""
+        return rows.join(self.read(self.around(rows)), self.key, "left_anti")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key the table lacks. Doing so again adds nothing."""
@@ -102,9 +100,6 @@ class Table:
             writer = dated.write.partitionBy("stat_date")
         writer.mode("append").parquet(self.path)
 
-    def _current(self, log: DataFrame) -> DataFrame:
-        return log
-
     def _within(self, dates: Sql, first: Sql, last: Sql) -> Sql:
         # A table that another tool wrote may have no date folders.
         return f"(stat_date IS NULL OR {dates}) AND {self.dated_by} BETWEEN {first} AND {last}"
@@ -128,6 +123,9 @@ class UpsertTable(Table):
         super().__init__(spark, path, f"{schema}, write_id BIGINT", key, dated_by)
         self.values = [name for name in self.columns if name not in (*key, "write_id")]
 
+    def read(self, where: Sql = "true") -> DataFrame:
+        return self.latest(self.log(where))
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. They get a new `write_id` unless they bring their own."""
         if "write_id" not in rows.columns:
@@ -143,7 +141,7 @@ class UpsertTable(Table):
         Each delta brings a `write_id` that stays the same when it is offered again. A stored row
         with that id or a higher one already includes the delta, or has replaced it.
         """
-        stored = self.read_around(deltas).selectExpr(
+        stored = self.read(self.around(deltas)).selectExpr(
             *self.key, f"struct(write_id, {', '.join(self.values)}) AS stored"
         )
         pending = deltas.join(stored, self.key, "left").where(
@@ -156,6 +154,3 @@ class UpsertTable(Table):
         """The winning write of each key in `log`, with `measures` over all of its writes."""
         winning = (f"max_by({name}, write_id) AS {name}" for name in self.values)
         return aggregate(log, self.key, *winning, "max(write_id) AS write_id", *measures)
-
-    def _current(self, log: DataFrame) -> DataFrame:
-        return self.latest(log)

@@ -11,13 +11,15 @@ from roadcast.defaults import TRIGGER
 from roadcast.functions.clock import instant
 from roadcast.sources import files
 from roadcast.sources.feed import stream_parquet
-from roadcast.workspace import PARTITIONS_SETTING, cached, parallelism, settings
+from roadcast.workspace import PARTITIONS_SETTING, cached, is_local, parallelism, settings
 
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 _POLL_SECONDS = 10
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,7 @@ class Run:
                 handle(batch)
 
         stamped = stream.selectExpr("*", "unix_micros(current_timestamp()) AS write_id")
-        # A query copies the session's settings as it starts. Only in append mode can a batch
-        # without input have output.
-        own = {_EMPTY_BATCHES: mode == "append", PARTITIONS_SETTING: parallelism(spark)}
-        with settings(spark, own):
+        with settings(spark, _stream_settings(spark, mode)):
             return self.start(stamped.writeStream.outputMode(mode).foreachBatch(run_batch))
 
 
@@ -114,3 +113,13 @@ def wait_for(*queries: StreamingQuery, may_skip: Collection[StreamingQuery] = ()
     batches = (batch for query in checked for batch in query.recentProgress)
     if any(each.numRowsDroppedByWatermark for batch in batches for each in batch.stateOperators):
         raise RuntimeError("messages came after their minute had closed: the feed is out of order")
+
+
+def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str | int | bool]:
+    """What a query should copy from the session as it starts."""
+    # Only in append mode can a batch without input have output.
+    chosen = {_EMPTY_BATCHES: mode == "append", PARTITIONS_SETTING: parallelism(spark)}
+    if not is_local(spark):
+        # Catching up on a backlog opens more minutes than the default store's heap would hold.
+        chosen[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ON_DISK
+    return chosen

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="roadcast-")
     if context.getCheckpointDir() is None:
@@ -64,7 +64,7 @@ def parallelism(spark: SparkSession) -> int:
     if chosen := spark.conf.get(PARTITIONS_SETTING, None):
         return int(chosen)
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 @contextmanager
@@ -83,5 +83,6 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(name, value)
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -30,7 +30,7 @@ def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
         "ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @checkpoint"
         " --clock archive --catch-up"
     )
-    roadcast("export --store @minutes --into @hashes")
+    roadcast("export-hashes --store @minutes --into @hashes")
     common = "--store @hashes --neighbours @neighbours --model-root @models"
     roadcast(f"train {common} --report @report --as-of 2025-03-13T00:20")
     forecast = f"forecast {common} --bad-times @bad --output @out"

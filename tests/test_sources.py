@@ -50,11 +50,11 @@ def redis_in_folder(folder: Path) -> RedisHashStore:
     return RedisHashStore(Client)
 
 
-def test_inserting_again_adds_only_new_keys_and_null_is_a_key(spark, tmp_path):
+def test_inserting_again_adds_only_new_keys(spark, tmp_path):
     table = Table(spark, str(tmp_path), "key STRING, value INT", ["key"])
-    table.insert_missing(frame(spark, table.schema, [("a", 1), (None, 2)]))
-    table.insert_missing(frame(spark, table.schema, [("a", 9), (None, 9), ("b", 3)]))
-    assert_same(spark.read.parquet(table.path), [("a", 1), (None, 2), ("b", 3)])
+    table.insert_missing(frame(spark, table.schema, [("a", 1), ("", 2)]))
+    table.insert_missing(frame(spark, table.schema, [("a", 9), ("", 9), ("b", 3)]))
+    assert_same(spark.read.parquet(table.path), [("a", 1), ("", 2), ("b", 3)])
 
 
 def test_a_second_write_replaces_a_minute_and_an_empty_one_voids_it(spark, tmp_path):

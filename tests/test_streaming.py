@@ -153,6 +153,15 @@ def test_sliding_speed(spark, duck, messages, output, run, crash_and_resume):
     assert_matches(speeds.read(), duck.sql(streams_sql.STREAM_SLIDING_SPEED))
 
 
+def test_on_a_cluster_stream_state_lies_on_disk(spark, duck, messages, output, run, monkeypatch):
+    monkeypatch.setattr("roadcast.streaming.runner.is_local", lambda _: False)
+    speeds = monitoring.sliding_speed_table(spark, output)
+    query = monitoring.sliding_speed(messages, speeds, run)
+    wait_for(query)
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert_matches(speeds.read(), duck.sql(streams_sql.STREAM_SLIDING_SPEED))
+
+
 def test_silent_monitors(spark, duck, messages, output, run, crash_and_resume):
     silences = monitoring.silences_table(spark, output)
     crash_and_resume(lambda: monitoring.silent_monitors(messages, silences, run))
