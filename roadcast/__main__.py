@@ -48,7 +48,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     presence = {"required": True} if required else {"default": parameter.default}
     if kind is bool:
         return {"action": "store_true"}
-    if kind is datetime:
+    if kind in (datetime, datetime | None):
         return {**presence, "type": datetime.fromisoformat, "metavar": "UTC_TIME"}
     if get_origin(kind) is tuple:
         return {**presence, "nargs": "+"}

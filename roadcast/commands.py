@@ -2,16 +2,17 @@
 
 A feed is a folder or `kafka://host:port/topic`. A key-value store is a folder or a `redis://` URL.
 A model root is a folder with one folder per model, or `table:<folder>` for one table of models.
+Training runs as of the last whole minute unless it is given another.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import schemas
-from roadcast.defaults import HOURS, TOPIC, TRIGGER
+from roadcast.defaults import HOURS, NEIGHBOURS, TOPIC, TRIGGER
 from roadcast.jobs import forecasting, minute_store, training
 from roadcast.jobs.messages import bad_messages_table, decode_archive, readings_table
 from roadcast.operators.hash_layout import to_hash_rows
@@ -68,19 +69,19 @@ def train(
     spark: SparkSession,
     *,
     store: str,
-    neighbours: str,
+    neighbours: str = "",
     model_root: str,
     report: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     hours: int = HOURS,
 ) -> DataFrame:
     """Train and publish one model per target from the key-value store."""
     return training.train_and_publish(
         _hash_store(spark, store),
-        _read(spark, neighbours, schemas.NEIGHBOURS),
+        _neighbours(spark, neighbours),
         _models(spark, model_root),
         TrainingReport(spark, report),
-        as_of,
+        as_of or _last_whole_minute(),
         hours,
     ).drop("test_minutes", "weights")
 
@@ -89,14 +90,14 @@ def forecast(
     spark: SparkSession,
     *,
     store: str,
-    neighbours: str,
+    neighbours: str = "",
     model_root: str,
     bad_times: str,
     times: tuple[str, ...],
     targets: tuple[str, ...] = (),
 ) -> DataFrame:
     """Forecast the given targets, or all, at the given times from the key-value store."""
-    lists = _read(spark, neighbours, schemas.NEIGHBOURS)
+    lists = _neighbours(spark, neighbours)
     return forecasting.forecast_targets(
         _column(spark, "time_text", times),
         lists.where(F.col("target_id").isin(*targets)) if targets else lists,
@@ -136,20 +137,20 @@ def retrain(
     spark: SparkSession,
     *,
     store: str,
-    neighbours: str,
+    neighbours: str = "",
     model_root: str,
     registry: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     hours: int = HOURS,
     max_age_minutes: int = MAX_AGE_MINUTES,
 ) -> DataFrame:
     """Train and register the missing, old and outdated models from the minute store."""
     return training.retrain_stale(
         MinuteStore(spark, store),
-        _read(spark, neighbours, schemas.NEIGHBOURS),
+        _neighbours(spark, neighbours),
         _models(spark, model_root),
         ModelRegistry(spark, registry),
-        as_of,
+        as_of or _last_whole_minute(),
         hours,
         max_age_minutes,
     ).drop("test_minutes", "weights")
@@ -220,14 +221,14 @@ def serve(
     *,
     feed: str,
     requests: str,
-    neighbours: str,
+    neighbours: str = "",
     root: str,
     checkpoint: str,
     retrain_minutes: int = RETRAIN_EVERY_MINUTES,
     catch_up: bool = False,
 ) -> None:
     """Run ingest, periodic retraining and answering together."""
-    lists = _read(spark, neighbours, schemas.NEIGHBOURS)
+    lists = _neighbours(spark, neighbours)
     service = ForecastService(spark, root, lists, retrain_minutes)
     asked = stream_parquet(spark, requests, schemas.FORECAST_REQUESTS)
     service.serve(_feed(feed).read_messages(spark), asked, _run(checkpoint, catch_up))
@@ -307,6 +308,17 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _neighbours(spark: SparkSession, path: str) -> DataFrame:
+    if path:
+        return _read(spark, path, schemas.NEIGHBOURS)
+    rows = [(target, *entry) for target, ids in NEIGHBOURS.items() for entry in enumerate(ids)]
+    return spark.createDataFrame(rows, schemas.NEIGHBOURS)
+
+
+def _last_whole_minute() -> datetime:
+    return datetime.now(timezone.utc).replace(second=0, microsecond=0) - timedelta(minutes=1)
+
+
 def _column(spark: SparkSession, name: str, values: tuple[str, ...]) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(list(values))).alias(name))
 

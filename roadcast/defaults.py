@@ -19,3 +19,9 @@ HOURS = 1
 TRAIN_FRACTION = 0.6
 SEED = 11
 MIN_ACCURACY = 0.0
+
+# The targets and their neighbour lists that commands use when they are given no others.
+NEIGHBOURS = {
+    "0005": ["0003", "0004", "0005", "0006", "0007"],
+    "0015": ["0013", "0014", "0015", "0016", "0017"],
+}

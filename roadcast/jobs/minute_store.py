@@ -14,7 +14,7 @@ from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, minute_stats
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.snapshots import Snapshots
 from roadcast.sources.tables import Table, new_write_id
-from roadcast.workspace import cached, together
+from roadcast.workspace import materialize, together
 
 COMPACT_SCHEMA = f"{schemas.MINUTE_WRITES}, n_writes BIGINT, stat_date DATE"
 
@@ -112,12 +112,12 @@ def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table)
 
     Returns each corrected minute with `n_late`, its totals, and its verdicts before and after.
     """
-    late = valid_readings(messages.where(is_late())).distinct().selectExpr(
+    readings = materialize(valid_readings(messages.where(is_late())).distinct())
+    late = readings.selectExpr(
         "*", f"{minute_of('ts')} AS minute_ts", f"{new_write_id()}L AS write_id"
     )
-    with cached(late):
-        ledger.insert_missing(late)
-        touched = ledger.around(late)
+    ledger.insert_missing(late)
+    touched = ledger.around(late)
     entries = ledger.read(touched)
     store.accumulate(aggregate(entries, [*MINUTE_KEY, "write_id"], *READING_TOTALS))
 

@@ -70,7 +70,7 @@ def stream_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MinuteStore(spark, replay.output)
     readings = minutes.complete_readings(replay.archive.stream("speed_readings"))
     totals = windows.stream_minute_stats(readings, LATE_AFTER_SECONDS)
-    wait_for(replay.run.for_each_batch(totals, store.upsert, "update"))
+    wait_for(replay.run.upsert_into(totals, store, "update"))
     return store.read().drop("write_id")
 
 

@@ -4,18 +4,21 @@ A model is addressed by its path, `<root>/<target>_<yyyyMMddHHmmss>`. A saved mo
 retraining makes a new path, and older versions stay.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from typing import Protocol
 from urllib.parse import quote, urlsplit
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import schemas
+from roadcast.defaults import CLASSES
 from roadcast.functions.clock import date_digits, second_digits, time_digits
 from roadcast.operators.registry import accept_models
 from roadcast.sources import files
@@ -62,7 +65,8 @@ class ModelTable:
 class ModelFolders:
     """Each model as a JSON file in the folder that its path names, for readers without Spark.
 
-    Executors do the reading and writing, through Arrow's file systems.
+    Executors do the reading and writing, through Arrow's file systems. Folders that were saved by
+    the `LogisticRegressionModel` of `spark.mllib` load as well, so existing models keep serving.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,36 +96,42 @@ class ModelRegistry(Table):
         self.insert_missing(accept_models(runs))
 
 
-def _model_file(model_path: str, default_system: str) -> tuple[fs.FileSystem, str]:
+def _locate(model_path: str, default_system: str) -> tuple[fs.FileSystem, str]:
     uri = model_path if urlsplit(model_path).scheme else default_system + model_path
     # Hadoop calls the S3 scheme s3a, and Arrow s3.
-    uri = uri.replace("s3a://", "s3://", 1)
-    return fs.FileSystem.from_uri(f"{quote(uri, safe='/:@')}/{_MODEL_FILE}")
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _write_models(batches: Batches, default_system: str) -> Batches:
     for batch in batches:
         for model in batch.to_pylist():
-            system, path = _model_file(model["model_path"], default_system)
-            if not system.get_file_info(path).is_file:
+            system, folder = _locate(model["model_path"], default_system)
+            if not system.get_file_info(f"{folder}/{_MODEL_FILE}").is_file:
                 # The file gets its name only when it is whole, in case the executor is lost.
-                draft = f"{path}.{uuid.uuid4().hex}"
-                system.create_dir(path.rpartition("/")[0])
+                draft = f"{folder}/_{uuid.uuid4().hex}"
+                system.create_dir(folder)
                 with system.open_output_stream(draft) as stream:
                     stream.write(model["text"].encode())
-                system.move(draft, path)
+                system.move(draft, f"{folder}/{_MODEL_FILE}")
         yield batch
 
 
 def _read_models(batches: Batches, default_system: str) -> Batches:
-    def read(model_path: str) -> str | None:
-        try:
-            system, path = _model_file(model_path, default_system)
-            with system.open_input_stream(path) as stream:
-                return stream.read().decode()
-        except (FileNotFoundError, NotADirectoryError, ValueError):
-            return None
-
     for batch in batches:
-        texts = [read(model_path) for model_path in batch["model_path"].to_pylist()]
+        texts = [_read_model(path, default_system) for path in batch["model_path"].to_pylist()]
         yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
+def _read_model(model_path: str, default_system: str) -> str | None:
+    """A model's weights as JSON. A path without a readable model fails only its own target."""
+    try:
+        system, folder = _locate(model_path, default_system)
+        if system.get_file_info(f"{folder}/{_MODEL_FILE}").is_file:
+            with system.open_input_stream(f"{folder}/{_MODEL_FILE}") as stream:
+                return stream.read().decode()
+        # `spark.mllib` keeps one flat vector, without the all-zero row of class 0.
+        saved = parquet.read_table(f"{folder}/data", filesystem=system, columns=["weights.values"])
+        rows = np.reshape(saved["values"].to_pylist(), (CLASSES - 1, -1))
+        return json.dumps([[0.0] * rows.shape[1], *rows.tolist()])
+    except (FileNotFoundError, NotADirectoryError, ValueError):
+        return None

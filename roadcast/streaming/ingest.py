@@ -127,7 +127,9 @@ def _ingest(
     routed: DataFrame, write: Sink, set_aside: Sink, run: Run, wait_seconds: int = 0
 ) -> StreamingQuery:
     totals = stream_minute_stats(routed, wait_seconds + ARRIVAL_SLACK_SECONDS, _GROUP)
-    return run.for_each_batch(totals, lambda batch: _deliver(batch, write, set_aside), "update")
+    return run.for_each_batch(
+        totals, lambda batch: _deliver(batch.hint("rebalance"), write, set_aside), "update"
+    )
 
 
 def _deliver(totals: DataFrame, write: Sink, set_aside: Sink) -> None:

@@ -38,7 +38,7 @@ def sliding_speed(
 ) -> StreamingQuery:
     """Keep each monitor's mean speed and verdict over `n_minutes`, in windows a minute apart."""
     windows = window_speeds(messages, n_minutes).selectExpr("*", _VERDICT)
-    return run.for_each_batch(windows, speeds.upsert, "update")
+    return run.upsert_into(windows, speeds, "update")
 
 
 def feed_health_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -71,7 +71,7 @@ def feed_health(messages: DataFrame, health: UpsertTable, run: Run) -> Streaming
         "count(monitor_id) AS n_monitors",
         *(f"sum({name}) AS {name}" for name in counts),
     )
-    return run.for_each_batch(minutes.selectExpr("*", "window.start AS minute_ts"), health.upsert)
+    return run.upsert_into(minutes.selectExpr("*", "window.start AS minute_ts"), health, "append")
 
 
 def alerts_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -11,12 +11,14 @@ from roadcast.defaults import TRIGGER
 from roadcast.functions.clock import instant
 from roadcast.sources import files
 from roadcast.sources.feed import stream_parquet
+from roadcast.sources.tables import UpsertTable
 from roadcast.workspace import PARTITIONS_SETTING, cached, is_local, parallelism, settings
 
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 _POLL_SECONDS = 10
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,18 +52,22 @@ class Run:
         when a batch is replayed and, unlike the batch number, keeps rising under a new checkpoint.
         """
         spark = stream.sparkSession
-        adaptive = spark.conf.get(_ADAPTIVE)
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE), _ADAPTIVE_CACHE: True}
 
         def run_batch(batch: DataFrame, _: int) -> None:
             # Spark turns adaptive execution off for a stateful query, but what `handle` does is
-            # ordinary batch work that needs its skew handling.
-            with settings(batch.sparkSession, {_ADAPTIVE: adaptive}):
+            # ordinary batch work that needs it, to split hot keys and to avoid tiny files.
+            with settings(batch.sparkSession, adaptive):
                 handle(batch)
 
         stamped = stream.selectExpr("*", "unix_micros(current_timestamp()) AS write_id")
         with settings(spark, _stream_settings(spark, mode)):
             return self.start(stamped.writeStream.outputMode(mode).foreachBatch(run_batch))
 
+    def upsert_into(self, stream: DataFrame, table: UpsertTable, mode: str) -> StreamingQuery:
+        """Start a query that upserts each batch, in no more files than its size calls for."""
+        return self.for_each_batch(stream, lambda rows: table.upsert(rows.hint("rebalance")), mode)
+
 
 @dataclass(frozen=True)
 class Heartbeats:

@@ -13,9 +13,9 @@ START = "2025-03-12 23:30"
 @pytest.fixture
 def roadcast(spark, tmp_path):
     """Runs a command line, in which `@` stands for the test's folder."""
-    readings = [("0001", 15, at(START, n)) for n in range(60)]
+    readings = [("0005", 15, at(START, n)) for n in range(60)]
     frame(spark, schemas.READINGS, readings).write.parquet(f"{tmp_path}/readings")
-    lists = {"0001": ["0001", "0002"], "0002": ["0002"]}
+    lists = {"0005": ["0005", "0002"], "0002": ["0002"]}
     neighbours_of(spark, lists).write.parquet(f"{tmp_path}/neighbours")
 
     def run(line: str, *more: str) -> None:
@@ -34,24 +34,24 @@ def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
     common = "--store @hashes --neighbours @neighbours --model-root @models"
     roadcast(f"train {common} --report @report --as-of 2025-03-13T00:20")
     forecast = f"forecast {common} --bad-times @bad --output @out"
-    roadcast(f"{forecast} --targets 0001 --times", "2025-03-13 00:21")
+    roadcast(f"{forecast} --targets 0005 --times", "2025-03-13 00:21")
     forecasts = spark.read.parquet(f"{tmp_path}/out").drop("model_path")
-    assert rows(forecasts) == [("0001", at("2025-03-13 00:21"), 1, "congested")]
+    assert rows(forecasts) == [("0005", at("2025-03-13 00:21"), 1, "congested")]
 
 
 def test_from_a_backfill_to_answers(spark, roadcast, tmp_path):
     roadcast("backfill --store @minutes --readings @readings")
     roadcast(
-        "scan --store @minutes --monitors 0001 0001 9 --output @scanned"
+        "scan --store @minutes --monitors 0005 0005 9 --output @scanned"
         " --start 2025-03-12T23:59 --end 2025-03-13T00:00"
     )
-    scanned = [("0001", at(START, n), 15, 1, 15.0) for n in (29, 30)]
+    scanned = [("0005", at(START, n), 15, 1, 15.0) for n in (29, 30)]
     assert_same(spark.read.parquet(f"{tmp_path}/scanned"), scanned)
 
-    request = (1, "0001", "2025-03-13 00:21", at("2025-03-13 00:20"))
+    request = (1, "0005", "2025-03-13 00:21", at("2025-03-13 00:20"))
     frame(spark, schemas.FORECAST_REQUESTS, [request]).write.parquet(f"{tmp_path}/requests")
     common = "--store @minutes --registry @registry --model-root table:@models"
-    roadcast(f"retrain {common} --neighbours @neighbours --as-of 2025-03-13T00:20")
+    roadcast(f"retrain {common} --as-of 2025-03-13T00:20")
     roadcast(f"answer {common} --requests @requests --answers @answers")
     assert rows(spark.read.parquet(f"{tmp_path}/answers").select("verdict")) == [("congested",)]
 

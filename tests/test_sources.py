@@ -4,9 +4,13 @@ import re
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.mllib.classification import LogisticRegressionModel
+from pyspark.mllib.linalg import Vectors
 
 from roadcast import schemas
+from roadcast.functions.linear import predicted_class
 from roadcast.plans import samples, samples_sql, stages, stages_sql
 from roadcast.sources.hash_store import COMMANDS_PER_CALL, RedisHashStore, TableHashStore
 from roadcast.sources.minute_store import MinuteStore
@@ -123,6 +127,18 @@ def test_saved_models_load_exactly_and_never_change(spark, tmp_path, kind):
     assert [path.name for path in tmp_path.iterdir()] == ["model root"]
 
 
+def test_a_model_saved_by_spark_mllib_gives_the_same_predictions(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    model = LogisticRegressionModel(Vectors.dense(draw.normal(size=6 * 15)), 0.0, 15, 7)
+    model.save(spark.sparkContext, f"{tmp_path}/old")
+    cases = [(f"{tmp_path}/old", x.tolist(), model.predict(x)) for x in draw.normal(size=(300, 15))]
+    assert {expected for *_, expected in cases} == set(range(7))
+
+    vectors = frame(spark, "model_path STRING, x ARRAY<DOUBLE>, expected INT", cases)
+    loaded = vectors.join(ModelFolders(spark, str(tmp_path)).load(vectors), "model_path")
+    assert loaded.where(f"{predicted_class('weights', 'x')} = expected").count() == len(cases)
+
+
 def test_the_archived_models_survive_saving(spark, data_dir, duck):
     saved = stages.save_models(spark, data_dir).select("weights")
     assert sorted(rows(saved)) == sorted(rows(duck.sql(stages_sql.LOAD_MODELS).select("weights")))

@@ -8,12 +8,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
+from roadcast.functions.clock import instant
 from roadcast.functions.linear import predicted_class
 from roadcast.operators import pooled, softmax
 from roadcast.operators.neighbours import trainable_lists
-from roadcast.operators.training import fit_full_history
+from roadcast.operators.training import fit_full_history, walk_forward
 from roadcast.plans import AS_OF, TEST_FROM, stages, streams, training, training_sql
-from roadcast.sources.archive import Archive
 from tests.support import assert_same, frame, records, rows
 
 MAX_EXCESS_LOSS = 0.1
@@ -191,10 +191,9 @@ def test_fit_full_history_models(spark, data_dir, duck):
     assert_fitted_on_history(results, samples_by_target(duck, training_sql.STORED_SAMPLES))
 
 
-def test_a_history_fitted_in_shards_loses_next_to_nothing(spark, data_dir, duck):
+def test_a_history_fitted_in_shards_loses_next_to_nothing(archive, duck):
     samples = samples_by_target(duck, training_sql.STORED_SAMPLES)
     assert max(map(len, samples.values())) > 2000
-    archive = Archive(spark, data_dir)
     lists = trainable_lists(archive.read("neighbours"))
     sharded = fit_full_history(lists, archive.minute_stats(), TEST_FROM, max_samples=1000)
     assert_fitted_on_history(records(sharded), samples)
@@ -238,6 +237,25 @@ def test_pooled_model_beats_the_commonest_class_and_the_base_rate(spark, data_di
         assert row["jam_recall"] == pytest.approx(alarmed.sum() / jams.sum())
 
 
+def test_later_speeds_change_neither_earlier_weights_nor_earlier_inputs(archive):
+    cut = instant(AS_OF.replace(minute=0))
+    lists, stats = trainable_lists(archive.read("neighbours")), archive.minute_stats()
+
+    def halted(when: str):
+        speed_sum = f"if(minute_ts {when}, 0, speed_sum) AS speed_sum"
+        return stats.selectExpr("* EXCEPT (speed_sum)", speed_sum).repartition(5)
+
+    def weights(minutes) -> list[tuple]:
+        return rows(walk_forward(lists, minutes).where(f"as_of <= {cut}").drop("accuracy"))
+
+    def cells(minutes) -> list[tuple]:
+        samples = pooled.pooled_samples(lists, minutes).where(f"minute_ts <= {cut}")
+        return rows(samples.drop("speed", "label"))
+
+    assert weights(halted(f"> {cut}")) == weights(stats)
+    assert cells(halted(f">= {cut}")) == cells(stats)
+
+
 def test_pooled_model_answers_without_any_training_sample(spark):
     model = pooled.fit_pooled_model(frame(spark, "cell INT, label INT", []))
     scored = pooled.apply_pooled_model(frame(spark, "cell INT", [(17,)]), model)
