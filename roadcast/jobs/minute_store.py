@@ -114,7 +114,11 @@ def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table)
     """
     readings = materialize(valid_readings(messages.where(is_late())).distinct())
     late = readings.selectExpr(
-        "*", f"{minute_of('ts')} AS minute_ts", f"{new_write_id()}L AS write_id"
+        "coalesce(message_id, raise_error('a late message needs an id')) AS message_id",
+        "monitor_id",
+        f"{minute_of('ts')} AS minute_ts",
+        "speed",
+        f"{new_write_id()}L AS write_id",
     )
     ledger.insert_missing(late)
     touched = ledger.around(late)

@@ -24,18 +24,23 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """Messages in Parquet files. Those without `arrived_at` arrive when they are consumed.
+    """Messages in Parquet files.
 
-    Files are consumed oldest first. With a limit on the batch size in `options`, that has to be the
-    messages' order of arrival.
+    A message without an id gets one from its place, and one without `arrived_at` arrives when it is
+    consumed. Files are consumed oldest first; with a limit on the batch size in `options`, that has
+    to be the messages' order of arrival.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
+        place = "xxhash64(_metadata.file_path, _metadata.row_index)"
         return stream_parquet(spark, self.path, schemas.MESSAGES, self.options).selectExpr(
-            "* EXCEPT (arrived_at)", "coalesce(arrived_at, current_timestamp()) AS arrived_at"
+            f"coalesce(message_id, {place}) AS message_id",
+            "payload",
+            "ts",
+            "coalesce(arrived_at, current_timestamp()) AS arrived_at",
         )
 
     def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
@@ -90,4 +95,4 @@ def stream_parquet(
 
 
 def _appending(rows: DataFrame) -> DataFrameWriter | DataStreamWriter:
-    return rows.writeStream if rows.isStreaming else rows.write.mode("append")
+    return rows.writeStream if rows.isStreaming else files.appending(rows.write)

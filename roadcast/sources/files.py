@@ -1,8 +1,19 @@
 """The few file system calls that PySpark has no API for, on any Hadoop-compatible storage."""
 
+import secrets
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under an attempt number of its own.
+
+    Hadoop commits all task output that it finds under that number. With the usual 0, that would
+    include what a killed job left in the folder, and a rerun would write those rows twice.
+    """
+    attempt = secrets.randbits(31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,6 +1,6 @@
 """Keyed tables on plain Parquet, written by appending only and safe to write again after a stop.
 
-Each table has one writer at a time, or writers that touch different keys.
+A table can have any number of readers, but only one writer at a time.
 """
 
 import time
@@ -98,7 +98,7 @@ class Table:
         else:
             dated = rows.selectExpr(*self.columns, f"{date_of(self.dated_by)} AS stat_date")
             writer = dated.write.partitionBy("stat_date")
-        writer.mode("append").parquet(self.path)
+        files.appending(writer).parquet(self.path)
 
     def _within(self, dates: Sql, first: Sql, last: Sql) -> Sql:
         # A table that another tool wrote may have no date folders.

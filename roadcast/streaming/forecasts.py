@@ -16,6 +16,7 @@ from roadcast.sources.model_store import ModelRegistry, ModelStore
 from roadcast.sources.tables import Table, UpsertTable
 from roadcast.streaming.runner import Run, unless_empty
 from roadcast.streaming.windows import monitor_windows
+from roadcast.workspace import cached
 
 
 def forecasts_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -76,7 +77,8 @@ def live_accuracy(
             f"count_if({IS_JAM} AND NOT {IS_ALARM}) AS n_missed_jams",
             f"{write_id}L AS write_id",
         )
-        counts.accumulate(deltas)
+        with cached(deltas):
+            counts.accumulate(deltas)
 
     return run.for_each_batch(_series(messages, LAGS + 1), lambda batch: unless_empty(batch, add))
 

@@ -89,7 +89,7 @@ class Heartbeats:
     def send(self, now: datetime = END_OF_FEED) -> None:
         """Promise that nothing will arrive before `now`; by default, that the feed has ended."""
         beat = self.spark.range(1, numPartitions=1).selectExpr(f"{instant(now)} AS arrived_at")
-        beat.write.mode("append").parquet(self.folder)
+        files.appending(beat.write).parquet(self.folder)
 
 
 def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

@@ -1,10 +1,14 @@
 """The command line, from publishing readings to a forecast."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from roadcast import schemas
 from roadcast.__main__ import main
 from roadcast.sources.hash_store import TableHashStore
+from roadcast.sources.minute_store import MinuteStore
 from tests.support import assert_same, at, frame, neighbours_of, rows
 
 START = "2025-03-12 23:30"
@@ -65,6 +69,49 @@ def test_published_messages_arrive_when_they_are_consumed(spark, roadcast, tmp_p
     assert rows(stored.select("hash_value")) == [("900_60",)]
 
 
+def test_messages_set_aside_as_late_can_be_added_afterwards(spark, roadcast, tmp_path):
+    for _ in range(2):
+        roadcast("publish --readings @readings --feed @feed")
+    roadcast(
+        "ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @checkpoint"
+        " --catch-up"
+    )
+    store = MinuteStore(spark, f"{tmp_path}/minutes")
+    assert store.read().isEmpty()
+    for _ in range(2):
+        roadcast("apply-late --store @minutes --messages @aside/off_time --ledger @ledger")
+    assert_same(store.read().drop("write_id"), [("0005", at(START, n), 30, 2) for n in range(60)])
+
+
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("decode --messages ~monitor_messages --readings @out --quarantine @bad", "out"),
+        ("compact --store ~minute_writes --into @out", "out"),
+        ("import-hashes --dump ~hash_rows --store @out --quarantine @bad", "out"),
+        ("migrate --dump ~hash_rows --store @out --quarantine @bad", "out"),
+        (
+            "watch --view board --feed ~monitor_messages --table @out --checkpoint @c --catch-up",
+            "out",
+        ),
+        (
+            "forecast-live --feed ~monitor_messages --registry ~model_runs --tables @out"
+            " --model-root table:~saved_models --checkpoint @c --catch-up",
+            "out/accuracy",
+        ),
+        (
+            "serve --feed ~monitor_messages --requests ~forecast_requests --neighbours ~neighbours"
+            " --root @out --checkpoint @c --catch-up",
+            "out/registry",
+        ),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_command_writes_its_table(roadcast, data_dir, tmp_path, line, written):
+    roadcast(re.sub(r"~(\w+)", rf"{data_dir}/\1.parquet", line))
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / written).rglob("*.parquet"))
+
+
 def test_a_query_runs_by_name(roadcast, data_dir, capsys):
     roadcast("query --name neighbour_list_drift --data-dir", data_dir)
     assert "n_changed" in capsys.readouterr().out

@@ -61,6 +61,14 @@ def test_inserting_again_adds_only_new_keys(spark, tmp_path):
     assert_same(spark.read.parquet(table.path), [("a", 1), ("", 2), ("b", 3)])
 
 
+def test_what_a_killed_write_left_behind_never_joins_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "key STRING", ["key"])
+    values = frame(spark, table.schema, [("a",)])
+    values.write.parquet(f"{tmp_path}/_temporary/0/task_of_the_killed_job")
+    table.insert_missing(values)
+    assert rows(table.read()) == [("a",)]
+
+
 def test_a_second_write_replaces_a_minute_and_an_empty_one_voids_it(spark, tmp_path):
     store = MinuteStore(spark, f"{tmp_path}/minutes")
     assert store.read().isEmpty()
