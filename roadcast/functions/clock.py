@@ -13,6 +13,14 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# A first and a last moment, both included.
+TimeRange = tuple[datetime, datetime]
+
+
+def from_seconds(seconds: int) -> datetime:
+    """The moment that many seconds after the epoch."""
+    return EPOCH + timedelta(seconds=seconds)
+
 
 def in_utc(moment: datetime) -> datetime:
     """The same moment on the UTC clock. A naive value is taken to be UTC already."""

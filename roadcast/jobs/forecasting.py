@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast import schemas
 from roadcast.defaults import LAGS
-from roadcast.functions.clock import add_minutes, date_of, instant, minute_of
+from roadcast.functions.clock import (
+    TimeRange,
+    add_minutes,
+    date_of,
+    from_seconds,
+    instant,
+    minute_of,
+)
+from roadcast.functions.sql import aggregate
 from roadcast.operators.forecasting import answer_requests, forecast
 from roadcast.operators.hash_layout import from_hash_rows
 from roadcast.operators.neighbours import neighbour_lists
@@ -55,9 +63,7 @@ def forecast_targets(
     """
     parsed = materialize(parse_times(times.fillna("").distinct()))
     bad_times.insert_missing(parsed.where("minute_ts IS NULL"))
-    ends = ", ".join(date_of(add_minutes("minute_ts", -lag)) for lag in (LAGS, 1))
-    days = parsed.selectExpr(f"explode(array({ends})) AS day").where("year(day) > 0").distinct()
-    stats = from_hash_rows(store.history(neighbours, [row.day for row in days.collect()]))
+    stats = from_hash_rows(store.history(neighbours, _input_ranges(parsed)))
 
     lists = materialize(
         neighbour_lists(neighbours).join(store.pointers(neighbours), "target_id", "left")
@@ -66,6 +72,19 @@ def forecast_targets(
     return forecasts.selectExpr("target_id", "minute_ts", "model_path", "prediction", "verdict")
 
 
+def _input_ranges(wanted: DataFrame) -> list[TimeRange]:
+    """One range per day, covering the minutes that it takes to forecast each `minute_ts`."""
+    lagged = wanted.selectExpr("minute_ts", f"explode(sequence(1, {LAGS})) AS lag")
+    inputs = lagged.selectExpr(f"{add_minutes('minute_ts', '-lag')} AS ts")
+    days = aggregate(
+        inputs.where(f"ts >= {instant(datetime.min)}"),
+        [date_of("ts")],
+        "unix_seconds(min(ts))",
+        "unix_seconds(max(ts))",
+    )
+    return [(from_seconds(first), from_seconds(last)) for _, first, last in days.collect()]
+
+
 def prepare_requests(
     requests: DataFrame, neighbours: DataFrame, store: MinuteStore, bad_requests: Table
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A model is always saved before anything points to it, so a stop in between leave
 serving. A rejected model is not saved, and its target keeps the model that it had.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -39,9 +39,7 @@ def train_and_publish(
 
     Returns one row per target: `n_samples`, `test_minutes`, `weights`, `accuracy`, `published`.
     """
-    start, end = history_range(as_of, hours)
-    days = [start.date() + timedelta(n) for n in range((end.date() - start.date()).days + 1)]
-    history = store.history(neighbours, days)
+    history = store.history(neighbours, [history_range(as_of, hours)])
     recent = build_samples(trainable_lists(neighbours), from_hash_rows(history), as_of, hours)
     samples = materialize(split_samples(recent))
     trained = train_targets(checked_lists(neighbours).drop("monitors"), samples)

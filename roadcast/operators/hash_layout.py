@@ -4,19 +4,27 @@ A monitor's day is one hash: key `yyyyMMdd_<monitor>`, field `HHmm`, value `<sum
 The hash `model` maps each target to the path of the model that serves it.
 """
 
-from datetime import date
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from roadcast.functions.clock import date_digits, minute_from_digits, time_digits
+from roadcast.functions.clock import TimeRange, date_digits, in_utc, minute_from_digits, time_digits
 from roadcast.functions.sql import compute_once, matches
 
 POINTER_KEY = "model"
 
 
-def key_prefix(day: date) -> str:
-    """What the keys of all monitors start with on that day."""
-    return f"{day.year:04d}{day:%m%d}_"
+def fields_by_day(ranges: Iterable[TimeRange]) -> dict[str, list[str]]:
+    """For each day that the ranges touch: its key prefix, and the fields of their minutes."""
+    fields = defaultdict(set)
+    for start, end in ranges:
+        minute = in_utc(start).replace(second=0, microsecond=0)
+        while minute <= in_utc(end):
+            fields[f"{minute.year:04d}{minute:%m%d}_"].add(f"{minute:%H%M}")
+            minute += timedelta(minutes=1)
+    return {prefix: sorted(names) for prefix, names in fields.items()}
 
 
 def to_hash_rows(stats: DataFrame, *keep: str) -> DataFrame:

@@ -5,21 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from roadcast.defaults import FILL_SPEED, HOURS, LAGS, SEED, TRAIN_FRACTION
-from roadcast.functions.clock import MINUTE, date_of, in_utc, instant
+from roadcast.functions.clock import MINUTE, TimeRange, date_of, in_utc, instant
 from roadcast.functions.speed import class_counts, mean_speed, speed_class
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import features
 
 
-def training_range(
-    as_of: datetime, hours: int = HOURS, lags: int = LAGS
-) -> tuple[datetime, datetime]:
+def training_range(as_of: datetime, hours: int = HOURS, lags: int = LAGS) -> TimeRange:
     """The first and last minute that can be predicted from the `hours` up to `as_of` alone."""
     start, end = history_range(as_of, hours)
     return start + timedelta(minutes=lags), end
 
 
-def history_range(as_of: datetime, hours: int = HOURS) -> tuple[datetime, datetime]:
+def history_range(as_of: datetime, hours: int = HOURS) -> TimeRange:
     """The first and last minute that training reads."""
     end = in_utc(as_of).replace(second=0, microsecond=0)
     return end - timedelta(hours=hours), end

@@ -105,11 +105,11 @@ def from_hash_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_minute_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """What the key-value store holds for the listed monitors on the day of `as_of`."""
+    """What the key-value store holds for the listed monitors in the hour up to `as_of`."""
     archive = Archive(spark, data_dir)
     store = TableHashStore(spark, new_folder(spark, "store"), dump=archive.read("hash_rows"))
     listed = archive.read("neighbours")
-    stats = hash_layout.from_hash_rows(store.history(listed, [as_of.date()]))
+    stats = hash_layout.from_hash_rows(store.history(listed, [samples.history_range(as_of)]))
     return stats.join(listed, "monitor_id", "left_semi")
 
 

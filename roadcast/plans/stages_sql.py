@@ -50,7 +50,8 @@ FROM_HASH_ROWS = f"WITH {DUMPED} SELECT * FROM dumped"
 
 SCAN_MINUTE_STATS = f"""
 WITH {DUMPED}
-SELECT * FROM dumped SEMI JOIN neighbours USING (monitor_id) WHERE minute_ts::DATE = '2025-03-13'
+SELECT * FROM dumped SEMI JOIN neighbours USING (monitor_id)
+WHERE minute_ts BETWEEN '2025-03-12 23:20:00' AND '2025-03-13 00:20:00'
 """
 
 AVERAGE_SPEED = f"""

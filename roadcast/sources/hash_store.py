@@ -2,21 +2,22 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
-from operator import or_
 from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from roadcast import schemas
-from roadcast.operators.hash_layout import POINTER_KEY, from_pointer_rows, key_prefix
+from roadcast.functions.clock import TimeRange
+from roadcast.operators.hash_layout import POINTER_KEY, fields_by_day, from_pointer_rows
 from roadcast.sources.tables import UpsertTable
-from roadcast.workspace import parallelism
+from roadcast.workspace import spread_distinct
 
+Batches = Iterator[pd.DataFrame]
+
+# The Redis database that holds the hashes, unless the URL names another.
 REDIS_DATABASE = 1
 COMMANDS_PER_CALL = 500
 
@@ -29,8 +30,8 @@ class HashStore(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Set each row's field. A second write to a field replaces the first."""
 
-    def history(self, monitors: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The hash rows of at least the given `monitor_id`s on the given days."""
+    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
+        """The hash rows of at least the given `monitor_id`s in the given ranges of minutes."""
 
     def pointers(self, targets: DataFrame) -> DataFrame:
         """`(target_id, model_path)` of at least those given targets that have a model."""
@@ -53,9 +54,12 @@ class TableHashStore:
             return written
         return written.unionByName(self._table.missing(self._dump))
 
-    def history(self, monitors: DataFrame, days: Sequence[date]) -> DataFrame:
-        on_day = (F.col("hash_key").startswith(key_prefix(day)) for day in days)
-        return self.read().where(reduce(or_, on_day, F.lit(False)))
+    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
+        wanted = [
+            f"startswith(hash_key, '{day}') AND hash_field BETWEEN '{names[0]}' AND '{names[-1]}'"
+            for day, names in fields_by_day(ranges).items()
+        ]
+        return self.read().where(" OR ".join(wanted) or "false")
 
     def pointers(self, targets: DataFrame) -> DataFrame:
         return from_pointer_rows(self.read())
@@ -78,34 +82,33 @@ class RedisHashStore:
     def upsert(self, rows: DataFrame) -> None:
         rows.select(*_COLUMNS).foreachPartition(self._set_fields)
 
-    def history(self, monitors: DataFrame, days: Sequence[date]) -> DataFrame:
-        prefixes = F.lit([key_prefix(day) for day in days]).cast("ARRAY<STRING>")
-        keys = (
-            monitors.select("monitor_id")
-            .distinct()
-            .withColumn("prefix", F.explode(prefixes))
-            .selectExpr("concat(prefix, monitor_id) AS hash_key")
-        )
-        spread = keys.repartition(parallelism(keys.sparkSession), "hash_key")
-        return spread.mapInPandas(self._get_hashes, schemas.HASH_ROWS)
+    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
+        get = partial(self._get_minutes, fields=fields_by_day(ranges))
+        return spread_distinct(monitors, "monitor_id").mapInPandas(get, schemas.HASH_ROWS)
 
     def pointers(self, targets: DataFrame) -> DataFrame:
-        distinct = targets.select("target_id").distinct()
-        return distinct.mapInPandas(self._get_pointers, "target_id STRING, model_path STRING")
+        schema = "target_id STRING, model_path STRING"
+        return spread_distinct(targets, "target_id").mapInPandas(self._get_pointers, schema)
 
     def _set_fields(self, rows: Iterator[Row]) -> None:
         with self.connect() as client:
             for _ in _call_in_batches(client, "hset", rows):
                 pass
 
-    def _get_hashes(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _get_minutes(self, batches: Batches, fields: dict[str, list[str]]) -> Batches:
+        monitors = (monitor for batch in batches for monitor in batch["monitor_id"])
+        hashes = ((day + monitor, names) for monitor in monitors for day, names in fields.items())
         with self.connect() as client:
-            keys = ((key,) for batch in batches for key in batch["hash_key"])
-            for replies in _call_in_batches(client, "hgetall", keys):
-                rows = [(key, *field) for (key,), fields in replies for field in fields.items()]
+            for replies in _call_in_batches(client, "hmget", hashes):
+                rows = [
+                    (key, name, value)
+                    for (key, names), values in replies
+                    for name, value in zip(names, values)
+                    if value is not None
+                ]
                 yield pd.DataFrame(rows, columns=_COLUMNS)
 
-    def _get_pointers(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _get_pointers(self, batches: Batches) -> Batches:
         with self.connect() as client:
             fields = ((POINTER_KEY, target) for batch in batches for target in batch["target_id"])
             for replies in _call_in_batches(client, "hget", fields):

@@ -23,6 +23,7 @@ from roadcast.functions.clock import date_digits, second_digits, time_digits
 from roadcast.operators.registry import accept_models
 from roadcast.sources import files
 from roadcast.sources.tables import Table
+from roadcast.workspace import parallelism, spread_distinct
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,10 +77,11 @@ class ModelFolders:
     def save(self, models: DataFrame) -> None:
         texts = models.selectExpr("model_path", "to_json(weights) AS text")
         write = partial(_write_models, default_system=self._default_system)
-        texts.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
+        spread = texts.repartition(parallelism(models.sparkSession), "model_path")
+        spread.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
 
     def load(self, wanted: DataFrame) -> DataFrame:
-        paths = wanted.select("model_path").where("model_path IS NOT NULL").distinct()
+        paths = spread_distinct(wanted, "model_path")
         read = partial(_read_models, default_system=self._default_system)
         texts = paths.mapInArrow(read, "model_path STRING, text STRING").where("text IS NOT NULL")
         return texts.selectExpr("model_path", f"from_json(text, '{schemas.WEIGHTS}') AS weights")

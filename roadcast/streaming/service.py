@@ -1,13 +1,12 @@
 """The always-on service: ingest, periodic retraining and answering, side by side on one store."""
 
 from contextlib import ExitStack
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.defaults import HOURS
-from roadcast.functions.clock import EPOCH, MINUTE, add_minutes, instant
+from roadcast.functions.clock import MINUTE, add_minutes, from_seconds, instant
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster, answers_table
 from roadcast.jobs.training import save_and_register
@@ -98,7 +97,7 @@ class ForecastService:
         bounds = due.selectExpr("unix_seconds(min(as_of))", "unix_seconds(max(as_of))").first()
         if bounds[0] is None:
             return
-        first, last = (EPOCH + timedelta(seconds=bound) for bound in bounds)
+        first, last = map(from_seconds, bounds)
         stats = self.store.read_between(history_range(first, self.hours)[0], last)
         as_of = f"explode({trained_as_of(self.retrain_seconds, self.hours)}) AS as_of"
         samples = (

@@ -67,6 +67,12 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
+def spread_distinct(rows: DataFrame, column: str) -> DataFrame:
+    """A column's distinct values, over all tasks: each is a few bytes but a slow remote call."""
+    values = rows.select(column).dropna().distinct()
+    return values.repartition(parallelism(rows.sparkSession))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,7 +1,6 @@
 """Tables, snapshots, the key-value stores, saved models and the training report."""
 
 import re
-from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +25,10 @@ NOON = at("2020-05-12 12:00")
 def redis_in_folder(folder: Path) -> RedisHashStore:
     """A store whose client keeps each field in a file, so that all tasks share it."""
 
+    def value_of(key, field):
+        path = folder / key / field
+        return path.read_text() if path.exists() else None
+
     class Client:
         def __enter__(self):
             return self
@@ -44,12 +47,11 @@ def redis_in_folder(folder: Path) -> RedisHashStore:
             (folder / key).mkdir(exist_ok=True)
             self.replies.append((folder / key / field).write_text(value))
 
-        def hgetall(self, key):
-            self.replies.append({path.name: path.read_text() for path in (folder / key).glob("*")})
+        def hmget(self, key, fields):
+            self.replies.append([value_of(key, field) for field in fields])
 
         def hget(self, key, field):
-            path = folder / key / field
-            self.replies.append(path.read_text() if path.exists() else None)
+            self.replies.append(value_of(key, field))
 
     return RedisHashStore(Client)
 
@@ -100,14 +102,16 @@ def test_readers_see_only_complete_snapshots(spark, tmp_path):
 @pytest.mark.parametrize("kind", ["table", "redis"])
 def test_key_value_stores_behave_alike(spark, tmp_path, kind):
     store = TableHashStore(spark, str(tmp_path)) if kind == "table" else redis_in_folder(tmp_path)
-    day = [("20200512_a", f"{n:04d}", "93_2") for n in range(COMMANDS_PER_CALL + 1)]
-    others = [("20200513_a", "0000", "1_1"), ("model", "a", "/models/a")]
-    store.upsert(frame(spark, schemas.HASH_ROWS, day + others).coalesce(1))
-    day[0] = ("20200512_a", "0000", "1356_30")
-    store.upsert(frame(spark, schemas.HASH_ROWS, day[:2]))
+    minutes = [at("2020-05-12 23:00", n) for n in range(COMMANDS_PER_CALL + 1)]
+    night = [(f"{minute:%Y%m%d}_a", f"{minute:%H%M}", "93_2") for minute in minutes]
+    others = [("20200512_a", "2259", "1_1"), ("20200513_a", "2300", "1_1")]
+    others.append(("model", "a", "/models/a"))
+    store.upsert(frame(spark, schemas.HASH_ROWS, night + others).coalesce(1))
+    night[0] = ("20200512_a", "2300", "1356_30")
+    store.upsert(frame(spark, schemas.HASH_ROWS, night[:2]))
 
     ids = frame(spark, "monitor_id STRING, target_id STRING", [("a", "a"), ("a", "a"), ("b", "b")])
-    assert_same(store.history(ids, [date(2020, 5, 12)]), day)
+    assert_same(store.history(ids, [(minutes[0], minutes[9]), (minutes[5], minutes[-1])]), night)
     assert_same(store.history(ids, []), [])
     assert_same(store.pointers(ids), [("a", "/models/a")])
 
