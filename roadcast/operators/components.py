@@ -66,16 +66,17 @@ def _components(edges: DataFrame, max_edges_per_task: int, level: int) -> DataFr
 
 def _name_pieces(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     """Name the connected piece of every node of one task's edges."""
-    edges = [batch.to_pandas() for batch in batches]
+    edges = list(batches)
     if not edges:
         return
-    ends = pd.concat([each["src"] for each in edges] + [each["dst"] for each in edges])
-    codes, nodes = pd.factorize(ends.to_numpy())
-    by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016d}", categorize=False))
-    src, dst = np.split(np.argsort(by_hash)[codes], 2)
-    nodes = nodes[by_hash]
+    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in edges])
+    coded = ends.dictionary_encode()
+    names = np.asarray(coded.dictionary)
+    by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{level:016d}", categorize=False))
+    nodes = coded.dictionary.take(by_hash)
+    src, dst = np.split(np.argsort(by_hash)[coded.indices.to_numpy()], 2)
     is_home = np.bincount(src, minlength=len(nodes)) > 0
-    piece = nodes[_lowest_connected(src, dst, len(nodes))]
+    piece = nodes.take(_lowest_connected(src, dst, len(nodes)))
     yield pa.RecordBatch.from_pydict({"node": nodes, "piece": piece, "is_home": is_home})
 
 

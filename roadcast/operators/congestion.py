@@ -54,7 +54,7 @@ def congestion_episodes(stats: DataFrame) -> DataFrame:
             "min(min_speed) AS min_speed",
             "bool_or(cleared) AS cleared",
         ],
-        slice_seconds=[DAY],
+        slices=[period_number("first_minute", DAY)],
         keep="n_minutes > 0",
     )
     return episodes.selectExpr(

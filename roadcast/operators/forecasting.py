@@ -13,6 +13,7 @@ from roadcast.functions.linear import predicted_class
 from roadcast.functions.speed import class_speed, congestion_verdict, mean_speed, speed_class
 from roadcast.functions.sql import aggregate
 from roadcast.operators import features, registry, softmax
+from roadcast.operators.joins import look_up
 from roadcast.operators.samples import history_range, minute_between
 from roadcast.workspace import materialize
 
@@ -109,21 +110,15 @@ def multi_step_forecast(
     """
     _, as_of = history_range(as_of)
     models = registry.load_models(registry.current_runs(runs, as_of), saved)
-    measured = [as_of - timedelta(minutes=age) for age in reversed(range(LAGS))]
-    by_minute = (f"max(if(minute_ts = {instant(each)}, {mean_speed()}, NULL))" for each in measured)
-    known = aggregate(
-        stats.where(minute_between(measured[0], as_of)),
-        ["monitor_id"],
-        f"array({', '.join(by_minute)}) AS known",
-    )
+    listed = features.expand_neighbours(models.select("target_id", "monitors", "weights"))
     members = materialize(
-        features.expand_neighbours(models.select("target_id", "monitors", "weights"))
-        .join(known, "monitor_id", "left")
-        .selectExpr("* EXCEPT (weights)", "if(pos = width, weights, NULL) AS weights")
+        look_up(listed, _last_speeds(stats, as_of), "monitor_id", "left").selectExpr(
+            "* EXCEPT (weights)", "if(pos = width, weights, NULL) AS weights"
+        )
     )
     ahead = members.limit(0).selectExpr("monitor_id", "CAST(array() AS ARRAY<INT>) AS predictions")
     for done in range(steps):
-        ahead = _one_more_minute(members.join(ahead, "monitor_id", "left"), done)
+        ahead = _one_more_minute(look_up(members, ahead, "monitor_id", "left"), done)
     forecasts = ahead.selectExpr("monitor_id", "posexplode(predictions) AS (done, prediction)")
     return forecasts.selectExpr(
         "monitor_id AS target_id",
@@ -134,8 +129,20 @@ def multi_step_forecast(
     )
 
 
+def _last_speeds(stats: DataFrame, as_of: datetime) -> DataFrame:
+    """Each monitor's `known` speeds in the `LAGS` minutes up to `as_of`, oldest first."""
+    minutes = [as_of - timedelta(minutes=age) for age in reversed(range(LAGS))]
+    speeds = (f"max(if(minute_ts = {instant(each)}, {mean_speed()}, NULL))" for each in minutes)
+    recent = stats.where(minute_between(minutes[0], as_of))
+    return aggregate(recent, ["monitor_id"], f"array({', '.join(speeds)}) AS known")
+
+
 def _one_more_minute(members: DataFrame, done: int) -> DataFrame:
-    """Extend each target's `done` predictions, which ride on its own member row, by one."""
+    """Extend each target's `done` predictions by one.
+
+    A member's timeline is its `known` speeds followed by its `predictions`, of which the model sees
+    the last `LAGS`. The target's own row, at `pos = width`, brings its weights and its predictions.
+    """
     speeds = [
         f"known[{place}]"
         if place < LAGS

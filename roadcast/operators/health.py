@@ -1,11 +1,13 @@
 """The health of monitors and of the feed: outages, stuck sensors, delays and coverage."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadcast.defaults import LAGS
 from roadcast.functions.clock import (
     DAY,
     HOUR,
+    MICROS_PER_SECOND,
     MINUTE,
     QUARTER_HOUR,
     add_minutes,
@@ -31,6 +33,11 @@ SPEED_ACCURACY = 2_000
 DELAY_ACCURACY = 20_000
 COVERAGE_LOG_REGISTERS = 14
 
+READINGS_PER_TASK = 1_000_000
+_SLICE_SECONDS = 5 * MINUTE
+_SLICE_MICROS = _SLICE_SECONDS * MICROS_PER_SECOND
+_MAX_CROWDED = 100_000
+
 
 def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
     """Gaps of `min_minutes` or more in a monitor's history, which forecasts read as free road.
@@ -85,19 +92,29 @@ def _with_feed_minutes(outages: DataFrame, reported: DataFrame) -> DataFrame:
 
 
 def stuck_monitors(
-    readings: DataFrame, min_readings: int = 10, slice_seconds: int = 5 * MINUTE
+    readings: DataFrame, min_readings: int = 10, readings_per_task: int = READINGS_PER_TASK
 ) -> DataFrame:
     """Runs of `min_readings` or more successive distinct readings with the very same speed.
 
-    A busy monitor is shared among tasks in slices of `slice_seconds`, which must divide a day.
+    Each monitor is ordered five minutes at a time. Where it floods the feed, those five minutes are
+    cut further, into parts of about `readings_per_task`.
     """
-    if DAY % slice_seconds:
-        raise ValueError("slice_seconds must divide a day")
-    distinct = complete_readings(readings).select("monitor_id", "ts", "speed").distinct()
-    return merge_runs(
-        distinct.selectExpr(
-            "monitor_id", "ts AS first_ts", "ts AS last_ts", "speed", "1L AS n_readings"
-        ),
+    sliced = complete_readings(readings).selectExpr(
+        "monitor_id", "ts", "speed", f"{period_number('ts', _SLICE_SECONDS)} AS period"
+    )
+    crowded = _crowded_periods(sliced, readings_per_task)
+    offset = f"pmod(unix_micros(ts), {_SLICE_MICROS}) / {_SLICE_MICROS}"
+    distinct = sliced.distinct().join(crowded, ["monitor_id", "period"], "left")
+    pieces = distinct.selectExpr(
+        "monitor_id",
+        "ts AS first_ts",
+        "ts AS last_ts",
+        "speed",
+        "1L AS n_readings",
+        f"period * {_SLICE_MICROS} + floor({offset} * coalesce(n_parts, 1)) AS part",
+    )
+    runs = merge_runs(
+        pieces,
         key="monitor_id",
         order=["first_ts", "speed"],
         head="speed",
@@ -107,10 +124,23 @@ def stuck_monitors(
             "max(last_ts) AS last_ts",
             "min(speed) AS speed",
             "sum(n_readings) AS n_readings",
+            "min(part) AS part",
         ],
-        slice_seconds=[slice_seconds, DAY],
+        slices=["part", period_number("first_ts", DAY)],
         keep=f"n_readings >= {min_readings:d}",
     )
+    return runs.drop("part")
+
+
+def _crowded_periods(sliced: DataFrame, readings_per_task: int) -> DataFrame:
+    """The monitors and periods that need several parts.
+
+    The limit bounds the broadcast and loses nothing: a period beyond it is ordered in one part.
+    """
+    n_parts = f"ceil(count(*) / {readings_per_task:d}) AS n_parts"
+    crowded = aggregate(sliced, ["monitor_id", "period"], n_parts).where("n_parts > 1")
+    fullest_first = crowded.orderBy(F.desc("n_parts"), "monitor_id", "period")
+    return F.broadcast(fullest_first.limit(_MAX_CROWDED))
 
 
 def fault_code_impact(readings: DataFrame, max_speed: int = MAX_PLAUSIBLE_SPEED) -> DataFrame:

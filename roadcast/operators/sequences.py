@@ -53,7 +53,7 @@ def merge_runs(
     head: Sql,
     tail: Sql,
     measures: Sequence[Sql],
-    slice_seconds: Sequence[int],
+    slices: Sequence[Sql],
     keep: Sql,
 ) -> DataFrame:
     """Merge each key's successive rows into longest runs, and return those that satisfy `keep`.
@@ -63,12 +63,12 @@ def merge_runs(
         order: starts with the piece's first timestamp and is unique within a key.
         head, tail: a piece extends the one before it if its head equals that one's tail.
         measures: aggregates that rebuild every column but `key` from the pieces of a run.
-        slice_seconds: lengths of the slices to merge within, each a multiple of the one before.
+        slices: the stretches of time to merge within, each lying inside the next.
     """
     runs = pieces.selectExpr("*", "true AS opens_slice", "true AS closes_slice")
     window = f"OVER (PARTITION BY {key}, time_slice, settled ORDER BY {', '.join(order)})"
     whole_history = "'all'"
-    for time_slice in [*(period_number(order[0], n) for n in slice_seconds), whole_history]:
+    for time_slice in [*slices, whole_history]:
         # A run that touches neither end of its slice is final, and passes through on its own.
         sliced = runs.selectExpr(
             "*",

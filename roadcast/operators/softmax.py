@@ -17,8 +17,11 @@ Samples = tuple[np.ndarray, np.ndarray]
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3  # a fit ends when its next step promises less than this drop in mean log loss
-_MEMORY = 10
-_SAMPLES_PER_STACK = 8192
+_MEMORY = 10  # steps that L-BFGS remembers
+_ENOUGH_DECREASE = 1e-4  # the share of its promise that a step must keep to be taken
+_FLAT = 1e-30  # a curvature that counts as none
+_COLLINEAR = 1e-9  # directions with less than this share of the widest spread are left out
+_SAMPLES_PER_STACK = 8192  # keeps a stack's arrays in the processor's cache
 
 
 def fit_all(training_sets: Sequence[Samples]) -> list[np.ndarray]:
@@ -66,7 +69,7 @@ def _whitening(inputs: np.ndarray) -> np.ndarray:
     """Maps that decorrelate the inputs. Speeds along one road are too alike to fit as they are."""
     scale = np.maximum(np.abs(inputs).max(axis=2, keepdims=True), 1.0)
     axes, spread, _ = np.linalg.svd(inputs / scale, full_matrices=False)
-    spread[spread <= 1e-9 * spread[:, :1]] = np.inf
+    spread[spread <= _COLLINEAR * spread[:, :1]] = np.inf
     return (axes / scale).transpose(0, 2, 1) * (np.sqrt(inputs.shape[2]) / spread[:, :, None])
 
 
@@ -83,8 +86,9 @@ def _minimize(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         new_loss, new_gradient = _loss_and_gradient(weights + move, inputs, targets)
         change = new_gradient - gradient
         curvature = _dot(move, change)
-        accepted = (new_loss <= loss - 1e-4 * step * promise) & (curvature > 1e-30)
-        history = [*history[1 - _MEMORY :], (move, change, accepted / np.maximum(curvature, 1e-30))]
+        accepted = (new_loss <= loss - _ENOUGH_DECREASE * step * promise) & (curvature > _FLAT)
+        # A refused step enters the history with weight zero, and is tried again shorter.
+        history = [*history[1 - _MEMORY :], (move, change, accepted / np.maximum(curvature, _FLAT))]
         np.divide(curvature, _dot(change, change), out=scale, where=accepted)
         weights += accepted * move
         gradient += accepted * change

@@ -24,9 +24,9 @@ def test_a_graph_many_times_larger_than_a_task(spark):
     draw = random.Random(3)
     road = [f"road {n}" for n in draw.sample(range(10**6), 1200)]
     spokes = [f"spoke {n}" for n in range(600)]
-    edges = [*pairwise(road), *(("hub", spoke) for spoke in spokes), ("alone", "alone")]
+    edges = [*pairwise(road), *(("hub", spoke) for spoke in spokes), ("hub\0", "hub\0")]
     components = connected_components(frame(spark, EDGES, edges * 2), max_edges_per_task=300)
-    assert groups(components) == set(map(frozenset, [road, ["hub", *spokes], ["alone"]]))
+    assert groups(components) == set(map(frozenset, [road, ["hub", *spokes], ["hub\0"]]))
 
 
 def test_an_empty_graph_has_no_components(spark):

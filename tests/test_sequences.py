@@ -27,8 +27,8 @@ def test_adjacent_rows_are_found_across_slices_and_empty_slices(spark):
     assert_same(linked.selectExpr("key", "ts", "n", "previous.n AS a", "next.n AS b"), expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 300])
-def test_stuck_runs_do_not_depend_on_the_slices(spark, slice_seconds):
+@pytest.mark.parametrize("readings_per_task", [1, 20, 10**6])
+def test_stuck_runs_do_not_depend_on_the_slices(spark, readings_per_task):
     draw = random.Random(2)
     readings, expected = [], []
     for monitor, pace in {"busy": 2, "quiet": 200, "rare": 40_000}.items():
@@ -42,7 +42,7 @@ def test_stuck_runs_do_not_depend_on_the_slices(spark, slice_seconds):
             times = [ts for ts, _ in run]
             if len(times) >= 5:
                 expected.append((monitor, times[0], times[-1], speed, len(times)))
-    stuck = stuck_monitors(frame(spark, schemas.READINGS, readings), 5, slice_seconds)
+    stuck = stuck_monitors(frame(spark, schemas.READINGS, readings), 5, readings_per_task)
     assert_same(stuck, expected)
 
 
