@@ -65,15 +65,18 @@ FROM minutes GROUP BY ALL
 """
 
 UNUSUAL_SLOWDOWNS = f"""
-WITH {STORED_MINUTES}
-SELECT monitor_id, minute_ts, speed AS avg_speed,
-       quantile_disc(speed, 0.5) OVER baseline AS usual_speed, count(*) OVER baseline AS n_baseline
-FROM minutes
-WINDOW baseline AS (
-    PARTITION BY monitor_id, hour(minute_ts) ORDER BY minute_ts::DATE
-    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+WITH {STORED_MINUTES},
+hours AS (SELECT *, date_trunc('hour', minute_ts) AS hour_ts FROM minutes),
+baselines AS (
+    SELECT now.monitor_id, now.hour_ts, count(*) AS n_baseline,
+           list(speed ORDER BY speed)[(count(*) + 1) // 2] AS usual_speed
+    FROM (SELECT DISTINCT monitor_id, hour_ts FROM hours) now JOIN hours earlier
+      ON earlier.monitor_id = now.monitor_id AND hour(earlier.hour_ts) = hour(now.hour_ts)
+     AND earlier.hour_ts < now.hour_ts
+    GROUP BY now.monitor_id, now.hour_ts
 )
-QUALIFY speed < usual_speed / 2
+SELECT monitor_id, minute_ts, speed AS avg_speed, usual_speed, n_baseline
+FROM hours JOIN baselines USING (monitor_id, hour_ts) WHERE speed < usual_speed / 2
 """
 
 CORRIDOR_CONGESTION = f"""
