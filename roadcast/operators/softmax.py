@@ -21,6 +21,7 @@ _MEMORY = 10  # steps that L-BFGS remembers
 _ENOUGH_DECREASE = 1e-4  # the share of its promise that a step must keep to be taken
 _FLAT = 1e-30  # a curvature that counts as none
 _COLLINEAR = 1e-9  # directions with less than this share of the widest spread are left out
+_BLOCK_FEATURES = 128  # features that are whitened together
 _SAMPLES_PER_STACK = 8192  # keeps a stack's arrays in the processor's cache
 
 
@@ -36,18 +37,12 @@ def fit_all(training_sets: Sequence[Samples]) -> list[np.ndarray]:
         by_shape[n_samples + -n_samples % grain, n_features].append(index)
 
     weights = {}
-    for (n_padded, n_features), indexes in by_shape.items():
+    for (n_padded, _), indexes in by_shape.items():
         height = max(1, _SAMPLES_PER_STACK // n_padded)
         for start in range(0, len(indexes), height):
             stack = indexes[start : start + height]
-            inputs = np.zeros((len(stack), n_features, n_padded))
-            targets = np.zeros((len(stack), CLASSES, n_padded))
-            for place, index in enumerate(stack):
-                features, labels = training_sets[index]
-                inputs[place, :, : len(labels)] = features.T
-                targets[place, labels, np.arange(len(labels))] = 1 / len(labels)
-            basis = _whitening(inputs)
-            weights.update(zip(stack, _minimize(basis @ inputs, targets) @ basis))
+            inputs, targets = _stacked([training_sets[index] for index in stack], n_padded)
+            weights.update(zip(stack, _fit_stack(inputs, targets)))
     return [weights[index] for index in range(len(training_sets))]
 
 
@@ -65,6 +60,26 @@ def total_log_loss(weights: np.ndarray, features: np.ndarray, labels: np.ndarray
     return (np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]).sum()
 
 
+def _stacked(training_sets: Sequence[Samples], n_padded: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs as `model x feature x sample`, and sample weights as `model x class x sample`."""
+    n_features = training_sets[0][0].shape[1]
+    inputs = np.zeros((len(training_sets), n_features, n_padded))
+    targets = np.zeros((len(training_sets), CLASSES, n_padded))
+    for model, (features, labels) in enumerate(training_sets):
+        inputs[model, :, : len(labels)] = features.T
+        targets[model, labels, np.arange(len(labels))] = 1 / len(labels)
+    return inputs, targets
+
+
+def _fit_stack(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Fit on whitened inputs. Whitening block by block keeps a very long list affordable."""
+    blocks = np.split(inputs, range(_BLOCK_FEATURES, inputs.shape[1], _BLOCK_FEATURES), axis=1)
+    bases = [_whitening(block) for block in blocks]
+    fitted = _minimize(np.concatenate(list(map(np.matmul, bases, blocks)), axis=1), targets)
+    parts = np.split(fitted, np.cumsum([basis.shape[1] for basis in bases])[:-1], axis=2)
+    return np.concatenate(list(map(np.matmul, parts, bases)), axis=2)
+
+
 def _whitening(inputs: np.ndarray) -> np.ndarray:
     """Maps that decorrelate the inputs. Speeds along one road are too alike to fit as they are."""
     scale = np.maximum(np.abs(inputs).max(axis=2, keepdims=True), 1.0)

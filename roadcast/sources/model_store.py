@@ -28,6 +28,7 @@ from roadcast.workspace import parallelism, spread_distinct
 Batches = Iterator[pa.RecordBatch]
 
 _MODEL_FILE = "weights.json"
+_LONGEST_NAME = 200
 
 
 class ModelStore(Protocol):
@@ -43,9 +44,14 @@ class ModelStore(Protocol):
 
 
 def with_model_path(runs: DataFrame, root: str) -> DataFrame:
-    """Add the `model_path` for each `target_id` and `trained_at`. No id can lead out of `root`."""
+    """Add the `model_path` for each `target_id` and `trained_at`.
+
+    An id is escaped so that it cannot lead out of `root`, or hashed if too long for a file name.
+    """
+    escaped = "url_encode(target_id)"
+    target = f"if(length({escaped}) <= {_LONGEST_NAME}, {escaped}, sha2(target_id, 256))"
     stamp = ", ".join(part("trained_at") for part in (date_digits, time_digits, second_digits))
-    name = F.expr(f"concat('/', url_encode(target_id), '_', {stamp})")
+    name = F.expr(f"concat('/', {target}, '_', {stamp})")
     return runs.withColumn("model_path", F.concat(F.lit(root.rstrip("/")), name))
 
 

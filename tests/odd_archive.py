@@ -30,6 +30,8 @@ TIMES = [
     "2025-03-12 23:59",
     "2024-02-29 12:00",
     "1969-12-31 23:59",
+    "0001-01-01 00:01",
+    "9999-12-31 23:59",
     "2025-02-29 12:00",
     "2025-03-12 24:00",
     "2025-03-12 23:60",
@@ -39,9 +41,9 @@ TIMES = [
 ]
 
 
-def write_odd_archive(sample: Path, folder: Path) -> None:
+def write_odd_archive(sample: Path, folder: Path, seed: int = 5) -> None:
     """Write each table of `sample` to `folder`, with odd rows added and all rows shuffled."""
-    draw = random.Random(5)
+    draw = random.Random(seed)
     runs = _runs(draw)
     odd = {
         "speed_readings": _readings(draw),

@@ -1,6 +1,7 @@
 """Tables, snapshots, the key-value stores, saved models and the training report."""
 
 import re
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -128,6 +129,7 @@ def test_saved_models_load_exactly_and_never_change(spark, tmp_path, kind):
     store = kind(spark, f"{tmp_path}/model root")
     schema = f"target_id STRING, trained_at TIMESTAMP, weights {schemas.WEIGHTS}"
     names = {"0005": "0005_20200512201030", "../up": "..%2Fup_20200512201030"}
+    names["x" * 300] = f"{sha256(b'x' * 300).hexdigest()}_20200512201030"
     weights = [[0.1 + 0.2, -1e-300], [1e300, 0.0]]
     for attempt in (weights, [[1.0]]):
         models = frame(spark, schema, [(id_, at("2020-05-12 20:10:30"), attempt) for id_ in names])

@@ -286,6 +286,15 @@ def test_weights_do_not_depend_on_the_other_sets_in_a_task():
         assert np.array_equal(softmax.fit_all([training_set])[0], together)
 
 
+def test_a_very_long_list_is_fitted_as_well():
+    draw = np.random.default_rng(4)
+    features = draw.uniform(5, 80, (250, 1)) + draw.normal(0, 3, (250, 300))
+    labels = draw.integers(0, 7, 250)
+    (weights,) = softmax.fit_all([(features, labels)])
+    # With more features than samples, any labels can be fitted perfectly.
+    assert mean_loss(weights, features, labels) < MAX_EXCESS_LOSS
+
+
 def test_constant_features_and_fault_codes_do_not_upset_a_fit():
     features, labels = noisy_speeds(seed=2, n_samples=50)
     features[:, 0], features[:, 1], features[7, 2] = 60, 0, 2**31 - 1
