@@ -17,6 +17,10 @@ from roadcast.workspace import PARTITIONS_SETTING, cached, is_local, parallelism
 END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 _POLL_SECONDS = 10
+_BACKLOG_POLL_SECONDS = 0.2
+# The replay of an interrupted batch, the backlog itself, and the batch that closes its windows.
+_BACKLOG_BATCHES = 3
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -68,6 +72,16 @@ class Run:
         """Start a query that upserts each batch, in no more files than its size calls for."""
         return self.for_each_batch(stream, lambda rows: table.upsert(rows.hint("rebalance")), mode)
 
+    def wait_for_backlog(self, query: StreamingQuery) -> None:
+        """Block until a query has taken in what its source held when it started.
+
+        `processAllAvailable` would wait for the source to run dry, which a busy feed never does.
+        """
+        while not query.awaitTermination(_BACKLOG_POLL_SECONDS):
+            is_idle = query.status["message"] == "Waiting for data to arrive"
+            if self.trigger and (is_idle or len(query.recentProgress) >= _BACKLOG_BATCHES):
+                return
+
 
 @dataclass(frozen=True)
 class Heartbeats:

@@ -62,10 +62,10 @@ class ForecastService:
                 messages, self.store, self.quarantine, run.part("ingest")
             )
             on_failure.callback(ingest.stop)
-            ingest.processAllAvailable()
+            run.wait_for_backlog(ingest)
             retraining = run.part("retrain").for_each_batch(self._due_minutes(), self._retrain)
             on_failure.callback(retraining.stop)
-            retraining.processAllAvailable()
+            run.wait_for_backlog(retraining)
             answering = answer_request_stream(
                 requests, forecaster, self.answers, run.part("answer")
             )
@@ -84,6 +84,7 @@ class ForecastService:
         written = stream_parquet(
             self.spark, self.store.path, "minute_ts TIMESTAMP", {"recursiveFileLookup": "true"}
         )
+        # Windows are offset by a minute, so that each one ends with an `as_of` minute.
         length = f"'{self.retrain_seconds} seconds'"
         periods = aggregate(
             written.withWatermark("minute_ts", "0 seconds"),

@@ -7,6 +7,7 @@ from roadcast.plans import streams
 from roadcast.sources.feed import FolderFeed, stream_parquet
 from roadcast.streaming.runner import Run
 from roadcast.streaming.service import ForecastService
+from roadcast.streaming.windows import stamp_time
 from tests.support import assert_same, at, frame, neighbours_of, records
 
 START = "2025-03-12 10:00"
@@ -56,6 +57,23 @@ def test_answers_switch_to_each_new_model_without_a_stop(spark, tmp_path):
     )
 
 
+def test_service_starts_although_the_feed_never_runs_dry(spark, tmp_path):
+    endless = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    # A made-up message, repeated in every batch.
+    payloads = endless.selectExpr("""'{"monitor_id":"1","speed":"5"}' AS payload""")
+    (tmp_path / "requests").mkdir()
+    service = ForecastService(spark, f"{tmp_path}/root", neighbours_of(spark, {"1": ["1"]}))
+    queries = service.start(
+        stamp_time(payloads),
+        stream_parquet(spark, f"{tmp_path}/requests", schemas.FORECAST_REQUESTS),
+        Run(f"{tmp_path}/checkpoint", trigger="200 milliseconds"),
+    )
+    running = [query.isActive for query in queries]
+    for query in queries:
+        query.stop()
+    assert running == [True] * 3
+
+
 def test_service_on_the_archive_answers_everyone_without_looking_ahead(spark, data_dir, duck):
     answers = records(streams.continuous_retrain_and_serve(spark, data_dir))
     asked = duck.sql("SELECT DISTINCT request_id FROM forecast_requests")
