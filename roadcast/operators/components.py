@@ -13,16 +13,18 @@ from roadcast.functions.sql import aggregate
 from roadcast.workspace import materialize, parallelism
 
 MAX_EDGES_PER_TASK = 2_000_000
-MIN_EDGES_PER_TASK = 2_000
+MIN_EDGES_PER_TASK = 100_000
 
 # A node is at home in the task that holds its own edges, and a guest in its neighbours' tasks.
-_PIECES = "node STRING, piece STRING, is_home BOOLEAN"
+_PIECES = "node {0}, piece {0}, is_home BOOLEAN"
 
 
 def connected_components(
     edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
-    """Map each `node` of the string pairs `(src, dst)` to a `component`, named after some member.
+    """Map each `node` of the pairs `(src, dst)` to a `component`, named after some member.
+
+    Nodes are strings or integers, and never null.
 
     The edge list is cut into even ranges, so a hub is shared among tasks. Each task merges what
     it sees, and nodes that several tasks see link those pieces into a smaller graph, which is
@@ -37,14 +39,17 @@ def _components(edges: DataFrame, max_edges_per_task: int, level: int) -> DataFr
     n_edges = edges.count()
     busy_tasks = min(parallelism(edges.sparkSession), n_edges // MIN_EDGES_PER_TASK)
     n_tasks = max(1, busy_tasks, math.ceil(n_edges / max_edges_per_task))
+    name_pieces = partial(_name_pieces, level=level)
+    schema = _PIECES.format(edges.schema["src"].dataType.simpleString())
+    if n_tasks == 1:
+        pieces = edges.coalesce(1).mapInArrow(name_pieces, schema)
+        return pieces.selectExpr("node", "piece AS component")
+
     pieces = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .repartitionByRange(n_tasks, "src", "dst")
-        .mapInArrow(partial(_name_pieces, level=level), _PIECES)
+        .mapInArrow(name_pieces, schema)
     )
-    if n_tasks == 1:
-        return pieces.selectExpr("node", "piece AS component")
-
     nodes = materialize(
         aggregate(
             pieces,
@@ -72,7 +77,7 @@ def _name_pieces(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.R
     ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in edges])
     coded = ends.dictionary_encode()
     names = np.asarray(coded.dictionary)
-    by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{level:016d}", categorize=False))
+    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(names, categorize=False) + level))
     nodes = coded.dictionary.take(by_hash)
     src, dst = np.split(np.argsort(by_hash)[coded.indices.to_numpy()], 2)
     is_home = np.bincount(src, minlength=len(nodes)) > 0
