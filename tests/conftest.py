@@ -31,10 +31,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def samples_dir() -> Path:
+    """The folder with the sample archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, samples_dir) -> str:
     """The smallest sample archive, with many odd rows added."""
     folder = tmp_path_factory.mktemp("archive")
-    write_odd_archive(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_archive(samples_dir / "sf0.001", folder)
     return str(folder)
 
 
