@@ -138,7 +138,7 @@ def _with_posterior(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
             f"regexp_extract(host, {_SUFFIX}, 1) AS suffix",
         )
     )
-    [corpus_votes] = origins.selectExpr(total).first()
+    [corpus_votes] = aggregate(origins, [], total).first()
     corpus = [(count + 1) / (sum(corpus_votes) + len(languages)) for count in corpus_votes]
 
     tallies = origins.drop("vote")
