@@ -43,7 +43,7 @@ def drop_shared_lines(
     drops = aggregate(
         look_up(places, shared, _DIGEST).where("doc_id IS DISTINCT FROM keeper"),
         ["struct(doc_id, text_hash) AS key"],
-        "collect_list(place) AS dropped",
+        "collect_set(place) AS dropped",
     )
     rows = packed(docs, KEY).join(drops, "key", "left")
     rows = rows.selectExpr(
