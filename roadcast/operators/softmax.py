@@ -21,7 +21,6 @@ _MEMORY = 10  # steps that L-BFGS remembers
 _ENOUGH_DECREASE = 1e-4  # the share of its promise that a step must keep to be taken
 _FLAT = 1e-30  # a curvature that counts as none
 _COLLINEAR = 1e-9  # directions with less than this share of the widest spread are left out
-_BLOCK_FEATURES = 128  # features that are whitened together
 _SAMPLES_PER_STACK = 8192  # keeps a stack's arrays in the processor's cache
 
 
@@ -72,12 +71,9 @@ def _stacked(training_sets: Sequence[Samples], n_padded: int) -> tuple[np.ndarra
 
 
 def _fit_stack(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Fit on whitened inputs. Whitening block by block keeps a very long list affordable."""
-    blocks = np.split(inputs, range(_BLOCK_FEATURES, inputs.shape[1], _BLOCK_FEATURES), axis=1)
-    bases = [_whitening(block) for block in blocks]
-    fitted = _minimize(np.concatenate(list(map(np.matmul, bases, blocks)), axis=1), targets)
-    parts = np.split(fitted, np.cumsum([basis.shape[1] for basis in bases])[:-1], axis=2)
-    return np.concatenate(list(map(np.matmul, parts, bases)), axis=2)
+    """Fit on whitened inputs, and map the weights back."""
+    basis = _whitening(inputs)
+    return _minimize(basis @ inputs, targets) @ basis
 
 
 def _whitening(inputs: np.ndarray) -> np.ndarray:

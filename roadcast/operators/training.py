@@ -11,23 +11,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadcast import schemas
 from roadcast.defaults import CLASSES
 from roadcast.functions.clock import HOUR, add_minutes, date_of, instant, period_start
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import softmax
-from roadcast.operators.features import BLOCK_MINUTES, speed_series
 from roadcast.operators.samples import (
     history_range,
     labelled_samples,
-    samples_of_series,
     trained_as_of,
     training_range,
 )
-from roadcast.workspace import materialize, parallelism
-
-MAX_SAMPLES_PER_FIT = 100_000
+from roadcast.workspace import parallelism
+
+_WEIGHTS = pa.list_(pa.list_(pa.float64()))
+_HISTORY_FIT = pa.schema(
+    {
+        "target_id": pa.string(),
+        "n_train": pa.int64(),
+        "n_test": pa.int64(),
+        "weights": _WEIGHTS,
+        "train_loss": pa.float64(),
+        "accuracy": pa.float64(),
+    }
+)
 
 
 def sample_sets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,12 +135,12 @@ def tune_lags_and_hours(
     models = train_models(sets.where("NOT is_test")).selectExpr(*keys, "n_train", "weights")
     grid = lists.selectExpr("target_id", per_setting).join(models, keys, "left")
     tested = aggregate(
-        _with_outcome(grid.join(sets.where("is_test"), keys, "left")),
+        _with_n_correct(grid.join(sets.where("is_test"), keys, "left")),
         keys,
         "coalesce(first(n_train), 0) AS n_train",
         "coalesce(sum(array_size(test)), 0) AS n_test",
         "first(weights) FILTER (WHERE is_test) AS weights",
-        "sum(outcome.n_correct) / sum(array_size(test)) AS accuracy",
+        "sum(n_correct) / sum(array_size(test)) AS accuracy",
     )
     rank = "row_number() OVER (PARTITION BY target_id ORDER BY accuracy DESC, n_lags, n_hours)"
     return tested.selectExpr("*", f"{rank} = 1 AND accuracy IS NOT NULL AS chosen")
@@ -147,50 +156,38 @@ def _tuning_settings(as_of: datetime, lags: Sequence[int], hours: Sequence[int])
     return f"inline(array({', '.join(settings)}))"
 
 
-def fit_full_history(
-    lists: DataFrame, stats: DataFrame, test_from: datetime, max_samples: int = MAX_SAMPLES_PER_FIT
-) -> DataFrame:
+def fit_full_history(lists: DataFrame, stats: DataFrame, test_from: datetime) -> DataFrame:
     """Fit each target's model on all samples before `test_from`, and test it on all later ones.
 
-    A history longer than `max_samples` is dealt at random into even shards, whose fits are averaged
-    (Zhang, Duchi and Wainwright 2013). Every sample is used, no row holds more than a shard, and
-    with shards this large the average is statistically as good as a single fit.
+    This is one exact fit per target, however long its history. A target has at most one sample a
+    minute, whatever its traffic, which makes about 63 MB a year for five neighbours.
     """
-    series = materialize(speed_series(stats))
-    n_shards = f"ceil(count(*) * {BLOCK_MINUTES} / {max_samples}) AS n_shards"
-    sized = lists.join(aggregate(series, ["monitor_id AS target_id"], n_shards), "target_id")
-    samples = samples_of_series(sized, series).selectExpr(
-        "*",
-        f"minute_ts < {instant(test_from)} AS is_train",
-        "pmod(xxhash64(minute_ts), n_shards) AS shard",
-    )
-    shards = sample_sets(samples, ["target_id", "shard"])
-    models = _average_shards(train_models(shards))
-    return aggregate(
-        _with_outcome(shards.join(models, "target_id", "left")),
-        ["target_id"],
-        "sum(size(train)) AS n_train",
-        "sum(size(test)) AS n_test",
-        "first(weights) AS weights",
-        "try_divide(sum(outcome.loss), sum(size(train))) AS train_loss",
-        "try_divide(sum(outcome.n_correct), sum(size(test))) AS accuracy",
+    samples = labelled_samples(lists, stats).selectExpr(
+        "target_id", "minute_ts", "label", "features", f"minute_ts < {instant(test_from)} AS is_train"
     )
+    by_target = samples.repartition(parallelism(lists.sparkSession), "target_id").groupBy("target_id")
+    return by_target.applyInArrow(_fit_history, from_arrow_schema(_HISTORY_FIT))
 
 
-def _average_shards(fitted: DataFrame) -> DataFrame:
-    fits = aggregate(fitted, ["target_id"], "sort_array(collect_list(weights)) AS fits")
-    add = "(total, fit) -> zip_with(total, fit, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
-    mean = "total -> transform(total, row -> transform(row, x -> x / size(fits)))"
-    return fits.where("size(fits) > 0").selectExpr(
-        "target_id", f"aggregate(slice(fits, 2, size(fits)), fits[0], {add}, {mean}) AS weights"
-    )
+def _fit_history(samples: pa.Table) -> pa.Table:
+    samples = samples.sort_by("minute_ts")
+    features = samples["features"].combine_chunks().flatten().to_numpy().reshape(len(samples), -1)
+    labels, is_train = samples["label"].to_numpy(), samples["is_train"].to_numpy()
+    train, test = ((features[chosen], labels[chosen]) for chosen in (is_train, ~is_train))
+    n_train, n_test = len(train[1]), len(test[1])
+    fit = {"target_id": samples["target_id"][0].as_py(), "n_train": n_train, "n_test": n_test}
+    if n_train:
+        [weights] = softmax.fit_all([train])
+        fit["weights"] = list(weights)
+        fit["train_loss"] = softmax.total_log_loss(weights, *train) / n_train
+        fit["accuracy"] = _n_correct(weights, test) / n_test if n_test else None
+    return pa.Table.from_pylist([fit], _HISTORY_FIT)
 
 
-def _with_outcome(sets: DataFrame) -> DataFrame:
-    """Add the `outcome` of each set's `weights`: its total training `loss` and test `n_correct`."""
-    evaluate = F.arrow_udf(_evaluate, "loss DOUBLE, n_correct BIGINT")
-    outcome = evaluate(F.flatten("weights"), *_flat("train"), *_flat("test"))
-    return sets.withColumn("outcome", outcome)
+def _with_n_correct(sets: DataFrame) -> DataFrame:
+    """Add how many of each set's `test` samples its `weights` get right; null without weights."""
+    count = F.arrow_udf(_count_correct, "BIGINT")
+    return sets.withColumn("n_correct", count(F.flatten("weights"), *_flat("test")))
 
 
 def _flat(samples: str) -> tuple[Column, Column]:
@@ -222,22 +219,12 @@ def _fit_and_test(
     models = [(None, None)] * len(trains)
     for row, weights in zip(rows, softmax.fit_all([trains[row] for row in rows])):
         models[row] = list(weights), _n_correct(weights, tests[row])
-    fields = {"weights": pa.list_(pa.list_(pa.float64())), "n_correct": pa.int64()}
-    return pa.array(models, pa.struct(fields))
+    return pa.array(models, pa.struct({"weights": _WEIGHTS, "n_correct": pa.int64()}))
 
 
-def _evaluate(
-    models: pa.Array,
-    train_features: pa.Array,
-    train_labels: pa.Array,
-    test_features: pa.Array,
-    test_labels: pa.Array,
-) -> pa.Array:
-    trains, tests = _unflatten(train_features, train_labels), _unflatten(test_features, test_labels)
-    outcomes = [(None, None)] * len(models)
-    for row, (model, train, test) in enumerate(zip(models, trains, tests)):
-        if model.is_valid:
-            weights = model.values.to_numpy().reshape(CLASSES, -1)
-            loss = 0.0 if train is None else softmax.total_log_loss(weights, *train)
-            outcomes[row] = loss, _n_correct(weights, test)
-    return pa.array(outcomes, pa.struct({"loss": pa.float64(), "n_correct": pa.int64()}))
+def _count_correct(models: pa.Array, features: pa.Array, labels: pa.Array) -> pa.Array:
+    counts = [
+        _n_correct(model.values.to_numpy().reshape(CLASSES, -1), test) if model.is_valid else None
+        for model, test in zip(models, _unflatten(features, labels))
+    ]
+    return pa.array(counts, pa.int64())

@@ -14,7 +14,7 @@ from roadcast.operators import pooled, softmax
 from roadcast.operators.neighbours import trainable_lists
 from roadcast.operators.training import fit_full_history, walk_forward
 from roadcast.plans import AS_OF, TEST_FROM, stages, streams, training, training_sql
-from tests.support import assert_same, frame, records, rows
+from tests.support import assert_same, frame, neighbours_of, records, rows, stats_of
 
 MAX_EXCESS_LOSS = 0.1
 MINUTE = timedelta(minutes=1)
@@ -191,12 +191,18 @@ def test_fit_full_history_models(spark, data_dir, duck):
     assert_fitted_on_history(results, samples_by_target(duck, training_sql.STORED_SAMPLES))
 
 
-def test_a_history_fitted_in_shards_loses_next_to_nothing(archive, duck):
-    samples = samples_by_target(duck, training_sql.STORED_SAMPLES)
-    assert max(map(len, samples.values())) > 2000
-    lists = trainable_lists(archive.read("neighbours"))
-    sharded = fit_full_history(lists, archive.minute_stats(), TEST_FROM, max_samples=1000)
-    assert_fitted_on_history(records(sharded), samples)
+def test_sparse_test_hours_do_not_change_a_fit(spark):
+    draw = np.random.default_rng(5)
+    history = {("1", TEST_FROM - n * MINUTE): draw.integers(5, 70) for n in range(1, 110)}
+    later = {("1", TEST_FROM + 60 * n * MINUTE): 40 for n in range(2000)}
+    lists = trainable_lists(neighbours_of(spark, {"1": ["1"]}))
+    [alone], [tested], [untrained] = (
+        records(fit_full_history(lists, stats_of(spark, speeds), TEST_FROM))
+        for speeds in (history, history | later, later)
+    )
+    assert (tested["weights"], tested["train_loss"]) == (alone["weights"], alone["train_loss"])
+    assert (tested["n_train"], tested["n_test"], alone["accuracy"]) == (109, 2000, None)
+    assert tuple(untrained.values()) == ("1", 0, 2000, None, None, None)
 
 
 def test_train_models_holds_nothing_out(spark, data_dir, duck):
