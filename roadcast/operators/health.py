@@ -1,7 +1,6 @@
 """The health of monitors and of the feed: outages, stuck sensors, delays and coverage."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadcast.defaults import LAGS
 from roadcast.functions.clock import (
@@ -36,7 +35,6 @@ COVERAGE_LOG_REGISTERS = 14
 READINGS_PER_TASK = 1_000_000
 _SLICE_SECONDS = 5 * MINUTE
 _SLICE_MICROS = _SLICE_SECONDS * MICROS_PER_SECOND
-_MAX_CROWDED = 100_000
 
 
 def monitor_outages(stats: DataFrame, min_minutes: int = LAGS) -> DataFrame:
@@ -102,9 +100,10 @@ def stuck_monitors(
     sliced = complete_readings(readings).selectExpr(
         "monitor_id", "ts", "speed", f"{period_number('ts', _SLICE_SECONDS)} AS period"
     )
-    crowded = _crowded_periods(sliced, readings_per_task)
+    n_parts = f"ceil(count(*) / {readings_per_task:d}) AS n_parts"
+    crowded = aggregate(sliced, ["monitor_id", "period"], n_parts).where("n_parts > 1")
     offset = f"pmod(unix_micros(ts), {_SLICE_MICROS}) / {_SLICE_MICROS}"
-    distinct = sliced.distinct().join(crowded, ["monitor_id", "period"], "left")
+    distinct = look_up(sliced.distinct(), crowded, ["monitor_id", "period"], "left")
     pieces = distinct.selectExpr(
         "monitor_id",
         "ts AS first_ts",
@@ -132,17 +131,6 @@ def stuck_monitors(
     return runs.drop("part")
 
 
-def _crowded_periods(sliced: DataFrame, readings_per_task: int) -> DataFrame:
-    """The monitors and periods that need several parts.
-
-    The limit bounds the broadcast and loses nothing: a period beyond it is ordered in one part.
-    """
-    n_parts = f"ceil(count(*) / {readings_per_task:d}) AS n_parts"
-    crowded = aggregate(sliced, ["monitor_id", "period"], n_parts).where("n_parts > 1")
-    fullest_first = crowded.orderBy(F.desc("n_parts"), "monitor_id", "period")
-    return F.broadcast(fullest_first.limit(_MAX_CROWDED))
-
-
 def fault_code_impact(readings: DataFrame, max_speed: int = MAX_PLAUSIBLE_SPEED) -> DataFrame:
     """The minutes with readings outside 0 to `max_speed`, with and without those readings.
 
