@@ -1,5 +1,9 @@
 """Where and when roads are congested, from minute stats. Missing minutes are never filled in."""
 
+from heapq import heappush, heappushpop
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import (
@@ -102,29 +106,49 @@ def time_of_day_profile(stats: DataFrame) -> DataFrame:
 def unusual_slowdowns(stats: DataFrame, below_share: float = 0.5) -> DataFrame:
     """Minutes slower than `below_share` of the monitor's median for that hour on all earlier days.
 
-    The median is exact, and the lower of two middle values. It is taken once per hour rather than
-    per minute, from a baseline that grows by 60 speeds per day at most.
+    The median is exact, and the lower of two middle values. Each monitor and hour of the day is one
+    ordered pass over at most 60 speeds a day.
     """
     minutes = stats.selectExpr(
         "monitor_id",
+        "minute_ts",
+        f"{mean_speed()} AS avg_speed",
         f"{period_of_day('minute_ts', HOUR)} AS hour",
         f"{period_number('minute_ts', DAY)} AS day",
-        f"struct(minute_ts, {mean_speed()} AS avg_speed) AS minute",
     )
-    hours = aggregate(
-        minutes.repartition("monitor_id", "hour"),
-        ["monitor_id", "hour", "day"],
-        "collect_list(minute) AS minutes",
+    return minutes.groupBy("monitor_id", "hour").applyInArrow(
+        lambda history: _slow_minutes(history.sort_by("day"), below_share),
+        "monitor_id STRING, minute_ts TIMESTAMP, avg_speed DOUBLE, usual_speed DOUBLE,"
+        " n_baseline BIGINT",
     )
-    earlier_days = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier = f"collect_list(minutes.avg_speed) OVER (PARTITION BY monitor_id, hour {earlier_days})"
-    lower_median = "get(sort_array(baseline), int((size(baseline) - 1) div 2))"
-    return (
-        hours.selectExpr("monitor_id", "minutes", f"flatten({earlier}) AS baseline")
-        .selectExpr("*", f"{lower_median} AS usual_speed", "bigint(size(baseline)) AS n_baseline")
-        .selectExpr("monitor_id", "inline(minutes)", "usual_speed", "n_baseline")
-        .where(f"avg_speed < usual_speed * {float(below_share)}D")
+
+
+def _slow_minutes(history: pa.Table, below_share: float) -> pa.Table:
+    speeds, days = history["avg_speed"].to_numpy(), history["day"].to_numpy()
+    n_earlier = np.searchsorted(days, days)
+    usual = np.array(_running_medians(speeds[: n_earlier[-1]].tolist()))[n_earlier]
+    compared = pa.table(
+        {
+            "monitor_id": history["monitor_id"],
+            "minute_ts": history["minute_ts"].cast(pa.timestamp("us", "UTC")),
+            "avg_speed": speeds,
+            "usual_speed": usual,
+            "n_baseline": n_earlier,
+        }
     )
+    return compared.filter(speeds < usual * below_share)
+
+
+def _running_medians(values: list[float]) -> list[float]:
+    """The lower median of the first 0, 1, 2 and so on values, from a heap of each half."""
+    negated_lower, upper, medians = [], [], [np.nan]
+    for value in values:
+        if len(negated_lower) == len(upper):
+            heappush(negated_lower, -heappushpop(upper, value))
+        else:
+            heappush(upper, -heappushpop(negated_lower, -value))
+        medians.append(-negated_lower[0])
+    return medians
 
 
 def corridor_congestion(stats: DataFrame, neighbours: DataFrame) -> DataFrame:
