@@ -20,6 +20,10 @@ TRAIN_FRACTION = 0.6
 SEED = 11
 MIN_ACCURACY = 0.0
 
+# The look-backs and the hours of history that tuning tries.
+TUNING_LAGS = (1, 3, 5)
+TUNING_HOURS = (1, 48)
+
 # The targets and their neighbour lists that commands use when they are given no others.
 NEIGHBOURS = {
     "0005": ["0003", "0004", "0005", "0006", "0007"],

@@ -107,6 +107,29 @@ def minute_from_digits(date: Sql, time: Sql) -> Sql:
     return _real_minute(dashed, f"substr({time}, 1, 2)", f"substr({time}, 3, 2)")
 
 
+def day_in(text: Sql, pattern: str) -> Sql:
+    """The start of the date `yyyyMMdd` that the pattern captures in a text, or else the epoch."""
+    digits = f"nullif(regexp_extract({text}, '{pattern}', 1), '')"
+    return f"coalesce({minute_from_digits(digits, repr('0000'))}, timestamp_seconds(0))"
+
+
+def wall_time(ts: Sql, zone: str) -> Sql:
+    """What a zone's clocks show at `ts`, as the instant at which the UTC clock shows the same."""
+    return f"from_utc_timestamp({ts}, {zone!r})"
+
+
+def instant_of(wall: Sql, zone: str) -> Sql:
+    """The last instant with this `wall_time`; null if the zone's clocks skip it.
+
+    Spark's own conversion takes the first, so the offset of the day after is tried as well.
+    """
+    day_after = add_minutes(wall, DAY // MINUTE)
+    later_offset = micros_between(day_after, wall_time(day_after, zone))
+    later = f"timestamp_micros(unix_micros({wall}) - {later_offset})"
+    guesses = f"array(to_utc_timestamp({wall}, {zone!r}), {later})"
+    return f"array_max(filter({guesses}, guess -> {wall_time('guess', zone)} = {wall}))"
+
+
 def parse_minute(text: Sql) -> Sql:
     """The minute written exactly as `yyyy-MM-dd HH:mm`; null if there is no such minute."""
     well_formed = matches(text, "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}")

@@ -1,31 +1,25 @@
 """Forecast from stored speeds and saved models."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast import schemas
 from roadcast.defaults import LAGS
-from roadcast.functions.clock import (
-    TimeRange,
-    add_minutes,
-    date_of,
-    from_seconds,
-    instant,
-    minute_of,
-)
-from roadcast.functions.sql import aggregate
+from roadcast.functions.clock import add_minutes, instant, minute_of
+from roadcast.operators.features import fold_minutes
 from roadcast.operators.forecasting import answer_requests, forecast
 from roadcast.operators.hash_layout import from_hash_rows
+from roadcast.operators.joins import look_up
 from roadcast.operators.neighbours import neighbour_lists
-from roadcast.operators.registry import current_runs, resolve_models
+from roadcast.operators.registry import current_runs, resolve_models, with_settings
 from roadcast.operators.requests import (
     check_requests,
     distinct_requests,
-    forecast_requests,
     parse_times,
     request_features,
+    timetable_blocks,
 )
 from roadcast.sources.hash_store import HashStore
 from roadcast.sources.minute_store import MinuteStore
@@ -33,6 +27,8 @@ from roadcast.sources.model_store import ModelRegistry, ModelStore
 from roadcast.sources.tables import Table
 from roadcast.workspace import materialize
 
+_MODEL = ("model_path", "n_lags", "fill_speed")
+
 
 def bad_times_table(spark: SparkSession, path: str) -> Table:
     """The asked times that are no real minute. A missing one is listed as empty text."""
@@ -63,28 +59,17 @@ def forecast_targets(
     """
     parsed = materialize(parse_times(times.fillna("").distinct()))
     bad_times.insert_missing(parsed.where("minute_ts IS NULL"))
-    stats = from_hash_rows(store.history(neighbours, _input_ranges(parsed)))
+    lagged = parsed.selectExpr("minute_ts", f"explode(sequence(1, {LAGS})) AS lag")
+    inputs = lagged.selectExpr(f"{add_minutes('minute_ts', '-lag')} AS minute_ts")
+    stats = from_hash_rows(store.history(neighbours, inputs))
 
     lists = materialize(
         neighbour_lists(neighbours).join(store.pointers(neighbours), "target_id", "left")
     )
-    forecasts = forecast(forecast_requests(parsed, lists), lists, models.load(lists), stats)
+    forecasts = forecast(timetable_blocks(parsed, lists), models.load(lists), stats)
     return forecasts.selectExpr("target_id", "minute_ts", "model_path", "prediction", "verdict")
 
 
-def _input_ranges(wanted: DataFrame) -> list[TimeRange]:
-    """One range per day, covering the minutes that it takes to forecast each `minute_ts`."""
-    lagged = wanted.selectExpr("minute_ts", f"explode(sequence(1, {LAGS})) AS lag")
-    inputs = lagged.selectExpr(f"{add_minutes('minute_ts', '-lag')} AS ts")
-    days = aggregate(
-        inputs.where(f"ts >= {instant(datetime.min)}"),
-        [date_of("ts")],
-        "unix_seconds(min(ts))",
-        "unix_seconds(max(ts))",
-    )
-    return [(from_seconds(first), from_seconds(last)) for _, first, last in days.collect()]
-
-
 def prepare_requests(
     requests: DataFrame, neighbours: DataFrame, store: MinuteStore, bad_requests: Table
 ) -> DataFrame:
@@ -92,31 +77,51 @@ def prepare_requests(
     lists = neighbour_lists(neighbours)
     checked = materialize(check_requests(requests, lists))
     bad_requests.insert_missing(checked.where("reason IS NOT NULL"))
-    return request_features(checked, lists, store.read_before(checked))
+    sound = checked.where("reason IS NULL")
+    blocks = materialize(fold_minutes(sound, ["target_id"]).join(lists, "target_id"))
+    return request_features(sound, blocks, store.read_before(blocks))
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Forecasts from the minute store and the registered models, as they are at each call."""
+    """Forecasts from the minute store and the registered models, as they are at each call.
+
+    A model gets the monitors, the look-back and the fill value that it was trained with, even if
+    its target's list has changed since. Only the dates that a call needs are read, of speeds and of
+    models alike.
+    """
 
     store: MinuteStore
     registry: ModelRegistry
     models: ModelStore
 
     def forecast_minute(self, lists: DataFrame, minute: datetime) -> DataFrame:
-        """Forecast one minute for every target of `lists`, with its current model.
+        """Forecast one minute for every target of `lists`, with its current model if it has one."""
+        serving = current_runs(self.registry.read()).withColumnRenamed("monitors", "trained")
+        targets = with_settings(lists.join(serving, "target_id", "left")).selectExpr(
+            "target_id", "coalesce(trained, monitors) AS monitors", *_MODEL
+        )
+        return self._forecast(_at_minute(targets, minute))
+
+    def explain_minute(self, targets: DataFrame, neighbours: DataFrame, minute: datetime) -> DataFrame:
+        """Forecast one minute for each `target_id`, with the model, settings and input behind it.
 
-        A model gets the monitors that it was trained on, even if the target's list has changed.
+        A target that `neighbours` lacks is not `is_known`, and one without a model not `published`.
+        Both keep their row.
         """
-        serving = current_runs(self.registry.read()).selectExpr(
-            "target_id", "model_path", "monitors AS trained"
-        )
-        targets = lists.join(serving, "target_id", "left").selectExpr(
-            "target_id", "coalesce(trained, monitors) AS monitors", "model_path"
+        known = neighbour_lists(neighbours).selectExpr("target_id", "true AS is_known")
+        asked = targets.select("target_id").dropna().distinct().join(known, "target_id", "left")
+        runs = look_up(self.registry.read(), asked.where("is_known"), "target_id", "left_semi")
+        serving = materialize(current_runs(runs))
+        forecasts = self._forecast(_at_minute(serving, minute))
+        explained = forecasts.join(self.models.load(serving), "model_path", "left")
+        return asked.join(explained, "target_id", "left").selectExpr(
+            "target_id",
+            "is_known IS NOT NULL AS is_known",
+            "run_id IS NOT NULL AS published",
+            *("n_lags", "n_hours", "fill_speed", "accuracy", "weights"),
+            *("features", "prediction", "verdict"),
         )
-        wanted = lists.selectExpr("target_id", f"{minute_of(instant(minute))} AS minute_ts")
-        stats = self.store.read_between(minute - timedelta(minutes=LAGS + 1), minute)
-        return forecast(wanted, targets, self.models.load(targets), stats)
 
     def answer(self, requests: DataFrame, answers: Table, as_asked: bool = False) -> None:
         """Write an answer for each request that has none yet.
@@ -124,10 +129,20 @@ class Forecaster:
         It comes from the target's current model or, with `as_asked`, from the one that was in force
         when the request was asked.
         """
-        runs = self.registry.read()
+        asked = requests.select("target_id").distinct()
+        runs = look_up(self.registry.read(), asked, "target_id", "left_semi")
         open_requests = answers.missing(distinct_requests(requests))
-        model_time = "asked_at" if as_asked else None
-        resolved = materialize(resolve_models(open_requests, runs, model_time))
-        used = runs.join(resolved.select("run_id").distinct(), "run_id")
-        stats = self.store.read_before(resolved)
-        answers.append(answer_requests(resolved, runs, self.models.load(used), stats))
+        resolved = materialize(resolve_models(open_requests, runs, "asked_at" if as_asked else None))
+        run = ["target_id", "run_id"]
+        blocks = fold_minutes(resolved, run).join(runs.select(*run, "monitors", *_MODEL), run)
+        answers.append(answer_requests(resolved, self._forecast(blocks)))
+
+    def _forecast(self, blocks: DataFrame) -> DataFrame:
+        blocks = materialize(blocks)
+        [lags] = blocks.selectExpr(f"coalesce(max(n_lags), {LAGS})").first()
+        return forecast(blocks, self.models.load(blocks), self.store.read_before(blocks, lags), lags)
+
+
+def _at_minute(targets: DataFrame, minute: datetime) -> DataFrame:
+    wanted = targets.selectExpr("*", f"{minute_of(instant(minute))} AS minute_ts")
+    return fold_minutes(wanted, targets.columns)

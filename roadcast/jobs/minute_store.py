@@ -8,9 +8,8 @@ from roadcast.functions.clock import QUARTER_HOUR, date_of, minute_of, period_nu
 from roadcast.functions.speed import mean_speed, speed_class, speed_verdict
 from roadcast.functions.sql import aggregate
 from roadcast.operators.hash_layout import from_hash_rows, unreadable_hash_rows
-from roadcast.operators.joins import look_up, ungrouped
 from roadcast.operators.messages import is_late, valid_readings
-from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, minute_stats
+from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, drop_empty_windows, minute_stats
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.snapshots import Snapshots
 from roadcast.sources.tables import Table, new_write_id
@@ -28,7 +27,7 @@ def unreadable_rows_table(spark: SparkSession, path: str) -> Table:
 
 
 def late_ledger(spark: SparkSession, path: str) -> Table:
-    """The late messages taken on so far, each with the `write_id` that adds it to the store."""
+    """The late messages taken on so far, each with the `write_id` of the run that took it on."""
     schema = "message_id BIGINT, monitor_id STRING, minute_ts TIMESTAMP, speed INT, write_id BIGINT"
     return Table(spark, path, schema, ["message_id"], dated_by="minute_ts")
 
@@ -39,7 +38,8 @@ def compact(store: MinuteStore, versions: Snapshots) -> str:
     The folder opens as a `MinuteStore`. The log stays as it is, so a stop midway loses nothing.
     Rows are clustered by time and then by monitor, so that readers can skip most row groups.
     """
-    minutes = store.latest(store.log(), "count(*) AS n_writes").selectExpr(
+    resolved = store.marked.latest(store.marked.log(), "count(*) AS n_writes")
+    minutes = drop_empty_windows(resolved).selectExpr(
         "*",
         f"{date_of('minute_ts')} AS stat_date",
         f"{period_number('minute_ts', QUARTER_HOUR)} AS quarter",
@@ -107,8 +107,9 @@ def migrate_hash_rows(hash_rows: DataFrame, store: MinuteStore, quarantine: Tabl
 def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table) -> DataFrame:
     """Add the messages that came too late for ingest to the minutes of their own time.
 
-    A message first enters the ledger, once, and is then added under the write id it got there. A
-    rerun after a stop at any point therefore adds exactly what is still owed.
+    A message first enters the ledger, once. Each stored minute says how much of the ledger it
+    includes, so a rerun adds exactly what is owed: after a stop at any point, and also after ingest
+    has replaced a corrected minute that it still held open.
 
     Returns each corrected minute with `n_late`, its totals, and its verdicts before and after.
     """
@@ -121,22 +122,16 @@ def apply_late_messages(messages: DataFrame, store: MinuteStore, ledger: Table)
         f"{new_write_id()}L AS write_id",
     )
     ledger.insert_missing(late)
-    touched = ledger.around(late)
-    entries = ledger.read(touched)
-    store.accumulate(aggregate(entries, [*MINUTE_KEY, "write_id"], *READING_TOTALS))
-
-    corrected = aggregate(entries, MINUTE_KEY, "count(*) AS n_late", "min(write_id) AS first_id")
-    stored_speed = f"if(vehicle_count > 0, {mean_speed()}, NULL)"
-    minutes = store.latest(
-        ungrouped(look_up(store.log(touched), corrected, list(MINUTE_KEY))),
-        "max(n_late) AS n_late",
-        f"max_by({stored_speed}, write_id) FILTER (WHERE write_id < first_id) AS old_speed",
-    )
-    return minutes.selectExpr(
+    entries = ledger.read(ledger.around(late))
+    store.add_late(aggregate(entries, [*MINUTE_KEY, "write_id AS late_id"], *READING_TOTALS))
+
+    corrected = aggregate(entries, MINUTE_KEY, "count(*) AS n_late", "sum(speed) AS late_sum")
+    old_speed = mean_speed("speed_sum - late_sum", "greatest(vehicle_count - n_late, 0)")
+    return corrected.join(store.read(store.around(late)), list(MINUTE_KEY)).selectExpr(
         *MINUTE_KEY,
         "n_late",
         "speed_sum",
         "vehicle_count",
-        f"{speed_verdict('old_speed')} AS old_verdict",
+        f"{speed_verdict(old_speed)} AS old_verdict",
         f"{speed_verdict(mean_speed())} AS new_verdict",
     )

@@ -4,23 +4,34 @@ A model is always saved before anything points to it, so a stop in between leave
 serving. A rejected model is not saved, and its target keeps the model that it had.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from roadcast.defaults import HOURS, MIN_ACCURACY
 from roadcast.functions.clock import instant
+from roadcast.functions.sql import aggregate
 from roadcast.operators.hash_layout import from_hash_rows, to_pointer_rows, unreadable_hash_rows
 from roadcast.operators.neighbours import checked_lists, trainable_lists
-from roadcast.operators.registry import MAX_AGE_MINUTES, accept_models, is_accepted, staleness
-from roadcast.operators.samples import build_samples, history_range, split_samples
-from roadcast.operators.training import train_targets
+from roadcast.operators.registry import (
+    MAX_AGE_MINUTES,
+    accept_models,
+    is_accepted,
+    staleness,
+    with_settings,
+)
+from roadcast.operators.samples import build_samples, history_minutes, history_range, split_samples
+from roadcast.operators.training import train_targets, tune_lags_and_hours
 from roadcast.sources.hash_store import HashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelStore, with_model_path
 from roadcast.sources.training_report import TrainingReport
 from roadcast.workspace import materialize
 
+# The low bits of a run id count the different runs of one target and instant.
+_REVISION_BITS = 10
+
 
 def train_and_publish(
     store: HashStore,
@@ -39,7 +50,7 @@ def train_and_publish(
 
     Returns one row per target: `n_samples`, `test_minutes`, `weights`, `accuracy`, `published`.
     """
-    history = store.history(neighbours, [history_range(as_of, hours)])
+    history = store.history(neighbours, history_minutes(neighbours.sparkSession, as_of, hours))
     recent = build_samples(trainable_lists(neighbours), from_hash_rows(history), as_of, hours)
     samples = materialize(split_samples(recent))
     trained = train_targets(checked_lists(neighbours).drop("monitors"), samples)
@@ -62,6 +73,7 @@ def train_and_register(
     registry: ModelRegistry,
     as_of: datetime,
     hours: int = HOURS,
+    min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
     """Train the `trainable` ones among `targets` on the minute store, and register the results.
 
@@ -71,7 +83,8 @@ def train_and_register(
     stats = store.read_between(*history_range(as_of, hours))
     samples = split_samples(build_samples(lists, stats, as_of, hours))
     results = materialize(train_targets(targets, samples))
-    save_and_register(results.selectExpr("*", f"{instant(as_of)} AS trained_at"), models, registry)
+    runs = results.selectExpr("*", f"{instant(as_of)} AS trained_at", f"{hours:d} AS n_hours")
+    save_and_register(runs, models, registry, min_accuracy)
     return results
 
 
@@ -83,6 +96,7 @@ def retrain_stale(
     as_of: datetime,
     hours: int = HOURS,
     max_age_minutes: int = MAX_AGE_MINUTES,
+    min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
     """Retrain the targets whose model is missing, too old or built on another neighbour list.
 
@@ -91,7 +105,7 @@ def retrain_stale(
     """
     targets = staleness(trainable_lists(neighbours), registry.read(), as_of, max_age_minutes)
     due = targets.selectExpr("*", "reason != 'fresh' AS trainable")
-    return train_and_register(store, due, models, registry, as_of, hours).selectExpr(
+    return train_and_register(store, due, models, registry, as_of, hours, min_accuracy).selectExpr(
         "target_id",
         "old_run_id",
         "reason",
@@ -99,17 +113,50 @@ def retrain_stale(
         "if(trainable, test_minutes, NULL) AS test_minutes",
         "weights",
         "accuracy",
-        f"{is_accepted()} AS replaced",
+        f"{is_accepted(min_accuracy)} AS replaced",
     )
 
 
-def save_and_register(results: DataFrame, models: ModelStore, registry: ModelRegistry) -> None:
+def tune_and_register(
+    store: MinuteStore,
+    neighbours: DataFrame,
+    models: ModelStore,
+    registry: ModelRegistry,
+    as_of: datetime,
+    lags: Sequence[int],
+    hours: Sequence[int],
+    min_accuracy: float = MIN_ACCURACY,
+) -> None:
+    """Put each target's best look-back and history into service, judged on what followed `as_of`."""
+    lists = trainable_lists(neighbours)
+    tuned = tune_lags_and_hours(lists, store.read(), as_of, lags, hours).where("chosen")
+    runs = tuned.join(lists, "target_id").selectExpr("*", f"{instant(as_of)} AS trained_at")
+    save_and_register(materialize(runs), models, registry, min_accuracy)
+
+
+def save_and_register(
+    results: DataFrame,
+    models: ModelStore,
+    registry: ModelRegistry,
+    min_accuracy: float = MIN_ACCURACY,
+) -> None:
     """Put the accepted training results into service.
 
-    A run's id derives from its target and `trained_at`, so the same run is never registered twice.
-    It lies above any id counted up from zero, so a new run wins against one of the same instant.
+    A model's path ends in a digest of its content. If the target's last run of the same `trained_at`
+    has that path, this is a rerun and adds nothing. Otherwise it gets the next run id, and serves.
+    These ids lie above any counted up from zero, so they also win against an older log's.
     """
-    run_id = f"shiftrightunsigned(xxhash64(target_id, trained_at), 2) + {2**62}L AS run_id"
-    runs = with_model_path(accept_models(results), models.root).selectExpr("*", run_id)
+    digest = "left(md5(to_json(struct(monitors, n_lags, n_hours, fill_speed, weights))), 16)"
+    accepted = with_settings(accept_models(results, min_accuracy))
+    series = f"shiftrightunsigned(xxhash64(target_id, trained_at), {2 + _REVISION_BITS})"
+    first_id = f"{2**62}L + shiftleft({series}, {_REVISION_BITS})"
+    key = ["target_id", "trained_at"]
+    earlier = aggregate(registry.read(), key, "max(struct(run_id, model_path)) AS earlier")
+    runs = materialize(
+        with_model_path(accepted, models.root, digest)
+        .join(earlier, key, "left")
+        .where("model_path IS DISTINCT FROM earlier.model_path")
+        .selectExpr("*", f"greatest({first_id}, earlier.run_id + 1) AS run_id")
+    )
     models.save(runs)
     registry.register(runs)

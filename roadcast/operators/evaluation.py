@@ -7,7 +7,7 @@ from roadcast.functions.clock import HOUR, period_start
 from roadcast.functions.speed import is_congested_class, speed_class
 from roadcast.functions.sql import aggregate, share
 from roadcast.operators import features, registry
-from roadcast.operators.forecasting import score_history
+from roadcast.operators.forecasting import block_predictions, score_history
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize
 
@@ -121,6 +121,44 @@ def compare_model_versions(stats: DataFrame, runs: DataFrame, saved: DataFrame)
     )
 
 
+def monitor_failure_impact(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> DataFrame:
+    """For each monitor of a target's current model: what would change if it alone fell silent.
+
+    All of the target's measured minutes are forecast with and without it. `n_flipped` counts the
+    verdicts that differ, and `n_hits_lost` those of the `n_hits` caught jams that would be missed.
+    """
+    models = materialize(registry.load_models(registry.current_runs(runs), saved))
+    panels = features.lagged_speeds(
+        models.select("target_id", "monitors"), features.speed_series(stats)
+    )
+    each_monitor = "explode(array_distinct(monitors)) AS monitor_id"
+    silenced = f"transform(speeds, (x, i) -> if(monitors[i % width] = monitor_id, {FILL_SPEED}D, x))"
+    blocks = (
+        features.fill_missing_speed(panels.where("own_speeds IS NOT NULL"))
+        .join(models.select("target_id", "monitors", "weights"), "target_id")
+        .withColumn("predictions", block_predictions("speeds"))
+        .selectExpr("*", each_monitor)
+        .withColumn("if_silent", block_predictions(silenced))
+    )
+    is_flipped = f"{IS_ALARM} != {is_congested_class('if_silent[place]')}"
+    counts = {
+        "n_forecasts": "true",
+        "n_flipped": is_flipped,
+        "n_hits": f"{IS_JAM} AND {IS_ALARM}",
+        "n_hits_lost": f"{IS_JAM} AND {IS_ALARM} AND {is_flipped}",
+    }
+    key = ["target_id", "monitor_id"]
+    measured = aggregate(
+        features.attach_label(blocks).selectExpr("*", "predictions[place] AS prediction"),
+        key,
+        *(f"count_if({condition}) AS {name}" for name, condition in counts.items()),
+    )
+    listed = models.selectExpr("target_id", each_monitor, "run_id")
+    return listed.join(measured, key, "left").selectExpr(
+        *listed.columns, *(f"coalesce({name}, 0) AS {name}" for name in counts)
+    )
+
+
 def class_transitions(stats: DataFrame) -> DataFrame:
     """Count how each monitor's class changes from one clock minute to the next.
 

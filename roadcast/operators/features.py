@@ -8,11 +8,14 @@ blocks of an hour instead:
   from `lags` minutes before `block_start`, null where nothing was measured.
 * A *panel* `(<list keys>, block_start, width, speeds, own_speeds)` interleaves the series of a list
   of `width` monitors: oldest minute first, then list order. `own_speeds` is the target's series.
+* *Folded minutes* `(<keys>, block_start, places)` have a bit set for each minute that is wanted.
 
 The vector of any minute in the block is then one contiguous slice of the panel. No row or group
 grows with the length of the history.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadcast.defaults import FILL_SPEED, LAGS
@@ -25,6 +28,10 @@ from roadcast.workspace import parallelism
 # At most 63, so that any choice of a block's minutes fits the bits of one BIGINT.
 BLOCK_MINUTES = 60
 
+# The earliest and the latest of a row's folded minutes.
+FIRST_WANTED = add_minutes("block_start", "bit_count((places & -places) - 1)")
+LAST_WANTED = add_minutes("block_start", "length(bin(places)) - 1")
+
 _PANEL_COLUMNS = ("block_start", "width", "speeds", "own_speeds", "place")
 
 
@@ -95,10 +102,10 @@ def lagged_speeds(
 
 
 def fill_missing_speed(
-    rows: DataFrame, column: str = "speeds", fill: float = FILL_SPEED
+    rows: DataFrame, column: str = "speeds", fill: Sql | float = FILL_SPEED
 ) -> DataFrame:
     """Give the minutes without vehicles in an array of speeds the speed of a free road."""
-    filled = f"transform({column}, speed -> coalesce(speed, {float(fill)}D)) AS {column}"
+    filled = f"transform({column}, speed -> coalesce(speed, double({fill}))) AS {column}"
     return rows.selectExpr(*(filled if name == column else name for name in rows.columns))
 
 
@@ -129,28 +136,53 @@ def count_missing(speeds: Sql) -> Sql:
     return f"size(filter({speeds}, speed -> speed IS NULL))"
 
 
-def features_at(
-    wanted: DataFrame, lists: DataFrame, stats: DataFrame, on: list[str], lags: int = LAGS
-) -> DataFrame:
-    """`features` and `n_filled` for each `minute_ts` of `wanted` and the list that it joins `on`.
-
-    However often a minute is wanted, its vector is built once.
-    """
+def fold_minutes(wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fold the `minute_ts` of each key. Repeats fall together, and nulls are left out."""
     place = f"int(pmod({period_number('minute_ts', MINUTE)}, {BLOCK_MINUTES}))"
-    blocks = aggregate(
+    return aggregate(
         wanted.where("minute_ts IS NOT NULL"),
-        [*on, f"{period_start('minute_ts', BLOCK_MINUTES * MINUTE)} AS block_start"],
+        [*keys, f"{period_start('minute_ts', BLOCK_MINUTES * MINUTE)} AS block_start"],
         f"bit_or(shiftleft(1L, {place})) AS places",
     )
-    panels = lagged_speeds(blocks.join(lists, on), speed_series(stats, lags), lags + BLOCK_MINUTES)
-    minutes = (
-        panels.selectExpr("*", f"explode(sequence(0, {BLOCK_MINUTES - 1})) AS place")
+
+
+def unfold_minutes(blocks: DataFrame) -> DataFrame:
+    """A row for each folded minute, with its `place` in the block and its `minute_ts`."""
+    return (
+        blocks.selectExpr("*", f"explode(sequence(0, {BLOCK_MINUTES - 1})) AS place")
         .where("getbit(places, place) = 1")
         .selectExpr("* EXCEPT (places)", f"{add_minutes('block_start', 'place')} AS minute_ts")
     )
-    vectors = assemble_features(minutes, lags)
+
+
+def features_at(
+    wanted: DataFrame, lists: DataFrame, stats: DataFrame, on: list[str], lags: int = LAGS
+) -> DataFrame:
+    """`features` and `n_filled` for each `minute_ts` of `wanted` and the list that it joins `on`.
+
+    However often a minute is wanted, its vector is built once.
+    """
+    return features_in(fold_minutes(wanted, on).join(lists, on), stats, lags)
+
+
+def features_in(blocks: DataFrame, stats: DataFrame, lags: int = LAGS) -> DataFrame:
+    """The `model_input` for each of the folded minutes of a `target_id` and its `monitors`."""
+    panels = lagged_speeds(blocks, speed_series(stats, lags), lags + BLOCK_MINUTES)
+    return model_input(assemble_features(unfold_minutes(panels), lags), lags)
+
+
+def model_input(vectors: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Fill the gaps in `features` that look `lags` minutes back, and count them as `n_filled`.
+
+    Rows that carry their model's `n_lags` and `fill_speed` are cut and filled as it was trained.
+    """
+    fill = FILL_SPEED
+    if "n_lags" in vectors.columns:
+        length = f"int(size(features) div {lags} * n_lags)"
+        newest = f"slice(features, -{length}, {length}) AS features"
+        vectors, fill = vectors.selectExpr("* EXCEPT (features)", newest), "fill_speed"
     counted = vectors.selectExpr("*", f"{count_missing('features')} AS n_filled")
-    return fill_missing_speed(counted, "features")
+    return fill_missing_speed(counted, "features", fill)
 
 
 def _collect_by_index(index: Sql, value: Sql, length: Sql | int) -> Sql:

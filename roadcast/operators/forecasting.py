@@ -4,14 +4,14 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.defaults import CLASSES, LAGS
 from roadcast.functions.clock import MINUTE, add_minutes, instant
-from roadcast.functions.linear import predicted_class
+from roadcast.functions.linear import has_shape, predicted_class
 from roadcast.functions.speed import class_speed, congestion_verdict, mean_speed, speed_class
-from roadcast.functions.sql import aggregate
+from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import features, registry, softmax
 from roadcast.operators.joins import look_up
 from roadcast.operators.samples import history_range, minute_between
@@ -19,35 +19,30 @@ from roadcast.workspace import materialize
 
 
 def score_features(vectors: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
-    """Add `prediction` and `verdict` to rows with `features`; both are null without a model."""
+    """Add `prediction` and `verdict` to rows with `features`; null without a model that fits."""
     weighted = vectors.join(models.selectExpr(*on, "weights"), on, "left")
-    prediction = f"{predicted_class('weights', 'features')} AS prediction"
+    fitting = f"if({has_shape('weights', 'size(features)')}, weights, NULL)"
+    prediction = f"{predicted_class(fitting, 'features')} AS prediction"
     scored = weighted.selectExpr("* EXCEPT (weights)", prediction)
     return scored.selectExpr("*", f"{congestion_verdict('prediction')} AS verdict")
 
 
-def forecast(wanted: DataFrame, lists: DataFrame, saved: DataFrame, stats: DataFrame) -> DataFrame:
-    """Forecast each distinct `(target_id, minute_ts)` of `wanted`.
+def forecast(blocks: DataFrame, saved: DataFrame, stats: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Forecast the folded minutes of each `target_id`, from its `monitors` and `model_path`.
 
-    `lists` gives each target's `monitors` and `model_path`. A target whose path is null, absent or
-    holds an unfit model keeps its rows and features, with a null prediction.
+    No model may look back more than `lags` minutes. A target whose path is null, absent or holds an
+    unfit model keeps its rows and features, with a null prediction.
     """
-    vectors = features.features_at(wanted, lists, stats, on=["target_id"])
-    return score_features(vectors, registry.load_models(lists, saved), ["target_id"])
+    return score_features(features.features_in(blocks, stats, lags), saved, ["model_path"])
 
 
-def answer_requests(
-    resolved: DataFrame, runs: DataFrame, saved: DataFrame, stats: DataFrame
-) -> DataFrame:
+def answer_requests(resolved: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add `status`, `prediction` and `verdict` to requests with a `minute_ts` and a `run_id`.
 
-    The status is `bad_time`, `no_model`, `bad_model` or `ok`. Each model and minute is scored once,
-    however many users ask for it.
+    The status is `bad_time`, `no_model`, `bad_model` or `ok`. `forecasts` has each run and minute
+    once, however many users ask for it.
     """
-    run = ["target_id", "run_id"]
-    vectors = features.features_at(resolved, runs.selectExpr(*run, "monitors"), stats, on=run)
-    forecasts = score_features(vectors, registry.load_models(runs, saved), run)
-    return resolved.join(forecasts, [*run, "minute_ts"], "left").selectExpr(
+    return resolved.join(forecasts, ["target_id", "run_id", "minute_ts"], "left").selectExpr(
         *resolved.columns,
         """CASE WHEN minute_ts IS NULL THEN 'bad_time'
                 WHEN run_id IS NULL THEN 'no_model'
@@ -63,7 +58,8 @@ def backtest_forecasts(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> D
 
     Minutes whose model is unusable have no row; an older model never stands in.
     """
-    series = materialize(features.speed_series(stats))
+    listed = features.expand_neighbours(registry.accept_models(runs)).select("monitor_id").distinct()
+    series = materialize(look_up(features.speed_series(stats), listed, "monitor_id", "left_semi"))
     blocks = series.selectExpr("monitor_id AS target_id", "block_start")
     periods = registry.periods_by_block(blocks, runs, features.BLOCK_MINUTES * MINUTE)
     scored = score_history(periods, series, registry.load_models(runs, saved))
@@ -86,11 +82,15 @@ def score_history(lists: DataFrame, series: DataFrame, models: DataFrame) -> Dat
     run = ["target_id", "run_id"]
     panels = features.lagged_speeds(lists, series)
     weighted = features.fill_missing_speed(panels).join(models.selectExpr(*run, "weights"), run)
-    predict = F.arrow_udf(_predict_blocks, "ARRAY<INT>")
-    scored = weighted.withColumn("predictions", predict("speeds", "width", F.flatten("weights")))
+    scored = weighted.withColumn("predictions", block_predictions("speeds"))
     return features.attach_label(scored).selectExpr("*", "predictions[place] AS prediction")
 
 
+def block_predictions(speeds: Sql) -> Column:
+    """The classes that a row's `weights` predict for the minutes of a filled panel."""
+    return F.arrow_udf(_predict_blocks, "ARRAY<INT>")(F.expr(speeds), "width", F.flatten("weights"))
+
+
 def _predict_blocks(panels: pa.Array, widths: pa.Array, models: pa.Array) -> pa.Array:
     predictions = []
     for speeds, width, model in zip(panels, widths.to_numpy(), models):

@@ -4,27 +4,41 @@ A monitor's day is one hash: key `yyyyMMdd_<monitor>`, field `HHmm`, value `<sum
 The hash `model` maps each target to the path of the model that serves it.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from roadcast.functions.clock import TimeRange, date_digits, in_utc, minute_from_digits, time_digits
+from roadcast.functions.clock import (
+    add_minutes,
+    date_digits,
+    day_in,
+    instant,
+    instant_of,
+    minute_from_digits,
+    time_digits,
+    wall_time,
+)
 from roadcast.functions.sql import compute_once, matches
 
 POINTER_KEY = "model"
+# The day of a hash. Pointers and foreign keys have the epoch.
+KEY_DAY = day_in("hash_key", "^([0-9]{8})_")
 
 
-def fields_by_day(ranges: Iterable[TimeRange]) -> dict[str, list[str]]:
-    """For each day that the ranges touch: its key prefix, and the fields of their minutes."""
-    fields = defaultdict(set)
-    for start, end in ranges:
-        minute = in_utc(start).replace(second=0, microsecond=0)
-        while minute <= in_utc(end):
-            fields[f"{minute.year:04d}{minute:%m%d}_"].add(f"{minute:%H%M}")
-            minute += timedelta(minutes=1)
-    return {prefix: sorted(names) for prefix, names in fields.items()}
+@dataclass(frozen=True)
+class KeyClock:
+    """How a store's writer names a minute: on which zone's clock, and by its start or its end."""
+
+    zone: str = "UTC"
+    label: Literal["start", "end"] = "start"
+
+
+def minute_fields(minutes: DataFrame) -> DataFrame:
+    """Where each distinct `minute_ts` is kept: the `prefix` of the keys, and the `hash_field`."""
+    prefix = f"concat({date_digits('minute_ts')}, '_') AS prefix"
+    return minutes.selectExpr(prefix, f"{time_digits('minute_ts')} AS hash_field").dropna().distinct()
 
 
 def to_hash_rows(stats: DataFrame, *keep: str) -> DataFrame:
@@ -62,6 +76,37 @@ def from_pointer_rows(hash_rows: DataFrame) -> DataFrame:
     return pointers.selectExpr("hash_field AS target_id", "hash_value AS model_path")
 
 
+def rezone_hash_rows(hash_rows: DataFrame, old: KeyClock, new: KeyClock) -> DataFrame:
+    """Every row with the key and field of the `new` clock, beside its `old_key` and `old_field`.
+
+    Pointers and all values stay as they are. A time that comes twice means the later instant. Rows
+    that cannot be moved have a `reason`: they are unreadable, their time was skipped, or the new
+    clock has no name for it that leads back to the same instant.
+    """
+    shift = (new.label == "end") - (old.label == "end")
+    calendar = f"BETWEEN {instant(datetime.min)} AND {instant(datetime.max)}"
+    has_name = f"wall {calendar} AND {instant_of('wall', new.zone)} = moment"
+    reason = f"""CASE WHEN reason IS NOT NULL THEN reason
+                      WHEN moment IS NULL THEN 'skipped_time'
+                      WHEN NOT ({has_name}) THEN 'unnameable_time' END"""
+    moment = add_minutes(instant_of("minute_ts", old.zone), shift)
+    source = "hash_key AS old_key", "hash_field AS old_field"
+    minutes = (
+        _parse(hash_rows)
+        .selectExpr("*", compute_once(moment=moment))
+        .selectExpr("*", f"{wall_time('moment', new.zone)} AS wall")
+        .selectExpr(
+            f"concat({date_digits('wall')}, '_', monitor_id) AS hash_key",
+            f"{time_digits('wall')} AS hash_field",
+            "hash_value",
+            *source,
+            f"{reason} AS reason",
+        )
+    )
+    pointers = hash_rows.where(f"hash_key = '{POINTER_KEY}'")
+    return minutes.union(pointers.selectExpr("hash_key", "hash_field", "hash_value", *source, "NULL"))
+
+
 def _parse(hash_rows: DataFrame) -> DataFrame:
     flaw = f"""CASE WHEN NOT {matches("hash_key", "(?s)[0-9]{8}_.*")} THEN 'bad_key'
                     WHEN NOT {matches("hash_field", "[0-9]{4}")} THEN 'bad_field'

@@ -7,6 +7,8 @@ result is about to be, because that would cost another shuffle.
 
 from pyspark.sql import Column, DataFrame
 
+from roadcast.workspace import parallelism
+
 _ANY_NUMBER_OF_TASKS = 2**20
 
 
@@ -20,3 +22,17 @@ def look_up(
 ) -> DataFrame:
     """Join `rows` with a table that was grouped by the join key, so that a hot key can be split."""
     return rows.join(ungrouped(table), on, how)
+
+
+def with_timetable(rows: DataFrame, key: str, timetable: DataFrame) -> DataFrame:
+    """Repeat each of `rows` for every entry of a timetable that applies to all of them.
+
+    Rows are dealt to a fixed number of tasks by `key`, and each task gets its own copy of the
+    timetable. Neither side is broadcast, and adaptive execution, which sees only the small inputs,
+    cannot merge the tasks.
+    """
+    n_tasks = parallelism(rows.sparkSession)
+    dealt = rows.selectExpr("*", f"pmod(hash({key}), {n_tasks}) AS task")
+    copies = timetable.selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS task")
+    dealt, copies = (side.repartitionById(n_tasks, "task") for side in (dealt, copies))
+    return dealt.join(copies.hint("merge"), "task").drop("task")

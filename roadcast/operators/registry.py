@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.defaults import LAGS, MIN_ACCURACY
+from roadcast.defaults import FILL_SPEED, LAGS, MIN_ACCURACY
 from roadcast.functions.clock import HOUR, MINUTE, instant, longer_than, period_start
 from roadcast.functions.linear import has_shape
 from roadcast.functions.sql import Sql, aggregate
@@ -29,6 +29,16 @@ def accept_models(runs: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFr
     return runs.where(is_accepted(min_accuracy))
 
 
+def with_settings(runs: DataFrame) -> DataFrame:
+    """Give runs that do not state their `n_lags` and `fill_speed` the defaults."""
+    defaults = {"n_lags": f"{LAGS}", "n_hours": "int(NULL)", "fill_speed": f"{FILL_SPEED}D"}
+    settings = [
+        f"coalesce({name if name in runs.columns else 'NULL'}, {default}) AS {name}"
+        for name, default in defaults.items()
+    ]
+    return runs.selectExpr(*(name for name in runs.columns if name not in defaults), *settings)
+
+
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Each target's latest run, accepted or not."""
     others = [name for name in runs.columns if name not in ("target_id", "trained_at", "run_id")]
@@ -101,7 +111,7 @@ def resolve_models(requests: DataFrame, runs: DataFrame, at: str | None = None)
     return rows.join(periods, F.expr(serves), "left").selectExpr(*requests.columns, "run_id")
 
 
-def load_models(runs: DataFrame, saved: DataFrame, lags: int = LAGS) -> DataFrame:
+def load_models(runs: DataFrame, saved: DataFrame, lags: Sql | int = LAGS) -> DataFrame:
     """The runs whose saved model fits their list of `monitors`, with its `weights`."""
     usable = has_shape("weights", f"{lags} * size(monitors)")
     return runs.join(saved.select("model_path", "weights"), "model_path").where(usable)

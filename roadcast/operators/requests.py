@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import parse_minute
 from roadcast.functions.sql import aggregate, compute_once
-from roadcast.operators.features import features_at
-from roadcast.operators.joins import look_up
-from roadcast.workspace import parallelism
+from roadcast.operators.features import features_in, fold_minutes, unfold_minutes
+from roadcast.operators.joins import look_up, with_timetable
 
 
 def parse_times(rows: DataFrame) -> DataFrame:
@@ -28,21 +27,18 @@ def check_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
     return checked.selectExpr("* EXCEPT (known)", f"{reason} AS reason")
 
 
-def request_features(checked: DataFrame, lists: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per target and minute, the number of sound requests and the model input."""
+def request_features(sound: DataFrame, blocks: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per target and minute, the number of requests and the model input. `blocks` folds them."""
     key = ["target_id", "minute_ts"]
-    asked = aggregate(checked.where("reason IS NULL"), key, "count(*) AS n_requests")
-    return asked.join(features_at(asked, lists, stats, on=["target_id"]).hint("merge"), key)
+    asked = aggregate(sound, key, "count(*) AS n_requests")
+    return asked.join(features_in(blocks, stats).hint("merge"), key)
+
+
+def timetable_blocks(times: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each target with all valid `minute_ts` of `times`, folded to a row for each hour."""
+    return with_timetable(targets, "target_id", fold_minutes(times))
 
 
 def forecast_requests(times: DataFrame, targets: DataFrame) -> DataFrame:
-    """One `(target_id, minute_ts)` request for each target and each distinct valid `minute_ts`.
-
-    Targets are dealt into one batch per task and every batch gets its own copy of the timetable, so
-    neither side has to be small enough to broadcast.
-    """
-    n_batches = parallelism(targets.sparkSession)
-    minutes = times.where("minute_ts IS NOT NULL").select("minute_ts").distinct()
-    timetable = minutes.selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch")
-    batches = targets.selectExpr("target_id", f"pmod(hash(target_id), {n_batches}) AS batch")
-    return batches.join(timetable, "batch").drop("batch")
+    """One `(target_id, minute_ts)` request for each target and each distinct valid `minute_ts`."""
+    return unfold_minutes(timetable_blocks(times, targets)).select("target_id", "minute_ts")

@@ -2,10 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.defaults import FILL_SPEED, HOURS, LAGS, SEED, TRAIN_FRACTION
-from roadcast.functions.clock import MINUTE, TimeRange, date_of, in_utc, instant
+from roadcast.functions.clock import MINUTE, TimeRange, add_minutes, date_of, in_utc, instant
 from roadcast.functions.speed import class_counts, mean_speed, speed_class
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import features
@@ -23,6 +23,13 @@ def history_range(as_of: datetime, hours: int = HOURS) -> TimeRange:
     return end - timedelta(hours=hours), end
 
 
+def history_minutes(spark: SparkSession, as_of: datetime, hours: int = HOURS) -> DataFrame:
+    """Every `minute_ts` of the `history_range`."""
+    start, _ = history_range(as_of, hours)
+    steps = spark.range(60 * hours + 1, numPartitions=1)
+    return steps.selectExpr(f"{add_minutes(instant(start), 'id')} AS minute_ts")
+
+
 def labelled_samples(
     lists: DataFrame, stats: DataFrame, lags: int = LAGS, fill: float | None = FILL_SPEED
 ) -> DataFrame:

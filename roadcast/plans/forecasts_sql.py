@@ -144,3 +144,28 @@ SELECT * EXCLUDE (trained_at),
            AS is_best
 FROM scores WINDOW target AS (PARTITION BY target_id)
 """
+
+MONITOR_FAILURE_IMPACT = f"""
+WITH {STORED_MINUTES}, {RUNS},
+serving AS (SELECT current_runs.* FROM current_runs JOIN saved_models USING (model_path) WHERE {USABLE}),
+listed AS (SELECT DISTINCT target_id, unnest(monitors) AS silent, run_id FROM serving),
+measured AS (
+    WITH wanted AS (
+        SELECT target_id, monitors, model_path, minute_ts, speed < 30 AS is_jam
+        FROM serving JOIN minutes ON monitor_id = target_id
+    ), {VECTORS}, {SCORED}
+    SELECT * EXCLUDE (margins, prediction, verdict), prediction < 3 AS is_alarm FROM scored
+),
+vectors AS (
+    SELECT measured.* REPLACE (
+               list_transform(measured.features, lambda x, i:
+                   if(monitors[(i - 1) % len(monitors) + 1] = silent, 60, x)) AS features),
+           silent
+    FROM measured JOIN listed USING (target_id)
+), {SCORED}
+SELECT target_id, silent AS monitor_id, run_id, count(prediction) AS n_forecasts,
+       count(*) FILTER (is_alarm != (prediction < 3)) AS n_flipped,
+       count(*) FILTER (is_alarm AND is_jam) AS n_hits,
+       count(*) FILTER (is_alarm AND is_jam AND prediction >= 3) AS n_hits_lost
+FROM listed LEFT JOIN scored USING (target_id, silent) GROUP BY ALL
+"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadcast.jobs.migration import migrate_models
 from roadcast.operators import neighbours, registry
 from roadcast.operators.hash_layout import from_pointer_rows
 from roadcast.sources.archive import Archive
-from roadcast.sources.model_store import ModelRegistry
+from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.workspace import new_folder
 
 
@@ -40,3 +41,16 @@ def neighbour_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     serving = registry.current_runs(archive.read("model_runs"))
     return neighbours.neighbour_list_drift(archive.read("neighbours"), serving)
+
+
+def migrate_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the models of the registry and of the key-value pointers into one new, versioned store."""
+    archive, root = Archive(spark, data_dir), new_folder(spark, "model-store")
+    return migrate_models(
+        archive.read("model_runs"),
+        from_pointer_rows(archive.read("hash_rows")),
+        archive.read("neighbours"),
+        archive.models(),
+        ModelTable(spark, f"{root}/models"),
+        ModelRegistry(spark, f"{root}/registry"),
+    )

@@ -1,6 +1,6 @@
 """The registry queries, stated as DuckDB SQL."""
 
-from roadcast.plans.common_sql import LISTS, RUNS
+from roadcast.plans.common_sql import LISTS, RUNS, USABLE
 
 REGISTER_MODELS = f"""
 WITH {RUNS}
@@ -46,3 +46,24 @@ SELECT target_id, run_id,
             lambda pair: pair[1] IS DISTINCT FROM pair[2]))::INTEGER END AS n_changed
 FROM lists l LEFT JOIN current_runs r USING (target_id)
 """
+
+# All that a migration of the model store returns, except for the new paths.
+MIGRATED_MODELS = f"""
+WITH {RUNS}, {LISTS},
+entries AS (
+    SELECT target_id, trained_at, run_id, model_path, monitors FROM runs
+    UNION ALL
+    SELECT hash_field, NULL, NULL, hash_value, monitors
+    FROM hash_rows LEFT JOIN lists ON target_id = hash_field WHERE hash_key = 'model'
+),
+judged AS (
+    SELECT *, coalesce({USABLE}, false) AS copied FROM entries LEFT JOIN saved_models USING (model_path)
+)
+SELECT target_id, row_number() OVER (target ORDER BY trained_at NULLS FIRST, run_id) AS version,
+       version = count(*) OVER target AS is_current, run_id, model_path AS old_path,
+       CASE WHEN weights IS NULL THEN 'missing' WHEN copied THEN 'copied' ELSE 'bad_shape' END
+           AS outcome,
+       if(copied, monitors, NULL) AS monitors, if(copied, 3, NULL) AS n_lags,
+       if(copied, 60, NULL) AS fill_speed, if(copied, weights, NULL) AS weights
+FROM judged WINDOW target AS (PARTITION BY target_id)
+"""

@@ -33,7 +33,7 @@ from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelFolders, ModelRegistry, ModelTable, with_model_path
 from roadcast.streaming import ingest, windows
 from roadcast.streaming.runner import wait_for
-from roadcast.workspace import new_folder
+from roadcast.workspace import materialize, new_folder
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def scan_minute_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     archive = Archive(spark, data_dir)
     store = TableHashStore(spark, new_folder(spark, "store"), dump=archive.read("hash_rows"))
     listed = archive.read("neighbours")
-    stats = hash_layout.from_hash_rows(store.history(listed, [samples.history_range(as_of)]))
+    stats = hash_layout.from_hash_rows(store.history(listed, samples.history_minutes(spark, as_of)))
     return stats.join(listed, "monitor_id", "left_semi")
 
 
@@ -160,8 +160,9 @@ def fill_missing_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of every target at every minute of the timetable."""
     archive = Archive(spark, data_dir)
-    wanted, lists = forecast_requests(spark, data_dir), neighbour_lists(archive.read("neighbours"))
-    return features.features_at(wanted, lists, archive.minute_stats(), on=["target_id"])
+    times = requests.parse_times(archive.read("forecast_times"))
+    blocks = materialize(requests.timetable_blocks(times, neighbour_lists(archive.read("neighbours"))))
+    return features.features_in(blocks, archive.minute_store().read_before(blocks))
 
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadcast.jobs import migration
 from roadcast.jobs import minute_store as jobs
 from roadcast.jobs.messages import bad_messages_table, decode_archive, readings_table
-from roadcast.operators.hash_layout import to_hash_rows
+from roadcast.operators.hash_layout import KeyClock, to_hash_rows
 from roadcast.operators.minutes import average_speed
 from roadcast.operators.samples import history_range
 from roadcast.plans import AS_OF
@@ -16,6 +17,9 @@ from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.snapshots import Snapshots
 from roadcast.workspace import new_folder
 
+# The clock of a consumer that ran on local time and named each minute as it ended.
+LOCAL_WRITER = KeyClock("Asia/Shanghai", "end")
+
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw messages into readings and a quarantine, and return each message's outcome."""
@@ -82,6 +86,16 @@ def migrate_hash_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.migrate_hash_rows(archive.read("hash_rows"), _copy_of_store(archive), quarantine)
 
 
+def rezone_hash_store(spark: SparkSession, data_dir: str, writer: KeyClock = LOCAL_WRITER) -> DataFrame:
+    """Take the dump as written on a local clock, and return a new store keyed by UTC minutes."""
+    folder = new_folder(spark, "rezone")
+    store = TableHashStore(spark, f"{folder}/store")
+    quarantine = jobs.unreadable_rows_table(spark, f"{folder}/quarantine")
+    dump = Archive(spark, data_dir).read("hash_rows")
+    origins = migration.rezone_hash_store(dump, store, quarantine, old=writer).drop("hash_value")
+    return store.read().join(origins, ["hash_key", "hash_field"])
+
+
 def _copy_of_store(archive: Archive) -> MinuteStore:
     """A writable store, partitioned by date, that starts with the archive's minutes."""
     store = MinuteStore(archive.spark, new_folder(archive.spark, "minutes"))

@@ -69,3 +69,19 @@ SELECT monitor_id, minute_ts, coalesce(s.speed_sum, d.speed_sum) AS speed_sum,
        END AS class_differs
 FROM minutes s FULL JOIN dumped d USING (monitor_id, minute_ts)
 """
+
+# Shanghai has been eight hours ahead of UTC all year since 1992.
+REZONE_HASH_STORE = f"""
+WITH {DUMPED},
+moved AS (
+    SELECT monitor_id, minute_ts - INTERVAL 481 MINUTES AS start,
+           strftime(minute_ts, '%Y%m%d_') || monitor_id AS old_key,
+           strftime(minute_ts, '%H%M') AS old_field
+    FROM dumped
+)
+SELECT strftime(start, '%Y%m%d_') || monitor_id AS hash_key, strftime(start, '%H%M') AS hash_field,
+       hash_value, old_key, old_field
+FROM moved JOIN hash_rows h ON h.hash_key = old_key AND h.hash_field = old_field
+UNION ALL
+SELECT *, hash_key, hash_field FROM hash_rows WHERE hash_key = 'model'
+"""

@@ -4,9 +4,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadcast.defaults import TUNING_HOURS, TUNING_LAGS
 from roadcast.functions.clock import instant
 from roadcast.functions.speed import is_congested
-from roadcast.jobs.training import retrain_stale, train_and_publish
+from roadcast.jobs.forecasting import Forecaster
+from roadcast.jobs.training import retrain_stale, train_and_publish, tune_and_register
 from roadcast.operators import evaluation, pooled, training
 from roadcast.operators.neighbours import trainable_lists
 from roadcast.plans import AS_OF, TEST_FROM
@@ -17,10 +19,9 @@ from roadcast.sources.snapshots import SnapshotTable
 from roadcast.sources.training_report import TrainingReport
 from roadcast.workspace import materialize, new_folder
 
-# The settings that tuning tries, and the last minute that it trains on.
-TUNING_LAGS = (1, 3, 5)
-TUNING_HOURS = (1, 48)
+# The last minute that tuning trains on, and the first one after the archived history.
 TUNING_AS_OF = datetime(2025, 3, 12, 23, 59, tzinfo=timezone.utc)
+NEXT_MINUTE = datetime(2025, 3, 13, 0, 30, tzinfo=timezone.utc)
 
 
 def train_and_publish_models(
@@ -77,6 +78,16 @@ def tune_lags_and_hours(
     )
 
 
+def serve_tuned_models(spark: SparkSession, data_dir: str, minute: datetime = NEXT_MINUTE) -> DataFrame:
+    """Publish each target's tuned model, and forecast from what was saved for all that users name."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "tuned")
+    store, neighbours = archive.minute_store(), archive.read("neighbours")
+    models, registry = ModelTable(spark, f"{folder}/models"), ModelRegistry(spark, f"{folder}/runs")
+    tune_and_register(store, neighbours, models, registry, TUNING_AS_OF, TUNING_LAGS, TUNING_HOURS)
+    named = neighbours.select("target_id").union(archive.read("forecast_requests").select("target_id"))
+    return Forecaster(store, registry, models).explain_minute(named, neighbours, minute)
+
+
 def pooled_model(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """Predict the held-out samples' classes with one model that learned from all targets."""
     scored = _score_with_pooled_model(spark, data_dir, test_from)

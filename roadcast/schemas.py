@@ -24,6 +24,9 @@ MODEL_RUNS = (
     " model_path STRING, monitors ARRAY<STRING>"
 )
 
+# A run in the registry also says how its model's input was built, and from how much history.
+REGISTERED_RUNS = f"{MODEL_RUNS}, n_lags INT, n_hours INT, fill_speed DOUBLE"
+
 # One row of weights per speed class, without an intercept.
 WEIGHTS = "ARRAY<ARRAY<DOUBLE>>"
 SAVED_MODELS = f"model_path STRING, weights {WEIGHTS}"

@@ -1,7 +1,8 @@
 """The few file system calls that PySpark has no API for, on any Hadoop-compatible storage."""
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -28,10 +29,41 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
+    if not system.mkdirs(location):
+        raise OSError(f"{path} cannot be used as a folder")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`, which goes again with whatever was not moved out of it."""
+    draft = f"{parent}/_draft-{secrets.token_hex(16)}"
+    make_folder(spark, draft)
+    try:
+        yield draft
+    finally:
+        system, location = _resolve(spark, draft)
+        system.delete(location, True)
+
+
+def mover(spark: SparkSession, folder: str) -> Callable[[str, str], None]:
+    """A function that renames the one match of a pattern, on the file system of `folder`."""
+    system, _ = _resolve(spark, folder)
+    path = _path_class(spark)
+
+    def move(pattern: str, target: str) -> None:
+        if not system.rename(system.globStatus(path(pattern))[0].getPath(), path(target)):
+            raise OSError(f"{pattern} could not be moved to {target}")
+
+    return move
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -46,13 +78,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, greatest first; none if there is no such folder."""
-    system, pattern = _resolve(spark, f"{folder}/*")
-    entries = system.globStatus(pattern)
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a pattern with wildcards."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, greatest first; none if there is no such folder."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    entries = system.globStatus(location)
     return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path_class(spark: SparkSession) -> Callable:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -1,6 +1,6 @@
 """The key-value store: Redis, or a table that stands in for it. Rows follow `hash_layout`."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -10,8 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from roadcast import schemas
-from roadcast.functions.clock import TimeRange
-from roadcast.operators.hash_layout import POINTER_KEY, fields_by_day, from_pointer_rows
+from roadcast.functions.clock import EPOCH
+from roadcast.functions.sql import aggregate
+from roadcast.operators.hash_layout import KEY_DAY, POINTER_KEY, from_pointer_rows, minute_fields
+from roadcast.operators.joins import look_up, with_timetable
 from roadcast.sources.tables import UpsertTable
 from roadcast.workspace import spread_distinct
 
@@ -30,18 +32,18 @@ class HashStore(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Set each row's field. A second write to a field replaces the first."""
 
-    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
-        """The hash rows of at least the given `monitor_id`s in the given ranges of minutes."""
+    def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
+        """The hash rows of at least the given `monitor_id`s at each given `minute_ts`."""
 
     def pointers(self, targets: DataFrame) -> DataFrame:
         """`(target_id, model_path)` of at least those given targets that have a model."""
 
 
 class TableHashStore:
-    """A key-value store in a Parquet folder, optionally laid over a read-only dump of another."""
+    """A key-value store in Parquet by day, optionally laid over a read-only dump of another."""
 
     def __init__(self, spark: SparkSession, path: str, dump: DataFrame | None = None):
-        self._table = UpsertTable(spark, path, schemas.HASH_ROWS, ["hash_key", "hash_field"])
+        self._table = UpsertTable(spark, path, schemas.HASH_ROWS, _COLUMNS[:2], dated_by=KEY_DAY)
         self._dump = dump
 
     def upsert(self, rows: DataFrame) -> None:
@@ -49,20 +51,22 @@ class TableHashStore:
 
     def read(self) -> DataFrame:
         """The whole store."""
-        written = self._table.read().drop("write_id")
-        if self._dump is None:
-            return written
-        return written.unionByName(self._table.missing(self._dump))
+        return self._over_dump(self._table.read())
 
-    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
-        wanted = [
-            f"startswith(hash_key, '{day}') AND hash_field BETWEEN '{names[0]}' AND '{names[-1]}'"
-            for day, names in fields_by_day(ranges).items()
-        ]
-        return self.read().where(" OR ".join(wanted) or "false")
+    def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
+        wanted = minute_fields(minutes)
+        days = self._table.around(wanted.selectExpr("prefix AS hash_key"))
+        rows = self._over_dump(self._table.read(days)).selectExpr("*", "left(hash_key, 9) AS prefix")
+        return look_up(rows, wanted, wanted.columns, "left_semi").select(*_COLUMNS)
 
     def pointers(self, targets: DataFrame) -> DataFrame:
-        return from_pointer_rows(self.read())
+        return from_pointer_rows(self._over_dump(self._table.read_between(EPOCH, EPOCH)))
+
+    def _over_dump(self, written: DataFrame) -> DataFrame:
+        written = written.drop("write_id")
+        if self._dump is None:
+            return written
+        return written.unionByName(self._dump.join(written, self._table.key, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -82,9 +86,11 @@ class RedisHashStore:
     def upsert(self, rows: DataFrame) -> None:
         rows.select(*_COLUMNS).foreachPartition(self._set_fields)
 
-    def history(self, monitors: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
-        get = partial(self._get_minutes, fields=fields_by_day(ranges))
-        return spread_distinct(monitors, "monitor_id").mapInPandas(get, schemas.HASH_ROWS)
+    def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
+        days = aggregate(minute_fields(minutes), ["prefix"], "collect_list(hash_field) AS fields")
+        hashes = with_timetable(monitors.select("monitor_id").dropna().distinct(), "monitor_id", days)
+        wanted = hashes.selectExpr("prefix || monitor_id AS hash_key", "fields")
+        return wanted.mapInPandas(self._get_minutes, schemas.HASH_ROWS)
 
     def pointers(self, targets: DataFrame) -> DataFrame:
         schema = "target_id STRING, model_path STRING"
@@ -95,9 +101,8 @@ class RedisHashStore:
             for _ in _call_in_batches(client, "hset", rows):
                 pass
 
-    def _get_minutes(self, batches: Batches, fields: dict[str, list[str]]) -> Batches:
-        monitors = (monitor for batch in batches for monitor in batch["monitor_id"])
-        hashes = ((day + monitor, names) for monitor in monitors for day, names in fields.items())
+    def _get_minutes(self, batches: Batches) -> Batches:
+        hashes = ((key, list(names)) for batch in batches for key, names in batch.to_numpy())
         with self.connect() as client:
             for replies in _call_in_batches(client, "hmget", hashes):
                 rows = [

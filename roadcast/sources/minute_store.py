@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadcast import schemas
 from roadcast.defaults import LAGS
-from roadcast.functions.clock import add_minutes
-from roadcast.functions.sql import Sql
+from roadcast.functions.clock import HOUR, add_minutes, period_number
+from roadcast.functions.sql import Sql, aggregate
+from roadcast.operators.features import FIRST_WANTED, LAST_WANTED
+from roadcast.operators.joins import look_up
 from roadcast.operators.minutes import MINUTE_KEY, average_speed, drop_empty_windows
 from roadcast.sources.tables import UpsertTable
 
 
 class MinuteStore(UpsertTable):
-    """A second write to a minute replaces the first, and a write without vehicles voids it."""
+    """A second write to a minute replaces the first, and a write without vehicles voids it.
+
+    `marked` is the same log with one more column. `late_upto` says up to which id a write includes
+    the late messages; a write without it is taken to include all that came before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.MINUTE_STATS, MINUTE_KEY, dated_by="minute_ts")
+        schema = f"{schemas.MINUTE_STATS}, late_upto BIGINT"
+        self.marked = UpsertTable(spark, path, schema, MINUTE_KEY, dated_by="minute_ts")
 
     def latest(self, log: DataFrame, *measures: Sql) -> DataFrame:
         return drop_empty_windows(super().latest(log, *measures))
@@ -26,7 +34,37 @@ class MinuteStore(UpsertTable):
         chosen = self.read_between(start, end).join(monitors, "monitor_id", "left_semi")
         return average_speed(chosen.drop("write_id"))
 
-    def read_before(self, wanted: DataFrame, lags: int = LAGS) -> DataFrame:
-        """At least the minutes that it takes to forecast each `minute_ts` of `wanted`."""
-        ends = f"array({add_minutes('minute_ts', -lags)}, {add_minutes('minute_ts', -1)})"
-        return self.read(self.around(wanted.selectExpr(f"explode({ends}) AS minute_ts")))
+    def read_before(self, blocks: DataFrame, lags: int = LAGS) -> DataFrame:
+        """At least the minutes that it takes to forecast folded minutes from their `monitors`.
+
+        Writes are resolved only for those monitors and hours.
+        """
+        first, last = add_minutes(FIRST_WANTED, -lags), add_minutes(LAST_WANTED, -1)
+        part = self.around(blocks.selectExpr(f"explode(array({first}, {last})) AS minute_ts"))
+        hours = f"explode(sequence({period_number(first, HOUR)}, {period_number(last, HOUR)}))"
+        needed = blocks.selectExpr("monitors", f"{hours} AS hour").selectExpr(
+            "explode(monitors) AS monitor_id", "hour"
+        )
+        log = self.log(part).selectExpr("*", f"{period_number('minute_ts', HOUR)} AS hour")
+        return self.latest(look_up(log, needed.distinct(), needed.columns, "left_semi"))
+
+    def upsert_on_time(self, totals: DataFrame) -> None:
+        """Write the running totals of ingest, which know of no late message."""
+        self.marked.upsert(totals.selectExpr("*", "0L AS late_upto"))
+
+    def add_late(self, deltas: DataFrame) -> None:
+        """Add those of a minute's late totals, each with a rising `late_id`, that it lacks.
+
+        The sum is ordered right after the write that it corrects. So any later total of ingest
+        still replaces it, and is corrected in its turn the next time.
+        """
+        stored = self.marked.read(self.around(deltas)).selectExpr(
+            *MINUTE_KEY,
+            "write_id",
+            "coalesce(late_upto, write_id) AS late_upto",
+            "if(vehicle_count > 0, struct(speed_sum, vehicle_count), NULL) AS stored",
+        )
+        owed = deltas.join(stored, self.key, "left").where("late_upto IS NULL OR late_id > late_upto")
+        sums = (f"sum({name}) + coalesce(max(stored.{name}), 0) AS {name}" for name in self.values)
+        marks = "max(late_id) AS late_upto", "coalesce(max(write_id), 0) + 1 AS write_id"
+        self.marked.upsert(aggregate(owed, self.key, *sums, *marks))

@@ -1,34 +1,32 @@
 """Saved models and the registry of training runs.
 
-A model is addressed by its path, `<root>/<target>_<yyyyMMddHHmmss>`. A saved model never changes:
-retraining makes a new path, and older versions stay.
+A model is addressed by its path, `<root>/<target>_<yyyyMMddHHmmss>`, with a tag after it where one
+second can have several. A saved model never changes: retraining makes a new path, and older
+versions stay. A root can lie on any file system that Spark is configured for.
 """
 
-import json
-import uuid
-from collections.abc import Iterator
-from functools import partial
+import logging
+import re
+from functools import reduce
 from typing import Protocol
-from urllib.parse import quote, urlsplit
 
-import numpy as np
-import pyarrow as pa
-from pyarrow import fs, parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast import schemas
 from roadcast.defaults import CLASSES
-from roadcast.functions.clock import date_digits, second_digits, time_digits
-from roadcast.operators.registry import accept_models
+from roadcast.functions.clock import date_digits, day_in, second_digits, time_digits
+from roadcast.functions.sql import Sql, aggregate
+from roadcast.operators.registry import accept_models, with_settings
 from roadcast.sources import files
-from roadcast.sources.tables import Table
-from roadcast.workspace import parallelism, spread_distinct
-
-Batches = Iterator[pa.RecordBatch]
+from roadcast.sources.tables import Part, Table, no_rows
+from roadcast.workspace import materialize, parallelism
 
 _MODEL_FILE = "weights.json"
 _LONGEST_NAME = 200
+_SAVED_ON = "_([0-9]{8})[0-9]{6}(-[0-9A-Za-z]+)?$"
 
 
 class ModelStore(Protocol):
@@ -40,106 +38,137 @@ class ModelStore(Protocol):
         """Keep each `(model_path, weights)`, unless that path already holds a model."""
 
     def load(self, wanted: DataFrame) -> DataFrame:
-        """`(model_path, weights)` of at least those `model_path`s of `wanted` that exist."""
+        """`(model_path, weights)` of at least those `model_path`s of `wanted` that exist.
+
+        A missing or broken model fails only its own target, but a missing root is an error.
+        """
 
 
-def with_model_path(runs: DataFrame, root: str) -> DataFrame:
-    """Add the `model_path` for each `target_id` and `trained_at`.
+def with_model_path(runs: DataFrame, root: str, tag: Sql = "NULL") -> DataFrame:
+    """Add the `model_path` for each `target_id`, `trained_at` and `tag` of letters and digits.
 
     An id is escaped so that it cannot lead out of `root`, or hashed if too long for a file name.
     """
     escaped = "url_encode(target_id)"
     target = f"if(length({escaped}) <= {_LONGEST_NAME}, {escaped}, sha2(target_id, 256))"
     stamp = ", ".join(part("trained_at") for part in (date_digits, time_digits, second_digits))
-    name = F.expr(f"concat('/', {target}, '_', {stamp})")
+    name = F.expr(f"concat_ws('-', concat('/', {target}, '_', {stamp}), {tag})")
     return runs.withColumn("model_path", F.concat(F.lit(root.rstrip("/")), name))
 
 
 class ModelTable:
-    """All models as the rows of one table, which suits millions of them."""
+    """All models as the rows of one table, by the date in their path. It suits millions of them."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root
-        self._table = Table(spark, root, schemas.SAVED_MODELS, ["model_path"])
+        saved_on = day_in("model_path", _SAVED_ON)
+        self._table = Table(spark, root, schemas.SAVED_MODELS, ["model_path"], dated_by=saved_on)
 
     def save(self, models: DataFrame) -> None:
         self._table.insert_missing(models)
 
     def load(self, wanted: DataFrame) -> DataFrame:
-        return self._table.read()
+        named = wanted.where("model_path IS NOT NULL")
+        if not files.exists(self.spark, self.root) and not named.isEmpty():
+            raise FileNotFoundError(f"there is no table of models at {self.root}")
+        return self._table.read(self._table.around(named))
 
 
 class ModelFolders:
     """Each model as a JSON file in the folder that its path names, for readers without Spark.
 
-    Executors do the reading and writing, through Arrow's file systems. Folders that were saved by
-    the `LogisticRegressionModel` of `spark.mllib` load as well, so existing models keep serving.
+    Folders that were saved by the `LogisticRegressionModel` of `spark.mllib` load as well, wherever
+    they lie, so existing models keep serving. Tasks write and read the files, but folders are
+    committed and listed one by one, so for very many targets a `ModelTable` is faster.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = files.qualified(spark, root)
-        self._default_system = files.qualified(spark, "/").removesuffix("/")
 
     def save(self, models: DataFrame) -> None:
-        texts = models.selectExpr("model_path", "to_json(weights) AS text")
-        write = partial(_write_models, default_system=self._default_system)
-        spread = texts.repartition(parallelism(models.sparkSession), "model_path")
-        spread.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
+        """A folder gets its name only when it is whole, in case the job is stopped."""
+        with files.draft_folder(self.spark, self.root) as drafts:
+            new = models.join(self.load(models), "model_path", "left_anti")
+            texts = materialize(
+                new.selectExpr("model_path", "sha1(model_path) AS draft", "to_json(weights) AS text")
+            )
+            spread = texts.drop("model_path").repartition(parallelism(self.spark), "draft")
+            spread.write.mode("append").partitionBy("draft").text(drafts)
+            move = files.mover(self.spark, self.root)
+            for path, draft in texts.drop("text").toLocalIterator():
+                folder = f"{drafts}/draft={draft}"
+                move(f"{_literally(folder)}/part-*", f"{folder}/{_MODEL_FILE}")
+                move(_literally(folder), path)
 
     def load(self, wanted: DataFrame) -> DataFrame:
-        paths = spread_distinct(wanted, "model_path")
-        read = partial(_read_models, default_system=self._default_system)
-        texts = paths.mapInArrow(read, "model_path STRING, text STRING").where("text IS NOT NULL")
-        return texts.selectExpr("model_path", f"from_json(text, '{schemas.WEIGHTS}') AS weights")
+        """Read the folders of the dates in the wanted paths, and undated ones by their name."""
+        paths = wanted.select("model_path").where("model_path LIKE '%/_%'")
+        date = f"nullif(regexp_extract(model_path, '{_SAVED_ON}', 1), '')"
+        places = aggregate(
+            paths,
+            ["regexp_replace(model_path, '/[^/]*$', '') AS parent"],
+            f"collect_set({date}) AS dates",
+            f"collect_set(substring_index(model_path, '/', -1)) FILTER (WHERE {date} IS NULL)",
+        ).collect()
+        if places and not files.is_folder(self.spark, self.root):
+            raise FileNotFoundError(f"there is no folder of models at {self.root}")
+        found = [no_rows(self.spark, schemas.SAVED_MODELS)]
+        for parent, dates, undated in places:
+            patterns = [*(f"*_{date}*" for date in dates), *map(_literally, undated)]
+            try:
+                found += self._read(parent, patterns)
+            except (Py4JJavaError, IllegalArgumentException) as error:
+                if parent == self.root:
+                    raise
+                logging.getLogger(__name__).warning("models in %s are unreachable: %s", parent, error)
+        loaded = reduce(lambda left, right: left.union(right), found)
+        return loaded.join(paths, "model_path", "left_semi").dropDuplicates(["model_path"])
+
+    def _read(self, parent: str, patterns: list[str]) -> list[DataFrame]:
+        """The models in the matching folders of `parent`: a frame for each format that is there."""
+        # `spark.mllib` keeps one flat vector, without the all-zero row of class 0.
+        width = f"int(size(weights.values) / {CLASSES - 1})"
+        flat = f"concat(array_repeat(0D, {width}), weights.values)"
+        rows = f"transform(sequence(0, {CLASSES - 1}), n -> slice({flat}, n * {width} + 1, {width}))"
+        formats = [
+            (_MODEL_FILE, "text", "value STRING", f"from_json(value, '{schemas.WEIGHTS}')"),
+            (
+                "data/part-*",
+                "parquet",
+                "weights STRUCT<values ARRAY<DOUBLE>>",
+                f"if(size(weights.values) % {CLASSES - 1} = 0, {rows}, NULL)",
+            ),
+        ]
+        frames = []
+        for file, kind, schema, weights in formats:
+            globs = [f"{_literally(parent)}/{pattern}/{file}" for pattern in patterns]
+            if present := [glob for glob in globs if files.has_match(self.spark, glob)]:
+                read = self.spark.read.load(present, kind, schema, wholetext=True, ignoreCorruptFiles=True)
+                folder = f"element_at(split(_metadata.file_path, '/'), -{file.count('/') + 2})"
+                path = F.concat(F.lit(f"{parent}/"), F.expr(f"url_decode(replace({folder}, '+', '%2B'))"))
+                frames.append(read.select(path, F.expr(weights)))
+        return frames
 
 
 class ModelRegistry(Table):
-    """The log of accepted training runs. Registering a run is what puts its model into service."""
+    """The log of accepted training runs. Registering a run is what puts its model into service.
+
+    Runs that do not state their look-back and fill value, as in older logs, have the defaults.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.MODEL_RUNS, ["target_id", "run_id"])
+        super().__init__(spark, path, schemas.REGISTERED_RUNS, ["target_id", "run_id"])
+
+    def read(self, part: Part = Part()) -> DataFrame:
+        return with_settings(super().read(part))
 
     def register(self, runs: DataFrame) -> None:
         """Add the accepted runs that are not registered yet. Older runs stay."""
-        self.insert_missing(accept_models(runs))
-
-
-def _locate(model_path: str, default_system: str) -> tuple[fs.FileSystem, str]:
-    uri = model_path if urlsplit(model_path).scheme else default_system + model_path
-    # Hadoop calls the S3 scheme s3a, and Arrow s3.
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
-def _write_models(batches: Batches, default_system: str) -> Batches:
-    for batch in batches:
-        for model in batch.to_pylist():
-            system, folder = _locate(model["model_path"], default_system)
-            if not system.get_file_info(f"{folder}/{_MODEL_FILE}").is_file:
-                # The file gets its name only when it is whole, in case the executor is lost.
-                draft = f"{folder}/_{uuid.uuid4().hex}"
-                system.create_dir(folder)
-                with system.open_output_stream(draft) as stream:
-                    stream.write(model["text"].encode())
-                system.move(draft, f"{folder}/{_MODEL_FILE}")
-        yield batch
-
-
-def _read_models(batches: Batches, default_system: str) -> Batches:
-    for batch in batches:
-        texts = [_read_model(path, default_system) for path in batch["model_path"].to_pylist()]
-        yield batch.append_column("text", pa.array(texts, pa.string()))
-
-
-def _read_model(model_path: str, default_system: str) -> str | None:
-    """A model's weights as JSON. A path without a readable model fails only its own target."""
-    try:
-        system, folder = _locate(model_path, default_system)
-        if system.get_file_info(f"{folder}/{_MODEL_FILE}").is_file:
-            with system.open_input_stream(f"{folder}/{_MODEL_FILE}") as stream:
-                return stream.read().decode()
-        # `spark.mllib` keeps one flat vector, without the all-zero row of class 0.
-        saved = parquet.read_table(f"{folder}/data", filesystem=system, columns=["weights.values"])
-        rows = np.reshape(saved["values"].to_pylist(), (CLASSES - 1, -1))
-        return json.dumps([[0.0] * rows.shape[1], *rows.tolist()])
-    except (FileNotFoundError, NotADirectoryError, ValueError):
-        return None
+        self.insert_missing(with_settings(accept_models(runs)))
+
+
+def _literally(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -5,16 +5,19 @@ A table can have any number of readers, but only one writer at a time.
 
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadcast.functions.clock import date_of, instant
+from roadcast.functions.clock import date_of, in_utc, instant
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.sources import files
 
+_DATE_FOLDER = "stat_date="
+
 
 def new_write_id() -> int:
     """The current time in microseconds, so that a later write wins."""
@@ -26,11 +29,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
+@dataclass(frozen=True)
+class Part:
+    """What to read of a table: the folders of some `dates`, or all, and a filter on their rows."""
+
+    dates: Sequence[str] | None = None
+    where: Sql = "true"
+
+
 class Table:
     """A folder in which each key is written once.
 
-    With `dated_by`, it is partitioned by `stat_date`, the UTC date of that timestamp column, which
-    the key must determine. Reads of a time range then open only the dates they need.
+    With `dated_by`, a timestamp that the key determines, it is partitioned by that UTC date as
+    `stat_date`. Reads of a time range then list and open only the dates they need. A table that
+    another tool wrote without date folders keeps that layout.
     """
 
     def __init__(
@@ -39,7 +51,7 @@ class Table:
         path: str,
         schema: str,
         key: Sequence[str],
-        dated_by: str | None = None,
+        dated_by: Sql | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -48,40 +60,41 @@ class Table:
         self.dated_by = dated_by
         self.columns = StructType.fromDDL(schema).names
 
-    def read(self, where: Sql = "true") -> DataFrame:
+    def read(self, part: Part = Part()) -> DataFrame:
         """One row per key, optionally of a time range. A table that was never written is empty."""
-        return self.log(where)
+        return self.log(part)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` to `end`, both included."""
-        first, last = instant(start), instant(end)
-        dates = f"stat_date BETWEEN {date_of(first)} AND {date_of(last)}"
-        return self.read(self._within(dates, first, last))
-
-    def around(self, rows: DataFrame) -> Sql:
-        """A filter for `read` or `log` that covers the times of `rows`, and only their dates."""
-        if self.dated_by is None or not files.exists(self.spark, self.path):
-            return "true"
-        micros = f"unix_micros({self.dated_by})"
-        days = aggregate(
-            rows.where(f"{self.dated_by} IS NOT NULL"),
-            [f"unix_date({date_of(self.dated_by)})"],
-            f"min({micros})",
-            f"max({micros})",
-        ).collect()
-        if not days:
-            return "false"
-        numbers, firsts, lasts = zip(*days)
-        dates = f"unix_date(stat_date) IN ({', '.join(map(str, numbers))})"
-        first, last = f"timestamp_micros({min(firsts)})", f"timestamp_micros({max(lasts)})"
-        return self._within(dates, first, last)
-
-    def log(self, where: Sql = "true") -> DataFrame:
+        first, last = (in_utc(moment).date().isoformat() for moment in (start, end))
+        stored = self._dates()
+        dates = stored and [date for date in stored if first <= date <= last]
+        return self.read(Part(dates, self._between(instant(start), instant(end))))
+
+    def around(self, rows: DataFrame) -> Part:
+        """The part that covers the times of `rows`, and only their dates.
+
+        Only dates that the table has are collected, however many `rows` name.
+        """
+        stored = self._dates()
+        if stored == [] or (stored is None and self.dated_by not in self.columns):
+            return Part(stored)
+        date = f"string({date_of(self.dated_by)})" if stored else "''"
+        times = rows.selectExpr(f"{date} AS date", f"unix_micros({self.dated_by}) AS micros")
+        known = times.where(f"date IN ({', '.join(map(repr, stored))})") if stored else times
+        dates, first, last = known.selectExpr("collect_set(date)", "min(micros)", "max(micros)").first()
+        if first is None:
+            return Part([])
+        in_range = self._between(f"timestamp_micros({first})", f"timestamp_micros({last})")
+        return Part(stored and dates, in_range)
+
+    def log(self, part: Part = Part()) -> DataFrame:
         """The rows as they were written."""
-        if not files.exists(self.spark, self.path):
+        if part.dates == [] or not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, stat_date DATE").parquet(self.path)
-        return stored.where(where).drop("stat_date")
+        folders = [f"{self.path}/{_DATE_FOLDER}{date}" for date in part.dates or []] or [self.path]
+        stored = self.spark.read.schema(self.schema).parquet(*folders)
+        return stored.drop("stat_date").where(part.where)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table lacks. A key with a null in it is never found."""
@@ -92,17 +105,31 @@ class Table:
         self.append(self.missing(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        if self.dated_by is None:
+        """Add rows without looking at those stored.
+
+        Spark ignores the files that lie beside date folders, so a table without them gets none.
+        """
+        if files.is_file(self.spark, self.path):
+            raise NotADirectoryError(f"{self.path} is a single file; put it into a folder to add to it")
+        if self._dates() is None:
             writer = rows.selectExpr(*self.columns).write
         else:
             dated = rows.selectExpr(*self.columns, f"{date_of(self.dated_by)} AS stat_date")
             writer = dated.write.partitionBy("stat_date")
         files.appending(writer).parquet(self.path)
 
-    def _within(self, dates: Sql, first: Sql, last: Sql) -> Sql:
-        # A table that another tool wrote may have no date folders.
-        return f"(stat_date IS NULL OR {dates}) AND {self.dated_by} BETWEEN {first} AND {last}"
+    def _dates(self) -> list[str] | None:
+        """The dates that have a folder, or None if the table is not laid out by date."""
+        if self.dated_by is None or files.is_file(self.spark, self.path):
+            return None
+        folders = list(files.names_descending(self.spark, self.path, f"{_DATE_FOLDER}*"))
+        if not folders and files.has_match(self.spark, f"{self.path}/[^_.]*"):
+            return None
+        return [name.removeprefix(_DATE_FOLDER) for name in folders]
+
+    def _between(self, first: Sql, last: Sql) -> Sql:
+        """Only a filter on a stored column lets a scan skip anything."""
+        return f"{self.dated_by} BETWEEN {first} AND {last}" if self.dated_by in self.columns else "true"
 
 
 class UpsertTable(Table):
@@ -118,13 +145,13 @@ class UpsertTable(Table):
         path: str,
         schema: str,
         key: Sequence[str],
-        dated_by: str | None = None,
+        dated_by: Sql | None = None,
     ):
         super().__init__(spark, path, f"{schema}, write_id BIGINT", key, dated_by)
         self.values = [name for name in self.columns if name not in (*key, "write_id")]
 
-    def read(self, where: Sql = "true") -> DataFrame:
-        return self.latest(self.log(where))
+    def read(self, part: Part = Part()) -> DataFrame:
+        return self.latest(self.log(part))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. They get a new `write_id` unless they bring their own."""

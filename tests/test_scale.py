@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from roadcast import workspace
 from roadcast.functions.sql import aggregate
+from roadcast.operators.features import fold_minutes
 from roadcast.operators.joins import look_up
 from roadcast.operators.messages import valid_readings
 from roadcast.plans import catalog
@@ -76,7 +77,8 @@ def test_reads_do_not_open_the_files_of_other_dates(spark, tmp_path):
         path.write_text("made-up damage that fails any reader of this file")
     assert_same(store.read_between(at("2025-03-12"), at("2025-03-13")), days[2:])
     wanted = frame(spark, "minute_ts TIMESTAMP", [(at("2025-03-10 23:59"),), (at("2025-03-13"),)])
-    assert_same(store.read_before(wanted), days[::2])
+    blocks = fold_minutes(wanted).selectExpr("*", "array('a') AS monitors")
+    assert_same(store.read_before(blocks), days[::2])
 
 
 def test_a_payload_is_parsed_once(archive, plan_of):

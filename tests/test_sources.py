@@ -112,8 +112,9 @@ def test_key_value_stores_behave_alike(spark, tmp_path, kind):
     store.upsert(frame(spark, schemas.HASH_ROWS, night[:2]))
 
     ids = frame(spark, "monitor_id STRING, target_id STRING", [("a", "a"), ("a", "a"), ("b", "b")])
-    assert_same(store.history(ids, [(minutes[0], minutes[9]), (minutes[5], minutes[-1])]), night)
-    assert_same(store.history(ids, []), [])
+    wanted = frame(spark, "minute_ts TIMESTAMP", zip([*minutes, *minutes[5:10], None]))
+    assert_same(store.history(ids, wanted), night)
+    assert_same(store.history(ids, wanted.limit(0)), [])
     assert_same(store.pointers(ids), [("a", "/models/a")])
 
 
