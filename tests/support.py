@@ -26,6 +26,11 @@ def at(text: str, minutes: float = 0, seconds: float = 0) -> datetime:
     return moment + timedelta(minutes=minutes, seconds=seconds)
 
 
+def minute(number: float) -> datetime:
+    """The time so many minutes after one fixed midnight."""
+    return at("2025-03-12", number)
+
+
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given tuples."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -39,6 +44,12 @@ def stats_of(spark: SparkSession, speeds: dict[tuple[str, datetime], float]) ->
     return frame(spark, schemas.MINUTE_STATS, values)
 
 
+def speeds_of(spark: SparkSession, **monitors: dict[int, float]) -> DataFrame:
+    """`stats_of` each monitor's mean speeds by `minute`."""
+    speeds = {(id_, minute(n)): each[n] for id_, each in monitors.items() for n in each}
+    return stats_of(spark, speeds)
+
+
 def neighbours_of(spark: SparkSession, lists: dict[str, list[str]]) -> DataFrame:
     """The neighbour rows for the given lists."""
     values = [(target, *entry) for target, ids in lists.items() for entry in enumerate(ids)]
