@@ -6,14 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from roadcast import workspace
+from roadcast import schemas, workspace
 from roadcast.functions.sql import aggregate
+from roadcast.jobs import forecasting
 from roadcast.operators.features import fold_minutes
+from roadcast.operators.hash_layout import to_hash_rows, to_pointer_rows
 from roadcast.operators.joins import look_up
 from roadcast.operators.messages import valid_readings
+from roadcast.operators.requests import forecast_requests
 from roadcast.plans import catalog
+from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
-from tests.support import assert_same, at, frame, rows
+from roadcast.sources.model_store import ModelRegistry, ModelTable, with_model_path
+from tests.support import assert_same, at, frame, neighbours_of, rows, stats_of
 
 QUERIES = catalog.queries()
 
@@ -62,7 +67,7 @@ def test_a_hot_key_is_shared_among_tasks_when_looked_up(spark):
     assert max(n_hot) <= 3_000
 
 
-@pytest.mark.parametrize("name", ["build_samples", "scan_minute_store"])
+@pytest.mark.parametrize("name", ["assemble_features", "build_samples", "scan_minute_store"])
 def test_a_time_range_reaches_the_scan(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(minute_ts", plan)
@@ -81,6 +86,46 @@ def test_reads_do_not_open_the_files_of_other_dates(spark, tmp_path):
     assert_same(store.read_before(blocks), days[::2])
 
 
+def test_targets_and_their_timetable_are_spread_over_all_tasks(spark):
+    targets = spark.range(20_000, numPartitions=1).selectExpr("string(id) AS target_id")
+    times = spark.range(1440, numPartitions=1).selectExpr("timestamp_seconds(60 * id) AS minute_ts")
+    with workspace.settings(spark, {workspace.PARTITIONS_SETTING: 16}):
+        dealt = forecast_requests(times, targets).selectExpr("spark_partition_id() AS task")
+        loads = [load for _, load in rows(dealt.groupBy("task").count())]
+    assert sum(loads) == 20_000 * 1440 and max(loads) < 1.1 * sum(loads) / 16
+
+
+def test_thousands_of_asked_dates_open_only_the_speeds_and_models_that_they_need(spark, tmp_path):
+    needed, other = at("2025-03-12 11:59"), at("2025-03-13 11:59")
+    stats = stats_of(spark, {("1", needed): 5, ("1", other): 5})
+    store, hashes = MinuteStore(spark, f"{tmp_path}/s"), TableHashStore(spark, f"{tmp_path}/h")
+    models, registry = ModelTable(spark, f"{tmp_path}/m"), ModelRegistry(spark, f"{tmp_path}/r")
+    # Class 1 if the speed has just dropped, and else class 0.
+    weights = [[0, 0, 0], [0, 1, -1], *[[0, 0, 0]] * 5]
+    versions = [(n, "1", day, 1.0, None, ["1"], weights) for n, day in enumerate([other, at("2025-04-01")])]
+    schema = f"{schemas.MODEL_RUNS}, weights {schemas.WEIGHTS}"
+    runs = with_model_path(frame(spark, schema, versions), models.root)
+    store.upsert(stats)
+    hashes.upsert(to_hash_rows(stats).union(to_pointer_rows(runs.where("run_id = 1"))))
+    models.save(runs)
+    registry.register(runs)
+    damaged = list(tmp_path.glob("*/stat_date=2025-03-13/*.parquet"))
+    assert {path.parts[-3] for path in damaged} == {"s", "h", "m"}
+    for path in damaged:
+        path.write_text("made-up damage that fails any reader of this file")
+
+    times = [f"{at('2025-03-12 12:00', -1440 * n):%Y-%m-%d %H:%M}" for n in range(3000)]
+    asked = frame(spark, schemas.FORECAST_REQUESTS, [(n, "1", t, needed) for n, t in enumerate(times)])
+    assert store.around(asked.selectExpr("timestamp(time_text) AS minute_ts")).dates == ["2025-03-12"]
+    answers = forecasting.answers_table(spark, f"{tmp_path}/answers")
+    forecasting.Forecaster(store, registry, models).answer(asked, answers)
+    neighbours = neighbours_of(spark, {"1": ["1"]})
+    bad_times = forecasting.bad_times_table(spark, f"{tmp_path}/bad")
+    timetabled = forecasting.forecast_targets(asked.select("time_text"), neighbours, hashes, models, bad_times)
+    for forecasts in (answers.read(), timetabled):
+        assert rows(forecasts.groupBy("prediction").count()) == [(0, 2999), (1, 1)]
+
+
 def test_a_payload_is_parsed_once(archive, plan_of):
     slow = valid_readings(archive.read("monitor_messages")).where("speed < 30")
     assert plan_of(slow).count("from_json") == 1

@@ -186,6 +186,20 @@ def assert_fitted_on_history(results: list[dict], samples: dict) -> None:
     assert max(excess) < MAX_EXCESS_LOSS
 
 
+def test_the_tuned_models_are_the_ones_served(spark, data_dir, duck):
+    tuned = training.tune_lags_and_hours(spark, data_dir).where("chosen AND accuracy > 0")
+    served = training.serve_tuned_models(spark, data_dir)
+    model = ["target_id", "n_lags", "n_hours", "accuracy", "weights"]
+    assert_same(served.where("published").select(*model), tuned.select(*model))
+    named = duck.sql(
+        """SELECT DISTINCT target_id, target_id IN (SELECT target_id FROM neighbours)
+           FROM (FROM neighbours UNION BY NAME FROM forecast_requests) WHERE target_id IS NOT NULL"""
+    )
+    assert_same(served.select("target_id", "is_known"), named)
+    for row in records(served.where("published")):
+        assert row["prediction"] == predict(row["weights"], row["features"])
+
+
 def test_fit_full_history_models(spark, data_dir, duck):
     results = records(training.fit_full_history_models(spark, data_dir))
     assert_fitted_on_history(results, samples_by_target(duck, training_sql.STORED_SAMPLES))
