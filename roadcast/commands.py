@@ -1,21 +1,34 @@
 """The commands of `python -m roadcast`. Each keyword argument is a command-line option.
 
-A feed is a folder or `kafka://host:port/topic`. A key-value store is a folder or a `redis://` URL.
-A model root is a folder with one folder per model, or `table:<folder>` for one table of models.
+A feed is a folder or `kafka://host:port/topic`. Feed options are `NAME=VALUE` pairs for Spark's file
+or Kafka source, such as credentials, starting offsets or a rate limit; `arrival=broker` takes a
+Kafka record's time as its arrival. A key-value store is a folder or a `redis://` URL. A model root
+is a folder with one folder per model, or `table:<folder>` for one table of models.
 Training runs as of the last whole minute unless it is given another.
 """
 
+import logging
 from datetime import datetime, timedelta, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadcast import schemas
-from roadcast.defaults import HOURS, NEIGHBOURS, TOPIC, TRIGGER
-from roadcast.jobs import forecasting, minute_store, training
+from roadcast.defaults import (
+    HOURS,
+    LAGS,
+    MIN_ACCURACY,
+    NEIGHBOURS,
+    TOPIC,
+    TRIGGER,
+    TUNING_HOURS,
+    TUNING_LAGS,
+)
+from roadcast.jobs import forecasting, migration, minute_store, training
 from roadcast.jobs.messages import bad_messages_table, decode_archive, readings_table
-from roadcast.operators.hash_layout import to_hash_rows
+from roadcast.operators.hash_layout import KeyClock, from_pointer_rows, to_hash_rows
 from roadcast.operators.registry import MAX_AGE_MINUTES
 from roadcast.plans import catalog
 from roadcast.sources.feed import Feed, FolderFeed, KafkaFeed, stream_parquet
@@ -26,41 +39,52 @@ from roadcast.sources.snapshots import Snapshots
 from roadcast.sources.training_report import TrainingReport
 from roadcast.streaming import forecasts, monitoring
 from roadcast.streaming import ingest as ingestion
+from roadcast.streaming.heartbeats import follow_feed
 from roadcast.streaming.publish import publish_stream, publish_table
 from roadcast.streaming.runner import Run, wait_for
 from roadcast.streaming.service import RETRAIN_EVERY_MINUTES, ForecastService
 
+# Each view's job and table, and the length in minutes of the windows whose end it waits for.
 _VIEWS = {
-    "speeds": (monitoring.sliding_speed, monitoring.sliding_speed_table),
-    "alerts": (monitoring.congestion_alerts, monitoring.alerts_table),
-    "silences": (monitoring.silent_monitors, monitoring.silences_table),
-    "board": (monitoring.latest_state, monitoring.board_table),
-    "health": (monitoring.feed_health, monitoring.feed_health_table),
+    "speeds": (monitoring.sliding_speed, monitoring.sliding_speed_table, 0),
+    "alerts": (monitoring.congestion_alerts, monitoring.alerts_table, 1),
+    "silences": (monitoring.silent_monitors, monitoring.silences_table, 0),
+    "board": (monitoring.latest_state, monitoring.board_table, 0),
+    "health": (monitoring.feed_health, monitoring.feed_health_table, 1),
 }
+# Unless it is given another minute, tuning tests on this much time before the forecast.
+_TUNING_TEST = timedelta(minutes=31)
 
 
 def publish(
-    spark: SparkSession, *, readings: str, feed: str, checkpoint: str = "", catch_up: bool = False
+    spark: SparkSession,
+    *,
+    readings: str,
+    feed: str,
+    feed_options: tuple[str, ...] = (),
+    checkpoint: str = "",
+    catch_up: bool = False,
 ) -> None:
     """Send a table of readings to the feed; with a checkpoint, keep following the table."""
     if checkpoint:
         stream = stream_parquet(spark, readings, schemas.READINGS)
-        wait_for(publish_stream(stream, _feed(feed), _run(checkpoint, catch_up)))
+        wait_for(publish_stream(stream, _feed(feed, feed_options), _run(checkpoint, catch_up)))
     else:
-        publish_table(_read(spark, readings, schemas.READINGS), _feed(feed))
+        publish_table(_read(spark, readings, schemas.READINGS), _feed(feed, feed_options))
 
 
 def ingest_hashes(
     spark: SparkSession,
     *,
     feed: str,
+    feed_options: tuple[str, ...] = (),
     store: str,
     quarantine: str,
     checkpoint: str,
     catch_up: bool = False,
 ) -> None:
     """Stream the feed into per-minute totals in the key-value store."""
-    messages, run = _feed(feed).read_messages(spark), _run(checkpoint, catch_up)
+    messages, run = _feed(feed, feed_options).read_messages(spark), _run(checkpoint, catch_up)
     bad = ingestion.set_aside_table(spark, quarantine)
     wait_for(ingestion.ingest_to_hash_store(messages, _hash_store(spark, store), bad, run))
 
@@ -74,6 +98,7 @@ def train(
     report: str,
     as_of: datetime | None = None,
     hours: int = HOURS,
+    min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
     """Train and publish one model per target from the key-value store."""
     return training.train_and_publish(
@@ -83,6 +108,7 @@ def train(
         TrainingReport(spark, report),
         as_of or _last_whole_minute(),
         hours,
+        min_accuracy,
     ).drop("test_minutes", "weights")
 
 
@@ -98,9 +124,14 @@ def forecast(
 ) -> DataFrame:
     """Forecast the given targets, or all, at the given times from the key-value store."""
     lists = _neighbours(spark, neighbours)
+    if targets:
+        lists = lists.where(F.col("target_id").isin(*targets))
+        known = {target for [target] in lists.select("target_id").distinct().collect()}
+        for target in sorted(set(targets) - known):
+            logging.getLogger(__name__).warning("unknown target %r: it has no neighbours", target)
     return forecasting.forecast_targets(
         _column(spark, "time_text", times),
-        lists.where(F.col("target_id").isin(*targets)) if targets else lists,
+        lists,
         _hash_store(spark, store),
         _models(spark, model_root),
         forecasting.bad_times_table(spark, bad_times),
@@ -111,6 +142,7 @@ def ingest_minutes(
     spark: SparkSession,
     *,
     feed: str,
+    feed_options: tuple[str, ...] = (),
     store: str,
     set_aside: str,
     checkpoint: str,
@@ -118,7 +150,7 @@ def ingest_minutes(
     catch_up: bool = False,
 ) -> None:
     """Stream the feed into the minute store, by the clock of your choice."""
-    messages, run = _feed(feed).read_messages(spark), _run(checkpoint, catch_up)
+    messages, run = _feed(feed, feed_options).read_messages(spark), _run(checkpoint, catch_up)
     minutes = MinuteStore(spark, store)
     bad = ingestion.set_aside_table(spark, f"{set_aside}/quarantine")
     if clock == "sender":
@@ -143,6 +175,7 @@ def retrain(
     as_of: datetime | None = None,
     hours: int = HOURS,
     max_age_minutes: int = MAX_AGE_MINUTES,
+    min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
     """Train and register the missing, old and outdated models from the minute store."""
     return training.retrain_stale(
@@ -153,9 +186,40 @@ def retrain(
         as_of or _last_whole_minute(),
         hours,
         max_age_minutes,
+        min_accuracy,
     ).drop("test_minutes", "weights")
 
 
+def tune(
+    spark: SparkSession,
+    *,
+    store: str,
+    neighbours: str = "",
+    model_root: str,
+    registry: str,
+    minute: datetime,
+    as_of: datetime | None = None,
+    targets: tuple[str, ...] = (),
+    min_accuracy: float = MIN_ACCURACY,
+) -> DataFrame:
+    """Publish the best-tuned model of the given targets, or all, and forecast a minute with it."""
+    lists = _neighbours(spark, neighbours)
+    asked = _column(spark, "target_id", targets) if targets else lists
+    minutes, runs = MinuteStore(spark, store), ModelRegistry(spark, registry)
+    models = _models(spark, model_root)
+    training.tune_and_register(
+        minutes,
+        lists.where(F.col("target_id").isin(*targets)) if targets else lists,
+        models,
+        runs,
+        as_of or minute - _TUNING_TEST,
+        TUNING_LAGS,
+        TUNING_HOURS,
+        min_accuracy,
+    )
+    return forecasting.Forecaster(minutes, runs, models).explain_minute(asked, lists, minute)
+
+
 def answer(
     spark: SparkSession,
     *,
@@ -185,53 +249,68 @@ def watch(
     *,
     view: Literal["speeds", "alerts", "silences", "board", "health"],
     feed: str,
+    feed_options: tuple[str, ...] = (),
     table: str,
     checkpoint: str,
     catch_up: bool = False,
+    end_of_feed: bool = False,
 ) -> None:
-    """Keep one of the live views of the feed up to date."""
-    job, open_table = _VIEWS[view]
-    messages = _feed(feed).read_messages(spark)
-    wait_for(job(messages, open_table(spark, table), _run(checkpoint, catch_up)))
+    """Keep a live view of the feed; at the end of a feed, catch up and close its last minute."""
+    job, open_table, window_minutes = _VIEWS[view]
+    run = _run(checkpoint, catch_up or end_of_feed)
+
+    def start(messages: DataFrame) -> list[StreamingQuery]:
+        return [job(messages, open_table(spark, table), run)]
+
+    follow_feed(spark, _feed(feed, feed_options), start, run, window_minutes if end_of_feed else 0)
 
 
 def forecast_live(
     spark: SparkSession,
     *,
     feed: str,
+    feed_options: tuple[str, ...] = (),
     registry: str,
     model_root: str,
     tables: str,
     checkpoint: str,
+    lags: int = LAGS,
     catch_up: bool = False,
+    end_of_feed: bool = False,
 ) -> None:
     """Forecast every next minute from the feed, and track how accurate that turns out."""
-    messages, run = _feed(feed).read_messages(spark), _run(checkpoint, catch_up)
-    runs, models = ModelRegistry(spark, registry), _models(spark, model_root)
+    run = _run(checkpoint, catch_up or end_of_feed)
+    serving = ModelRegistry(spark, registry), _models(spark, model_root)
     predictions = forecasts.forecasts_table(spark, f"{tables}/forecasts")
     counts = forecasts.accuracy_table(spark, f"{tables}/accuracy")
-    wait_for(
-        forecasts.live_forecasts(messages, runs, models, predictions, run.part("forecasts")),
-        forecasts.live_accuracy(messages, runs, models, counts, run.part("accuracy")),
-    )
+
+    def start(messages: DataFrame) -> list[StreamingQuery]:
+        return [
+            forecasts.live_forecasts(messages, *serving, predictions, run.part("forecasts"), lags),
+            forecasts.live_accuracy(messages, *serving, counts, run.part("accuracy"), lags),
+        ]
+
+    follow_feed(spark, _feed(feed, feed_options), start, run, lags + 1 if end_of_feed else 0)
 
 
 def serve(
     spark: SparkSession,
     *,
     feed: str,
+    feed_options: tuple[str, ...] = (),
     requests: str,
     neighbours: str = "",
     root: str,
     checkpoint: str,
     retrain_minutes: int = RETRAIN_EVERY_MINUTES,
+    min_accuracy: float = MIN_ACCURACY,
     catch_up: bool = False,
 ) -> None:
     """Run ingest, periodic retraining and answering together."""
     lists = _neighbours(spark, neighbours)
-    service = ForecastService(spark, root, lists, retrain_minutes)
+    service = ForecastService(spark, root, lists, retrain_minutes, min_accuracy=min_accuracy)
     asked = stream_parquet(spark, requests, schemas.FORECAST_REQUESTS)
-    service.serve(_feed(feed).read_messages(spark), asked, _run(checkpoint, catch_up))
+    service.serve(_feed(feed, feed_options).read_messages(spark), asked, _run(checkpoint, catch_up))
 
 
 def decode(
@@ -291,6 +370,41 @@ def migrate(spark: SparkSession, *, dump: str, store: str, quarantine: str) -> D
     )
 
 
+def rezone_hashes(
+    spark: SparkSession,
+    *,
+    dump: str,
+    into: str,
+    quarantine: str,
+    from_zone: str = "UTC",
+    from_label: Literal["start", "end"] = "start",
+    to_zone: str = "UTC",
+    to_label: Literal["start", "end"] = "start",
+) -> None:
+    """Copy a dump into a key-value store that names minutes on another clock."""
+    migration.rezone_hash_store(
+        _read(spark, dump, schemas.HASH_ROWS),
+        _hash_store(spark, into),
+        minute_store.unreadable_rows_table(spark, quarantine),
+        KeyClock(from_zone, from_label),
+        KeyClock(to_zone, to_label),
+    )
+
+
+def migrate_models(
+    spark: SparkSession, *, registry: str, dump: str, neighbours: str = "", model_root: str, into: str
+) -> DataFrame:
+    """Copy the models of a registry and of a dump's pointers to `models` and `registry` in a folder."""
+    return migration.migrate_models(
+        ModelRegistry(spark, registry).read(),
+        from_pointer_rows(_read(spark, dump, schemas.HASH_ROWS)),
+        _neighbours(spark, neighbours),
+        _models(spark, model_root),
+        ModelTable(spark, f"{into}/models"),
+        ModelRegistry(spark, f"{into}/registry"),
+    ).drop("weights")
+
+
 def export_hashes(spark: SparkSession, *, store: str, into: str) -> None:
     """Copy the minute store into a key-value store."""
     _hash_store(spark, into).upsert(to_hash_rows(MinuteStore(spark, store).read()))
@@ -327,11 +441,15 @@ def _run(checkpoint: str, catch_up: bool) -> Run:
     return Run(checkpoint, None if catch_up else TRIGGER)
 
 
-def _feed(address: str) -> Feed:
+def _feed(address: str, pairs: tuple[str, ...]) -> Feed:
+    if not all("=" in pair for pair in pairs):
+        raise SystemExit("feed options have the form NAME=VALUE")
+    options = dict(pair.split("=", 1) for pair in pairs)
     if not address.startswith("kafka://"):
-        return FolderFeed(address)
+        return FolderFeed(address, options)
     servers, _, topic = address.removeprefix("kafka://").partition("/")
-    return KafkaFeed(servers, topic or TOPIC)
+    arrival = options.pop("arrival", "consumer")
+    return KafkaFeed(servers, topic or TOPIC, options, arrival)
 
 
 def _hash_store(spark: SparkSession, address: str) -> HashStore:

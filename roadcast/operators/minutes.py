@@ -1,5 +1,7 @@
 """Minute stats: the speed sum and vehicle count of each monitor and minute."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, period_start, periods
@@ -22,9 +24,9 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.where("monitor_id IS NOT NULL AND speed IS NOT NULL AND ts IS NOT NULL")
 
 
-def minute_stats(readings: DataFrame, seconds: int = MINUTE) -> DataFrame:
+def minute_stats(readings: DataFrame, seconds: int = MINUTE, keys: Sequence[str] = ()) -> DataFrame:
     """Total the readings per monitor and minute, labelled by its start. Repeated rows count."""
-    key = ["monitor_id", f"{period_start('ts', seconds)} AS minute_ts"]
+    key = ["monitor_id", f"{period_start('ts', seconds)} AS minute_ts", *keys]
     return aggregate(complete_readings(readings), key, *READING_TOTALS)
 
 

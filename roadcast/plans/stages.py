@@ -65,12 +65,20 @@ def minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals, kept by a stateful window over the readings as a stream."""
+    """The same totals, kept by a stateful window. Readings that miss their window are set aside."""
     replay = Replay(spark, data_dir)
     store = MinuteStore(spark, replay.output)
+    missed = MinuteStore(spark, f"{replay.folder}/missed")
     readings = minutes.complete_readings(replay.archive.stream("speed_readings"))
-    totals = windows.stream_minute_stats(readings, LATE_AFTER_SECONDS)
-    wait_for(replay.run.upsert_into(totals, store, "update"))
+    wait_for(
+        windows.count_or_set_aside(
+            readings.selectExpr("*", "string(NULL) AS reason", "struct(*) AS origin"),
+            LATE_AFTER_SECONDS,
+            store.upsert_on_time,
+            lambda rows: missed.accumulate(minutes.minute_stats(rows, keys=["write_id"])),
+            replay.run,
+        )
+    )
     return store.read().drop("write_id")
 
 

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadcast.defaults import LAGS
 from roadcast.functions.clock import date_of
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster, answers_table
@@ -17,8 +18,9 @@ from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.streaming import forecasts, ingest, monitoring
+from roadcast.streaming.heartbeats import Heartbeats
 from roadcast.streaming.publish import publish_table
-from roadcast.streaming.runner import Heartbeats, Run, wait_for
+from roadcast.streaming.runner import Run, wait_for
 from roadcast.streaming.service import ForecastService
 from roadcast.workspace import new_folder
 
@@ -44,7 +46,8 @@ class Replay:
     def ended_messages(self) -> DataFrame:
         """That stream with a closing heartbeat, for jobs that wait for minutes to close."""
         heartbeats = Heartbeats(self.spark, f"{self.folder}/heartbeats")
-        heartbeats.send()
+        feed = FolderFeed(self.archive.path("monitor_messages"))
+        heartbeats.close(feed.last_arrival(self.spark), window_minutes=LAGS + 1)
         return heartbeats.merge(self.messages())
 
 
@@ -136,7 +139,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     board = monitoring.board_table(spark, replay.output)
     wait_for(monitoring.latest_state(replay.messages(), board, replay.run))
-    return board.read().drop("speed_sum")
+    return board.read().drop("speed_sum", "write_id")
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

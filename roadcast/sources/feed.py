@@ -2,15 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from datetime import datetime, timezone
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadcast import schemas
 from roadcast.defaults import TOPIC
+from roadcast.functions.clock import from_seconds
 from roadcast.sources import files
 
+Arrival = Literal["consumer", "broker"]
+
+_ARRIVALS = {"consumer": "current_timestamp()", "broker": "timestamp"}
+
 
 class Feed(Protocol):
     """Where messages are published and consumed."""
@@ -18,6 +24,9 @@ class Feed(Protocol):
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """The feed as a stream with the `MESSAGES` schema."""
 
+    def last_arrival(self, spark: SparkSession) -> datetime:
+        """A time by which all that the feed holds now has arrived."""
+
     def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
         """A writer that adds a table or a stream of `(payload, ts)` to the feed."""
 
@@ -43,22 +52,39 @@ class FolderFeed:
             "coalesce(arrived_at, current_timestamp()) AS arrived_at",
         )
 
+    def last_arrival(self, spark: SparkSession) -> datetime:
+        messages = spark.read.schema(schemas.MESSAGES).options(**self.options).parquet(self.path)
+        last = "unix_seconds(max(coalesce(arrived_at, current_timestamp())))"
+        return from_seconds(messages.selectExpr(f"coalesce({last}, 0) + 1").first()[0])
+
     def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
         return _appending(messages).format("parquet").option("path", self.path)
 
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """Unkeyed messages in a topic. Spark needs the `spark-sql-kafka-0-10` package."""
+    """Unkeyed messages in a topic. Spark needs the `spark-sql-kafka-0-10` package.
+
+    `options` go to Spark's Kafka source and sink: credentials, offsets, a rate limit. A new
+    checkpoint starts at the topic's beginning unless they say otherwise.
+
+    A message arrives when it is consumed, which puts the backlog of a stop into one minute. With
+    `arrival="broker"` it arrives at its record's time, best the topic's `LogAppendTime`.
+    """
 
     servers: str
     topic: str = TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    arrival: Arrival = "consumer"
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "includeHeaders": True, **self.options}
+        defaults = {"includeHeaders": True, "startingOffsets": "earliest"}
+        options = {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
         reader = spark.readStream.format("kafka").options(subscribe=self.topic, **options)
-        return from_kafka_records(reader.load())
+        return from_kafka_records(reader.load(), self.arrival)
+
+    def last_arrival(self, spark: SparkSession) -> datetime:
+        return datetime.now(timezone.utc)
 
     def writer(self, messages: DataFrame) -> DataFrameWriter | DataStreamWriter:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
@@ -72,14 +98,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("binary(payload) AS value", f"array({header}) AS headers")
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, arrival: Arrival = "consumer") -> DataFrame:
     """Kafka records as messages. Without a `ts` header, the record's own time is the sender's."""
     header = "string(get(filter(headers, header -> header.key = 'ts'), 0).value)"
     return records.selectExpr(
         "shiftleft(bigint(partition), 48) + offset AS message_id",
         "string(value) AS payload",
         f"if({header} IS NULL, timestamp, timestamp_micros(try_cast({header} AS BIGINT))) AS ts",
-        "current_timestamp() AS arrived_at",
+        f"{_ARRIVALS[arrival]} AS arrived_at",
     )
 
 

@@ -1,4 +1,4 @@
-"""Results that are replaced as a whole: reports, compacted tables and the state of stream jobs."""
+"""Results that are replaced as a whole: reports, compacted tables and the pooled model."""
 
 import uuid
 from collections.abc import Iterator
@@ -24,19 +24,16 @@ class Snapshots:
         self.path = path
 
     @contextmanager
-    def replace(self, version: int | None = None) -> Iterator[str]:
+    def replace(self) -> Iterator[str]:
         """Give an empty folder, which becomes current if the block ends without an error."""
-        number = new_write_id() if version is None else version
-        folder = f"{self.path}/{number:020d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{new_write_id():020d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.touch(self.spark, f"{folder}/{_MARKER}")
 
-    def latest(self, before: int | None = None) -> str | None:
-        """The newest complete folder, optionally among the versions lower than `before`."""
-        for name in files.names_descending(self.spark, self.path):
-            version = name.partition("-")[0]
-            in_time = version.isdigit() and (before is None or int(version) < before)
-            if in_time and files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+    def latest(self) -> str | None:
+        """The newest complete folder, if there is one."""
+        for name in files.names_descending(self.spark, self.path, "[0-9]*"):
+            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 return f"{self.path}/{name}"
         return None
 
@@ -48,14 +45,14 @@ class SnapshotTable(Snapshots):
         super().__init__(spark, path)
         self.schema = schema
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
+    def write(self, rows: DataFrame) -> None:
         """Replace the table's content."""
-        with self.replace(version) as folder:
+        with self.replace() as folder:
             rows.write.parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's content, or what it was before a version; empty if there is none."""
-        folder = self.latest(before)
+    def read(self) -> DataFrame:
+        """The table's content; empty if there is none."""
+        folder = self.latest()
         if folder is None:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(folder)

@@ -16,7 +16,7 @@ from roadcast.sources.model_store import ModelRegistry, ModelStore
 from roadcast.sources.tables import Table, UpsertTable
 from roadcast.streaming.runner import Run, unless_empty
 from roadcast.streaming.windows import monitor_windows
-from roadcast.workspace import cached
+from roadcast.workspace import cached, materialize
 
 
 def forecasts_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -31,17 +31,19 @@ def live_forecasts(
     models: ModelStore,
     forecasts: UpsertTable,
     run: Run,
+    lags: int = LAGS,
 ) -> StreamingQuery:
     """As each minute closes, forecast the next for every target whose monitors reported in it.
 
     Stream state holds only speeds, so a newly registered model serves from the next minute on.
+    It holds `lags` minutes of them; a model that looks back further is not served.
     """
 
     def write(series: DataFrame, write_id: int) -> None:
-        scored = _forecast(series, LAGS, registry, models)
+        scored = _forecast(series, lags, lags, registry, models)
         forecasts.upsert(scored.selectExpr("*", f"{write_id}L AS write_id"))
 
-    return run.for_each_batch(_series(messages, LAGS), lambda batch: unless_empty(batch, write))
+    return run.for_each_batch(_series(messages, lags, lags), lambda batch: unless_empty(batch, write))
 
 
 def accuracy_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -60,7 +62,12 @@ def read_accuracy(counts: UpsertTable) -> DataFrame:
 
 
 def live_accuracy(
-    messages: DataFrame, registry: ModelRegistry, models: ModelStore, counts: UpsertTable, run: Run
+    messages: DataFrame,
+    registry: ModelRegistry,
+    models: ModelStore,
+    counts: UpsertTable,
+    run: Run,
+    lags: int = LAGS,
 ) -> StreamingQuery:
     """As each minute closes, score its forecasts and add them to their quarter hour's counts.
 
@@ -69,7 +76,7 @@ def live_accuracy(
 
     def add(series: DataFrame, write_id: int) -> None:
         deltas = aggregate(
-            _forecast(series, LAGS + 1, registry, models),
+            _forecast(series, lags, lags + 1, registry, models),
             ["target_id", f"{period_start('minute_ts', QUARTER_HOUR)} AS window_start"],
             "count(*) AS n_forecasts",
             "count(label) AS n_scored",
@@ -80,7 +87,8 @@ def live_accuracy(
         with cached(deltas):
             counts.accumulate(deltas)
 
-    return run.for_each_batch(_series(messages, LAGS + 1), lambda batch: unless_empty(batch, add))
+    windows = _series(messages, lags, lags + 1)
+    return run.for_each_batch(windows, lambda batch: unless_empty(batch, add))
 
 
 def answer_request_stream(
@@ -98,28 +106,28 @@ def answer_request_stream(
     return run.for_each_batch(requests, answer)
 
 
-def _series(messages: DataFrame, n_minutes: int) -> DataFrame:
+def _series(messages: DataFrame, lags: int, n_minutes: int) -> DataFrame:
     """Series for blocks of one predicted minute: its inputs, and perhaps its own speed."""
     place = minutes_between("window.start", "arrived_at")
     speeds = ", ".join(f"avg(if({place} = {each}, speed, NULL))" for each in range(n_minutes))
     return monitor_windows(messages, n_minutes, f"array({speeds}) AS speeds").selectExpr(
-        "monitor_id", f"{add_minutes('window.start', LAGS)} AS block_start", "speeds"
+        "monitor_id", f"{add_minutes('window.start', lags)} AS block_start", "speeds"
     )
 
 
 def _forecast(
-    series: DataFrame, n_minutes: int, registry: ModelRegistry, models: ModelStore
+    series: DataFrame, lags: int, n_minutes: int, registry: ModelRegistry, models: ModelStore
 ) -> DataFrame:
-    runs = current_runs(registry.read())
-    usable = load_models(runs, models.load(runs))
-    lists = usable.selectExpr("target_id", "run_id", "monitors")
-    last_minute = f"slice(speeds, {LAGS - 1} * width + 1, width)"
+    runs = materialize(current_runs(registry.read()).where(f"n_lags <= {lags:d}"))
+    usable = load_models(runs, models.load(runs), "n_lags")
+    lists = usable.selectExpr("target_id", "run_id", "monitors", "n_lags", "fill_speed")
+    last_minute = f"slice(speeds, {lags - 1} * width + 1, width)"
     panels = features.lagged_speeds(lists, series.drop("write_id"), n_minutes)
     due = panels.where(f"{features.count_missing(last_minute)} < width").selectExpr(
         "*",
         "0 AS place",
         "block_start AS minute_ts",
-        f"{speed_class(f'get(own_speeds, {LAGS})')} AS label",
+        f"{speed_class(f'get(own_speeds, {lags})')} AS label",
     )
-    vectors = features.assemble_features(features.fill_missing_speed(due))
+    vectors = features.model_input(features.assemble_features(due, lags), lags)
     return score_features(vectors, usable, ["target_id"])

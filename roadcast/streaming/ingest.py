@@ -1,33 +1,27 @@
 """Ingest: from raw messages to per-minute totals. The jobs differ in the clock that they trust.
 
-Every message is either counted or set aside with a reason. Both kinds pass through one aggregation,
-so that the feed is read and decoded once and the two outputs cannot disagree.
+Every message is either counted or set aside with a reason. Both happen in the same batch of one
+query, so the two outputs cannot disagree.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadcast import schemas
 from roadcast.defaults import LATE_AFTER_SECONDS
-from roadcast.functions.clock import add_minutes, minute_of
+from roadcast.functions.clock import add_minutes
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators.hash_layout import to_hash_rows
 from roadcast.operators.messages import decode_messages, is_ahead, is_late
-from roadcast.operators.minutes import READING_TOTALS
+from roadcast.operators.minutes import minute_stats
 from roadcast.sources.hash_store import HashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.tables import UpsertTable
 from roadcast.streaming.runner import Run
-from roadcast.streaming.windows import ARRIVAL_SLACK_SECONDS, stamp_time, stream_minute_stats
+from roadcast.streaming.windows import ARRIVAL_SLACK_SECONDS, Sink, count_or_set_aside, stamp_time
 from roadcast.workspace import cached
 
-Sink = Callable[[DataFrame], None]
-
-_GROUP = ("monitor_id", "set_aside")
-
 
 def set_aside_table(spark: SparkSession, path: str) -> UpsertTable:
     """Messages that were not counted. Identical ones without an id share a row with `n_copies`."""
@@ -42,10 +36,19 @@ def land_messages(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
 
 def ingest_arrival_minutes(
-    messages: DataFrame, store: MinuteStore, quarantine: UpsertTable, run: Run
+    messages: DataFrame,
+    store: MinuteStore,
+    quarantine: UpsertTable,
+    run: Run,
+    once_stored: Sink = lambda _: None,
 ) -> StreamingQuery:
-    """Count each message in the minute of its arrival. Nothing is ever late."""
-    return _ingest(_route(messages, "arrived_at"), store.upsert, quarantine.upsert, run)
+    """Count each message in the minute of its arrival, and pass new totals on `once_stored`."""
+
+    def write(totals: DataFrame) -> None:
+        store.upsert_on_time(totals)
+        once_stored(totals)
+
+    return _ingest(_route(messages, "arrived_at"), write, quarantine.upsert, run)
 
 
 def ingest_on_wall_clock(
@@ -89,7 +92,7 @@ def ingest_event_minutes(
         quarantine.upsert(rows.where("reason NOT IN ('late', 'ahead')"))
 
     routed = _route(messages, "coalesce(ts, arrived_at)", untimely)
-    return _ingest(routed, store.upsert, set_aside, run, late_after_seconds)
+    return _ingest(routed, store.upsert_on_time, set_aside, run, late_after_seconds)
 
 
 def ingest_archive(
@@ -101,39 +104,27 @@ def ingest_archive(
     """
 
     def add(batch: DataFrame) -> None:
-        key = [*_GROUP, f"{minute_of('ts')} AS minute_ts", "write_id"]
-        _deliver(aggregate(batch, key, *READING_TOTALS), store.accumulate, quarantine.upsert)
+        with cached(batch):
+            store.accumulate(minute_stats(batch.where("reason IS NULL"), keys=["write_id"]))
+            refused = batch.where("reason IS NOT NULL").select("origin.*", "reason", "write_id")
+            quarantine.upsert(_with_copies(refused))
 
     return run.for_each_batch(_route(messages, "ts", "if(ts IS NULL, 'untimed', NULL)"), add)
 
 
 def _route(messages: DataFrame, time: Sql, objection: Sql = "NULL") -> DataFrame:
-    """Readings at `time`; a bad message, or one with an `objection`, rides along in `set_aside`."""
+    """Readings at `time`. A bad message, or one with an `objection`, has a `reason`."""
     reason = f"if(status = 'ok', {objection}, status) AS reason"
-    message = "struct(message_id, payload, ts, arrived_at, reason)"
-    return (
-        decode_messages(messages)
-        .selectExpr("*", reason)
-        .selectExpr(
-            "monitor_id",
-            "speed",
-            f"if(reason IS NULL, {time}, arrived_at) AS ts",
-            f"if(reason IS NULL, NULL, {message}) AS set_aside",
-        )
-    )
+    origin = "struct(message_id, payload, ts, arrived_at) AS origin"
+    return decode_messages(messages).selectExpr("monitor_id", "speed", f"{time} AS ts", reason, origin)
 
 
 def _ingest(
     routed: DataFrame, write: Sink, set_aside: Sink, run: Run, wait_seconds: int = 0
 ) -> StreamingQuery:
-    totals = stream_minute_stats(routed, wait_seconds + ARRIVAL_SLACK_SECONDS, _GROUP)
-    return run.for_each_batch(
-        totals, lambda batch: _deliver(batch.hint("rebalance"), write, set_aside), "update"
-    )
+    wait = wait_seconds + ARRIVAL_SLACK_SECONDS
+    return count_or_set_aside(routed, wait, write, lambda rows: set_aside(_with_copies(rows)), run)
 
 
-def _deliver(totals: DataFrame, write: Sink, set_aside: Sink) -> None:
-    with cached(totals):
-        write(totals.where("set_aside IS NULL"))
-        rejected = totals.where("set_aside IS NOT NULL")
-        set_aside(rejected.selectExpr("set_aside.*", "vehicle_count AS n_copies", "write_id"))
+def _with_copies(refused: DataFrame) -> DataFrame:
+    return aggregate(refused, refused.columns, "count(*) AS n_copies")

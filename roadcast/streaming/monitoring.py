@@ -1,25 +1,24 @@
 """Live views of the feed: smoothed speeds, alerts, silent monitors, a board and feed health.
 
-Messages are always reduced to a row per monitor and minute before anything is ordered, so a monitor
-that floods the feed costs no more than any other. Jobs that remember one row per monitor keep it in
-a snapshot per batch: a replayed batch starts from the snapshot before its own.
+Messages are always reduced per monitor and minute before they are shuffled, so a monitor that floods
+the feed costs no more than any other. All state lies in Spark's state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.defaults import LAGS
-from roadcast.functions.clock import MINUTE, longer_than, minute_of, period_number
-from roadcast.functions.speed import FREE, speed_verdict
+from roadcast.functions.clock import MINUTE
+from roadcast.functions.speed import speed_verdict
 from roadcast.functions.sql import aggregate
-from roadcast.operators.messages import decode_messages, is_ahead, is_late, valid_readings
-from roadcast.operators.minutes import MINUTE_KEY, MINUTE_TOTALS, READING_TOTALS, average_speed
+from roadcast.operators.messages import is_ahead, is_late
+from roadcast.operators.minutes import MINUTE_KEY, average_speed
 from roadcast.schemas import MINUTE_STATS
-from roadcast.sources.snapshots import SnapshotTable
 from roadcast.sources.tables import UpsertTable
-from roadcast.streaming.runner import Run, unless_empty
+from roadcast.streaming import monitor_state
+from roadcast.streaming.heartbeats import IS_HEARTBEAT
+from roadcast.streaming.runner import Run
 from roadcast.streaming.windows import monitor_windows, window_speeds
-from roadcast.workspace import cached
 
 _VERDICT = f"{speed_verdict('avg_speed')} AS verdict"
 
@@ -56,8 +55,8 @@ def feed_health(messages: DataFrame, health: UpsertTable, run: Run) -> Streaming
     Counting per monitor first makes the number of distinct monitors exact without a growing set.
     """
     counts = {
-        "n_messages": "true",
-        "n_invalid": "status != 'ok'",
+        "n_messages": f"NOT {IS_HEARTBEAT}",
+        "n_invalid": f"status != 'ok' AND NOT {IS_HEARTBEAT}",
         "n_untimed": "ts IS NULL",
         "n_late": is_late(),
         "n_ahead": is_ahead(),
@@ -70,7 +69,7 @@ def feed_health(messages: DataFrame, health: UpsertTable, run: Run) -> Streaming
         ["window"],
         "count(monitor_id) AS n_monitors",
         *(f"sum({name}) AS {name}" for name in counts),
-    )
+    ).where("n_messages > 0")
     return run.upsert_into(minutes.selectExpr("*", "window.start AS minute_ts"), health, "append")
 
 
@@ -88,32 +87,8 @@ def congestion_alerts(messages: DataFrame, alerts: UpsertTable, run: Run) -> Str
 
     A monitor starts as free, and keeps its verdict through silent minutes.
     """
-    last_changes = SnapshotTable(
-        messages.sparkSession,
-        f"{run.checkpoint}/last_changes",
-        "monitor_id STRING, minute_ts TIMESTAMP, verdict STRING",
-    )
-    in_order = "OVER (PARTITION BY monitor_id ORDER BY minute_ts)"
-
-    def record(closed: DataFrame, write_id: int) -> None:
-        timeline = closed.unionByName(last_changes.read(before=write_id), allowMissingColumns=True)
-        changes = (
-            timeline.selectExpr("*", f"lag(verdict, 1, '{FREE}') {in_order} AS before")
-            .where("verdict != before OR write_id IS NULL")
-            .selectExpr(
-                "*",
-                f"lag(minute_ts) {in_order} AS previous_change",
-                f"lead(minute_ts) {in_order} IS NULL AS is_last",
-            )
-        )
-        with cached(changes):
-            alerts.upsert(changes.where("write_id IS NOT NULL"))
-            last_changes.write(changes.where("is_last").select(*MINUTE_KEY, "verdict"), write_id)
-
-    minutes = window_speeds(messages, 1).selectExpr(
-        "monitor_id", "window_start AS minute_ts", "avg_speed", _VERDICT
-    )
-    return run.for_each_batch(minutes, lambda batch: unless_empty(batch, record))
+    changes = monitor_state.verdict_changes(messages).selectExpr("*", _VERDICT)
+    return run.upsert_into(changes, alerts, "append")
 
 
 def silences_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -130,66 +105,18 @@ def silent_monitors(
     The feed's newest arrival is the clock, so the warning does not wait for the monitor to return.
     When it does return, the warning gets its `resumed_at`.
     """
-    sightings = SnapshotTable(
-        messages.sparkSession,
-        f"{run.checkpoint}/sightings",
-        "monitor_id STRING, last_seen TIMESTAMP, warned BOOLEAN",
-    )
+    return run.upsert_into(monitor_state.silences(messages, silent_seconds), silences, "append")
+
 
-    def record(spans: DataFrame, write_id: int) -> None:
-        (now,) = spans.selectExpr("unix_micros(max(last_seen))").first()
-        silent_until = f"coalesce(resumed_at, timestamp_micros({now}))"
-        silent = longer_than("last_seen", silent_until, silent_seconds)
-        in_order = "OVER (PARTITION BY monitor_id ORDER BY last_seen, first_seen)"
-        timeline = (
-            spans.where("monitor_id IS NOT NULL")
-            .unionByName(sightings.read(before=write_id), allowMissingColumns=True)
-            .selectExpr("*", f"lead(coalesce(first_seen, last_seen)) {in_order} AS resumed_at")
-            .selectExpr("* EXCEPT (write_id)", f"{write_id}L AS write_id", f"{silent} AS silent")
-        )
-        news = timeline.where("silent AND (warned IS NOT TRUE OR resumed_at IS NOT NULL)")
-        latest = timeline.where("resumed_at IS NULL").selectExpr(
-            "monitor_id", "last_seen", "silent AS warned"
-        )
-        with cached(timeline):
-            silences.upsert(news)
-            sightings.write(latest, write_id)
-
-    def handle(batch: DataFrame) -> None:
-        # No silence fits inside a period this short, so its first and last arrival say everything.
-        spans = aggregate(
-            batch,
-            ["monitor_id", f"{period_number('arrived_at', silent_seconds)} AS period", "write_id"],
-            "min(arrived_at) AS first_seen",
-            "max(arrived_at) AS last_seen",
-        )
-        unless_empty(spans, record)
-
-    return run.for_each_batch(decode_messages(messages).select("monitor_id", "arrived_at"), handle)
-
-
-def board_table(spark: SparkSession, path: str) -> SnapshotTable:
+def board_table(spark: SparkSession, path: str) -> UpsertTable:
     """The output of `latest_state`: one row per monitor."""
-    return SnapshotTable(spark, path, f"{MINUTE_STATS}, avg_speed DOUBLE, verdict STRING")
+    return UpsertTable(spark, path, f"{MINUTE_STATS}, avg_speed DOUBLE, verdict STRING", ["monitor_id"])
 
 
-def latest_state(messages: DataFrame, board: SnapshotTable, run: Run) -> StreamingQuery:
+def latest_state(messages: DataFrame, board: UpsertTable, run: Run) -> StreamingQuery:
     """Keep each monitor's newest minute by the sender's clock, in whatever order messages come.
 
     A message without a time, or dated after its arrival, counts at its arrival.
     """
-
-    def update(totals: DataFrame, write_id: int) -> None:
-        known = totals.unionByName(board.read(before=write_id), allowMissingColumns=True)
-        recency = "rank() OVER (PARTITION BY monitor_id ORDER BY minute_ts DESC) AS recency"
-        newest = known.selectExpr("*", recency).where("recency = 1")
-        speeds = average_speed(aggregate(newest, MINUTE_KEY, *MINUTE_TOTALS))
-        board.write(speeds.selectExpr("*", _VERDICT), write_id)
-
-    def handle(batch: DataFrame) -> None:
-        unless_empty(aggregate(batch, [*MINUTE_KEY, "write_id"], *READING_TOTALS), update)
-
-    readings = valid_readings(messages).selectExpr(
-        "monitor_id", f"{minute_of('least(ts, arrived_at)')} AS minute_ts", "speed"
-    )
-    return run.for_each_batch(readings, handle)
+    speeds = average_speed(monitor_state.newest_minutes(messages))
+    return run.upsert_into(speeds.selectExpr("*", _VERDICT), board, "update")

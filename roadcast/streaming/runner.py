@@ -1,25 +1,17 @@
 """Starting, pacing and ending stream jobs."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadcast.defaults import TRIGGER
-from roadcast.functions.clock import instant
-from roadcast.sources import files
-from roadcast.sources.feed import stream_parquet
 from roadcast.sources.tables import UpsertTable
 from roadcast.workspace import PARTITIONS_SETTING, cached, is_local, parallelism, settings
 
-END_OF_FEED = datetime(9999, 1, 1, tzinfo=timezone.utc)
-
-_POLL_SECONDS = 10
-_BACKLOG_POLL_SECONDS = 0.2
-# The replay of an interrupted batch, the backlog itself, and the batch that closes its windows.
-_BACKLOG_BATCHES = 3
+_POLL_SECONDS = 5
+_ANY_ORDER = "in any order"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -32,11 +24,13 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Run:
     """How a stream job runs: where it resumes from, and its batch interval.
 
-    With `trigger=None` it takes in what the source holds and then stops.
+    With `trigger=None` it takes in what the source holds and then stops. A job that has its own
+    use for rows behind its watermark sets `any_order`, so that they are no error.
     """
 
     checkpoint: str
     trigger: str | None = TRIGGER
+    any_order: bool = False
 
     def part(self, name: str) -> "Run":
         """The run of one of a job's several queries."""
@@ -45,6 +39,8 @@ class Run:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query whose sink is set."""
         pace = {"availableNow": True} if self.trigger is None else {"processingTime": self.trigger}
+        if self.any_order:
+            writer = writer.queryName(f"{self.checkpoint} {_ANY_ORDER}")
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
     def for_each_batch(
@@ -72,38 +68,15 @@ class Run:
         """Start a query that upserts each batch, in no more files than its size calls for."""
         return self.for_each_batch(stream, lambda rows: table.upsert(rows.hint("rebalance")), mode)
 
-    def wait_for_backlog(self, query: StreamingQuery) -> None:
-        """Block until a query has taken in what its source held when it started.
+    def caught_up(self, start: Callable[["Run"], StreamingQuery]) -> StreamingQuery:
+        """Start a query, and return it once it has taken in all that its source held at the start.
 
-        `processAllAvailable` would wait for the source to run dry, which a busy feed never does.
+        A first run stops at those offsets, however many batches a rate limit makes of them, and
+        however busy the source is. The live run resumes from its checkpoint.
         """
-        while not query.awaitTermination(_BACKLOG_POLL_SECONDS):
-            is_idle = query.status["message"] == "Waiting for data to arrive"
-            if self.trigger and (is_idle or len(query.recentProgress) >= _BACKLOG_BATCHES):
-                return
-
-
-@dataclass(frozen=True)
-class Heartbeats:
-    """Empty messages that move a feed's clock while no monitor is sending.
-
-    A minute closes when something later arrives, so the last minutes of a feed that is quiet or has
-    ended would stay open without them.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def merge(self, messages: DataFrame) -> DataFrame:
-        """The stream of `messages` with these heartbeats in it."""
-        files.make_folder(self.spark, self.folder)
-        beats = stream_parquet(self.spark, self.folder, "arrived_at TIMESTAMP")
-        return messages.unionByName(beats, allowMissingColumns=True)
-
-    def send(self, now: datetime = END_OF_FEED) -> None:
-        """Promise that nothing will arrive before `now`; by default, that the feed has ended."""
-        beat = self.spark.range(1, numPartitions=1).selectExpr(f"{instant(now)} AS arrived_at")
-        files.appending(beat.write).parquet(self.folder)
+        backlog = start(replace(self, trigger=None))
+        wait_for(backlog)
+        return backlog if self.trigger is None else start(self)
 
 
 def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
@@ -117,22 +90,35 @@ def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(batch, write_id)
 
 
-def wait_for(*queries: StreamingQuery, may_skip: Collection[StreamingQuery] = ()) -> None:
+def wait_for(*queries: StreamingQuery, when_idle: Callable[[], None] = lambda: None) -> None:
     """Block until all queries have stopped. If one fails, stop the others and raise its error.
 
-    It is also an error if a source was so far out of order that rows missed their window, except in
-    the queries that `may_skip` such rows.
+    It is also an error, within seconds, if a source was so far out of order that rows missed their
+    window. `when_idle` is called now and then while none of the queries finds anything to read.
     """
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
+        running = True
+        while running:
+            running = not all([query.awaitTermination(_POLL_SECONDS) for query in queries])
+            if any(map(_has_dropped_rows, queries)):
+                raise RuntimeError("rows came after their window had closed: the feed is out of order")
+            if running and all(map(_is_idle, queries)):
+                when_idle()
     finally:
         for query in queries:
             query.stop()
-    checked = [query for query in queries if query not in may_skip]
-    batches = (batch for query in checked for batch in query.recentProgress)
-    if any(each.numRowsDroppedByWatermark for batch in batches for each in batch.stateOperators):
-        raise RuntimeError("messages came after their minute had closed: the feed is out of order")
+
+
+def _has_dropped_rows(query: StreamingQuery) -> bool:
+    if (query.name or "").endswith(_ANY_ORDER):
+        return False
+    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+    return any(each.numRowsDroppedByWatermark for each in operators)
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
 
 
 def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str | int | bool]:

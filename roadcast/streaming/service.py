@@ -1,12 +1,14 @@
 """The always-on service: ingest, periodic retraining and answering, side by side on one store."""
 
 from contextlib import ExitStack
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadcast.defaults import HOURS
-from roadcast.functions.clock import MINUTE, add_minutes, from_seconds, instant
+from roadcast.defaults import HOURS, MIN_ACCURACY
+from roadcast.functions.clock import MINUTE, add_minutes, from_seconds, instant, period_start
 from roadcast.functions.sql import aggregate
 from roadcast.jobs.forecasting import Forecaster, answers_table
 from roadcast.jobs.training import save_and_register
@@ -17,6 +19,7 @@ from roadcast.sources import files
 from roadcast.sources.feed import stream_parquet
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
+from roadcast.sources.tables import Table
 from roadcast.streaming.forecasts import answer_request_stream
 from roadcast.streaming.ingest import ingest_arrival_minutes, set_aside_table
 from roadcast.streaming.runner import Run, wait_for
@@ -28,9 +31,10 @@ RETRAIN_EVERY_MINUTES = 15
 class ForecastService:
     """Three queries that share nothing but the tables under `root`.
 
-    Ingest fills the minute store. Retraining follows that store, and registers new models whenever
-    the feed passes a multiple of `retrain_minutes`. Answering reads the registry anew for each
-    batch, so it switches to a new model without a stop. Training never holds up the other two.
+    Ingest fills the minute store, and notes each period of `retrain_minutes` that it enters in a
+    table of one row per period. Retraining follows that table, not the store, and registers new
+    models as each period ends. Answering reads the registry anew for each batch, so it switches to a
+    new model without a stop. Training never holds up the other two.
     """
 
     def __init__(
@@ -40,12 +44,17 @@ class ForecastService:
         neighbours: DataFrame,
         retrain_minutes: int = RETRAIN_EVERY_MINUTES,
         hours: int = HOURS,
+        min_accuracy: float = MIN_ACCURACY,
     ):
         self.spark = spark
         self.lists = trainable_lists(neighbours)
         self.retrain_seconds = retrain_minutes * MINUTE
         self.hours = hours
+        self.min_accuracy = min_accuracy
         self.store = MinuteStore(spark, f"{root}/minutes")
+        self.periods = Table(
+            spark, f"{root}/periods", "minute_ts TIMESTAMP", ["minute_ts"], dated_by="minute_ts"
+        )
         self.quarantine = set_aside_table(spark, f"{root}/quarantine")
         self.registry = ModelRegistry(spark, f"{root}/registry")
         self.models = ModelTable(spark, f"{root}/models")
@@ -58,14 +67,10 @@ class ForecastService:
         """
         forecaster = Forecaster(self.store, self.registry, self.models)
         with ExitStack() as on_failure:
-            ingest = ingest_arrival_minutes(
-                messages, self.store, self.quarantine, run.part("ingest")
-            )
+            ingest = run.part("ingest").caught_up(partial(self._start_ingest, messages))
             on_failure.callback(ingest.stop)
-            run.wait_for_backlog(ingest)
-            retraining = run.part("retrain").for_each_batch(self._due_minutes(), self._retrain)
+            retraining = run.part("retrain").caught_up(self._start_retraining)
             on_failure.callback(retraining.stop)
-            run.wait_for_backlog(retraining)
             answering = answer_request_stream(
                 requests, forecaster, self.answers, run.part("answer")
             )
@@ -74,17 +79,27 @@ class ForecastService:
 
     def serve(self, messages: DataFrame, requests: DataFrame, run: Run) -> None:
         """Start the queries and block until they stop."""
-        ingest, retraining, answering = self.start(messages, requests, run)
-        # Corrections to old minutes are no reason to retrain.
-        wait_for(ingest, retraining, answering, may_skip=[retraining])
+        wait_for(*self.start(messages, requests, run))
+
+    def _start_ingest(self, messages: DataFrame, run: Run) -> StreamingQuery:
+        # Periods are offset by a minute, so that each one ends with an `as_of` minute.
+        first_minute = add_minutes(period_start(add_minutes("minute_ts", -1), self.retrain_seconds), 1)
+
+        def note_periods(totals: DataFrame) -> None:
+            self.periods.insert_missing(totals.selectExpr(f"{first_minute} AS minute_ts").distinct())
+
+        return ingest_arrival_minutes(messages, self.store, self.quarantine, run, note_periods)
+
+    def _start_retraining(self, run: Run) -> StreamingQuery:
+        # A straggler that opens a period after a later one is no reason to retrain.
+        return replace(run, any_order=True).for_each_batch(self._due_minutes(), self._retrain)
 
     def _due_minutes(self) -> DataFrame:
         """A stream of the periodic `as_of` minutes, each as soon as a later minute is stored."""
-        files.make_folder(self.spark, self.store.path)
+        files.make_folder(self.spark, self.periods.path)
         written = stream_parquet(
-            self.spark, self.store.path, "minute_ts TIMESTAMP", {"recursiveFileLookup": "true"}
+            self.spark, self.periods.path, self.periods.schema, {"recursiveFileLookup": "true"}
         )
-        # Windows are offset by a minute, so that each one ends with an `as_of` minute.
         length = f"'{self.retrain_seconds} seconds'"
         periods = aggregate(
             written.withWatermark("minute_ts", "0 seconds"),
@@ -107,5 +122,7 @@ class ForecastService:
             .where(f"as_of BETWEEN {instant(first)} AND {instant(last)}")
         )
         results = train_and_test(samples, ["target_id", "as_of"]).join(self.lists, "target_id")
-        timed = results.selectExpr("*", f"{add_minutes('as_of', 1)} AS trained_at")
-        save_and_register(materialize(timed), self.models, self.registry)
+        timed = materialize(results).selectExpr(
+            "*", f"{add_minutes('as_of', 1)} AS trained_at", f"{self.hours:d} AS n_hours"
+        )
+        save_and_register(timed, self.models, self.registry, self.min_accuracy)

@@ -1,12 +1,19 @@
 """Stateful per-monitor windows over a stream of messages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators.messages import decode_messages
 from roadcast.operators.minutes import READING_TOTALS
+from roadcast.streaming.runner import Run
+from roadcast.workspace import cached
+
+Sink = Callable[[DataFrame], None]
 
 # How long a minute stays open after its end, for feeds that are only roughly in arrival order.
 ARRIVAL_SLACK_SECONDS = 10
@@ -22,15 +29,60 @@ def stamp_time(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_minute_stats(
-    readings: DataFrame, wait_seconds: int, keys: Sequence[str] = ("monitor_id",)
-) -> DataFrame:
-    """Running totals per key and minute of `ts`. A minute closes `wait_seconds` after its end."""
+def stream_minute_stats(readings: DataFrame, wait_seconds: int) -> DataFrame:
+    """Running totals per monitor and minute of `ts`. A minute closes `wait_seconds` after its end."""
     timed = readings.withWatermark("ts", f"{wait_seconds} seconds")
-    totals = aggregate(timed, [*keys, "window(ts, '1 minute')"], *READING_TOTALS)
+    totals = aggregate(timed, ["monitor_id", "window(ts, '1 minute')"], *READING_TOTALS)
     return totals.selectExpr("* EXCEPT (window)", "window.start AS minute_ts")
 
 
+def count_or_set_aside(
+    readings: DataFrame, wait_seconds: int, write: Sink, set_aside: Sink, run: Run
+) -> StreamingQuery:
+    """Keep `stream_minute_stats` of the readings without a `reason`, and lose none of the others.
+
+    Each batch's new totals go to `write`. Uncounted readings go to `set_aside`, as the fields of
+    their `origin` with their `reason`. That is `out_of_order` if their minute had closed, which shows
+    in its having no new total. Readings pass the window by, so its state holds nothing but totals.
+    """
+    totals = stream_minute_stats(readings.where("reason IS NULL"), wait_seconds)
+    passing = readings.selectExpr("unix_micros(ts) AS micros", "reason", "origin")
+
+    def deliver(batch: DataFrame) -> None:
+        with cached(batch):
+            first_open, earliest, n_refused = batch.selectExpr(
+                f"coalesce(unix_micros(min(minute_ts)), {2**63 - 1}L)",
+                "min(micros)",
+                "count(reason)",
+            ).first()
+            counted = batch.where("origin IS NULL").select(*totals.columns, "write_id")
+            write(counted.hint("rebalance"))
+            if n_refused or (earliest is not None and earliest < first_open):
+                uncounted = batch.where(f"reason IS NOT NULL OR micros < {first_open}L")
+                reason = "coalesce(reason, 'out_of_order') AS reason"
+                set_aside(uncounted.selectExpr("origin.*", reason, "write_id"))
+
+    both = totals.unionByName(passing, allowMissingColumns=True)
+    return replace(run, any_order=True).for_each_batch(both, deliver, "update")
+
+
+def reduce_in_tasks(rows: DataFrame, keys: Sequence[str], **functions: str) -> DataFrame:
+    """Merge rows of equal keys by `sum`, `min` or `max` of each named column, before any shuffle.
+
+    Spark does this by itself for an aggregate, but not in front of custom state. Without it, all
+    messages of a monitor that floods the feed would go to one task.
+    """
+    chosen = rows.select(*keys, *functions)
+    names, measures = chosen.columns, list(functions.items())
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(list(keys), use_threads=False)
+            yield from groups.aggregate(measures).rename_columns(names).to_batches()
+
+    return chosen.mapInArrow(reduce, chosen.schema.toNullable())
+
+
 def monitor_windows(messages: DataFrame, n_minutes: int, *measures: Sql) -> DataFrame:
     """Aggregate decoded messages per monitor and `window` of arrival, one starting every minute.
 

@@ -2,33 +2,37 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
-from roadcast import schemas
+from roadcast import commands, schemas
 from roadcast.__main__ import main
+from roadcast.plans import registry_sql, stages_sql, storage_sql, streams_sql
+from roadcast.sources.feed import KafkaFeed
 from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
+from roadcast.sources.model_store import ModelRegistry
+from roadcast.streaming import forecasts
 from tests.support import assert_same, at, frame, neighbours_of, rows
 
 START = "2025-03-12 23:30"
 
 
 @pytest.fixture
-def roadcast(spark, tmp_path):
-    """Runs a command line, in which `@` stands for the test's folder."""
+def roadcast(spark, tmp_path, data_dir):
+    """Runs a command line, in which `@` stands for the test's folder and `~` for an archived table."""
     readings = [("0005", 15, at(START, n)) for n in range(60)]
     frame(spark, schemas.READINGS, readings).write.parquet(f"{tmp_path}/readings")
     lists = {"0005": ["0005", "0002"], "0002": ["0002"]}
     neighbours_of(spark, lists).write.parquet(f"{tmp_path}/neighbours")
 
     def run(line: str, *more: str) -> None:
+        line = re.sub(r"~(\w+)", rf"{data_dir}/\1.parquet", line)
         main([*line.replace("@", f"{tmp_path}/").split(), *more])
 
     return run
 
 
-def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
+def test_from_readings_to_forecasts(spark, roadcast, tmp_path, caplog):
     roadcast("publish --readings @readings --feed @feed")
     roadcast(
         "ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @checkpoint"
@@ -38,9 +42,10 @@ def test_from_readings_to_forecasts(spark, roadcast, tmp_path):
     common = "--store @hashes --neighbours @neighbours --model-root @models"
     roadcast(f"train {common} --report @report --as-of 2025-03-13T00:20")
     forecast = f"forecast {common} --bad-times @bad --output @out"
-    roadcast(f"{forecast} --targets 0005 --times", "2025-03-13 00:21")
-    forecasts = spark.read.parquet(f"{tmp_path}/out").drop("model_path")
-    assert rows(forecasts) == [("0005", at("2025-03-13 00:21"), 1, "congested")]
+    roadcast(f"{forecast} --targets 0005 nowhere --times", "2025-03-13 00:21")
+    verdicts = spark.read.parquet(f"{tmp_path}/out").drop("model_path")
+    assert rows(verdicts) == [("0005", at("2025-03-13 00:21"), 1, "congested")]
+    assert "unknown target 'nowhere'" in caplog.text
 
 
 def test_from_a_backfill_to_answers(spark, roadcast, tmp_path):
@@ -55,7 +60,9 @@ def test_from_a_backfill_to_answers(spark, roadcast, tmp_path):
     request = (1, "0005", "2025-03-13 00:21", at("2025-03-13 00:20"))
     frame(spark, schemas.FORECAST_REQUESTS, [request]).write.parquet(f"{tmp_path}/requests")
     common = "--store @minutes --registry @registry --model-root table:@models"
-    roadcast(f"retrain {common} --as-of 2025-03-13T00:20")
+    roadcast(f"retrain {common} --as-of 2025-03-13T00:20 --min-accuracy 1")
+    assert ModelRegistry(spark, f"{tmp_path}/registry").read().isEmpty()
+    roadcast(f"retrain {common} --as-of 2025-03-13T00:20 --min-accuracy 0.9")
     roadcast(f"answer {common} --requests @requests --answers @answers")
     assert rows(spark.read.parquet(f"{tmp_path}/answers").select("verdict")) == [("congested",)]
 
@@ -83,33 +90,99 @@ def test_messages_set_aside_as_late_can_be_added_afterwards(spark, roadcast, tmp
     assert_same(store.read().drop("write_id"), [("0005", at(START, n), 30, 2) for n in range(60)])
 
 
-@pytest.mark.parametrize(
-    ("line", "written"),
-    [
-        ("decode --messages ~monitor_messages --readings @out --quarantine @bad", "out"),
-        ("compact --store ~minute_writes --into @out", "out"),
-        ("import-hashes --dump ~hash_rows --store @out --quarantine @bad", "out"),
-        ("migrate --dump ~hash_rows --store @out --quarantine @bad", "out"),
-        (
-            "watch --view board --feed ~monitor_messages --table @out --checkpoint @c --catch-up",
-            "out",
-        ),
-        (
-            "forecast-live --feed ~monitor_messages --registry ~model_runs --tables @out"
-            " --model-root table:~saved_models --checkpoint @c --catch-up",
-            "out/accuracy",
-        ),
-        (
-            "serve --feed ~monitor_messages --requests ~forecast_requests --neighbours ~neighbours"
-            " --root @out --checkpoint @c --catch-up",
-            "out/registry",
-        ),
-    ],
-    ids=lambda text: text.split()[0],
-)
-def test_command_writes_its_table(roadcast, data_dir, tmp_path, line, written):
-    roadcast(re.sub(r"~(\w+)", rf"{data_dir}/\1.parquet", line))
-    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / written).rglob("*.parquet"))
+def test_a_correction_survives_an_ingest_that_still_holds_its_minute_open(spark, roadcast, tmp_path):
+    def arrive(*messages: tuple) -> None:
+        # Made-up messages, each a speed with the seconds at which it was sent and arrived.
+        values = [
+            (speed, f'{{"monitor_id":"1","speed":{speed}}}', at(START, 0, sent), at(START, 0, arrived))
+            for speed, sent, arrived in messages
+        ]
+        frame(spark, schemas.MESSAGES, values).write.mode("append").parquet(f"{tmp_path}/feed")
+        roadcast("ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @c --catch-up")
+        for _ in range(2):
+            roadcast("apply-late --store @minutes --messages @aside/off_time --ledger @ledger")
+
+    arrive((1, 50, 55), (10, 0, 121))
+    arrive((100, 59, 125))
+    stored = MinuteStore(spark, f"{tmp_path}/minutes").read().drop("write_id")
+    assert rows(stored) == [("1", at(START), 111, 3)]
+
+
+WATCH = "watch --feed ~monitor_messages --table @out --checkpoint @c --end-of-feed --view"
+TABLES = {
+    "decode --messages ~monitor_messages --readings @out --quarantine @bad": (
+        stages_sql.PROJECT_READINGS
+    ),
+    "compact --store ~minute_writes --into @out": (
+        f"SELECT * EXCLUDE (stat_date) FROM ({storage_sql.COMPACT_MINUTE_STORE})"
+    ),
+    "import-hashes --dump ~hash_rows --store @out --quarantine @bad": stages_sql.FROM_HASH_ROWS,
+    "migrate --dump ~hash_rows --store @out --quarantine @bad": stages_sql.FROM_HASH_ROWS,
+    "rezone-hashes --dump ~hash_rows --into @out --quarantine @bad"
+    " --from-zone Asia/Shanghai --from-label end": (
+        f"SELECT * EXCLUDE (old_key, old_field) FROM ({storage_sql.REZONE_HASH_STORE})"
+    ),
+    "migrate-models --registry ~model_runs --dump ~hash_rows --neighbours ~neighbours"
+    " --model-root table:~saved_models --into @new --output @out": (
+        f"SELECT * EXCLUDE (weights) FROM ({registry_sql.MIGRATED_MODELS})"
+    ),
+    f"{WATCH} board": streams_sql.STREAM_LATEST_STATE,
+    f"{WATCH} health": streams_sql.STREAM_FEED_HEALTH,
+    f"{WATCH} alerts": streams_sql.STREAM_CONGESTION_ALERTS,
+    f"{WATCH} silences": streams_sql.STREAM_SILENT_MONITORS,
+}
+
+
+@pytest.mark.parametrize("line", TABLES, ids=lambda line: line.removeprefix(WATCH).split()[0])
+def test_command_writes_what_sql_states(spark, roadcast, duck, tmp_path, line):
+    roadcast(line)
+    expected = duck.sql(TABLES[line])
+    written = spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True)
+    assert_same(written.select(*expected.columns), expected)
+
+
+def test_live_forecasts_reach_the_end_of_a_feed(spark, roadcast, duck, tmp_path):
+    roadcast(
+        "forecast-live --feed ~monitor_messages --registry ~model_runs --tables @out"
+        " --model-root table:~saved_models --checkpoint @c --end-of-feed"
+    )
+    predictions = forecasts.forecasts_table(spark, f"{tmp_path}/out/forecasts").read()
+    assert_same(predictions.drop("write_id"), duck.sql(streams_sql.STREAM_FORECASTS))
+    accuracy = forecasts.read_accuracy(forecasts.accuracy_table(spark, f"{tmp_path}/out/accuracy"))
+    assert_same(accuracy, duck.sql(streams_sql.STREAM_FORECAST_ACCURACY))
+
+
+def test_the_service_registers_only_what_passes_its_gate(spark, roadcast, tmp_path):
+    roadcast(
+        "serve --feed ~monitor_messages --requests ~forecast_requests --neighbours ~neighbours"
+        " --root @out --checkpoint @c --min-accuracy 0.6 --catch-up"
+    )
+    runs = ModelRegistry(spark, f"{tmp_path}/out/registry").read()
+    assert runs.selectExpr("min(accuracy)").first()[0] > 0.6
+
+
+def test_tuning_reports_unknown_targets_and_serves_the_others(spark, roadcast, tmp_path):
+    roadcast("backfill --store @minutes --readings @readings")
+    roadcast(
+        "tune --store @minutes --neighbours @neighbours --model-root @models --registry @registry"
+        " --minute 2025-03-13T00:30 --targets 0005 0002 nowhere --output @out"
+    )
+    served = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(served.select("target_id", "is_known", "published", "features", "verdict")) == [
+        ("0002", True, False, None, None),
+        ("0005", True, True, [15, 60], "congested"),
+        ("nowhere", False, False, None, None),
+    ]
+
+
+def test_feed_options_reach_the_feed(roadcast, monkeypatch):
+    feeds = []
+    monkeypatch.setattr(commands, "publish_table", lambda _, feed: feeds.append(feed))
+    roadcast(
+        "publish --readings @readings --feed kafka://broker:9092"
+        " --feed-options kafka.client.id=a=b arrival=broker"
+    )
+    assert feeds == [KafkaFeed("broker:9092", "traffic", {"kafka.client.id": "a=b"}, "broker")]
 
 
 def test_a_query_runs_by_name(roadcast, data_dir, capsys):

@@ -95,3 +95,5 @@ def test_sender_time_survives_the_trip_through_kafka_records(spark):
         from_kafka_records(consumed).drop("arrived_at"),
         [(2 * 2**48 + 5, *message) for message in [*sent, ("foreign", broker_time)]],
     )
+    arrivals = from_kafka_records(consumed, arrival="broker").select("arrived_at")
+    assert_same(arrivals, [(broker_time,)] * 3)

@@ -74,6 +74,25 @@ def test_service_starts_although_the_feed_never_runs_dry(spark, tmp_path):
     assert running == [True] * 3
 
 
+def test_service_takes_in_a_whole_rate_limited_backlog_before_it_answers(spark, tmp_path):
+    feed = FolderFeed(f"{tmp_path}/feed", {"maxFilesPerTrigger": "1"})
+    for minute in range(6):
+        # A made-up message.
+        message = (minute, '{"monitor_id":"1","speed":"5"}', None, at(START, minute + 1))
+        frame(spark, schemas.MESSAGES, [message]).coalesce(1).write.mode("append").parquet(feed.path)
+    (tmp_path / "requests").mkdir()
+    service = ForecastService(spark, f"{tmp_path}/root", neighbours_of(spark, {"1": ["1"]}))
+    queries = service.start(
+        feed.read_messages(spark),
+        stream_parquet(spark, f"{tmp_path}/requests", schemas.FORECAST_REQUESTS),
+        Run(f"{tmp_path}/checkpoint", trigger="1 hour"),
+    )
+    for query in queries:
+        query.stop()
+    assert service.store.read().count() == 6
+    assert_same(service.periods.log(), [(at(START, 1),)])
+
+
 def test_service_on_the_archive_answers_everyone_without_looking_ahead(spark, data_dir, duck):
     answers = records(streams.continuous_retrain_and_serve(spark, data_dir))
     asked = duck.sql("SELECT DISTINCT request_id FROM forecast_requests")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.mllib.classification import LogisticRegressionModel
 from pyspark.mllib.linalg import Vectors
 
@@ -93,11 +94,11 @@ def test_readers_see_only_complete_snapshots(spark, tmp_path):
     table = SnapshotTable(spark, f"{tmp_path}/table", "n INT")
     assert rows(table.read()) == []
     for version in (9, 10):
-        table.write(frame(spark, table.schema, [(version,)]), version)
-    with pytest.raises(Stopped), table.replace(11) as folder:
+        table.write(frame(spark, table.schema, [(version,)]))
+    with pytest.raises(Stopped), table.replace() as folder:
         frame(spark, table.schema, [(11,)]).write.parquet(folder)
         raise Stopped
-    assert (rows(table.read()), rows(table.read(before=10))) == ([(10,)], [(9,)])
+    assert rows(table.read()) == [(10,)]
 
 
 @pytest.mark.parametrize("kind", ["table", "redis"])
@@ -142,6 +143,42 @@ def test_saved_models_load_exactly_and_never_change(spark, tmp_path, kind):
     assert [path.name for path in tmp_path.iterdir()] == ["model root"]
 
 
+@pytest.mark.parametrize("kind", [ModelTable, ModelFolders])
+def test_models_lie_on_any_file_system_that_spark_is_configured_for(spark, tmp_path, kind):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set(f"fs.viewfs.mounttable.{kind.__name__}.link./mounted", tmp_path.as_uri())
+    store = kind(spark, f"viewfs://{kind.__name__}/mounted/models")
+    schema = f"target_id STRING, trained_at TIMESTAMP, weights {schemas.WEIGHTS}"
+    runs = [(target, NOON, [[float(n)]]) for n, target in enumerate(["a b+", "_a", ".a", "*"])]
+    models = with_model_path(frame(spark, schema, runs), store.root)
+    store.save(models)
+    assert_same(store.load(models), models.select("model_path", "weights"))
+
+
+@pytest.mark.parametrize("kind", [ModelTable, ModelFolders])
+def test_an_unusable_model_root_is_an_error(spark, tmp_path, kind):
+    models = frame(spark, schemas.SAVED_MODELS, [(f"{tmp_path}/file/a", [[1.0]])])
+    (tmp_path / "file").touch()
+    with pytest.raises(Py4JJavaError, match="No FileSystem"):
+        kind(spark, "unknown://host/models").load(models)
+    with pytest.raises(FileNotFoundError):
+        kind(spark, f"{tmp_path}/mistyped").load(models)
+    with pytest.raises((OSError, Py4JJavaError)):
+        kind(spark, f"{tmp_path}/file").save(models)
+
+
+def test_a_broken_or_unreachable_model_fails_only_itself(spark, tmp_path, caplog):
+    # Made-up damage.
+    contents = {"good/weights.json": "[[1.0]]", "cut/weights.json": "[[1.", "junk/data/part-0": "?"}
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    paths = [f"{tmp_path}/{name}" for name in ("good", "cut", "junk", "gone")] + ["unknown://host/a"]
+    loaded = ModelFolders(spark, str(tmp_path)).load(frame(spark, "model_path STRING", zip(paths)))
+    assert rows(loaded.where("weights IS NOT NULL")) == [(paths[0], [[1.0]])]
+    assert "unknown://host" in caplog.text
+
+
 def test_a_model_saved_by_spark_mllib_gives_the_same_predictions(spark, tmp_path):
     draw = np.random.default_rng(6)
     model = LogisticRegressionModel(Vectors.dense(draw.normal(size=6 * 15)), 0.0, 15, 7)

@@ -1,6 +1,9 @@
 """Stream jobs give the same result in many batches, with a crash and restarts, as in one."""
 
+import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -19,8 +22,9 @@ from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.tables import new_write_id
 from roadcast.streaming import forecasts, ingest, monitoring
+from roadcast.streaming.heartbeats import Heartbeats, follow_feed
 from roadcast.streaming.publish import publish_stream
-from roadcast.streaming.runner import Heartbeats, Run, wait_for
+from roadcast.streaming.runner import Run, wait_for
 from tests.support import Stopped, assert_same, at, frame, rows
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": "1"}
@@ -166,9 +170,6 @@ def test_silent_monitors(spark, duck, messages, output, run, crash_and_resume):
     silences = monitoring.silences_table(spark, output)
     crash_and_resume(lambda: monitoring.silent_monitors(messages, silences, run))
     assert_matches(silences.read(), duck.sql(streams_sql.STREAM_SILENT_MONITORS))
-    resumed = silences.read().where("resumed_at IS NOT NULL")
-    warned_while_silent = silences.log().where("resumed_at IS NULL")
-    assert not resumed.join(warned_while_silent, silences.key, "left_semi").isEmpty()
 
 
 def test_latest_state(spark, duck, messages, output, run, crash_and_resume):
@@ -181,7 +182,7 @@ def test_latest_state(spark, duck, messages, output, run, crash_and_resume):
 def crash_resume_and_end(crash_and_resume, heartbeats):
     def go(start):
         crash_and_resume(start)
-        heartbeats.send()
+        heartbeats.send(at("2100-01-01"))
         wait_for(start())
 
     return go
@@ -224,11 +225,74 @@ def test_retries_in_later_batches_are_answered_once(
     assert_matches(answers.read(), duck.sql(streams_sql.STREAM_ANSWER_REQUESTS))
 
 
-def test_a_feed_out_of_arrival_order_is_an_error(spark, tmp_path, output, quarantine, run):
-    feed, store = FolderFeed(f"{tmp_path}/feed", ONE_FILE_AT_A_TIME), MinuteStore(spark, output)
-    for number, minute in enumerate([30, 31, 0]):
-        # A made-up message.
-        message = (number, '{"monitor_id":"1","speed":"5"}', None, at("2025-03-12", minute))
-        frame(spark, schemas.MESSAGES, [message]).write.mode("append").parquet(feed.path)
+def send(spark, feed: FolderFeed, *readings: tuple) -> None:
+    """Add a file of made-up messages, each `(monitor, speed, seconds after midnight)`."""
+    messages = [
+        (None, json.dumps({"monitor_id": id_, "speed": speed}), None, at("2025-03-12", 0, seconds))
+        for id_, speed, seconds in readings
+    ]
+    frame(spark, schemas.MESSAGES, messages).coalesce(1).write.mode("append").parquet(feed.path)
+
+
+@pytest.fixture
+def feed(tmp_path):
+    return FolderFeed(f"{tmp_path}/feed", ONE_FILE_AT_A_TIME)
+
+
+def test_ingest_sets_aside_what_comes_after_its_minute_and_keeps_only_totals_in_state(
+    spark, feed, output, quarantine, run
+):
+    send(spark, feed, ("1", 5, 1800), *[("1", f"bad {n}", 1800) for n in range(50)])
+    send(spark, feed, ("1", 6, 1860))
+    send(spark, feed, ("1", 7, 0))
+    send(spark, feed, ("2", 8, 1), ("2", 9, 1801))
+    store = MinuteStore(spark, output)
+    query = ingest.ingest_arrival_minutes(feed.read_messages(spark), store, quarantine, run)
+    wait_for(query)
+    assert rows(store.read().select("speed_sum")) == [(5,), (6,), (9,)]
+    reasons = quarantine.read().groupBy("reason").count()
+    assert rows(reasons) == [("bad_speed", 50), ("out_of_order", 2)]
+    assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) <= 3
+
+
+def test_a_live_view_stops_as_soon_as_its_feed_is_out_of_order(spark, feed, tmp_path, output):
+    for seconds in (1800, 1860, 0):
+        send(spark, feed, ("1", 5, seconds))
+    live = Run(f"{tmp_path}/checkpoint", trigger="200 milliseconds")
+    alerts = monitoring.alerts_table(spark, output)
     with pytest.raises(RuntimeError, match="out of order"):
-        wait_for(ingest.ingest_arrival_minutes(feed.read_messages(spark), store, quarantine, run))
+        wait_for(monitoring.congestion_alerts(feed.read_messages(spark), alerts, live))
+
+
+def test_the_clock_closes_the_last_minute_of_a_quiet_feed(spark, feed, tmp_path, output):
+    send(spark, feed, ("1", 5, 30))
+    live = Run(f"{tmp_path}/checkpoint", trigger="200 milliseconds")
+    health, queries = monitoring.feed_health_table(spark, output), []
+
+    def start(messages):
+        queries.append(monitoring.feed_health(messages, health, live))
+        return queries
+
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(follow_feed, spark, feed, start, live)
+        deadline = time.monotonic() + 90
+        while health.read().isEmpty() and not following.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        queries[0].stop()
+        following.result()
+    assert rows(health.read().drop("write_id")) == [(at("2025-03-12"), 1, 0, 1, 1, 0, 0)]
+
+
+def test_a_warning_is_exact_to_the_microsecond_and_comes_before_the_monitor_returns(spark, feed, output, run):
+    send(spark, feed, ("early", 5, 0.0004), ("just in time", 5, 0.000401), ("tied", 5, 0))
+    send(spark, feed, ("other", 5, 100))
+    send(spark, feed, ("other", 5, 100))
+    send(spark, feed, ("tied", 5, 100), ("other", "bad", 180.000401))
+    silences = monitoring.silences_table(spark, output)
+    wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
+    warning = ("early", at("2025-03-12", 0, 0.0004))
+    assert rows(silences.read().drop("write_id")) == [(*warning, None)]
+
+    send(spark, feed, ("early", 5, 200), ("just in time", 5, 180.000401))
+    wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
+    assert rows(silences.read().drop("write_id")) == [(*warning, at("2025-03-12", 0, 200))]
