@@ -12,14 +12,18 @@ from roadcast.defaults import SEED
 from roadcast.functions.clock import MINUTE, period_number
 from roadcast.functions.speed import is_congested, mean_speed
 from roadcast.functions.sql import aggregate, compute_once
+from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize, parallelism
 
 MIN_SIMILARITY = 0.6
 MISS_CHANCE = 0.002
-HASHES_PER_BAND = 6
+# Unrelated monitors share a rush hour, and so up to a quarter of their jams. Bands this long let
+# about one in ten thousand of all pairs through.
+HASHES_PER_BAND = 9
+FOLLOWERS_PER_PART = 200
 
 _WORD_BITS = 64
-_MINUTES_PER_CHUNK = 4096
+_MINUTES_PER_CHUNK = 256
 
 
 def discover_neighbours(
@@ -88,16 +92,30 @@ def _jam_patterns(stats: DataFrame) -> DataFrame:
 
 
 def _candidates(patterns: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of patterns that agree in a band and whose sizes allow the similarity."""
+    """Pairs of patterns that agree in a band and whose sizes allow the similarity.
+
+    A crowded band's followers are dealt into parts, and its leaders go to each of them.
+    """
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_similarity**HASHES_PER_BAND)))
     band_keys = F.arrow_udf(lambda words, bits: _band_keys(words, bits, n_bands), "ARRAY<BIGINT>")
-    spread = patterns.repartition(parallelism(patterns.sparkSession), "pattern")
+    n_tasks = parallelism(patterns.sparkSession)
+    spread = patterns.repartition(n_tasks, "pattern")
     signed = spread.withColumn("bands", band_keys("words.word", "words.bits")).drop("words")
     banded = materialize(signed).selectExpr("*", "explode(bands) AS band")
-    followers, leaders = _by_role(banded, "band", "pattern", "n_minutes")
+    n_parts = f"int(ceil(count_if(NOT is_leader) / {FOLLOWERS_PER_PART})) AS n_parts"
+    crowded = aggregate(banded, ["band"], n_parts).where("n_parts > 1")
+    parts = """CASE WHEN n_parts IS NULL THEN array(0)
+                    WHEN is_leader THEN sequence(0, n_parts - 1)
+                    ELSE array(pmod(hash(pattern), n_parts)) END"""
+    dealt = (
+        look_up(banded, crowded, "band", "left")
+        .selectExpr("*", f"explode({parts}) AS part")
+        .selectExpr("*", "xxhash64(band, part) AS bucket")
+    )
+    followers, leaders = _by_role(dealt.repartition(n_tasks, "bucket"), "bucket", "pattern", "n_minutes")
     sizes = "follower_n_minutes, leader_n_minutes"
     like_size = f"least({sizes}) / greatest({sizes}) >= {min_similarity}D"
-    pairs = followers.join(leaders.hint("merge"), F.expr("follower_band = leader_band"))
+    pairs = followers.join(leaders.hint("merge"), F.expr("follower_bucket = leader_bucket"))
     return pairs.where(like_size).select("follower_pattern", "leader_pattern").distinct()
 
 

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise, permutations
 
+import pytest
+
 from roadcast.operators.components import connected_components
 from roadcast.operators.discovery import discover_neighbours
 from roadcast.plans import congestion, congestion_sql
@@ -33,7 +35,11 @@ def test_an_empty_graph_has_no_components(spark):
     assert connected_components(frame(spark, EDGES, [])).isEmpty()
 
 
-def test_discovery_finds_nearly_all_similar_pairs_and_nothing_else(spark):
+@pytest.mark.parametrize("followers_per_part", [1, 200])
+def test_discovery_finds_nearly_all_similar_pairs_and_nothing_else(
+    spark, monkeypatch, followers_per_part
+):
+    monkeypatch.setattr("roadcast.operators.discovery.FOLLOWERS_PER_PART", followers_per_part)
     draw = random.Random(4)
     jams = {}
     for road in range(25):
