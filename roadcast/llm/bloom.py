@@ -39,7 +39,7 @@ class BlockedBloomFilter:
         return cls(materialize(blocks), n_blocks)
 
     def probe(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add `possible_hit`, which is false only where the value is certainly not in the filter."""
+        """Add `possible_hit`, which is false only for values that the filter certainly lacks."""
         in_block = F.expr(f"block = {_block(column, self.n_blocks)}")
         all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in zip(_WORDS, _bits(column)))
         return rows.join(F.broadcast(self.blocks), in_block, "left").selectExpr(

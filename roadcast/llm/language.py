@@ -154,11 +154,12 @@ def _with_posterior(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
         prior = _smoothed(wider, narrower, prior)
     if_declared = _smoothed("declared_votes", "vote", _hinted("declared"))
     declaration = f"zip_with({if_declared}, corpus, (a, b) -> if(declared = '', 1, a / b))"
+    posterior = _shares(_times(_times(prior, declaration), "vote"))
     return (
         look_up(votes, tallies, _ORIGIN)
         .withColumn("languages", F.lit(list(languages)).cast("ARRAY<STRING>"))
         .withColumn("corpus", F.lit(corpus).cast("ARRAY<DOUBLE>"))
-        .selectExpr("*", compute_once(posterior=_shares(_times(_times(prior, declaration), "vote"))))
+        .selectExpr("*", compute_once(posterior=posterior))
     )
 
 

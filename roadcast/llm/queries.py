@@ -90,7 +90,13 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _texts(spark, data_dir).selectExpr("*", "crc32(coalesce(text, '')) AS text_crc32")
     return assign_shards(docs, N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -101,7 +107,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).select(*columns, "copies")
     numbered = materialize(planned.withColumn("serial", F.monotonically_increasing_id()))
     taken = aggregate(repeat_rows(numbered), ["serial"], "sum(size) AS taken")
-    return numbered.join(taken, "serial", "left").selectExpr(*columns, "coalesce(taken, 0) AS taken")
+    return numbered.join(taken, "serial", "left").selectExpr(
+        *columns, "coalesce(taken, 0) AS taken"
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -102,7 +102,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def _splitters(
     sizes: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float
 ) -> list[_Splitter]:
-    """Where each part starts. Every pass narrows the bins around the splitters still too far off."""
+    """Where each part starts. Every pass narrows the bins around splitters still too far off."""
     n_parts = n_shards * parts_per_shard
     bins = _histogram(sizes, [_Bin("", "G")], _FIRST_DIGITS)
     if not bins:

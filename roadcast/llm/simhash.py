@@ -1,4 +1,4 @@
-"""Near duplicates by SimHash: texts with mostly the same shingles differ in few fingerprint bits."""
+"""Near duplicates by SimHash: texts that share most shingles differ in few fingerprint bits."""
 
 from functools import partial
 from itertools import islice, repeat
@@ -83,7 +83,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every row's `key` and `fingerprint`, with its `component_size` and the key of its `leader`."""
+    """Every row's `key` and `fingerprint`, with its `component_size` and its `leader`'s key."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     of_text = in_batches(partial(fingerprint, shingle_words=shingle_words), pa.int64())

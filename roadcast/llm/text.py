@@ -36,7 +36,7 @@ def ascii_lower(text: Sql) -> Sql:
 
 
 def in_batches(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
-    """Turn a function of whole texts into one of columns, which are handed over as Arrow batches."""
+    """Turn a function of whole texts into one of columns, handed over as Arrow batches."""
 
     def apply(*columns):
         results = [function(*(value.as_py() for value in row)) for row in zip(*columns)]

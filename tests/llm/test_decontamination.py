@@ -88,7 +88,9 @@ def test_no_pair_is_lost_among_items_that_share_phrases(spark, min_coverage):
 def test_a_template_does_not_pair_all_items_with_all_documents(spark):
     template = "which of the following statements is true"
     items = [(number, f"{template} {prose(number, 20)}") for number in range(50)]
-    seeds = decontamination._telling_seeds(frame(spark, "item INT, item_text STRING", items), 5, 0.5)
+    seeds = decontamination._telling_seeds(
+        frame(spark, "item INT, item_text STRING", items), 5, 0.5
+    )
     assert rows(seeds.groupBy("seed").count().selectExpr("max(count) < 5")) == [(True,)]
 
 

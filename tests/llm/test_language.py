@@ -35,7 +35,9 @@ def identified(spark, model, cases: list[tuple], background: list[tuple], *colum
 def test_held_out_documents_get_their_label(spark, samples_dir):
     docs = queries.read_table(spark, f"{samples_dir}/sf0.01", "documents")
     held_out = docs.where("doc_id % 2 = 1")
-    found = identify_languages(held_out.drop("lang"), fit_language_model(docs.where("doc_id % 2 = 0")))
+    found = identify_languages(
+        held_out.drop("lang"), fit_language_model(docs.where("doc_id % 2 = 0"))
+    )
     right = found.join(held_out, "doc_id").selectExpr("avg(int(language <=> lang AND kept))")
     assert rows(right)[0][0] > 0.99
 
@@ -97,13 +99,16 @@ def test_only_wanted_languages_are_kept(spark, model):
 
 def test_without_labels_no_language_is_known(spark):
     docs = frame(spark, DOCUMENTS, [(1, prose(1), None, "a")])
-    assert rows(identify_languages(docs, fit_language_model(docs))) == [(1, None, None, None, False)]
+    found = identify_languages(docs, fit_language_model(docs))
+    assert rows(found) == [(1, None, None, None, False)]
 
 
 def test_text_and_declaration_of_pages(spark):
     expected = {
         '<html class="a" LANG="de-AT"><p>Eins<br>zwei</p>': ("Eins zwei", "de"),
-        "<html xml:lang='fr'><script>a = '</p>'</script>un &amp; <!-- <b> -->2 < 3": ("un 2 < 3", "fr"),
+        "<html xml:lang='fr'><script>a = '</p>'</script>un &amp; <!-- <b> -->2 < 3": (
+            "un 2 < 3", "fr"
+        ),
         '<html lang=""><meta content="es" http-equiv="Content-Language">uno': ("uno", "es"),
         '<html><p lang="it">one<style>never closed': ("one", None),
     }

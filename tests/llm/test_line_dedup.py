@@ -17,7 +17,8 @@ def test_a_shared_line_stays_only_in_the_last_document(spark):
         None,
         "",
     ]
-    assert in_id_order(drop_shared_lines(numbered(spark, texts)), "text", "n_lines", "n_dropped") == [
+    dropped = drop_shared_lines(numbered(spark, texts))
+    assert in_id_order(dropped, "text", "n_lines", "n_dropped") == [
         (f"first\n\n{twice}\n{twice}", 6, 2),
         ("", 1, 1),
         (texts[2], 4, 0),

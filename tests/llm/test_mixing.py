@@ -50,7 +50,9 @@ def test_sources_without_words_or_weight_get_nothing(spark):
         *[(None, "a", "twice")] * 2,
         (4, None, "twice"),
     ]
-    weights = weights_of(spark, ("blank", 9), ("negative", -1), ("twice", 1), ("twice", 1), ("x", 1))
+    weights = weights_of(
+        spark, ("blank", 9), ("negative", -1), ("twice", 1), ("twice", 1), ("x", 1)
+    )
     planned = plan_mix(frame(spark, SOURCED, values), weights, share=10)
     assert rows(planned.select("doc_id", "size", "target", "copies")) == [
         (1, 0, 0, 0),

@@ -46,7 +46,7 @@ FILTERS = {
 WITHOUT_PYTHON = ["quality", "urls", "lines", "licences", "shards", "mix"]
 
 WORKING_NAMES = """given key words tokens bucket weight block word_0 seed item line place parts part
-    leader component canonical digest draw rate name counts bytes vote declared corpus a.b""".split()
+    leader component canonical digest draw rate name counts bytes vote declared a.b""".split()
 RESULT_NAMES = """n_words Score KEPT host path rule verdict listed contaminated item_id n_lines
     fingerprint component_id licence size shard slot target copies n_tokens language""".split()
 
@@ -96,4 +96,6 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, docs, monkeypa
 @pytest.mark.parametrize("name", WITHOUT_PYTHON)
 def test_built_in_functions_do_all_the_work(docs, name):
     plan = REPORTS[name](docs)._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

@@ -45,7 +45,9 @@ def test_every_cut_meets_the_tolerance_even_inside_a_group_of_copies(docs, n_sha
 def test_places_do_not_depend_on_the_tasks_and_no_task_holds_a_whole_shard(spark, docs):
     expected = rows(assign_shards(docs, 2))
     with settings(spark, {PARTITIONS_SETTING: 16}):
-        spread = assign_shards(docs.repartition(5), 2).selectExpr("*", "spark_partition_id() AS task")
+        spread = assign_shards(docs.repartition(5), 2).selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
         assert rows(spread.drop("task")) == expected
         loads = [load for _, load in rows(spread.groupBy("task").sum("size"))]
     assert len(loads) == 16 and max(loads) <= 1.5 * sum(loads) / 16

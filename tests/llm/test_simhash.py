@@ -60,7 +60,9 @@ def test_the_query_matches_brute_force(spark, corpus_dir, corpus):
     texts = corpus.sql("SELECT doc_id, text FROM documents").fetchall()
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
-    expected = [(id_, f"{prints[id_]:016x}", low) for id_, low in lowest_reached(prints, close).items()]
+    expected = [
+        (id_, f"{prints[id_]:016x}", low) for id_, low in lowest_reached(prints, close).items()
+    ]
     found = queries.near_duplicates(spark, corpus_dir).drop("component_size")
     assert rows(found) == rows(expected) and close
 
