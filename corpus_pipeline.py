@@ -4,7 +4,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is that folder of tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. An empty
-table passes through as empty, and other columns than `doc_id`, `text` and `source` are only carried.
+table passes through as empty, and columns beside `doc_id`, `text` and `source` are only carried.
 """
 
 import argparse
