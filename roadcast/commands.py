@@ -1,10 +1,10 @@
 """The commands of `python -m roadcast`. Each keyword argument is a command-line option.
 
-A feed is a folder or `kafka://host:port/topic`. Feed options are `NAME=VALUE` pairs for Spark's file
-or Kafka source, such as credentials, starting offsets or a rate limit; `arrival=broker` takes a
-Kafka record's time as its arrival. A key-value store is a folder or a `redis://` URL. A model root
-is a folder with one folder per model, or `table:<folder>` for one table of models.
-Training runs as of the last whole minute unless it is given another.
+A feed is a folder or `kafka://host:port/topic`. Feed options are `NAME=VALUE` pairs for Spark's
+file or Kafka source, such as credentials, starting offsets or a rate limit; `arrival=broker` takes
+a Kafka record's time as its arrival. A key-value store is a folder or a `redis://` URL. A model
+root is a folder with one folder per model, or `table:<folder>` for one table of models. Training
+runs as of the last whole minute unless it is given another.
 """
 
 import logging
@@ -392,9 +392,15 @@ def rezone_hashes(
 
 
 def migrate_models(
-    spark: SparkSession, *, registry: str, dump: str, neighbours: str = "", model_root: str, into: str
+    spark: SparkSession,
+    *,
+    registry: str,
+    dump: str,
+    neighbours: str = "",
+    model_root: str,
+    into: str,
 ) -> DataFrame:
-    """Copy the models of a registry and of a dump's pointers to `models` and `registry` in a folder."""
+    """Copy a registry's and a dump's models to `models` and `registry` in a new folder."""
     return migration.migrate_models(
         ModelRegistry(spark, registry).read(),
         from_pointer_rows(_read(spark, dump, schemas.HASH_ROWS)),

@@ -103,7 +103,9 @@ class Forecaster:
         )
         return self._forecast(_at_minute(targets, minute))
 
-    def explain_minute(self, targets: DataFrame, neighbours: DataFrame, minute: datetime) -> DataFrame:
+    def explain_minute(
+        self, targets: DataFrame, neighbours: DataFrame, minute: datetime
+    ) -> DataFrame:
         """Forecast one minute for each `target_id`, with the model, settings and input behind it.
 
         A target that `neighbours` lacks is not `is_known`, and one without a model not `published`.
@@ -132,7 +134,9 @@ class Forecaster:
         asked = requests.select("target_id").distinct()
         runs = look_up(self.registry.read(), asked, "target_id", "left_semi")
         open_requests = answers.missing(distinct_requests(requests))
-        resolved = materialize(resolve_models(open_requests, runs, "asked_at" if as_asked else None))
+        resolved = materialize(
+            resolve_models(open_requests, runs, "asked_at" if as_asked else None)
+        )
         run = ["target_id", "run_id"]
         blocks = fold_minutes(resolved, run).join(runs.select(*run, "monitors", *_MODEL), run)
         answers.append(answer_requests(resolved, self._forecast(blocks)))
@@ -140,7 +144,9 @@ class Forecaster:
     def _forecast(self, blocks: DataFrame) -> DataFrame:
         blocks = materialize(blocks)
         [lags] = blocks.selectExpr(f"coalesce(max(n_lags), {LAGS})").first()
-        return forecast(blocks, self.models.load(blocks), self.store.read_before(blocks, lags), lags)
+        return forecast(
+            blocks, self.models.load(blocks), self.store.read_before(blocks, lags), lags
+        )
 
 
 def _at_minute(targets: DataFrame, minute: datetime) -> DataFrame:

@@ -62,7 +62,9 @@ def migrate_models(
     accepted = accept_models(runs).selectExpr("*", "true AS is_run")
     entries = materialize(with_settings(accepted.unionByName(pointed, allowMissingColumns=True)))
     fits = f"size(monitors) > 0 AND {has_shape('weights', 'n_lags * size(monitors)')}"
-    outcome = f"CASE WHEN weights IS NULL THEN 'missing' WHEN {fits} THEN 'copied' ELSE 'bad_shape' END"
+    outcome = f"""CASE WHEN weights IS NULL THEN 'missing'
+                       WHEN {fits} THEN 'copied'
+                       ELSE 'bad_shape' END"""
     judged = materialize(
         _numbered(entries)
         .join(old_models.load(entries), "model_path", "left")

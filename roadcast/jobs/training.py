@@ -127,7 +127,7 @@ def tune_and_register(
     hours: Sequence[int],
     min_accuracy: float = MIN_ACCURACY,
 ) -> None:
-    """Put each target's best look-back and history into service, judged on what followed `as_of`."""
+    """Put each target's best setting into service, as judged on the minutes after `as_of`."""
     lists = trainable_lists(neighbours)
     tuned = tune_lags_and_hours(lists, store.read(), as_of, lags, hours).where("chosen")
     runs = tuned.join(lists, "target_id").selectExpr("*", f"{instant(as_of)} AS trained_at")
@@ -142,9 +142,10 @@ def save_and_register(
 ) -> None:
     """Put the accepted training results into service.
 
-    A model's path ends in a digest of its content. If the target's last run of the same `trained_at`
-    has that path, this is a rerun and adds nothing. Otherwise it gets the next run id, and serves.
-    These ids lie above any counted up from zero, so they also win against an older log's.
+    A model's path ends in a digest of its content. If the target's last run of the same
+    `trained_at` has that path, this is a rerun and adds nothing. Otherwise it gets the next run id,
+    and serves. These ids lie above any counted up from zero, so they also win against an older
+    log's.
     """
     digest = "left(md5(to_json(struct(monitors, n_lags, n_hours, fill_speed, weights))), 16)"
     accepted = with_settings(accept_models(results, min_accuracy))

@@ -112,7 +112,9 @@ def _candidates(patterns: DataFrame, min_similarity: float) -> DataFrame:
         .selectExpr("*", f"explode({parts}) AS part")
         .selectExpr("*", "xxhash64(band, part) AS bucket")
     )
-    followers, leaders = _by_role(dealt.repartition(n_tasks, "bucket"), "bucket", "pattern", "n_minutes")
+    followers, leaders = _by_role(
+        dealt.repartition(n_tasks, "bucket"), "bucket", "pattern", "n_minutes"
+    )
     sizes = "follower_n_minutes, leader_n_minutes"
     like_size = f"least({sizes}) / greatest({sizes}) >= {min_similarity}D"
     pairs = followers.join(leaders.hint("merge"), F.expr("follower_bucket = leader_bucket"))

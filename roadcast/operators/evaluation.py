@@ -132,7 +132,8 @@ def monitor_failure_impact(stats: DataFrame, runs: DataFrame, saved: DataFrame)
         models.select("target_id", "monitors"), features.speed_series(stats)
     )
     each_monitor = "explode(array_distinct(monitors)) AS monitor_id"
-    silenced = f"transform(speeds, (x, i) -> if(monitors[i % width] = monitor_id, {FILL_SPEED}D, x))"
+    is_silent = "monitors[slot % width] = monitor_id"
+    silenced = f"transform(speeds, (speed, slot) -> if({is_silent}, {FILL_SPEED}D, speed))"
     blocks = (
         features.fill_missing_speed(panels.where("own_speeds IS NOT NULL"))
         .join(models.select("target_id", "monitors", "weights"), "target_id")

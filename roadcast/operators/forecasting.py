@@ -58,7 +58,8 @@ def backtest_forecasts(stats: DataFrame, runs: DataFrame, saved: DataFrame) -> D
 
     Minutes whose model is unusable have no row; an older model never stands in.
     """
-    listed = features.expand_neighbours(registry.accept_models(runs)).select("monitor_id").distinct()
+    members = features.expand_neighbours(registry.accept_models(runs))
+    listed = members.select("monitor_id").distinct()
     series = materialize(look_up(features.speed_series(stats), listed, "monitor_id", "left_semi"))
     blocks = series.selectExpr("monitor_id AS target_id", "block_start")
     periods = registry.periods_by_block(blocks, runs, features.BLOCK_MINUTES * MINUTE)

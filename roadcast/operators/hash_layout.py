@@ -38,7 +38,8 @@ class KeyClock:
 def minute_fields(minutes: DataFrame) -> DataFrame:
     """Where each distinct `minute_ts` is kept: the `prefix` of the keys, and the `hash_field`."""
     prefix = f"concat({date_digits('minute_ts')}, '_') AS prefix"
-    return minutes.selectExpr(prefix, f"{time_digits('minute_ts')} AS hash_field").dropna().distinct()
+    field = f"{time_digits('minute_ts')} AS hash_field"
+    return minutes.selectExpr(prefix, field).dropna().distinct()
 
 
 def to_hash_rows(stats: DataFrame, *keep: str) -> DataFrame:
@@ -104,7 +105,9 @@ def rezone_hash_rows(hash_rows: DataFrame, old: KeyClock, new: KeyClock) -> Data
         )
     )
     pointers = hash_rows.where(f"hash_key = '{POINTER_KEY}'")
-    return minutes.union(pointers.selectExpr("hash_key", "hash_field", "hash_value", *source, "NULL"))
+    return minutes.union(
+        pointers.selectExpr("hash_key", "hash_field", "hash_value", *source, "NULL")
+    )
 
 
 def _parse(hash_rows: DataFrame) -> DataFrame:

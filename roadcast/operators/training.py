@@ -162,11 +162,14 @@ def fit_full_history(lists: DataFrame, stats: DataFrame, test_from: datetime) ->
     This is one exact fit per target, however long its history. A target has at most one sample a
     minute, whatever its traffic, which makes about 63 MB a year for five neighbours.
     """
-    samples = labelled_samples(lists, stats).selectExpr(
-        "target_id", "minute_ts", "label", "features", f"minute_ts < {instant(test_from)} AS is_train"
+    is_train = f"minute_ts < {instant(test_from)} AS is_train"
+    return (
+        labelled_samples(lists, stats)
+        .selectExpr("target_id", "minute_ts", "label", "features", is_train)
+        .repartition(parallelism(lists.sparkSession), "target_id")
+        .groupBy("target_id")
+        .applyInArrow(_fit_history, from_arrow_schema(_HISTORY_FIT))
     )
-    by_target = samples.repartition(parallelism(lists.sparkSession), "target_id").groupBy("target_id")
-    return by_target.applyInArrow(_fit_history, from_arrow_schema(_HISTORY_FIT))
 
 
 def _fit_history(samples: pa.Table) -> pa.Table:

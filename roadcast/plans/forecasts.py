@@ -86,7 +86,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many verdicts would flip, and caught jams be missed, if one listed monitor fell silent."""
+    """How many verdicts would flip, and caught jams be missed, if one monitor fell silent."""
     archive = Archive(spark, data_dir)
     runs, saved = archive.read("model_runs"), archive.read("saved_models")
     return evaluation.monitor_failure_impact(archive.minute_stats(), runs, saved)

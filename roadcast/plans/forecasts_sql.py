@@ -147,7 +147,9 @@ FROM scores WINDOW target AS (PARTITION BY target_id)
 
 MONITOR_FAILURE_IMPACT = f"""
 WITH {STORED_MINUTES}, {RUNS},
-serving AS (SELECT current_runs.* FROM current_runs JOIN saved_models USING (model_path) WHERE {USABLE}),
+serving AS (
+    SELECT current_runs.* FROM current_runs JOIN saved_models USING (model_path) WHERE {USABLE}
+),
 listed AS (SELECT DISTINCT target_id, unnest(monitors) AS silent, run_id FROM serving),
 measured AS (
     WITH wanted AS (

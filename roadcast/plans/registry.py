@@ -44,7 +44,7 @@ def neighbour_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the models of the registry and of the key-value pointers into one new, versioned store."""
+    """Bring the models of the registry and of the key-value pointers into one versioned store."""
     archive, root = Archive(spark, data_dir), new_folder(spark, "model-store")
     return migrate_models(
         archive.read("model_runs"),

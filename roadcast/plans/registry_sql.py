@@ -57,7 +57,8 @@ entries AS (
     FROM hash_rows LEFT JOIN lists ON target_id = hash_field WHERE hash_key = 'model'
 ),
 judged AS (
-    SELECT *, coalesce({USABLE}, false) AS copied FROM entries LEFT JOIN saved_models USING (model_path)
+    SELECT *, coalesce({USABLE}, false) AS copied
+    FROM entries LEFT JOIN saved_models USING (model_path)
 )
 SELECT target_id, row_number() OVER (target ORDER BY trained_at NULLS FIRST, run_id) AS version,
        version = count(*) OVER target AS is_current, run_id, model_path AS old_path,

@@ -169,7 +169,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of every target at every minute of the timetable."""
     archive = Archive(spark, data_dir)
     times = requests.parse_times(archive.read("forecast_times"))
-    blocks = materialize(requests.timetable_blocks(times, neighbour_lists(archive.read("neighbours"))))
+    blocks = materialize(
+        requests.timetable_blocks(times, neighbour_lists(archive.read("neighbours")))
+    )
     return features.features_in(blocks, archive.minute_store().read_before(blocks))
 
 

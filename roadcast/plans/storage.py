@@ -86,7 +86,9 @@ def migrate_hash_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.migrate_hash_rows(archive.read("hash_rows"), _copy_of_store(archive), quarantine)
 
 
-def rezone_hash_store(spark: SparkSession, data_dir: str, writer: KeyClock = LOCAL_WRITER) -> DataFrame:
+def rezone_hash_store(
+    spark: SparkSession, data_dir: str, writer: KeyClock = LOCAL_WRITER
+) -> DataFrame:
     """Take the dump as written on a local clock, and return a new store keyed by UTC minutes."""
     folder = new_folder(spark, "rezone")
     store = TableHashStore(spark, f"{folder}/store")

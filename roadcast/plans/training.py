@@ -78,13 +78,17 @@ def tune_lags_and_hours(
     )
 
 
-def serve_tuned_models(spark: SparkSession, data_dir: str, minute: datetime = NEXT_MINUTE) -> DataFrame:
-    """Publish each target's tuned model, and forecast from what was saved for all that users name."""
+def serve_tuned_models(
+    spark: SparkSession, data_dir: str, minute: datetime = NEXT_MINUTE
+) -> DataFrame:
+    """Publish each target's tuned model, and forecast all named targets from what was saved."""
     archive, folder = Archive(spark, data_dir), new_folder(spark, "tuned")
     store, neighbours = archive.minute_store(), archive.read("neighbours")
     models, registry = ModelTable(spark, f"{folder}/models"), ModelRegistry(spark, f"{folder}/runs")
     tune_and_register(store, neighbours, models, registry, TUNING_AS_OF, TUNING_LAGS, TUNING_HOURS)
-    named = neighbours.select("target_id").union(archive.read("forecast_requests").select("target_id"))
+    named = neighbours.select("target_id").union(
+        archive.read("forecast_requests").select("target_id")
+    )
     return Forecaster(store, registry, models).explain_minute(named, neighbours, minute)
 
 

@@ -56,7 +56,9 @@ class TableHashStore:
     def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
         wanted = minute_fields(minutes)
         days = self._table.around(wanted.selectExpr("prefix AS hash_key"))
-        rows = self._over_dump(self._table.read(days)).selectExpr("*", "left(hash_key, 9) AS prefix")
+        rows = self._over_dump(self._table.read(days)).selectExpr(
+            "*", "left(hash_key, 9) AS prefix"
+        )
         return look_up(rows, wanted, wanted.columns, "left_semi").select(*_COLUMNS)
 
     def pointers(self, targets: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ class RedisHashStore:
 
     def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
         days = aggregate(minute_fields(minutes), ["prefix"], "collect_list(hash_field) AS fields")
-        hashes = with_timetable(monitors.select("monitor_id").dropna().distinct(), "monitor_id", days)
+        hashes = with_timetable(
+            monitors.select("monitor_id").dropna().distinct(), "monitor_id", days
+        )
         wanted = hashes.selectExpr("prefix || monitor_id AS hash_key", "fields")
         return wanted.mapInPandas(self._get_minutes, schemas.HASH_ROWS)
 

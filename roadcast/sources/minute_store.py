@@ -64,7 +64,9 @@ class MinuteStore(UpsertTable):
             "coalesce(late_upto, write_id) AS late_upto",
             "if(vehicle_count > 0, struct(speed_sum, vehicle_count), NULL) AS stored",
         )
-        owed = deltas.join(stored, self.key, "left").where("late_upto IS NULL OR late_id > late_upto")
+        owed = deltas.join(stored, self.key, "left").where(
+            "late_upto IS NULL OR late_id > late_upto"
+        )
         sums = (f"sum({name}) + coalesce(max(stored.{name}), 0) AS {name}" for name in self.values)
         marks = "max(late_id) AS late_upto", "coalesce(max(write_id), 0) + 1 AS write_id"
         self.marked.upsert(aggregate(owed, self.key, *sums, *marks))

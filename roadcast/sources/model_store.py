@@ -8,7 +8,7 @@ versions stay. A root can lie on any file system that Spark is configured for.
 import logging
 import re
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
@@ -24,11 +24,35 @@ from roadcast.sources import files
 from roadcast.sources.tables import Part, Table, no_rows
 from roadcast.workspace import materialize, parallelism
 
-_MODEL_FILE = "weights.json"
 _LONGEST_NAME = 200
 _SAVED_ON = "_([0-9]{8})[0-9]{6}(-[0-9A-Za-z]+)?$"
 
 
+class _Format(NamedTuple):
+    """Where in its folder a model lies, how Spark reads that, and the weights in what it reads."""
+
+    file: str
+    source: str
+    schema: str
+    weights: Sql
+
+
+_OWN_FORMAT = _Format(
+    "weights.json", "text", "value STRING", f"from_json(value, '{schemas.WEIGHTS}')"
+)
+# `spark.mllib` keeps one flat vector, without the all-zero row of class 0.
+_WIDTH = f"int(size(weights.values) / {CLASSES - 1})"
+_MLLIB_FORMAT = _Format(
+    "data/part-*",
+    "parquet",
+    "weights STRUCT<values ARRAY<DOUBLE>>",
+    f"""CASE WHEN size(weights.values) % {CLASSES - 1} = 0 THEN transform(
+        sequence(0, {CLASSES - 1}),
+        n -> slice(array_repeat(0D, {_WIDTH}) || weights.values, n * {_WIDTH} + 1, {_WIDTH}))
+    END""",
+)
+
+
 class ModelStore(Protocol):
     """What jobs need from a place that keeps models."""
 
@@ -92,14 +116,16 @@ class ModelFolders:
         with files.draft_folder(self.spark, self.root) as drafts:
             new = models.join(self.load(models), "model_path", "left_anti")
             texts = materialize(
-                new.selectExpr("model_path", "sha1(model_path) AS draft", "to_json(weights) AS text")
+                new.selectExpr(
+                    "model_path", "sha1(model_path) AS draft", "to_json(weights) AS text"
+                )
             )
             spread = texts.drop("model_path").repartition(parallelism(self.spark), "draft")
             spread.write.mode("append").partitionBy("draft").text(drafts)
             move = files.mover(self.spark, self.root)
             for path, draft in texts.drop("text").toLocalIterator():
                 folder = f"{drafts}/draft={draft}"
-                move(f"{_literally(folder)}/part-*", f"{folder}/{_MODEL_FILE}")
+                move(f"{_literally(folder)}/part-*", f"{folder}/{_OWN_FORMAT.file}")
                 move(_literally(folder), path)
 
     def load(self, wanted: DataFrame) -> DataFrame:
@@ -122,33 +148,24 @@ class ModelFolders:
             except (Py4JJavaError, IllegalArgumentException) as error:
                 if parent == self.root:
                     raise
-                logging.getLogger(__name__).warning("models in %s are unreachable: %s", parent, error)
+                logging.getLogger(__name__).warning(
+                    "models in %s are unreachable: %s", parent, error
+                )
         loaded = reduce(lambda left, right: left.union(right), found)
         return loaded.join(paths, "model_path", "left_semi").dropDuplicates(["model_path"])
 
     def _read(self, parent: str, patterns: list[str]) -> list[DataFrame]:
         """The models in the matching folders of `parent`: a frame for each format that is there."""
-        # `spark.mllib` keeps one flat vector, without the all-zero row of class 0.
-        width = f"int(size(weights.values) / {CLASSES - 1})"
-        flat = f"concat(array_repeat(0D, {width}), weights.values)"
-        rows = f"transform(sequence(0, {CLASSES - 1}), n -> slice({flat}, n * {width} + 1, {width}))"
-        formats = [
-            (_MODEL_FILE, "text", "value STRING", f"from_json(value, '{schemas.WEIGHTS}')"),
-            (
-                "data/part-*",
-                "parquet",
-                "weights STRUCT<values ARRAY<DOUBLE>>",
-                f"if(size(weights.values) % {CLASSES - 1} = 0, {rows}, NULL)",
-            ),
-        ]
         frames = []
-        for file, kind, schema, weights in formats:
-            globs = [f"{_literally(parent)}/{pattern}/{file}" for pattern in patterns]
+        for saved in (_OWN_FORMAT, _MLLIB_FORMAT):
+            globs = [f"{_literally(parent)}/{pattern}/{saved.file}" for pattern in patterns]
             if present := [glob for glob in globs if files.has_match(self.spark, glob)]:
-                read = self.spark.read.load(present, kind, schema, wholetext=True, ignoreCorruptFiles=True)
-                folder = f"element_at(split(_metadata.file_path, '/'), -{file.count('/') + 2})"
-                path = F.concat(F.lit(f"{parent}/"), F.expr(f"url_decode(replace({folder}, '+', '%2B'))"))
-                frames.append(read.select(path, F.expr(weights)))
+                reader = self.spark.read.options(wholetext=True, ignoreCorruptFiles=True)
+                steps = "split(replace(_metadata.file_path, '+', '%2B'), '/')"
+                name = F.expr(f"url_decode(element_at({steps}, -{saved.file.count('/') + 2}))")
+                read = reader.load(present, saved.source, saved.schema)
+                path = F.concat(F.lit(f"{parent}/"), name)
+                frames.append(read.select(path, F.expr(saved.weights)))
         return frames
 
 

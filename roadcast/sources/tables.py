@@ -82,7 +82,8 @@ class Table:
         date = f"string({date_of(self.dated_by)})" if stored else "''"
         times = rows.selectExpr(f"{date} AS date", f"unix_micros({self.dated_by}) AS micros")
         known = times.where(f"date IN ({', '.join(map(repr, stored))})") if stored else times
-        dates, first, last = known.selectExpr("collect_set(date)", "min(micros)", "max(micros)").first()
+        extent = known.selectExpr("collect_set(date)", "min(micros)", "max(micros)")
+        dates, first, last = extent.first()
         if first is None:
             return Part([])
         in_range = self._between(f"timestamp_micros({first})", f"timestamp_micros({last})")
@@ -110,7 +111,9 @@ class Table:
         Spark ignores the files that lie beside date folders, so a table without them gets none.
         """
         if files.is_file(self.spark, self.path):
-            raise NotADirectoryError(f"{self.path} is a single file; put it into a folder to add to it")
+            raise NotADirectoryError(
+                f"{self.path} is a single file; put it into a folder to add to it"
+            )
         if self._dates() is None:
             writer = rows.selectExpr(*self.columns).write
         else:
@@ -129,7 +132,9 @@ class Table:
 
     def _between(self, first: Sql, last: Sql) -> Sql:
         """Only a filter on a stored column lets a scan skip anything."""
-        return f"{self.dated_by} BETWEEN {first} AND {last}" if self.dated_by in self.columns else "true"
+        if self.dated_by not in self.columns:
+            return "true"
+        return f"{self.dated_by} BETWEEN {first} AND {last}"
 
 
 class UpsertTable(Table):

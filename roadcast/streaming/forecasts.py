@@ -43,7 +43,9 @@ def live_forecasts(
         scored = _forecast(series, lags, lags, registry, models)
         forecasts.upsert(scored.selectExpr("*", f"{write_id}L AS write_id"))
 
-    return run.for_each_batch(_series(messages, lags, lags), lambda batch: unless_empty(batch, write))
+    return run.for_each_batch(
+        _series(messages, lags, lags), lambda batch: unless_empty(batch, write)
+    )
 
 
 def accuracy_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -116,7 +116,9 @@ def _route(messages: DataFrame, time: Sql, objection: Sql = "NULL") -> DataFrame
     """Readings at `time`. A bad message, or one with an `objection`, has a `reason`."""
     reason = f"if(status = 'ok', {objection}, status) AS reason"
     origin = "struct(message_id, payload, ts, arrived_at) AS origin"
-    return decode_messages(messages).selectExpr("monitor_id", "speed", f"{time} AS ts", reason, origin)
+    return decode_messages(messages).selectExpr(
+        "monitor_id", "speed", f"{time} AS ts", reason, origin
+    )
 
 
 def _ingest(

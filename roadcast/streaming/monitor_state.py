@@ -87,7 +87,9 @@ def newest_minutes(messages: DataFrame) -> DataFrame:
     """The totals of a monitor's newest minute by the sender's clock, whenever they change."""
     minute = f"unix_micros({minute_of('least(ts, arrived_at)')}) AS minute"
     readings = valid_readings(messages).selectExpr("monitor_id", minute, *_READING)
-    minutes = reduce_in_tasks(readings, ["monitor_id", "minute"], speed_sum="sum", vehicle_count="sum")
+    minutes = reduce_in_tasks(
+        readings, ["monitor_id", "minute"], speed_sum="sum", vehicle_count="sum"
+    )
     totals = "minute BIGINT, speed_sum BIGINT, vehicle_count BIGINT"
     newest = minutes.groupBy("monitor_id").applyInPandasWithState(
         _keep_newest, f"monitor_id STRING, {totals}", totals, "update", GroupStateTimeout.NoTimeout

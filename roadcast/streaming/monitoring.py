@@ -1,7 +1,7 @@
 """Live views of the feed: smoothed speeds, alerts, silent monitors, a board and feed health.
 
-Messages are always reduced per monitor and minute before they are shuffled, so a monitor that floods
-the feed costs no more than any other. All state lies in Spark's state store.
+Messages are always reduced per monitor and minute before they are shuffled, so a monitor that
+floods the feed costs no more than any other. All state lies in Spark's state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +110,9 @@ def silent_monitors(
 
 def board_table(spark: SparkSession, path: str) -> UpsertTable:
     """The output of `latest_state`: one row per monitor."""
-    return UpsertTable(spark, path, f"{MINUTE_STATS}, avg_speed DOUBLE, verdict STRING", ["monitor_id"])
+    return UpsertTable(
+        spark, path, f"{MINUTE_STATS}, avg_speed DOUBLE, verdict STRING", ["monitor_id"]
+    )
 
 
 def latest_state(messages: DataFrame, board: UpsertTable, run: Run) -> StreamingQuery:

@@ -101,7 +101,9 @@ def wait_for(*queries: StreamingQuery, when_idle: Callable[[], None] = lambda: N
         while running:
             running = not all([query.awaitTermination(_POLL_SECONDS) for query in queries])
             if any(map(_has_dropped_rows, queries)):
-                raise RuntimeError("rows came after their window had closed: the feed is out of order")
+                raise RuntimeError(
+                    "rows came after their window had closed: the feed is out of order"
+                )
             if running and all(map(_is_idle, queries)):
                 when_idle()
     finally:

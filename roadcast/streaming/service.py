@@ -33,8 +33,8 @@ class ForecastService:
 
     Ingest fills the minute store, and notes each period of `retrain_minutes` that it enters in a
     table of one row per period. Retraining follows that table, not the store, and registers new
-    models as each period ends. Answering reads the registry anew for each batch, so it switches to a
-    new model without a stop. Training never holds up the other two.
+    models as each period ends. Answering reads the registry anew for each batch, so it switches to
+    a new model without a stop. Training never holds up the other two.
     """
 
     def __init__(
@@ -83,10 +83,14 @@ class ForecastService:
 
     def _start_ingest(self, messages: DataFrame, run: Run) -> StreamingQuery:
         # Periods are offset by a minute, so that each one ends with an `as_of` minute.
-        first_minute = add_minutes(period_start(add_minutes("minute_ts", -1), self.retrain_seconds), 1)
+        first_minute = add_minutes(
+            period_start(add_minutes("minute_ts", -1), self.retrain_seconds), 1
+        )
 
         def note_periods(totals: DataFrame) -> None:
-            self.periods.insert_missing(totals.selectExpr(f"{first_minute} AS minute_ts").distinct())
+            self.periods.insert_missing(
+                totals.selectExpr(f"{first_minute} AS minute_ts").distinct()
+            )
 
         return ingest_arrival_minutes(messages, self.store, self.quarantine, run, note_periods)
 

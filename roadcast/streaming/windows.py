@@ -30,7 +30,7 @@ def stamp_time(messages: DataFrame) -> DataFrame:
 
 
 def stream_minute_stats(readings: DataFrame, wait_seconds: int) -> DataFrame:
-    """Running totals per monitor and minute of `ts`. A minute closes `wait_seconds` after its end."""
+    """Running totals per monitor and minute of `ts`, open until `wait_seconds` after its end."""
     timed = readings.withWatermark("ts", f"{wait_seconds} seconds")
     totals = aggregate(timed, ["monitor_id", "window(ts, '1 minute')"], *READING_TOTALS)
     return totals.selectExpr("* EXCEPT (window)", "window.start AS minute_ts")
@@ -42,8 +42,9 @@ def count_or_set_aside(
     """Keep `stream_minute_stats` of the readings without a `reason`, and lose none of the others.
 
     Each batch's new totals go to `write`. Uncounted readings go to `set_aside`, as the fields of
-    their `origin` with their `reason`. That is `out_of_order` if their minute had closed, which shows
-    in its having no new total. Readings pass the window by, so its state holds nothing but totals.
+    their `origin` with their `reason`. That is `out_of_order` if their minute had closed, which
+    shows in its having no new total. Readings pass the window by, so its state holds nothing but
+    totals.
     """
     totals = stream_minute_stats(readings.where("reason IS NULL"), wait_seconds)
     passing = readings.selectExpr("unix_micros(ts) AS micros", "reason", "origin")

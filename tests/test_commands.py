@@ -19,7 +19,7 @@ START = "2025-03-12 23:30"
 
 @pytest.fixture
 def roadcast(spark, tmp_path, data_dir):
-    """Runs a command line, in which `@` stands for the test's folder and `~` for an archived table."""
+    """Runs a command line, in which `@` is the test's folder and `~` marks an archived table."""
     readings = [("0005", 15, at(START, n)) for n in range(60)]
     frame(spark, schemas.READINGS, readings).write.parquet(f"{tmp_path}/readings")
     lists = {"0005": ["0005", "0002"], "0002": ["0002"]}
@@ -90,15 +90,25 @@ def test_messages_set_aside_as_late_can_be_added_afterwards(spark, roadcast, tmp
     assert_same(store.read().drop("write_id"), [("0005", at(START, n), 30, 2) for n in range(60)])
 
 
-def test_a_correction_survives_an_ingest_that_still_holds_its_minute_open(spark, roadcast, tmp_path):
+def test_a_correction_survives_an_ingest_that_still_holds_its_minute_open(
+    spark, roadcast, tmp_path
+):
     def arrive(*messages: tuple) -> None:
         # Made-up messages, each a speed with the seconds at which it was sent and arrived.
         values = [
-            (speed, f'{{"monitor_id":"1","speed":{speed}}}', at(START, 0, sent), at(START, 0, arrived))
+            (
+                speed,
+                f'{{"monitor_id":"1","speed":{speed}}}',
+                at(START, 0, sent),
+                at(START, 0, arrived),
+            )
             for speed, sent, arrived in messages
         ]
         frame(spark, schemas.MESSAGES, values).write.mode("append").parquet(f"{tmp_path}/feed")
-        roadcast("ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @c --catch-up")
+        roadcast(
+            "ingest-minutes --feed @feed --store @minutes --set-aside @aside --checkpoint @c"
+            " --catch-up"
+        )
         for _ in range(2):
             roadcast("apply-late --store @minutes --messages @aside/off_time --ledger @ledger")
 

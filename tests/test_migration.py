@@ -23,7 +23,9 @@ def test_rezoning_across_midnight_and_both_clock_changes_can_be_undone(spark, tm
         ("20251026_a", "0230", "-1_1"): ("20251026_a", "0129"),
         ("model", "a", "/path"): ("model", "a"),
     }
-    left = {("20250330_a", "0230", "1_1"): "skipped_time", ("20250330_a", "0100", "1_0"): "no_vehicles"}
+    left = {
+        ("20250330_a", "0230", "1_1"): "skipped_time", ("20250330_a", "0100", "1_0"): "no_vehicles"
+    }
     store = TableHashStore(spark, f"{tmp_path}/store")
     quarantine = unreadable_rows_table(spark, f"{tmp_path}/quarantine")
     for _ in range(2):
@@ -36,8 +38,11 @@ def test_rezoning_across_midnight_and_both_clock_changes_can_be_undone(spark, tm
 
 
 def test_two_instants_never_share_a_field(spark):
-    dump = frame(spark, schemas.HASH_ROWS, [("20251026_a", field, "1_1") for field in ("0029", "0129")])
-    assert rows(rezone_hash_rows(dump, KeyClock(), BERLIN).select("old_field", "hash_field", "reason")) == [
+    dump = frame(
+        spark, schemas.HASH_ROWS, [("20251026_a", field, "1_1") for field in ("0029", "0129")]
+    )
+    rezoned = rezone_hash_rows(dump, KeyClock(), BERLIN)
+    assert rows(rezoned.select("old_field", "hash_field", "reason")) == [
         ("0029", "0230", "unnameable_time"),
         ("0129", "0230", None),
     ]
@@ -71,7 +76,8 @@ def test_a_stopped_migration_of_models_is_finished_by_a_rerun(spark, tmp_path, m
         patch.setattr(registry, "register", stop)
         migrate()
     migrate()
-    assert rows(migrate().select("target_id", "version", "is_current", "run_id", "outcome", "monitors")) == [
+    report = migrate().select("target_id", "version", "is_current", "run_id", "outcome", "monitors")
+    assert rows(report) == [
         ("1", 1, False, None, "copied", ["1"]),
         ("1", 2, False, 9, "copied", ["2"]),
         ("1", 3, False, 2, "bad_shape", None),
@@ -81,7 +87,8 @@ def test_a_stopped_migration_of_models_is_finished_by_a_rerun(spark, tmp_path, m
         ("unlisted", 1, True, None, "bad_shape", None),
     ]
     assert registry.log().count() == spark.read.parquet(models.root).count() == 4
-    assert rows(current_runs(registry.read()).select("target_id", "monitors")) == [("1", ["3"]), ("2", ["2"])]
+    serving = current_runs(registry.read()).select("target_id", "monitors")
+    assert rows(serving) == [("1", ["3"]), ("2", ["2"])]
 
 
 def test_the_archived_models_are_migrated_as_sql_states(spark, data_dir, duck):

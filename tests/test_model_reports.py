@@ -84,7 +84,9 @@ def test_a_backtest_uses_the_model_then_in_force_and_no_older_one(spark):
 
 @pytest.fixture
 def backtest(spark):
-    values = [(-1, 1, 3, 6, None), (0, 1, 2, 2, 6), (1, 1, 0, 2, 2), (2, 1, 2, 3, 2), (3, 2, 3, 2, 3)]
+    values = [
+        (-1, 1, 3, 6, None), (0, 1, 2, 2, 6), (1, 1, 0, 2, 2), (2, 1, 2, 3, 2), (3, 2, 3, 2, 3)
+    ]
     values += [(59, 2, 2, 2, None)]
     return frame(spark, BACKTEST, [("a", minute(n), *rest) for n, *rest in values])
 
@@ -141,7 +143,9 @@ def test_of_equally_good_versions_the_later_is_best(spark):
 
 def test_a_silent_monitor_is_silent_in_all_its_places(spark):
     # `t` is free if, a minute ago, `up` in its second place was faster than `t`.
-    runs = runs_of(spark, (1, "t", 0, 0.5, "m", ["up", "t", "up"]), (2, "mute", 0, 0.5, "one", ["t"]))
+    runs = runs_of(
+        spark, (1, "t", 0, 0.5, "m", ["up", "t", "up"]), (2, "mute", 0, 0.5, "one", ["t"])
+    )
     saved = saved_as(spark, m=free_if_faster(8, 7, 3), one=always(1))
     stats = speeds_of(spark, t={-1: 40, 0: 20, 1: 70, 2: 5}, up={-1: 10, 0: 10, 1: 65})
     assert_same(

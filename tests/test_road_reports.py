@@ -67,7 +67,9 @@ def test_slowdowns_are_below_half_the_lower_median_of_earlier_days(spark):
     second = {ONE_DAY: 20, ONE_DAY + 1: 19.5, ONE_DAY + 60: 1}
     after_a_gap = {3 * ONE_DAY + 5: 9.5, 3 * ONE_DAY + 6: 10}
     assert_same(
-        congestion.unusual_slowdowns(speeds_of(spark, a=first | second | after_a_gap, b={ONE_DAY: 1})),
+        congestion.unusual_slowdowns(
+            speeds_of(spark, a=first | second | after_a_gap, b={ONE_DAY: 1})
+        ),
         [("a", minute(ONE_DAY + 1), 19.5, 40.0, 4), ("a", minute(3 * ONE_DAY + 5), 9.5, 20.0, 6)],
     )
 
@@ -84,9 +86,8 @@ def test_a_corridor_is_its_distinct_listed_monitors(spark):
 
 
 def test_the_network_index_clamps_classes_and_skips_empty_minutes(spark):
-    stats = totals_of(
-        spark, ("a", -1, -5, 1), ("b", -1, 59, 2), ("c", -1, 30, 1), ("d", -1, 916, 1), ("a", 1, 60, 1)
-    )
+    before_midnight = [("a", -1, -5, 1), ("b", -1, 59, 2), ("c", -1, 30, 1), ("d", -1, 916, 1)]
+    stats = totals_of(spark, *before_midnight, ("a", 1, 60, 1))
     assert_same(
         congestion.network_congestion(stats),
         [
@@ -172,7 +173,9 @@ def test_a_list_is_trainable_if_it_holds_its_target_once(spark):
 
 
 def test_correlations_pair_exact_minutes_only(spark):
-    stats = speeds_of(spark, t={0: 10, 1: 20, 2: 30}, up={-2: 50, -1: 40, 0: 40, 1: 70}, flat={0: 9, 1: 9})
+    stats = speeds_of(
+        spark, t={0: 10, 1: 20, 2: 30}, up={-2: 50, -1: 40, 0: 40, 1: 70}, flat={0: 9, 1: 9}
+    )
     assert_same(
         samples.neighbour_lag_correlation(neighbours_of(spark, {"t": ["up", "flat"]}), stats),
         [

@@ -102,7 +102,9 @@ def test_thousands_of_asked_dates_open_only_the_speeds_and_models_that_they_need
     models, registry = ModelTable(spark, f"{tmp_path}/m"), ModelRegistry(spark, f"{tmp_path}/r")
     # Class 1 if the speed has just dropped, and else class 0.
     weights = [[0, 0, 0], [0, 1, -1], *[[0, 0, 0]] * 5]
-    versions = [(n, "1", day, 1.0, None, ["1"], weights) for n, day in enumerate([other, at("2025-04-01")])]
+    versions = [
+        (n, "1", day, 1.0, None, ["1"], weights) for n, day in enumerate([other, at("2025-04-01")])
+    ]
     schema = f"{schemas.MODEL_RUNS}, weights {schemas.WEIGHTS}"
     runs = with_model_path(frame(spark, schema, versions), models.root)
     store.upsert(stats)
@@ -115,13 +117,18 @@ def test_thousands_of_asked_dates_open_only_the_speeds_and_models_that_they_need
         path.write_text("made-up damage that fails any reader of this file")
 
     times = [f"{at('2025-03-12 12:00', -1440 * n):%Y-%m-%d %H:%M}" for n in range(3000)]
-    asked = frame(spark, schemas.FORECAST_REQUESTS, [(n, "1", t, needed) for n, t in enumerate(times)])
-    assert store.around(asked.selectExpr("timestamp(time_text) AS minute_ts")).dates == ["2025-03-12"]
+    asked = frame(
+        spark, schemas.FORECAST_REQUESTS, [(n, "1", t, needed) for n, t in enumerate(times)]
+    )
+    part = store.around(asked.selectExpr("timestamp(time_text) AS minute_ts"))
+    assert part.dates == ["2025-03-12"]
     answers = forecasting.answers_table(spark, f"{tmp_path}/answers")
     forecasting.Forecaster(store, registry, models).answer(asked, answers)
     neighbours = neighbours_of(spark, {"1": ["1"]})
     bad_times = forecasting.bad_times_table(spark, f"{tmp_path}/bad")
-    timetabled = forecasting.forecast_targets(asked.select("time_text"), neighbours, hashes, models, bad_times)
+    timetabled = forecasting.forecast_targets(
+        asked.select("time_text"), neighbours, hashes, models, bad_times
+    )
     for forecasts in (answers.read(), timetabled):
         assert rows(forecasts.groupBy("prediction").count()) == [(0, 2999), (1, 1)]
 

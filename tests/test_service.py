@@ -79,7 +79,8 @@ def test_service_takes_in_a_whole_rate_limited_backlog_before_it_answers(spark,
     for minute in range(6):
         # A made-up message.
         message = (minute, '{"monitor_id":"1","speed":"5"}', None, at(START, minute + 1))
-        frame(spark, schemas.MESSAGES, [message]).coalesce(1).write.mode("append").parquet(feed.path)
+        file = frame(spark, schemas.MESSAGES, [message]).coalesce(1)
+        file.write.mode("append").parquet(feed.path)
     (tmp_path / "requests").mkdir()
     service = ForecastService(spark, f"{tmp_path}/root", neighbours_of(spark, {"1": ["1"]}))
     queries = service.start(

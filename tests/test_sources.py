@@ -173,7 +173,8 @@ def test_a_broken_or_unreachable_model_fails_only_itself(spark, tmp_path, caplog
     for name, text in contents.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(text)
-    paths = [f"{tmp_path}/{name}" for name in ("good", "cut", "junk", "gone")] + ["unknown://host/a"]
+    paths = [f"{tmp_path}/{name}" for name in ("good", "cut", "junk", "gone")]
+    paths.append("unknown://host/a")
     loaded = ModelFolders(spark, str(tmp_path)).load(frame(spark, "model_path STRING", zip(paths)))
     assert rows(loaded.where("weights IS NOT NULL")) == [(paths[0], [[1.0]])]
     assert "unknown://host" in caplog.text

@@ -283,7 +283,7 @@ def test_the_clock_closes_the_last_minute_of_a_quiet_feed(spark, feed, tmp_path,
     assert rows(health.read().drop("write_id")) == [(at("2025-03-12"), 1, 0, 1, 1, 0, 0)]
 
 
-def test_a_warning_is_exact_to_the_microsecond_and_comes_before_the_monitor_returns(spark, feed, output, run):
+def test_a_warning_is_exact_and_comes_before_the_monitor_returns(spark, feed, output, run):
     send(spark, feed, ("early", 5, 0.0004), ("just in time", 5, 0.000401), ("tied", 5, 0))
     send(spark, feed, ("other", 5, 100))
     send(spark, feed, ("other", 5, 100))

@@ -193,7 +193,8 @@ def test_the_tuned_models_are_the_ones_served(spark, data_dir, duck):
     assert_same(served.where("published").select(*model), tuned.select(*model))
     named = duck.sql(
         """SELECT DISTINCT target_id, target_id IN (SELECT target_id FROM neighbours)
-           FROM (FROM neighbours UNION BY NAME FROM forecast_requests) WHERE target_id IS NOT NULL"""
+           FROM (FROM neighbours UNION BY NAME FROM forecast_requests)
+           WHERE target_id IS NOT NULL"""
     )
     assert_same(served.select("target_id", "is_known"), named)
     for row in records(served.where("published")):
