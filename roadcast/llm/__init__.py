@@ -19,5 +19,6 @@ Documents are rows with an integer `doc_id` and a `text`. All operators follow t
   both are repeats of one document.
 - Any other columns are allowed. Where an operator passes them on, one that is named like a result
   column is replaced by that result.
-- Texts are processed whole, however long. An empty table gives an empty result.
+- Texts are processed whole, however long, and may hold bytes that are not UTF-8.
+- An empty table gives an empty result.
 """

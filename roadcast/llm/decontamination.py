@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from roadcast.functions.sql import aggregate, compute_once
 from roadcast.llm.bloom import BlockedBloomFilter
 from roadcast.llm.rows import KEY, join_side, packed, unpacked
-from roadcast.llm.text import in_batches
+from roadcast.llm.text import decodable, in_batches
 from roadcast.llm.tiling import RunningHashes, Tile, greedy_tiles
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize, parallelism
@@ -89,11 +89,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     suspects = suspects.distinct().repartition(parallelism(docs.sparkSession), "key")
 
     tile = in_batches(partial(_tiles, min_match=min_match), _TILES)
+    tiles = tile(decodable("item_text"), decodable("text")).alias("tiles")
     covered = "aggregate(tiles, 0, (total, tile) -> total + tile.length)"
     return (
         look_up(pairs, items, "item")
         .join(suspects, "key")
-        .select("key", "item_id", "n_tokens", tile("item_text", "text").alias("tiles"))
+        .select("key", "item_id", "n_tokens", tiles)
         .selectExpr("key", "item_id", "tiles", compute_once(coverage=f"{covered} / n_tokens"))
         .where(f"coverage >= {min_coverage}D")
     )
@@ -155,7 +156,7 @@ def _seeds(text: str, min_match: int, distinct: bool = False) -> Column:
         seeds = RunningHashes(_tokens(value)).windows(min_match).view(np.int64)
         return np.unique(seeds) if distinct else seeds
 
-    return in_batches(seeds_of, pa.list_(pa.int64()))(text)
+    return in_batches(seeds_of, pa.list_(pa.int64()))(decodable(text))
 
 
 def _tiles(item: str, doc: str, min_match: int) -> list[Tile]:

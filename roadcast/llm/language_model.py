@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm.text import in_batches
+from roadcast.llm.text import decodable, in_batches
 
 # With these, a model is at most 64 MB.
 MAX_LANGUAGES = 256
@@ -48,12 +48,12 @@ class LanguageModel:
             scaled = np.exp(evidence - evidence.max())
             return scaled / scaled.sum()
 
-        return in_batches(of_text, pa.list_(pa.float64()))(text)
+        return in_batches(of_text, pa.list_(pa.float64()))(decodable(text))
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the trigrams of every `text` by its `lang`. Rows without a label are left out."""
-    labelled = labelled.where("lang IS NOT NULL").select("lang", "text")
+    labelled = labelled.where("lang IS NOT NULL").select("lang", decodable("text"))
     names = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

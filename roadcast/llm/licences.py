@@ -78,7 +78,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def _canonical(texts: DataFrame, carried: Sql) -> DataFrame:
     """Each text as `canonical`: nothing but the letters and digits that matter, line by line."""
-    text = f"regexp_replace(lower(text), r'(?m){_INDENT}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})', '')"
+    text = f"regexp_replace(lower(text), r'(?md){_INDENT}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})', '')"
     text = rf"regexp_replace(replace({text}, '&', 'and'), r'[^\p{{L}}\p{{N}}\n]+', '')"
     for spelling, standard in EQUIVALENTS.items():
         text = f"replace({text}, '{spelling}', '{standard}')"

@@ -35,6 +35,11 @@ def ascii_lower(text: Sql) -> Sql:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def decodable(text: str) -> Column:
+    """A text column that Python can read: Spark lets a string hold bytes that are not UTF-8."""
+    return F.make_valid_utf8(text).alias(text)
+
+
 def in_batches(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
     """Turn a function of whole texts into one of columns, handed over as Arrow batches."""
 

@@ -33,14 +33,13 @@ def canonical(url: Sql) -> Sql:
     The scheme, the fragment, tracking parameters, dot segments, doubled and trailing slashes and
     needless escapes go, and the other parameters are sorted. Path and query keep their case.
     """
-    segments = f"""aggregate(
-        split({_unescaped(path(url))}, '/'),
+    named = f"filter(split({_unescaped(path(url))}, '/'), step -> step NOT IN ('', '.'))"
+    one_up = "slice(above, 1, greatest(size(above) - 1, 0))"
+    walked = f"""aggregate(
+        steps,
         CAST(array() AS ARRAY<STRING>),
-        (above, segment) -> CASE
-            WHEN segment IN ('', '.') THEN above
-            WHEN segment = '..' THEN slice(above, 1, greatest(size(above) - 1, 0))
-            ELSE array_append(above, segment)
-        END)"""
+        (above, step) -> if(step = '..', {one_up}, array_append(above, step)))"""
+    segments = let("steps", named, f"if(array_contains(steps, '..'), {walked}, steps)")
     parameters = f"""filter(
         split({_unescaped(_part(url, 3))}, '&'),
         pair -> pair != '' AND pair NOT RLIKE {_TRACKING})"""

@@ -56,7 +56,8 @@ def docs(spark):
     values = [(100 + number, text, None, None, text) for number, text in enumerate(ODD_TEXTS)]
     values += [
         *[(1, prose(1), "en", "a", "http://a.org/1")] * 2,
-        (1, prose(2, language="de"), "de", "b", "http://b.net/" + "long/" * 2000),
+        (1, prose(2, language="de"), "de", "b", "http://b.net/" + "long/" * 200_000),
+        (3, "\r" * 1_000_000, "en", "a", "://" + "@" * 1_000_000),
         (2, prose(3, 30_000), "en", "a", "http://a.org/2"),
         (None, prose(4), "en", None, None),
         (None, None, None, None, None),
@@ -82,6 +83,13 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
     assert rows(REPORTS[name](frame(spark, f"{DOCUMENTS}, url STRING", []))) == []
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_bytes_that_are_not_utf_8_stop_nothing(docs, name):
+    # Made-up damage.
+    broken = {each: F.expr(f"{each} || string(unhex('FFC3'))") for each in ("text", "url")}
+    assert len(REPORTS[name](docs.where("doc_id = 1").withColumns(broken)).toArrow()) == 3
+
+
 @pytest.mark.parametrize("name", FILTERS)
 def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, docs, monkeypatch, name):
     expected = rows(FILTERS[name](docs))
