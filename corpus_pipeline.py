@@ -8,6 +8,7 @@ table passes through as empty, and columns beside `doc_id`, `text` and `source`
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,22 +62,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read again, so a lost executor costs no
     more than its tasks of one stage.
     """
-    folder = new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
-    return docs
+    return _apply(spark, STAGES, sf_dir)
 
 
-def main() -> None:
+def main(command_line: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line and write a folder per shard."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(command_line)
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    write_shards(run(spark, arguments.data_dir), arguments.output)
+    mixed = _apply(spark, STAGES[:-1], arguments.data_dir)
+    write_shards(shard(spark, mixed, arguments.data_dir), arguments.output)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    folder = new_folder(spark, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in stages:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read_table(spark, folder, name)
+    return docs
 
 
 if __name__ == "__main__":
