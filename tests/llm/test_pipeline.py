@@ -46,6 +46,12 @@ def test_the_whole_run_mixes_and_shards_only_clean_documents(spark, folder):
     assert len({(row["shard"], row["slot"]) for row in placed}) == len(placed)
 
 
+def test_the_command_line_writes_the_same_rows_by_shard(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/shards"])
+    placed = corpus_pipeline.run(spark, folder)
+    assert rows(spark.read.parquet(f"{tmp_path}/shards").select(*placed.columns)) == rows(placed)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_empty_tables_and_carries_other_columns(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
