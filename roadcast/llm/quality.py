@@ -112,7 +112,7 @@ def _repeated_words(all_words: Sql) -> Sql:
     """Sorting puts equal windows side by side. Most texts skip that: all their hashes differ."""
     n_windows = f"(size({all_words}) - {WINDOW_WORDS - 1})"
     starts, window = f"sequence(1, {n_windows})", f"slice({all_words}, start, {WINDOW_WORDS})"
-    hashes = f"transform({starts}, start -> xxhash64({window}))"
+    hashes = f"slice({_window_hashes(all_words)}, 1, {n_windows})"
     spans = f"transform({starts}, start -> struct(concat_ws(' ', {window}) AS phrase, start))"
     is_repeated = "span.phrase IN (get(spans, i - 1).phrase, get(spans, i + 1).phrase)"
     places = f"""transform(
@@ -123,3 +123,13 @@ def _repeated_words(all_words: Sql) -> Sql:
         WHEN size(array_distinct({hashes})) = {n_windows} THEN 0
         ELSE {let("spans", f"sort_array({spans})", f"size(array_distinct(flatten({places})))")}
     END"""
+
+
+def _window_hashes(all_words: Sql) -> Sql:
+    """A hash of the window at each word, by merging runs of 1, 2, 4... hashed words in pairs."""
+    hashes, n_covered = f"transform({all_words}, word -> xxhash64(binary(word)))", 1
+    while step := min(n_covered, WINDOW_WORDS - n_covered):
+        later = f"slice(runs, {step + 1}, size(runs))"
+        hashes = let("runs", hashes, f"zip_with(runs, {later}, (a, b) -> shiftleft(a, {step}) ^ b)")
+        n_covered += step
+    return hashes
