@@ -6,19 +6,21 @@ the tiling only discards pairs that cannot reach that coverage.
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from roadcast.functions.sql import aggregate, compute_once
 from roadcast.llm.bloom import BlockedBloomFilter
 from roadcast.llm.rows import KEY, join_side, packed, unpacked
 from roadcast.llm.text import decodable, in_batches
-from roadcast.llm.tiling import RunningHashes, Tile, greedy_tiles
+from roadcast.llm.tiling import IndexedDocument, RunningHashes, Tile
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize, parallelism
 
@@ -86,15 +88,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     texts = docs.selectExpr(KEY, "text")
     pairs = materialize(_candidates(texts, items, min_match, min_coverage))
     suspects = texts.join(join_side(pairs.select("key").distinct()), "key", "left_semi")
-    suspects = suspects.distinct().repartition(parallelism(docs.sparkSession), "key")
-
-    tile = in_batches(partial(_tiles, min_match=min_match), _TILES)
-    tiles = tile(decodable("item_text"), decodable("text")).alias("tiles")
+    paired = look_up(pairs, items, "item").withColumnRenamed("item_text", "text")
+    # Each document is followed by its items, so even a copy of the whole benchmark is sent once.
+    in_turn = (
+        suspects.distinct()
+        .unionByName(paired, allowMissingColumns=True)
+        .withColumn("text", decodable("text"))
+        .repartition(parallelism(docs.sparkSession), "key")
+        .sortWithinPartitions("key", F.asc_nulls_first("item"))
+    )
+    tiled = in_turn.drop("text").schema.add("tiles", from_arrow_type(_TILES))
     covered = "aggregate(tiles, 0, (total, tile) -> total + tile.length)"
     return (
-        look_up(pairs, items, "item")
-        .join(suspects, "key")
-        .select("key", "item_id", "n_tokens", tiles)
+        in_turn.mapInArrow(partial(_tile_in_turn, min_match=min_match), tiled)
         .selectExpr("key", "item_id", "tiles", compute_once(coverage=f"{covered} / n_tokens"))
         .where(f"coverage >= {min_coverage}D")
     )
@@ -159,8 +165,16 @@ def _seeds(text: str, min_match: int, distinct: bool = False) -> Column:
     return in_batches(seeds_of, pa.list_(pa.int64()))(decodable(text))
 
 
-def _tiles(item: str, doc: str, min_match: int) -> list[Tile]:
-    return sorted(greedy_tiles(_tokens(item), _tokens(doc), min_match))
+def _tile_in_turn(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
+    """Replace each item's text by its tiles in the document before it, and a document's by null."""
+    for batch in batches:
+        tiles = []
+        for text, item in zip(batch["text"], batch["item"]):
+            tokens = _tokens(text.as_py())
+            if not item.is_valid:
+                doc = IndexedDocument(tokens, min_match)
+            tiles.append(sorted(doc.tiles(tokens)) if item.is_valid else None)
+        yield batch.drop_columns("text").append_column("tiles", pa.array(tiles, _TILES))
 
 
 def _tokens(text: str | None) -> np.ndarray:

@@ -8,6 +8,8 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# Stands for tokens that were left out of a document.
+_GAP = np.uint64(2**64 - 1)
 
 
 class Tile(NamedTuple):
@@ -32,6 +34,30 @@ class RunningHashes:
         return shifted * self._inverses[: len(shifted)]
 
 
+class IndexedDocument:
+    """A document to be tiled with many items, each at a cost that its length hardly affects."""
+
+    def __init__(self, tokens: np.ndarray, min_match: int):
+        self._tokens = tokens
+        self._min_match = min_match
+        seeds = RunningHashes(tokens).windows(min_match)
+        self._starts = seeds.argsort()
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The `greedy_tiles`, from only those stretches that share a window with the item."""
+        seeds = np.unique(RunningHashes(item).windows(self._min_match))
+        ranges = zip(self._seeds.searchsorted(seeds), self._seeds.searchsorted(seeds, "right"))
+        starts = [self._starts[first:end] for first, end in ranges if first < end]
+        if not starts:
+            return []
+        places = np.unique(np.concatenate(starts)[:, None] + np.arange(self._min_match))
+        places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1)
+        excerpt = np.where(places < 0, _GAP, self._tokens[places])
+        found = greedy_tiles(item, excerpt, self._min_match)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in found]
+
+
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest run of unmarked tokens that both share, until none has `min_match` tokens.
 

@@ -5,12 +5,12 @@ from itertools import batched, product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadcast.llm import decontamination, queries
 from roadcast.llm.decontamination import drop_contaminated, find_contamination
-from roadcast.llm.tiling import greedy_tiles
+from roadcast.llm.tiling import IndexedDocument, greedy_tiles
 from tests.llm.support import BENCHMARK, TEXTS, in_id_order, numbered, prose
 from tests.support import frame, rows
 
@@ -35,10 +35,13 @@ def plain_tiles(item: list, doc: list, min_match: int) -> list[tuple]:
         tiles.append(best)
 
 
+@settings(max_examples=300, deadline=None)
 @given(TOKENS, TOKENS, st.integers(1, 4))
 def test_tiling_matches_brute_force(item, doc, min_match):
-    tiles = greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), min_match)
-    assert tiles == plain_tiles(item, doc, min_match)
+    expected = plain_tiles(item, doc, min_match)
+    item, doc = np.array(item, np.uint64), np.array(doc, np.uint64)
+    assert greedy_tiles(item, doc, min_match) == expected
+    assert IndexedDocument(doc, min_match).tiles(item) == expected
 
 
 def test_leaks_by_hand(spark):
@@ -85,6 +88,13 @@ def test_no_pair_is_lost_among_items_that_share_phrases(spark, min_coverage):
     assert 0 in expected and max(expected) > 1
 
 
+def test_a_long_copy_of_the_whole_benchmark_holds_every_item(spark):
+    items = [prose(number, 20) for number in range(12_000)]
+    docs = numbered(spark, [" and ".join(reversed(items)), items[5]])
+    found = find_contamination(docs, frame(spark, BENCHMARK, enumerate(items)))
+    assert in_id_order(found, "n_items", "item_id") == [(12_000, 0), (1, 5)]
+
+
 def test_a_template_does_not_pair_all_items_with_all_documents(spark):
     template = "which of the following statements is true"
     items = [(number, f"{template} {prose(number, 20)}") for number in range(50)]
