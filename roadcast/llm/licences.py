@@ -6,7 +6,7 @@ A match is exact up to what does not change the meaning. One added or changed wo
 
 from pyspark.sql import DataFrame
 
-from roadcast.functions.sql import Sql, aggregate, compute_once
+from roadcast.functions.sql import Sql, aggregate, compute_once, let
 from roadcast.llm.rows import KEY, join_side, packed, unpacked
 
 # Spellings that mean the same, each with the one that stands for both. Stems cover their endings.
@@ -31,18 +31,18 @@ EQUIVALENTS = {
 # A line that claims a copyright has a sign, a year or a placeholder. One that only happens to start
 # with the word, as in "copyright notice and this permission notice", belongs to the licence.
 _INDENT = r"^[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT_LINE = r"(?:copyright[ \t:,]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *+\d{4}).*"
+_COPYRIGHT = r"(?:copyright[ \t:,]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *+\d{4})"
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 # It often follows the copyright on a line of its own, and is then no part of the licence either.
 _RESERVATION = "allrightsreserved"
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Add to every row which of the `known` `(licence, text)` it is, or holds as a line.
+    """Add to every row which of the `known` `(licence, text)` it is, or holds as a sentence.
 
     `licence` names the known text that equals the entire document, such as a LICENSE file, and is
     null if there is none. `licences` lists it together with every known text, such as a notice,
-    that equals an entire line, in order of name.
+    that equals an entire sentence, in order of name. A sentence also ends with its line.
 
     Texts are compared without case, punctuation, spacing, comment and list marks and copyright
     lines, and with `EQUIVALENTS` spelled alike. Only digests that match are shuffled.
@@ -57,7 +57,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         .where("digest != sha2('', 256)")
         .distinct()
     )
-    units = rf"array_prepend(array_distinct(split(canonical, '\n')), {_entire('canonical')})"
+    units = rf"array_prepend(array_distinct(split(canonical, '[CS\n]')), {_entire('canonical')})"
     digests = (
         _canonical(docs, KEY)
         .selectExpr("key", f"posexplode({units}) AS (place, unit)")
@@ -77,8 +77,13 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _canonical(texts: DataFrame, carried: Sql) -> DataFrame:
-    """Each text as `canonical`: nothing but the letters and digits that matter, line by line."""
-    text = f"regexp_replace(lower(text), r'(?md){_INDENT}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})', '')"
+    """Each text as `canonical`: nothing but the letters and digits that matter, line by line.
+
+    All is in lower case, which leaves `C` to mark a copyright line and `S` the end of a sentence.
+    """
+    text = f"regexp_replace(lower(text), r'(?md){_INDENT}{_COPYRIGHT}', 'C')"
+    text = f"regexp_replace({text}, r'(?md){_INDENT}{_LIST_MARK}', '')"
+    text = rf"regexp_replace({text}, r'[.!?][ \t]', 'S')"
     text = rf"regexp_replace(replace({text}, '&', 'and'), r'[^\p{{L}}\p{{N}}\n]+', '')"
     for spelling, standard in EQUIVALENTS.items():
         text = f"replace({text}, '{spelling}', '{standard}')"
@@ -86,6 +91,7 @@ def _canonical(texts: DataFrame, carried: Sql) -> DataFrame:
 
 
 def _entire(canonical: Sql) -> Sql:
-    """The lines run together, so that wrapping does not matter."""
-    joined = rf"replace({canonical}, '\n', '')"
-    return f"if({joined} = '{_RESERVATION}', {joined}, replace({joined}, '{_RESERVATION}', ''))"
+    """All but the copyright lines run together, so that wrapping does not matter."""
+    joined = rf"regexp_replace({canonical}, r'C.*|[S\n]', '')"
+    unreserved = f"if(joined = '{_RESERVATION}', joined, replace(joined, '{_RESERVATION}', ''))"
+    return let("joined", joined, unreserved)

@@ -49,9 +49,17 @@ def test_any_other_wording_matches_nothing(spark):
     assert scanned(spark, texts) == [(None, [])] * len(texts)
 
 
-def test_notices_are_found_as_lines(spark):
-    text = "Title\n// licenced under cc by-nc 4.0\nBody\nReleased under the MIT License.\n" * 2
-    assert scanned(spark, [text]) == [(None, ["CC-BY-NC-4.0", "MIT"])]
+def test_notices_are_found_as_lines_and_as_sentences(spark):
+    texts = [
+        "Title\n// licenced under cc by-nc 4.0\nBody\nReleased under the MIT License.\n" * 2,
+        "Welcome! Licensed under the Apache License, Version 2.0. Enjoy it.",
+        "Body\n© 2020 Example Ltd. All rights reserved.",
+    ]
+    assert scanned(spark, texts) == [
+        (None, ["CC-BY-NC-4.0", "MIT"]),
+        (None, ["Apache-2.0"]),
+        (None, [catalogue.ALL_RIGHTS_RESERVED]),
+    ]
 
 
 def test_known_texts_that_are_alike_or_blank(spark):
