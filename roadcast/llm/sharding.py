@@ -17,11 +17,13 @@ from roadcast.llm.rows import packed, unpacked
 from roadcast.workspace import materialize, parallelism
 
 TOLERANCE = 0.001
+GROUP_TOLERANCE = 0.02
 
 # A text's bytes and one separator.
 _SIZE = "coalesce(bigint(octet_length(text)), 0) + 1 AS size"
 # Keys are hex digits. The first pass probes 4,096 boundaries, later ones 16 per open splitter.
 _FIRST_DIGITS = 3
+_HASH_DIGITS = 16
 # Splitters inside a shard only share its work among tasks, so they may be this far off.
 _PART_TOLERANCE = 0.25
 
@@ -56,12 +58,14 @@ def assign_shards(
     n_shards: int,
     by: Sequence[str] = ("text", "doc_id"),
     tolerance: float = TOLERANCE,
+    group_tolerance: float = GROUP_TOLERANCE,
 ) -> DataFrame:
     """Add `size` (UTF-8 bytes plus 1), `shard` and `slot`, the row's place in it from 0 on.
 
     Rows are ordered by the hashes of the columns `by`, which shuffles sources well. Each cut lies
-    within `tolerance` times a shard's size of its ideal place, or as near as whole rows allow. By
-    default equal texts are neighbours, and are parted only where the tolerance demands it.
+    within `tolerance` times a shard's size of its ideal place, or as near as whole rows allow. Rows
+    that agree in the first column, by default equal texts, are a group. A cut moves as far as
+    `group_tolerance` to keep a group in one shard, and goes through one that is larger than that.
 
     Each shard is sorted in several parts, so that few shards still keep all tasks busy; the result
     does not depend on that. A null text has size 1. Rows that are equal in all of `by` take
@@ -69,10 +73,10 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    key = " || ".join(f"lpad(hex(xxhash64(`{name}`)), 16, '0')" for name in by)
+    key = " || ".join(f"lpad(hex(xxhash64(`{name}`)), {_HASH_DIGITS}, '0')" for name in by)
     parts_per_shard = math.ceil(parallelism(docs.sparkSession) / n_shards)
     sizes = materialize(docs.selectExpr(f"{key} AS key", _SIZE))
-    starts = _splitters(sizes, n_shards, parts_per_shard, tolerance)
+    starts = _splitters(sizes, n_shards, parts_per_shard, tolerance, group_tolerance)
     first_slots = [
         start.rows_below - starts[part - part % parts_per_shard].rows_below
         for part, start in enumerate(starts)
@@ -100,7 +104,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _splitters(
-    sizes: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float
+    sizes: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, group_tolerance: float
 ) -> list[_Splitter]:
     """Where each part starts. Every pass narrows the bins around splitters still too far off."""
     n_parts = n_shards * parts_per_shard
@@ -108,8 +112,12 @@ def _splitters(
     if not bins:
         return [_Splitter("", 0, 0)] * n_parts
     total = sum(each.n_bytes for each in bins)
-    part_slack = _PART_TOLERANCE * total / n_parts
-    shard_slack = tolerance * total / n_shards
+
+    def slack(part: int, around: _Bin) -> float:
+        if part % parts_per_shard:
+            return _PART_TOLERANCE * total / n_parts
+        is_one_group = around.low[:_HASH_DIGITS] == around.high[:_HASH_DIGITS]
+        return max(tolerance, group_tolerance * is_one_group) * total / n_shards
 
     found = {0: _Splitter("", 0, 0)}
     while bins:
@@ -118,8 +126,7 @@ def _splitters(
             target = total * part // n_parts
             around = bins[bisect_right(bins, target, key=lambda each: each.bytes_below) - 1]
             edge = around.edge_nearest(target)
-            slack = part_slack if part % parts_per_shard else shard_slack
-            if abs(edge.bytes_below - target) <= slack or around.low == around.high:
+            if abs(edge.bytes_below - target) <= slack(part, around) or around.low == around.high:
                 found[part] = edge
             else:
                 too_wide.add(around)

@@ -1,7 +1,7 @@
 """Shards are even, their slots gapless, and neither depends on how the work was spread."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import pytest
@@ -32,7 +32,7 @@ def docs(spark):
 
 @pytest.mark.parametrize("n_shards", [1, 7])
 def test_every_cut_meets_the_tolerance_even_inside_a_group_of_copies(docs, n_shards):
-    placed = records(assign_shards(docs, n_shards, tolerance=0.0005))
+    placed = records(assign_shards(docs, n_shards, tolerance=0.0005, group_tolerance=0))
     sizes = bytes_by_shard(placed)
     ideal = sum(sizes.values()) / n_shards
     assert len(placed) == 30_000 and sorted(sizes) == list(range(n_shards))
@@ -42,6 +42,14 @@ def test_every_cut_meets_the_tolerance_even_inside_a_group_of_copies(docs, n_sha
     assert parted <= n_shards - 1
 
 
+def test_only_a_group_too_large_for_its_tolerance_is_parted(spark):
+    texts = [f"{number:03d}" for number in range(200)] * 10 + ["hot"] * 1000
+    placed = records(assign_shards(numbered(spark, texts), 7))
+    assert all(abs(size * 7 / 12_000 - 1) <= 0.04 for size in bytes_by_shard(placed).values())
+    homes = Counter(text for text, _ in {(row["text"], row["shard"]) for row in placed})
+    assert [text for text, n_shards in homes.items() if n_shards > 1] == ["hot"]
+
+
 def test_places_do_not_depend_on_the_tasks_and_no_task_holds_a_whole_shard(spark, docs):
     expected = rows(assign_shards(docs, 2))
     with settings(spark, {PARTITIONS_SETTING: 16}):
