@@ -38,9 +38,10 @@ def live_forecasts(
     Stream state holds only speeds, so a newly registered model serves from the next minute on.
     It holds `lags` minutes of them; a model that looks back further is not served.
     """
+    serving = _ServingModels(registry, models, lags)
 
     def write(series: DataFrame, write_id: int) -> None:
-        scored = _forecast(series, lags, lags, registry, models)
+        scored = _forecast(series, lags, lags, serving.current())
         forecasts.upsert(scored.selectExpr("*", f"{write_id}L AS write_id"))
 
     return run.for_each_batch(
@@ -75,10 +76,11 @@ def live_accuracy(
 
     Windows hold the predicted minute along with its inputs, so no join of two streams is needed.
     """
+    serving = _ServingModels(registry, models, lags)
 
     def add(series: DataFrame, write_id: int) -> None:
         deltas = aggregate(
-            _forecast(series, lags, lags + 1, registry, models),
+            _forecast(series, lags, lags + 1, serving.current()),
             ["target_id", f"{period_start('minute_ts', QUARTER_HOUR)} AS window_start"],
             "count(*) AS n_forecasts",
             "count(label) AS n_scored",
@@ -108,6 +110,24 @@ def answer_request_stream(
     return run.for_each_batch(requests, answer)
 
 
+class _ServingModels:
+    """Each target's current run and weights, read again only after the registry has grown."""
+
+    def __init__(self, registry: ModelRegistry, models: ModelStore, max_lags: int):
+        self._registry = registry
+        self._models = models
+        self._max_lags = max_lags
+        self._files = self._usable = None
+
+    def current(self) -> DataFrame:
+        log = self._registry.read()
+        if (files := set(log.inputFiles())) != self._files:
+            runs = materialize(current_runs(log).where(f"n_lags <= {self._max_lags:d}"))
+            self._usable = materialize(load_models(runs, self._models.load(runs), "n_lags"))
+            self._files = files
+        return self._usable
+
+
 def _series(messages: DataFrame, lags: int, n_minutes: int) -> DataFrame:
     """Series for blocks of one predicted minute: its inputs, and perhaps its own speed."""
     place = minutes_between("window.start", "arrived_at")
@@ -117,11 +137,7 @@ def _series(messages: DataFrame, lags: int, n_minutes: int) -> DataFrame:
     )
 
 
-def _forecast(
-    series: DataFrame, lags: int, n_minutes: int, registry: ModelRegistry, models: ModelStore
-) -> DataFrame:
-    runs = materialize(current_runs(registry.read()).where(f"n_lags <= {lags:d}"))
-    usable = load_models(runs, models.load(runs), "n_lags")
+def _forecast(series: DataFrame, lags: int, n_minutes: int, usable: DataFrame) -> DataFrame:
     lists = usable.selectExpr("target_id", "run_id", "monitors", "n_lags", "fill_speed")
     last_minute = f"slice(speeds, {lags - 1} * width + 1, width)"
     panels = features.lagged_speeds(lists, series.drop("write_id"), n_minutes)

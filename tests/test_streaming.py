@@ -20,6 +20,7 @@ from roadcast.plans import stages, stages_sql, streams, streams_sql
 from roadcast.sources.feed import FolderFeed, stream_parquet
 from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
+from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.sources.tables import new_write_id
 from roadcast.streaming import forecasts, ingest, monitoring
 from roadcast.streaming.heartbeats import Heartbeats, follow_feed
@@ -283,6 +284,27 @@ def test_the_clock_closes_the_last_minute_of_a_quiet_feed(spark, feed, tmp_path,
     assert rows(health.read().drop("write_id")) == [(at("2025-03-12"), 1, 0, 1, 1, 0, 0)]
 
 
+def test_a_new_model_with_a_longer_look_back_serves_live_without_a_stop(spark, feed, tmp_path):
+    registry, models = ModelRegistry(spark, f"{tmp_path}/r"), ModelTable(spark, f"{tmp_path}/m")
+    table = forecasts.forecasts_table(spark, f"{tmp_path}/forecasts")
+    live = Run(f"{tmp_path}/checkpoint", trigger="200 milliseconds")
+    send(spark, feed, ("1", 5, 30))
+    query = forecasts.live_forecasts(feed.read_messages(spark), registry, models, table, live, 5)
+    try:
+        for run_id, lags in [(1, 3), (2, 5)]:
+            # The model always predicts the class that its look-back names.
+            weights = [[int(each == lags)] * lags for each in range(7)]
+            models.save(frame(spark, schemas.SAVED_MODELS, [(str(lags), weights)]))
+            run = (run_id, "1", at("2025-03-11"), 1.0, str(lags), ["1"], lags, 1, 60.0)
+            registry.register(frame(spark, schemas.REGISTERED_RUNS, [run]))
+            send(spark, feed, ("1", 5, 60 * run_id + 30))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    predicted = rows(table.read().select("minute_ts", "prediction"))
+    assert predicted == [(at("2025-03-12", 1), 3), (at("2025-03-12", 2), 5)]
+
+
 def test_a_warning_is_exact_and_comes_before_the_monitor_returns(spark, feed, output, run):
     send(spark, feed, ("early", 5, 0.0004), ("just in time", 5, 0.000401), ("tied", 5, 0))
     send(spark, feed, ("other", 5, 100))
