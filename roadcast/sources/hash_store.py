@@ -8,6 +8,7 @@ from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from roadcast import schemas
 from roadcast.functions.clock import EPOCH
@@ -51,24 +52,32 @@ class TableHashStore:
 
     def read(self) -> DataFrame:
         """The whole store."""
-        return self._over_dump(self._table.read())
+        return self._resolved(self._table.log(), self._dump)
 
     def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
         wanted = minute_fields(minutes)
-        days = self._table.around(wanted.selectExpr("prefix AS hash_key"))
-        rows = self._over_dump(self._table.read(days)).selectExpr(
-            "*", "left(hash_key, 9) AS prefix"
-        )
-        return look_up(rows, wanted, wanted.columns, "left_semi").select(*_COLUMNS)
 
-    def pointers(self, targets: DataFrame) -> DataFrame:
-        return from_pointer_rows(self._over_dump(self._table.read_between(EPOCH, EPOCH)))
+        def only_wanted(rows: DataFrame) -> DataFrame:
+            prefixed = rows.selectExpr("*", "left(hash_key, 9) AS prefix")
+            return look_up(prefixed, wanted, wanted.columns, "left_semi").select(*rows.columns)
 
-    def _over_dump(self, written: DataFrame) -> DataFrame:
-        written = written.drop("write_id")
+        log = self._table.log(self._table.around(wanted.selectExpr("prefix AS hash_key")))
         if self._dump is None:
+            return self._resolved(only_wanted(log), None)
+        # A dump has no folders to skip, but its scan can skip by a range of keys.
+        first, last = wanted.selectExpr("min(prefix)", "left(max(prefix), 8) || '~'").first()
+        dump = self._dump.where(F.col("hash_key").between(first, last))
+        return self._resolved(only_wanted(log), only_wanted(dump))
+
+    def pointers(self, targets: DataFrame) -> DataFrame:
+        undated = self._table.read_between(EPOCH, EPOCH)
+        return from_pointer_rows(self._resolved(undated, self._dump))
+
+    def _resolved(self, log: DataFrame, dump: DataFrame | None) -> DataFrame:
+        written = self._table.latest(log).drop("write_id")
+        if dump is None:
             return written
-        return written.unionByName(self._dump.join(written, self._table.key, "left_anti"))
+        return written.unionByName(dump.join(written, self._table.key, "left_anti"))
 
 
 @dataclass(frozen=True)
