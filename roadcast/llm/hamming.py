@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 
 from roadcast.workspace import materialize, parallelism, spread_distinct
@@ -83,16 +84,16 @@ def _emit_variants(
             yield pa.RecordBatch.from_pydict(
                 {
                     "bucket": buckets[firsts],
-                    "variants": [part.tobytes() for part in np.split(variants, firsts[1:])],
-                    "flips": [part.tobytes() for part in np.split(flips, firsts[1:])],
+                    "variants": _cut(variants, firsts),
+                    "flips": _cut(flips, firsts),
                 }
             )
 
 
 def _collisions(parcels: pa.Table, masks: np.ndarray) -> pa.Table:
     """Pair everyone who emitted one of the bucket's variants with the one nearest to it."""
-    variants = np.frombuffer(b"".join(parcels["variants"].to_pylist()), np.uint64)
-    flips = np.frombuffer(b"".join(parcels["flips"].to_pylist()), np.uint16)
+    variants = _joined(parcels["variants"], np.uint64)
+    flips = _joined(parcels["flips"], np.uint16)
     order = variants.argsort()
     equals_next = np.flatnonzero(np.diff(variants[order]) == 0)
     met = order[np.union1d(equals_next, equals_next + 1)]
@@ -103,3 +104,16 @@ def _collisions(parcels: pa.Table, masks: np.ndarray) -> pa.Table:
     pairs = np.sort(np.column_stack([nearest, owners])[nearest != owners], axis=1)
     src, dst = np.unique(pairs, axis=0).T
     return pa.table({"src": src, "dst": dst})
+
+
+def _cut(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each of `firsts` up to the next, without a copy."""
+    offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+
+
+def _joined(parts: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    as_one_list = pa.ListArray.from_arrays([0, len(parts)], parts.combine_chunks())
+    [whole] = compute.binary_join(as_one_list, pa.scalar(b"", parts.type))
+    return np.frombuffer(whole.as_buffer(), dtype)
