@@ -45,8 +45,7 @@ def drop_shared_lines(
         ["struct(doc_id, text_hash) AS key"],
         "collect_set(place) AS dropped",
     )
-    rows = packed(docs, KEY).join(drops, "key", "left")
-    rows = rows.selectExpr(
+    rows = look_up(packed(docs, KEY), drops, "key", "left").selectExpr(
         "given", "coalesce(dropped, array()) AS dropped", compute_once(parts=lines("given.text"))
     )
     kept = "transform(array_except(sequence(0, size(parts) - 1), dropped), place -> parts[place])"
