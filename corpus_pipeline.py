@@ -4,7 +4,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is that folder of tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. An empty
-table passes through as empty, and columns beside `doc_id`, `text` and `source` are only carried.
+table passes through as empty, and stages read only `doc_id`, `text`, `lang` and `source`.
 """
 
 import argparse
@@ -23,8 +23,12 @@ from roadcast.workspace import new_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what is in a language of the labelled documents. Null and letterless texts go."""
-    return keep_languages(docs, fit_language_model(read_table(spark, sf_dir, "documents")))
+    """Keep what is in one of the languages that `lang` labels. Null and letterless texts go.
+
+    The labels only train the text model. Without any, nothing can be judged and all documents stay.
+    """
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
