@@ -38,6 +38,11 @@ def test_a_filter_drops_its_own_cases_and_nothing_else(spark, folder, name):
     assert rows(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)) == rows(CLEAN)
 
 
+def test_a_corpus_without_labels_is_not_emptied(spark, folder):
+    docs = frame(spark, DOCUMENTS, [(1, prose(1), None, "a")])
+    assert rows(corpus_pipeline.filter_languages(spark, docs, folder)) == rows(docs)
+
+
 def test_the_whole_run_mixes_and_shards_only_clean_documents(spark, folder):
     placed = records(corpus_pipeline.run(spark, folder))
     copies = Counter((row["doc_id"], row["text"], row["lang"], row["source"]) for row in placed)
