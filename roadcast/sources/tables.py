@@ -114,20 +114,24 @@ class Table:
             raise NotADirectoryError(
                 f"{self.path} is a single file; put it into a folder to add to it"
             )
-        if self._dates() is None:
+        if self._is_flat():
             writer = rows.selectExpr(*self.columns).write
         else:
             dated = rows.selectExpr(*self.columns, f"{date_of(self.dated_by)} AS stat_date")
             writer = dated.write.partitionBy("stat_date")
         files.appending(writer).parquet(self.path)
 
+    def _is_flat(self) -> bool:
+        if self.dated_by is None or files.is_file(self.spark, self.path):
+            return True
+        has_content = files.has_match(self.spark, f"{self.path}/[^_.]*")
+        return has_content and not files.has_match(self.spark, f"{self.path}/{_DATE_FOLDER}*")
+
     def _dates(self) -> list[str] | None:
         """The dates that have a folder, or None if the table is not laid out by date."""
-        if self.dated_by is None or files.is_file(self.spark, self.path):
-            return None
-        folders = list(files.names_descending(self.spark, self.path, f"{_DATE_FOLDER}*"))
-        if not folders and files.has_match(self.spark, f"{self.path}/[^_.]*"):
+        if self._is_flat():
             return None
+        folders = files.names_descending(self.spark, self.path, f"{_DATE_FOLDER}*")
         return [name.removeprefix(_DATE_FOLDER) for name in folders]
 
     def _between(self, first: Sql, last: Sql) -> Sql:
