@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from roadcast.functions.sql import aggregate, compute_once
 from roadcast.llm.bloom import BlockedBloomFilter
 from roadcast.llm.rows import KEY, join_side, packed, unpacked
-from roadcast.llm.text import decodable, in_batches
+from roadcast.llm.text import decodable, in_batches, small_batches
 from roadcast.llm.tiling import IndexedDocument, RunningHashes, Tile
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize, parallelism
@@ -86,7 +86,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         )
     )
     texts = docs.selectExpr(KEY, "text")
-    pairs = materialize(_candidates(texts, items, min_match, min_coverage))
+    with small_batches(docs.sparkSession):
+        pairs = materialize(_candidates(texts, items, min_match, min_coverage))
     suspects = texts.join(join_side(pairs.select("key").distinct()), "key", "left_semi")
     paired = look_up(pairs, items, "item").withColumnRenamed("item_text", "text")
     # Each document is followed by its items, so even a copy of the whole benchmark is sent once.

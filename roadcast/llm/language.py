@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.sql import Sql, aggregate, compute_once, let
 from roadcast.llm.language_model import LanguageModel
 from roadcast.llm.rows import join_side, packed, unpacked
+from roadcast.llm.text import small_batches
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize
 
@@ -108,14 +109,14 @@ def _judged(
     wanted: Collection[str] | None,
     min_confidence: float,
 ) -> DataFrame:
-    votes = materialize(
-        docs.select(
-            F.expr(clues.key()),
-            F.expr(f"lower(coalesce(string({clues.host}), '')) AS host"),
-            F.expr(f"coalesce(string({clues.declared}), '') AS declared"),
-            model.likelihoods(docs.sparkSession, "text").alias("vote"),
-        )
+    evidence = docs.select(
+        F.expr(clues.key()),
+        F.expr(f"lower(coalesce(string({clues.host}), '')) AS host"),
+        F.expr(f"coalesce(string({clues.declared}), '') AS declared"),
+        model.likelihoods(docs.sparkSession, "text").alias("vote"),
     )
+    with small_batches(docs.sparkSession):
+        votes = materialize(evidence)
     fused = _with_posterior(votes, model.languages).selectExpr(
         "key",
         f"{_likeliest('posterior')} AS language",

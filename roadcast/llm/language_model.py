@@ -9,9 +9,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadcast.llm.text import decodable, in_batches
+from roadcast.functions.sql import aggregate
+from roadcast.llm.text import decodable, in_batches, small_batches
 
 # With these, a model is at most 64 MB.
 MAX_LANGUAGES = 256
@@ -58,14 +58,11 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     languages = tuple(sorted(name for [name] in names))
-    totals = (
-        labelled.mapInArrow(
-            partial(_count_trigrams, languages=languages), "language INT, bucket INT, n BIGINT"
-        )
-        .groupBy("bucket", "language")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+    per_task = labelled.mapInArrow(
+        partial(_count_trigrams, languages=languages), "language INT, bucket INT, n BIGINT"
     )
+    with small_batches(labelled.sparkSession):
+        totals = aggregate(per_task, ["bucket", "language"], "sum(n) AS n").toArrow()
     counts = np.zeros((_BUCKETS, len(languages)))
     counts[totals["bucket"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=0), 1)

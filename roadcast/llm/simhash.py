@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from roadcast.functions.sql import aggregate
 from roadcast.llm.hamming import spanning_links
 from roadcast.llm.rows import KEY, join_side, packed, unpacked
-from roadcast.llm.text import in_batches
+from roadcast.llm.text import in_batches, small_batches
 from roadcast.operators.components import connected_components
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize
@@ -87,9 +87,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     of_text = in_batches(partial(fingerprint, shingle_words=shingle_words), pa.int64())
-    prints = materialize(
-        docs.select(F.expr(KEY), of_text(F.col("text").cast("binary")).alias("fingerprint"))
-    )
+    with small_batches(docs.sparkSession):
+        prints = materialize(
+            docs.select(F.expr(KEY), of_text(F.col("text").cast("binary")).alias("fingerprint"))
+        )
     linked = materialize(connected_components(spanning_links(prints, max_distance)))
     members = look_up(prints, linked, F.expr("fingerprint = node"), "left").selectExpr(
         "key", "fingerprint", "coalesce(component, fingerprint) AS component"

@@ -1,14 +1,18 @@
 """Words, lines and case, as all corpus operators understand them."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from roadcast.functions.sql import Sql
+from roadcast.workspace import settings
+
+BATCH_BYTES = 4 * 2**20
 
 # White space is ASCII only: space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -48,3 +52,12 @@ def in_batches(function: Callable, result_type: pa.DataType) -> Callable[..., Co
         return pa.array(results, result_type)
 
     return F.arrow_udf(apply, from_arrow_type(result_type))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For the actions in a block, hand texts to Python `BATCH_BYTES` at a time, or one by one.
+
+    Both sides hold several copies of a batch outside the executor's heap, and Spark's default of
+    64 MB is meant for short rows.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
