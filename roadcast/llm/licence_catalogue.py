@@ -111,7 +111,11 @@ _WORDINGS = {
 
 def common_licences(spark: SparkSession) -> DataFrame:
     """The short licences above, with and without a title, and the usual one-line notices."""
-    texts = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
+    texts = [
+        (ALL_RIGHTS_RESERVED, "All rights reserved."),
+        ("Apache-2.0", APACHE_HEADER.partition(";")[0]),
+        *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    ]
     for licence, wording in _WORDINGS.items():
         name = _NAMES[licence][0]
         titles = ["", name, f"The {name}", f"The {name} ({licence})"]

@@ -9,6 +9,7 @@ from roadcast.llm.language_model import fit_language_model
 from tests.llm.support import DOCUMENTS, TEXTS, in_id_order, prose
 from tests.support import frame, records, rows
 
+# All pages and their hosts are made up.
 PAGES = f"{TEXTS}, host STRING, declared STRING"
 CLUES = Clues(host="host", declared="declared")
 # The model learns this word as equally common in all its languages.

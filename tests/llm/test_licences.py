@@ -54,11 +54,15 @@ def test_notices_are_found_as_lines_and_as_sentences(spark):
         "Title\n// licenced under cc by-nc 4.0\nBody\nReleased under the MIT License.\n" * 2,
         "Welcome! Licensed under the Apache License, Version 2.0. Enjoy it.",
         "Body\n© 2020 Example Ltd. All rights reserved.",
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use',
+        "// SPDX-License-Identifier: MPL-2.0\nint main;",
     ]
     assert scanned(spark, texts) == [
         (None, ["CC-BY-NC-4.0", "MIT"]),
         (None, ["Apache-2.0"]),
         (None, [catalogue.ALL_RIGHTS_RESERVED]),
+        (None, ["Apache-2.0"]),
+        (None, ["MPL-2.0"]),
     ]
 
 
