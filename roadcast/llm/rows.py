@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.functions.sql import Sql
+from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators.joins import ungrouped
 from roadcast.workspace import materialize
 
@@ -39,6 +39,29 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else ungrouped(table)
 
 
+def number_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add `ordinal`: from 0 on among the rows of each `key` of `repeated`, and 0 for all others.
+
+    Rows are numbered in their task, and then shifted by the counts of the tasks before it, so one
+    key may hold any share of them. They are checkpointed to keep their numbers if a task is redone.
+    """
+    repeated = join_side(repeated)
+    placed = materialize(
+        rows.join(repeated, "key", "left_semi")
+        .sortWithinPartitions("key")
+        .selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS serial")
+    )
+    counts = aggregate(placed, ["key", "task"], "count(*) AS n", "min(serial) AS lowest")
+    shifts = counts.selectExpr(
+        "key", "task", "sum(n) OVER (PARTITION BY key ORDER BY task) - n - lowest AS shift"
+    )
+    return (
+        placed.join(join_side(shifts), ["key", "task"])
+        .selectExpr(*rows.columns, "serial + shift AS ordinal")
+        .unionByName(rows.join(repeated, "key", "left_anti").selectExpr("*", "0L AS ordinal"))
+    )
+
+
 def literal_table(spark: SparkSession, schema: str, records: Iterable[Mapping]) -> DataFrame:
     """A small table that lives in the plan, so that reading it starts no Python worker."""
     values = F.from_json(F.lit(json.dumps(list(records))), f"ARRAY<STRUCT<{schema}>>")

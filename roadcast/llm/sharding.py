@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadcast.functions.sql import Sql, aggregate, compute_once
-from roadcast.llm.rows import packed, unpacked
+from roadcast.llm.rows import literal_table, number_repeats, packed, unpacked
 from roadcast.workspace import materialize, parallelism
 
 TOLERANCE = 0.001
@@ -68,24 +68,25 @@ def assign_shards(
     `group_tolerance` to keep a group in one shard, and goes through one that is larger than that.
 
     Each shard is sorted in several parts, so that few shards still keep all tasks busy; the result
-    does not depend on that. A null text has size 1. Rows that are equal in all of `by` take
-    consecutive slots of one shard. With too few rows, some shards stay empty.
+    does not depend on that. A null text has size 1. Rows that are equal in all of `by` follow each
+    other, and are parted like any other group if they are too many. With too few rows, some shards
+    stay empty.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    key = " || ".join(f"lpad(hex(xxhash64(`{name}`)), {_HASH_DIGITS}, '0')" for name in by)
+    key = " || ".join(_digits(f"xxhash64(`{name}`)") for name in by)
     parts_per_shard = math.ceil(parallelism(docs.sparkSession) / n_shards)
-    sizes = materialize(docs.selectExpr(f"{key} AS key", _SIZE))
-    starts = _splitters(sizes, n_shards, parts_per_shard, tolerance, group_tolerance)
+    rows = packed(docs, _SIZE, compute_once(key=key))
+    starts, tied = _splitters(rows, n_shards, parts_per_shard, tolerance, group_tolerance)
+    if tied:
+        rows = _untied(rows, tied)
+        starts, _ = _splitters(rows, n_shards, parts_per_shard, tolerance, group_tolerance)
     first_slots = [
         start.rows_below - starts[part - part % parts_per_shard].rows_below
         for part, start in enumerate(starts)
     ]
-    parts = (
-        packed(docs, _SIZE, compute_once(key=key))
-        .selectExpr("*", f"{_last_at_most([start.key for start in starts], 'key')} AS part")
-        .repartitionById(len(starts), "part")
-    )
+    part_of_key = _last_at_most([start.key for start in starts], "key")
+    parts = rows.selectExpr("*", f"{part_of_key} AS part").repartitionById(len(starts), "part")
     place_in_part = "row_number() OVER (PARTITION BY part ORDER BY key) - 1"
     return unpacked(
         parts,
@@ -104,13 +105,17 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _splitters(
-    sizes: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, group_tolerance: float
-) -> list[_Splitter]:
-    """Where each part starts. Every pass narrows the bins around splitters still too far off."""
+    rows: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, group_tolerance: float
+) -> tuple[list[_Splitter], set[str]]:
+    """Where each part starts, and the keys whose many rows kept a splitter from its place.
+
+    Every pass narrows the bins around the splitters that are still too far off.
+    """
     n_parts = n_shards * parts_per_shard
+    sizes = materialize(rows.select("key", "size"))
     bins = _histogram(sizes, [_Bin("", "G")], _FIRST_DIGITS)
     if not bins:
-        return [_Splitter("", 0, 0)] * n_parts
+        return [_Splitter("", 0, 0)] * n_parts, set()
     total = sum(each.n_bytes for each in bins)
 
     def slack(part: int, around: _Bin) -> float:
@@ -119,19 +124,29 @@ def _splitters(
         is_one_group = around.low[:_HASH_DIGITS] == around.high[:_HASH_DIGITS]
         return max(tolerance, group_tolerance * is_one_group) * total / n_shards
 
-    found = {0: _Splitter("", 0, 0)}
+    found, tied = {0: _Splitter("", 0, 0)}, set()
     while bins:
         too_wide = set()
         for part in set(range(n_parts)) - set(found):
             target = total * part // n_parts
             around = bins[bisect_right(bins, target, key=lambda each: each.bytes_below) - 1]
             edge = around.edge_nearest(target)
-            if abs(edge.bytes_below - target) <= slack(part, around) or around.low == around.high:
+            if abs(edge.bytes_below - target) <= slack(part, around) or around.n_rows == 1:
+                found[part] = edge
+            elif around.low == around.high:
                 found[part] = edge
+                tied.add(around.low)
             else:
                 too_wide.add(around)
         bins = _histogram(sizes, sorted(too_wide), digits=1) if too_wide else []
-    return _inside_their_shards([found[part] for part in range(n_parts)], parts_per_shard)
+    return _inside_their_shards([found[part] for part in range(n_parts)], parts_per_shard), tied
+
+
+def _untied(rows: DataFrame, tied: set[str]) -> DataFrame:
+    """Lengthen all keys, so that each row with one of the `tied` keys has its own."""
+    keys = literal_table(rows.sparkSession, "key STRING", ({"key": key} for key in tied))
+    longer = f"key || {_digits('ordinal')} AS key"
+    return number_repeats(rows, keys).selectExpr("given", "size", longer)
 
 
 def _inside_their_shards(starts: list[_Splitter], parts_per_shard: int) -> list[_Splitter]:
@@ -174,6 +189,10 @@ def _last_at_most(bounds: list[str], key: Sql) -> Sql:
     return f"aggregate({_constants(steps, 'INT')}, -1, {advance})"
 
 
+def _digits(number: Sql) -> Sql:
+    return f"lpad(hex({number}), {_HASH_DIGITS}, '0')"
+
+
 def _constants(values: Iterable[str | int], element_type: str) -> Sql:
     """An array that is parsed as one literal, however long it is."""
     return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"

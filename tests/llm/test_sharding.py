@@ -61,6 +61,24 @@ def test_places_do_not_depend_on_the_tasks_and_no_task_holds_a_whole_shard(spark
     assert len(loads) == 16 and max(loads) <= 1.5 * sum(loads) / 16
 
 
+def test_one_row_repeated_in_a_third_of_the_table_is_shared_among_shards_and_tasks(spark):
+    values = [(n, f"{n:08d}") if n % 3 else (None, "repeated") for n in range(12_000)]
+    docs = frame(spark, TEXTS, values)
+    placed = records(assign_shards(docs, 8))
+    assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter(values)
+    assert bytes_by_shard(placed) == pytest.approx(dict.fromkeys(range(8), 13_500), rel=0.04)
+    with settings(spark, {PARTITIONS_SETTING: 24}):
+        spread = assign_shards(docs.repartition(5), 8).selectExpr("*", "spark_partition_id() task")
+        by_task = rows(spread)
+    assert [row[:-1] for row in by_task] == rows([tuple(row.values()) for row in placed])
+    assert max(Counter(row[-1] for row in by_task).values()) <= 1.5 * 12_000 / 24
+
+
+def test_a_table_of_nothing_but_nulls_is_cut_evenly(spark):
+    placed = records(assign_shards(frame(spark, TEXTS, [(None, None)] * 80), 8))
+    assert bytes_by_shard(placed) == dict.fromkeys(range(8), 10)
+
+
 def test_rows_that_cannot_be_balanced_still_get_places(spark):
     values = [(1, "x" * 100_000), *[(2, "twin")] * 3, (None, None), (None, ""), (3, "é")]
     with settings(spark, {PARTITIONS_SETTING: 24}):
