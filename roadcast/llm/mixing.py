@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.sql import aggregate
-from roadcast.llm.rows import join_side, packed, unpacked
+from roadcast.llm.rows import join_side, number_repeats, packed, unpacked
 from roadcast.llm.text import words
 from roadcast.workspace import materialize
 
@@ -45,7 +45,7 @@ def plan_mix(
 
     A null source is a source like any other. One that has no words, or no positive weight, gets no
     copies, and one that is weighted twice gets the sum. A null text has size 0. Repeated rows all
-    count, and get the same number of copies.
+    count, and each has a draw of its own, so that even very many keep their source near its target.
     """
     planned = _planned(docs, weights, share, max_rate, seed)
     return unpacked(planned, **{name: name for name in ("size", "source_size", "target", "copies")})
@@ -80,15 +80,25 @@ def _planned(
     docs: DataFrame, weights: DataFrame, share: float, max_rate: float, seed: int
 ) -> DataFrame:
     targets = _source_targets(docs, weights, share, max_rate).withColumnRenamed("source", "name")
-    uniform = f"shiftrightunsigned(xxhash64({seed}L, doc_id, text), 11) / {2**53}L"
-    rows = packed(docs, "source", f"{_SIZE} AS size", f"{uniform} AS draw")
     return (
-        rows.join(join_side(targets), F.expr("source <=> name"))
+        _with_draws(docs, seed)
+        .join(join_side(targets), F.expr("source <=> name"))
         .selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate")
         .selectExpr("*", "int(floor(rate)) + int(draw < rate - floor(rate)) AS copies")
     )
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """The packed rows with their `source`, their `size` and a uniform `draw` below 1."""
+    key = f"struct(source, xxhash64({seed}L, doc_id, text) AS hash) AS key"
+    rows = packed(docs, "source", f"{_SIZE} AS size", key)
+    repeated = aggregate(rows, ["key"], "count(*) AS n_rows").where("n_rows > 1").select("key")
+    bits = "if(ordinal = 0, key.hash, xxhash64(key.hash, ordinal))"
+    return number_repeats(rows, repeated).selectExpr(
+        "given", "source", "size", f"shiftrightunsigned({bits}, 11) / {2**53}L AS draw"
+    )
+
+
 def _source_targets(
     docs: DataFrame, weights: DataFrame, share: float, max_rate: float
 ) -> DataFrame:

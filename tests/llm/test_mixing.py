@@ -42,6 +42,15 @@ def test_copies_follow_the_rates_and_the_seed_but_not_the_partitioning(spark):
     assert copies == pytest.approx({("up", 2): 2000, ("up", 3): 2000, ("down", 1): 2000}, rel=0.07)
 
 
+def test_repeated_rows_draw_one_by_one_so_their_source_meets_its_target(spark):
+    docs = frame(spark, SOURCED, [(None, "word", "up")] * 4000 + [(7, "word", None)] * 8000)
+    weights = weights_of(spark, ("up", 5), (None, 1))
+    mixed = rows(mix_sources(docs, weights))
+    assert mixed == rows(mix_sources(docs.repartition(7), weights))
+    taken = Counter(source for _, _, source in mixed)
+    assert taken == pytest.approx({"up": 10_000, None: 2000}, rel=0.05)
+
+
 def test_sources_without_words_or_weight_get_nothing(spark):
     values = [
         (1, None, "blank"),
