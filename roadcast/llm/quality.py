@@ -92,13 +92,18 @@ def bucket_weights(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
 
 
 def _ngram_buckets(texts: DataFrame, buckets: int, *carried: Sql) -> DataFrame:
-    """A row per unigram and bigram. The last token pairs with the end of the text."""
+    """A row per unigram and bigram. The last token pairs with the end of the text.
+
+    All bigrams of a token with itself count as the same one. Hashed apart, they would scatter over
+    the buckets like any other pairs, and stuttering would leave no trace.
+    """
     tokens = texts.selectExpr(*carried, f"regexp_extract_all(text, {_TOKEN}, 0) AS tokens")
     names = tokens.columns[:-1]
     pairs = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, follower)"
+    bigram = "if(token = follower, 0, xxhash64(token, 0, follower))"
     return (
         tokens.selectExpr(*names, pairs)
-        .selectExpr(*names, "explode(array(xxhash64(token), xxhash64(token, 0, follower))) AS hash")
+        .selectExpr(*names, f"explode(array(xxhash64(token), {bigram})) AS hash")
         .selectExpr(*names, f"pmod(hash, {buckets}) AS bucket")
     )
 

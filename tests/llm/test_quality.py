@@ -24,7 +24,8 @@ def buckets_of(text: str, n_buckets: int) -> list[int]:
     for token, follower in zip_longest(tokens, tokens[1:]):
         single = xxh64_intdigest(token, 42)
         pair = xxh64_intdigest(struct.pack("<i", 0), single)
-        hashes += [single, xxh64_intdigest(follower, pair) if follower else pair]
+        pair = xxh64_intdigest(follower, pair) if follower else pair
+        hashes += [single, 0 if token == follower else pair]
     return [(value - (value >> 63 << 64)) % n_buckets for value in hashes]
 
 
@@ -79,6 +80,14 @@ def test_scores_match_brute_force_in_any_partitioning(spark):
     assert [kept for _, kept in first] == [True] * 30 + [False] * 10
 
 
+def test_stuttering_that_no_window_repeats_fails_on_its_score(spark):
+    good = [prose(seed) for seed in range(200)]
+    stutters = [" ".join(word for word in text.split()[:9] for _ in range(7)) for text in good[:5]]
+    judged = judge_quality(numbered(spark, good + stutters), numbered(spark, good))
+    verdicts = in_id_order(judged, "base_failed", "kept")
+    assert verdicts == [(False, True)] * 200 + [(False, False)] * 5
+
+
 def test_held_out_labels_are_predicted(spark, samples_dir):
     docs, labels = (
         queries.read_table(spark, f"{samples_dir}/sf0.01", name) for name in ("documents", "labels")
