@@ -6,7 +6,6 @@ link carries only the number of pieces that it pops.
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from roadcast.llm.rows import packed, unpacked
 MAX_VOCABULARY_BYTES = 4 * 2**20
 
 _REMEMBERED_WORDS = 2**18
+_LONGEST_REMEMBERED = 64
 _ROOT = 0
 _COUNTS = pa.struct([(name, pa.int64()) for name in ("n_words", "n_tokens", "n_unknown")])
 
@@ -25,6 +25,25 @@ _COUNTS = pa.struct([(name, pa.int64()) for name in ("n_words", "n_tokens", "n_u
 Automaton = tuple[list[dict[int, int]], list[int | None], list[int]]
 
 
+class WordCounts(dict):
+    """Each word's `count_pieces`, remembered in bounded memory.
+
+    Long words are counted anew: text without spaces, or encoded data, would else be kept whole.
+    """
+
+    def __init__(self, automaton: Automaton, capacity: int = _REMEMBERED_WORDS):
+        self._automaton = automaton
+        self._capacity = capacity
+
+    def __missing__(self, word: bytes) -> int:
+        count = count_pieces(self._automaton, word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[word] = count
+        return count
+
+
 def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     """Add `n_words`, `n_tokens` and `n_unknown` to every row, without a shuffle.
 
@@ -38,7 +57,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
 
     @F.arrow_udf("n_words BIGINT, n_tokens BIGINT, n_unknown BIGINT")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of_word = lru_cache(_REMEMBERED_WORDS)(partial(count_pieces, automaton.value))
+        of_word = WordCounts(automaton.value).__getitem__
 
         def of_text(text: bytes | None) -> tuple[int, int, int]:
             counts = list(map(of_word, (text or b"").split()))

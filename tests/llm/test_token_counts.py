@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roadcast.llm import queries
-from roadcast.llm.token_counts import build_automaton, count_pieces, count_tokens
+from roadcast.llm.token_counts import WordCounts, build_automaton, count_pieces, count_tokens
 from roadcast.llm.vocabulary import read_pieces
 from tests.llm.support import in_id_order, numbered, prose
 from tests.support import rows
@@ -40,6 +40,13 @@ def test_the_automaton_matches_greedy_cutting(pieces, words):
         assert count_pieces(automaton, word) == plain_count(pieces, word)
 
 
+def test_neither_many_nor_long_words_fill_the_memory():
+    counts = WordCounts(build_automaton([b" a", b"a"]), capacity=10)
+    for length in [*range(1, 200), 100_000] * 2:
+        assert counts[b"a" * length] == length
+        assert sum(map(len, counts)) <= 10 * 64
+
+
 def test_counts_by_hand(spark):
     pieces = [b" a", b" abcdx", b"b", b"c", b"cdy", b"dz"]
     docs = numbered(spark, ["abcdz", "abcdx\tabcd b\n", "a" + "b" * 500_000, " ", "", None])
