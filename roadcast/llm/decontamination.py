@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from roadcast.functions.sql import aggregate, compute_once
 from roadcast.llm.bloom import BlockedBloomFilter
-from roadcast.llm.rows import KEY, join_side, packed, unpacked
+from roadcast.llm.rows import KEY, join_findings, packed, unpacked
 from roadcast.llm.text import decodable, in_batches, small_batches
 from roadcast.llm.tiling import IndexedDocument, RunningHashes, Tile
 from roadcast.operators.joins import look_up
@@ -56,7 +56,7 @@ def find_contamination(
         "min(struct(-coverage AS rank, item_id, coverage, tiles)) AS best",
     )
     return unpacked(
-        packed(docs, KEY).join(join_side(leaks), "key", "left"),
+        join_findings(packed(docs, KEY), leaks, "left"),
         contaminated="best IS NOT NULL",
         n_items="coalesce(n_items, 0)",
         item_id="best.item_id",
@@ -73,7 +73,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, unchanged."""
     leaked = _leaks(docs, benchmark, min_match, min_coverage).select("key").distinct()
-    return unpacked(packed(docs, KEY).join(join_side(leaked), "key", "left_anti"))
+    return unpacked(join_findings(packed(docs, KEY), leaked, "left_anti"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -88,7 +88,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     texts = docs.selectExpr(KEY, "text")
     with small_batches(docs.sparkSession):
         pairs = materialize(_candidates(texts, items, min_match, min_coverage))
-    suspects = texts.join(join_side(pairs.select("key").distinct()), "key", "left_semi")
+    suspects = join_findings(texts, pairs.select("key").distinct(), "left_semi")
     paired = look_up(pairs, items, "item").withColumnRenamed("item_text", "text")
     # Each document is followed by its items, so even a copy of the whole benchmark is sent once.
     in_turn = (

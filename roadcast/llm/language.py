@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.sql import Sql, aggregate, compute_once, let
 from roadcast.llm.language_model import LanguageModel
-from roadcast.llm.rows import join_side, packed, unpacked
+from roadcast.llm.rows import join_findings, packed, unpacked
 from roadcast.llm.text import small_batches
 from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize
@@ -98,8 +98,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that `identify_languages` keeps, unchanged."""
     judged = _judged(docs, model, clues, wanted, min_confidence)
-    rejected = join_side(judged.where("NOT kept").select("key").distinct())
-    return unpacked(packed(docs, clues.key()).join(rejected, "key", "left_anti"))
+    rejected = judged.where("NOT kept").select("key").distinct()
+    return unpacked(join_findings(packed(docs, clues.key()), rejected, "left_anti"))
 
 
 def _judged(

@@ -7,7 +7,7 @@ A match is exact up to what does not change the meaning. One added or changed wo
 from pyspark.sql import DataFrame
 
 from roadcast.functions.sql import Sql, aggregate, compute_once, let
-from roadcast.llm.rows import KEY, join_side, packed, unpacked
+from roadcast.llm.rows import KEY, join_findings, join_side, packed, unpacked
 
 # Spellings that mean the same, each with the one that stands for both. Stems cover their endings.
 EQUIVALENTS = {
@@ -70,7 +70,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         "sort_array(collect_set(licence)) AS licences",
     )
     return unpacked(
-        packed(docs, KEY).join(join_side(found), "key", "left"),
+        join_findings(packed(docs, KEY), found, "left"),
         licence="licence",
         licences="coalesce(licences, array())",
     )

@@ -2,11 +2,13 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.sql import Sql, aggregate
+from roadcast.llm.bloom import BlockedBloomFilter
 from roadcast.operators.joins import ungrouped
 from roadcast.workspace import materialize
 
@@ -35,8 +37,25 @@ def join_side(table: DataFrame) -> DataFrame:
     hot keys adaptive execution can split.
     """
     table = materialize(table)
-    [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else ungrouped(table)
+    return F.broadcast(table) if _is_small(table) else ungrouped(table)
+
+
+def join_findings(
+    rows: DataFrame, findings: DataFrame, how: Literal["left", "left_semi", "left_anti"]
+) -> DataFrame:
+    """Join on `key` with a table that names only some of the rows, and leave the rest in place.
+
+    Where the table is too large to broadcast, its Bloom filter is, and only the possible hits are
+    shuffled. The result is the same either way.
+    """
+    findings = materialize(findings)
+    if _is_small(findings):
+        return rows.join(F.broadcast(findings), "key", how)
+    probed = BlockedBloomFilter.of(findings, "key").probe(rows, "key")
+    joined = probed.where("possible_hit").join(ungrouped(findings), "key", how)
+    if how != "left_semi":
+        joined = joined.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
+    return joined.drop("possible_hit")
 
 
 def number_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -45,9 +64,11 @@ def number_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     Rows are numbered in their task, and then shifted by the counts of the tasks before it, so one
     key may hold any share of them. They are checkpointed to keep their numbers if a task is redone.
     """
-    repeated = join_side(repeated)
+    repeated = materialize(repeated)
+    if repeated.isEmpty():
+        return rows.selectExpr("*", "0L AS ordinal")
     placed = materialize(
-        rows.join(repeated, "key", "left_semi")
+        join_findings(rows, repeated, "left_semi")
         .sortWithinPartitions("key")
         .selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS serial")
     )
@@ -58,7 +79,7 @@ def number_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return (
         placed.join(join_side(shifts), ["key", "task"])
         .selectExpr(*rows.columns, "serial + shift AS ordinal")
-        .unionByName(rows.join(repeated, "key", "left_anti").selectExpr("*", "0L AS ordinal"))
+        .unionByName(join_findings(rows, repeated, "left_anti").selectExpr("*", "0L AS ordinal"))
     )
 
 
@@ -66,3 +87,8 @@ def literal_table(spark: SparkSession, schema: str, records: Iterable[Mapping])
     """A small table that lives in the plan, so that reading it starts no Python worker."""
     values = F.from_json(F.lit(json.dumps(list(records))), f"ARRAY<STRUCT<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
+def _is_small(table: DataFrame) -> bool:
+    [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= MAX_BROADCAST_BYTES

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from roadcast.functions.sql import aggregate
 from roadcast.llm.hamming import spanning_links
-from roadcast.llm.rows import KEY, join_side, packed, unpacked
+from roadcast.llm.rows import KEY, join_findings, packed, unpacked
 from roadcast.llm.text import in_batches, small_batches
 from roadcast.operators.components import connected_components
 from roadcast.operators.joins import look_up
@@ -56,9 +56,9 @@ def drop_near_duplicates(
     repeated = leaders.where("n_rows > 1").select("key")
 
     rows = packed(docs, KEY)
-    single = rows.join(join_side(followers.union(repeated).distinct()), "key", "left_anti")
+    single = join_findings(rows, followers.union(repeated).distinct(), "left_anti")
     one_of_each = aggregate(
-        rows.join(join_side(repeated), "key", "left_semi"),
+        join_findings(rows, repeated, "left_semi"),
         ["key"],
         "min_by(given, xxhash64(to_json(given))) AS given",
     )
