@@ -11,6 +11,7 @@ from roadcast.workspace import materialize
 
 # A block is one cache line. With 32 values in it, about one miss in a thousand gets through.
 WORDS_PER_BLOCK = 8
+BLOCK_BYTES = 8 * WORDS_PER_BLOCK
 VALUES_PER_BLOCK = 32
 MAX_BLOCKS = 2**20
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.sql import Sql, aggregate
-from roadcast.llm.bloom import BlockedBloomFilter
+from roadcast.llm.bloom import BLOCK_BYTES, BlockedBloomFilter
 from roadcast.operators.joins import ungrouped
 from roadcast.workspace import materialize
 
@@ -45,13 +45,16 @@ def join_findings(
 ) -> DataFrame:
     """Join on `key` with a table that names only some of the rows, and leave the rest in place.
 
-    Where the table is too large to broadcast, its Bloom filter is, and only the possible hits are
-    shuffled. The result is the same either way.
+    Where the table is too large to broadcast, a Bloom filter within the same bound is sent instead,
+    and only the possible hits are shuffled. The result does not depend on the bound.
     """
     findings = materialize(findings)
     if _is_small(findings):
         return rows.join(F.broadcast(findings), "key", how)
-    probed = BlockedBloomFilter.of(findings, "key").probe(rows, "key")
+    max_blocks = MAX_BROADCAST_BYTES // BLOCK_BYTES
+    if not max_blocks:
+        return rows.join(ungrouped(findings), "key", how)
+    probed = BlockedBloomFilter.of(findings, "key", max_blocks).probe(rows, "key")
     joined = probed.where("possible_hit").join(ungrouped(findings), "key", how)
     if how != "left_semi":
         joined = joined.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)

@@ -18,26 +18,26 @@ def keyed(spark):
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr("roadcast.llm.rows.MAX_BROADCAST_BYTES", 0)
+def low_broadcast_bound(spark, monkeypatch):
+    monkeypatch.setattr("roadcast.llm.rows.MAX_BROADCAST_BYTES", 512)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
-def test_large_findings_join_like_any_table(keyed, nothing_is_small, how):
+def test_large_findings_join_like_any_table(keyed, low_broadcast_bound, how):
     findings = keyed.where("id < 500").selectExpr("key", "key.doc_id * 2 AS found").distinct()
     assert rows(join_findings(keyed, findings, how)) == rows(keyed.join(findings, "key", how))
 
 
-def test_rows_without_a_finding_are_not_shuffled(keyed, nothing_is_small):
+def test_rows_without_a_finding_are_not_shuffled(keyed, low_broadcast_bound):
     kept = join_findings(keyed, keyed.where("id % 30 = 1").select("key"), "left_anti")
     by_task = kept.selectExpr("id", "spark_partition_id() AS task").groupBy("task").count()
     unmoved = [count for _, count in sorted(rows(by_task))[-N_TASKS:]]
     assert unmoved == pytest.approx([580] * N_TASKS, abs=5)
 
 
-def test_repeats_are_numbered_across_tasks(keyed, nothing_is_small):
+def test_repeats_are_numbered_across_tasks(keyed, low_broadcast_bound):
     numbered = number_repeats(keyed, keyed.where("id < 2").select("key"))
     ordinals = rows(numbered.selectExpr("key.doc_id IS NULL", "ordinal"))
     assert sorted(ordinals) == [(False, 0)] * 2000 + [(True, number) for number in range(1000)]
