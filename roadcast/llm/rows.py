@@ -92,6 +92,11 @@ def literal_table(spark: SparkSession, schema: str, records: Iterable[Mapping])
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
+def literal_array(values: Iterable[str | int], element_type: str) -> Sql:
+    """Values without commas or quotes, as an array that is parsed as one literal of any length."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
+
+
 def _is_small(table: DataFrame) -> bool:
     [size] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     return size <= MAX_BROADCAST_BYTES

@@ -6,14 +6,14 @@ of keys and sizes, so the texts themselves are moved once.
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from roadcast.functions.sql import Sql, aggregate, compute_once
-from roadcast.llm.rows import literal_table, number_repeats, packed, unpacked
+from roadcast.llm.rows import literal_array, literal_table, number_repeats, packed, unpacked
 from roadcast.workspace import materialize, parallelism
 
 TOLERANCE = 0.001
@@ -92,7 +92,7 @@ def assign_shards(
         parts,
         size="size",
         shard=f"int(part DIV {parts_per_shard})",
-        slot=f"{_constants(first_slots, 'BIGINT')}[part] + {place_in_part}",
+        slot=f"{literal_array(first_slots, 'BIGINT')}[part] + {place_in_part}",
     )
 
 
@@ -163,11 +163,11 @@ def _histogram(sizes: DataFrame, parents: list[_Bin], digits: int) -> list[_Bin]
     lows, highs = [each.low for each in parents], [each.high for each in parents]
     depths = [len(commonprefix(ends)) + digits for ends in zip(lows, highs)]
     inside = sizes.selectExpr("*", compute_once(parent=_last_at_most(lows, "key"))).where(
-        f"key <= get({_constants(highs, 'STRING')}, parent)"
+        f"key <= get({literal_array(highs, 'STRING')}, parent)"
     )
     counts = aggregate(
         inside,
-        ["parent", f"left(key, {_constants(depths, 'INT')}[parent]) AS prefix"],
+        ["parent", f"left(key, {literal_array(depths, 'INT')}[parent]) AS prefix"],
         "min(key) AS low",
         "max(key) AS high",
         "sum(size) AS n_bytes",
@@ -184,15 +184,10 @@ def _histogram(sizes: DataFrame, parents: list[_Bin], digits: int) -> list[_Bin]
 def _last_at_most(bounds: list[str], key: Sql) -> Sql:
     """Binary search: the index of the last of the sorted bounds that is not above `key`, or -1."""
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
-    is_reached = f"get({_constants(bounds, 'STRING')}, found + step) <= {key}"
+    is_reached = f"get({literal_array(bounds, 'STRING')}, found + step) <= {key}"
     advance = f"(found, step) -> if({is_reached}, found + step, found)"
-    return f"aggregate({_constants(steps, 'INT')}, -1, {advance})"
+    return f"aggregate({literal_array(steps, 'INT')}, -1, {advance})"
 
 
 def _digits(number: Sql) -> Sql:
     return f"lpad(hex({number}), {_HASH_DIGITS}, '0')"
-
-
-def _constants(values: Iterable[str | int], element_type: str) -> Sql:
-    """An array that is parsed as one literal, however long it is."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
