@@ -5,14 +5,14 @@ Language Models via Importance Resampling", 2023). Only built-in functions run o
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadcast.functions.sql import Sql, aggregate, compute_once, let
-from roadcast.llm.rows import KEY, packed, unpacked
+from roadcast.llm.rows import literal_array, packed, unpacked
 from roadcast.llm.text import WORD, lines, words
 from roadcast.workspace import materialize
 
 BUCKETS = 10_000
+MAX_BUCKETS = 2**20
 MIN_SCORE = -0.2
 MIN_WORDS = 20
 WINDOW_WORDS = 8
@@ -20,6 +20,11 @@ MAX_REPEAT_PERCENT = 30
 
 # Case is kept and runs of punctuation are tokens, because shouting and symbols are what marks junk.
 _TOKEN = r"r'[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+'"
+# The last token pairs with the end of the text. All bigrams of a token with itself are one feature:
+# hashed apart, they would scatter like any other pairs, and stuttering would leave no trace.
+_FOLLOWERS = "slice(tokens, 2, size(tokens))"
+_UNIGRAM = "xxhash64(token)"
+_BIGRAM = "if(token = follower, 0, xxhash64(token, 0, follower))"
 _SYMBOL = "'[#*$%&|<>]'"
 _PSEUDO_COUNT = 4
 # Weights are whole millionths, so that a score does not depend on the order of summing.
@@ -41,15 +46,16 @@ def judge_quality(
     - `kept`: not `base_failed`, and a score of `min_score` or more. The default leaves a margin
       below 0 for the noise in an ordinary text's score.
 
+    Only bucket counts are shuffled. Their weights, at most `MAX_BUCKETS`, become part of the plan,
+    so every text is judged where it lies.
+
     A null or blank text has zero counts and a null score, and is not kept. Repeated rows all count
     towards the corpus and get the same verdict. Without any trusted text, all scores are 0.
     """
-    weighted = _ngram_buckets(docs, buckets, "doc_id", "xxhash64(text) AS text_hash").join(
-        F.broadcast(bucket_weights(docs, trusted, buckets)), "bucket"
-    )
-    scores = aggregate(
-        weighted, ["doc_id", "text_hash"], f"sum(weight) / count(*) / {_WEIGHT_UNIT} AS score"
-    ).selectExpr("struct(doc_id, text_hash) AS key", "score")
+    if not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"there must be 1 to {MAX_BUCKETS} buckets")
+    weights = dict(bucket_weights(docs, trusted, buckets).collect())
+    score = _mean_weight("text", [weights.get(bucket, 0) for bucket in range(buckets)])
 
     measures = {
         "n_words": "size(words)",
@@ -58,12 +64,12 @@ def judge_quality(
         "n_dup_lines": _duplicate_lines("text"),
         "n_repeat_words": _repeated_words("words"),
     }
-    measured = packed(docs, KEY, "text", compute_once(words=words("text"))).selectExpr(
-        "given", "key", *(f"bigint({value}) AS {name}" for name, value in measures.items())
+    measured = packed(docs, "text", compute_once(words=words("text"), score=score)).selectExpr(
+        "given", "score", *(f"bigint({value}) AS {name}" for name, value in measures.items())
     )
     failed = f"(n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words)"
     return unpacked(
-        measured.join(scores, "key", "left"),
+        measured,
         **{name: name for name in measures},
         base_failed=failed,
         kept=f"NOT {failed} AND score >= {min_score}D",
@@ -91,23 +97,31 @@ def bucket_weights(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     return counts.selectExpr("bucket", f"bigint(round({_WEIGHT_UNIT} * ln({ratio}))) AS weight")
 
 
-def _ngram_buckets(texts: DataFrame, buckets: int, *carried: Sql) -> DataFrame:
-    """A row per unigram and bigram. The last token pairs with the end of the text.
-
-    All bigrams of a token with itself count as the same one. Hashed apart, they would scatter over
-    the buckets like any other pairs, and stuttering would leave no trace.
-    """
-    tokens = texts.selectExpr(*carried, f"regexp_extract_all(text, {_TOKEN}, 0) AS tokens")
-    names = tokens.columns[:-1]
-    pairs = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, follower)"
-    bigram = "if(token = follower, 0, xxhash64(token, 0, follower))"
+def _ngram_buckets(texts: DataFrame, buckets: int, carried: str) -> DataFrame:
+    """A row per unigram and bigram."""
+    pairs = f"inline(arrays_zip(tokens, {_FOLLOWERS})) AS (token, follower)"
     return (
-        tokens.selectExpr(*names, pairs)
-        .selectExpr(*names, f"explode(array(xxhash64(token), {bigram})) AS hash")
-        .selectExpr(*names, f"pmod(hash, {buckets}) AS bucket")
+        texts.selectExpr(carried, f"{_tokens('text')} AS tokens")
+        .selectExpr(carried, pairs)
+        .selectExpr(carried, f"explode(array({_UNIGRAM}, {_BIGRAM})) AS hash")
+        .selectExpr(carried, f"pmod(hash, {buckets}) AS bucket")
     )
 
 
+def _mean_weight(text: Sql, weights: list[int]) -> Sql:
+    """The mean over a text's n-grams of their buckets' weights, in nats; null if it has none."""
+    table = literal_array(weights, "BIGINT")
+    both = " + ".join(f"{table}[int(pmod({each}, {len(weights)}))]" for each in (_UNIGRAM, _BIGRAM))
+    per_token = f"zip_with(tokens, {_FOLLOWERS}, (token, follower) -> {both})"
+    total = f"aggregate({per_token}, 0L, (a, b) -> a + b)"
+    mean = f"try_divide({total}, 2L * size(tokens)) / {_WEIGHT_UNIT}"
+    return let("tokens", _tokens(text), mean)
+
+
+def _tokens(text: Sql) -> Sql:
+    return f"regexp_extract_all({text}, {_TOKEN}, 0)"
+
+
 def _duplicate_lines(text: Sql) -> Sql:
     worded = f"filter({lines(text)}, line -> line RLIKE {WORD})"
     return let("worded", worded, "size(worded) - size(array_distinct(worded))")

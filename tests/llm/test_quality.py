@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from roadcast.llm import queries, queries_sql
-from roadcast.llm.quality import judge_quality
+from roadcast.llm.quality import MAX_BUCKETS, judge_quality
 from tests.llm.support import TEXTS, in_id_order, numbered, prose
 from tests.support import assert_same, frame, records, rows
 
@@ -80,6 +80,21 @@ def test_scores_match_brute_force_in_any_partitioning(spark):
     assert [kept for _, kept in first] == [True] * 30 + [False] * 10
 
 
+def test_texts_are_judged_where_they_lie(spark):
+    docs = numbered(spark, [prose(1), prose(2), None])
+    kept = judge_quality(docs, docs).where("kept")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert in_id_order(kept, "text") == [prose(1), prose(2)]
+
+
+@pytest.mark.parametrize("buckets", [0, MAX_BUCKETS + 1])
+def test_the_number_of_weights_is_bounded(spark, buckets):
+    docs = numbered(spark, [prose(1)])
+    with pytest.raises(ValueError, match="buckets"):
+        judge_quality(docs, docs, buckets=buckets)
+
+
 def test_stuttering_that_no_window_repeats_fails_on_its_score(spark):
     good = [prose(seed) for seed in range(200)]
     stutters = [" ".join(word for word in text.split()[:9] for _ in range(7)) for text in good[:5]]
