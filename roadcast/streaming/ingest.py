@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadcast import schemas
 from roadcast.defaults import LATE_AFTER_SECONDS
-from roadcast.functions.clock import add_minutes
+from roadcast.functions.clock import add_minutes, minute_of
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators.hash_layout import to_hash_rows
 from roadcast.operators.messages import decode_messages, is_ahead, is_late
@@ -101,12 +101,17 @@ def ingest_archive(
     """Count each message in the minute of its sender's clock, however far out of order it comes.
 
     No minute ever closes here, so the totals are kept in the store rather than in stream state.
+    A batch can be a whole archive, so only refused messages are cached with their raw form.
     """
+    refusal = "if(reason IS NULL, NULL, struct(origin.*, reason)) AS refusal"
 
     def add(batch: DataFrame) -> None:
-        with cached(batch):
-            store.accumulate(minute_stats(batch.where("reason IS NULL"), keys=["write_id"]))
-            refused = batch.where("reason IS NOT NULL").select("origin.*", "reason", "write_id")
+        lean = batch.selectExpr(
+            "monitor_id", "speed", f"{minute_of('ts')} AS ts", refusal, "write_id"
+        )
+        with cached(lean):
+            store.accumulate(minute_stats(lean.where("refusal IS NULL"), keys=["write_id"]))
+            refused = lean.where("refusal IS NOT NULL").select("refusal.*", "write_id")
             quarantine.upsert(_with_copies(refused))
 
     return run.for_each_batch(_route(messages, "ts", "if(ts IS NULL, 'untimed', NULL)"), add)

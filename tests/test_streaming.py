@@ -26,7 +26,7 @@ from roadcast.streaming import forecasts, ingest, monitoring
 from roadcast.streaming.heartbeats import Heartbeats, follow_feed
 from roadcast.streaming.publish import publish_stream
 from roadcast.streaming.runner import Run, wait_for
-from tests.support import Stopped, assert_same, at, frame, rows
+from tests.support import Stopped, assert_same, at, frame, minute, rows
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": "1"}
 
@@ -152,6 +152,28 @@ def test_published_readings_are_ingested_in_any_order(
     assert total(quarantine, "n_copies") == len(untimed)
 
 
+def test_archive_ingest_caches_only_refused_payloads(
+    spark, tmp_path, output, quarantine, run, monkeypatch
+):
+    # Made-up messages: two sound ones, one without a time and one that is no JSON.
+    sound = '{"monitor_id":"0001","speed":"050"}'
+    sent = [(sound, minute(0.25)), (sound, minute(0.75)), (sound, None), ("oops", minute(0.5))]
+    feed, store = FolderFeed(f"{tmp_path}/feed"), MinuteStore(spark, output)
+    feed.writer(frame(spark, "payload STRING, ts TIMESTAMP", sent)).save()
+    cached, held = ingest.cached, []
+
+    def watched(batch):
+        held.extend(batch.toJSON().collect())
+        return cached(batch)
+
+    monkeypatch.setattr(ingest, "cached", watched)
+    wait_for(ingest.ingest_archive(feed.read_messages(spark), store, quarantine, run))
+    assert sum("payload" in row for row in held) == 2
+    assert_same(store.read().drop("write_id"), [("0001", minute(0), 100, 2)])
+    refused = [(sound, None, "untimed", 1), ("oops", minute(0.5), "malformed", 1)]
+    assert_same(quarantine.read().select("payload", "ts", "reason", "n_copies"), refused)
+
+
 def test_sliding_speed(spark, duck, messages, output, run, crash_and_resume):
     speeds = monitoring.sliding_speed_table(spark, output)
     crash_and_resume(lambda: monitoring.sliding_speed(messages, speeds, run))
