@@ -12,7 +12,6 @@ from roadcast.defaults import SEED
 from roadcast.functions.clock import MINUTE, period_number
 from roadcast.functions.speed import is_congested, mean_speed
 from roadcast.functions.sql import aggregate, compute_once
-from roadcast.operators.joins import look_up
 from roadcast.workspace import materialize, parallelism
 
 MIN_SIMILARITY = 0.6
@@ -21,9 +20,13 @@ MISS_CHANCE = 0.002
 # about one in ten thousand of all pairs through.
 HASHES_PER_BAND = 9
 FOLLOWERS_PER_PART = 200
+BANDS_PER_TASK = 2_000_000
+MAX_BROADCAST_BANDS = 500_000
 
 _WORD_BITS = 64
 _MINUTES_PER_CHUNK = 256
+_FOLD = ("fold_0", "fold_1", "fold_2", "fold_3")
+_PAIR = ("follower_number", "leader_number")
 
 
 def discover_neighbours(
@@ -39,16 +42,16 @@ def discover_neighbours(
     if not 0 < min_similarity < 1:
         raise ValueError("min_similarity must lie strictly between 0 and 1")
     members = materialize(_jam_patterns(stats))
-    patterns = members.drop("monitor_id").dropDuplicates(["is_leader", "pattern"])
-    followers, leaders = _by_role(patterns, "pattern", "words", "n_minutes")
+    patterns = materialize(_distinct_patterns(members))
+    followers, leaders = _by_role(patterns, "number", "pattern", "words", "n_minutes")
     shared = """aggregate(
         map_values(map_zip_with(map_from_entries(follower_words), map_from_entries(leader_words),
                                 (word, mine, theirs) -> coalesce(bit_count(mine & theirs), 0))),
         0L, (total, n) -> total + n)"""
     similar = (
-        _candidates(patterns, min_similarity)
-        .join(followers, "follower_pattern")
-        .join(leaders, "leader_pattern")
+        _plausible(_candidates(patterns, min_similarity), patterns, min_similarity)
+        .join(followers, "follower_number")
+        .join(leaders, "leader_number")
         .selectExpr("*", compute_once(shared=shared))
         .selectExpr("*", "shared / (follower_n_minutes + leader_n_minutes - shared) AS similarity")
         .where(f"similarity >= {min_similarity}D")
@@ -91,34 +94,77 @@ def _jam_patterns(stats: DataFrame) -> DataFrame:
     return bitmaps.selectExpr("*", "unhex(md5(to_json(words))) AS pattern")
 
 
+def _distinct_patterns(members: DataFrame) -> DataFrame:
+    """Each role's patterns once, with a `number` and the bitmap folded by XOR to a few words.
+
+    The numbers hold only once the result is materialized.
+    """
+    folds = (
+        f"""aggregate(filter(words, each -> pmod(each.word, {len(_FOLD)}) = {place}),
+                      0L, (folded, each) -> folded ^ each.bits) AS {name}"""
+        for place, name in enumerate(_FOLD)
+    )
+    patterns = members.drop("monitor_id").dropDuplicates(["is_leader", "pattern"])
+    return patterns.selectExpr("*", "monotonically_increasing_id() AS number", *folds)
+
+
 def _candidates(patterns: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of patterns that agree in a band and whose sizes allow the similarity.
+    """The numbers of the pairs of patterns that agree in a band.
 
+    Every pattern has hundreds of bands, so a band travels with nothing but the pattern's number.
     A crowded band's followers are dealt into parts, and its leaders go to each of them.
     """
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min_similarity**HASHES_PER_BAND)))
     band_keys = F.arrow_udf(lambda words, bits: _band_keys(words, bits, n_bands), "ARRAY<BIGINT>")
-    n_tasks = parallelism(patterns.sparkSession)
-    spread = patterns.repartition(n_tasks, "pattern")
-    signed = spread.withColumn("bands", band_keys("words.word", "words.bits")).drop("words")
-    banded = materialize(signed).selectExpr("*", "explode(bands) AS band")
-    n_parts = f"int(ceil(count_if(NOT is_leader) / {FOLLOWERS_PER_PART})) AS n_parts"
-    crowded = aggregate(banded, ["band"], n_parts).where("n_parts > 1")
+    n_needed = math.ceil(patterns.count() * n_bands / BANDS_PER_TASK)
+    n_tasks = max(parallelism(patterns.sparkSession), n_needed)
+    spread = patterns.repartition(n_tasks, "number")
+    signed = spread.select(
+        "number", "is_leader", band_keys("words.word", "words.bits").alias("bands")
+    )
+    banded = materialize(signed).selectExpr("number", "is_leader", "explode(bands) AS band")
     parts = """CASE WHEN n_parts IS NULL THEN array(0)
                     WHEN is_leader THEN sequence(0, n_parts - 1)
-                    ELSE array(pmod(hash(pattern), n_parts)) END"""
+                    ELSE array(pmod(hash(number), n_parts)) END"""
     dealt = (
-        look_up(banded, crowded, "band", "left")
+        banded.join(_crowded_bands(banded, n_tasks), "band", "left")
         .selectExpr("*", f"explode({parts}) AS part")
         .selectExpr("*", "xxhash64(band, part) AS bucket")
     )
-    followers, leaders = _by_role(
-        dealt.repartition(n_tasks, "bucket"), "bucket", "pattern", "n_minutes"
-    )
-    sizes = "follower_n_minutes, leader_n_minutes"
-    like_size = f"least({sizes}) / greatest({sizes}) >= {min_similarity}D"
+    followers, leaders = _by_role(dealt.repartition(n_tasks, "bucket"), "bucket", "number")
     pairs = followers.join(leaders.hint("merge"), F.expr("follower_bucket = leader_bucket"))
-    return pairs.where(like_size).select("follower_pattern", "leader_pattern").distinct()
+    return pairs.select(*_PAIR).distinct()
+
+
+def _crowded_bands(banded: DataFrame, n_tasks: int) -> DataFrame:
+    """The bands whose followers take several parts, marked for broadcast if they prove few.
+
+    Adaptive execution would learn that only after shuffling all bands to meet them.
+    """
+    n_parts = f"int(ceil(count(*) / {FOLLOWERS_PER_PART})) AS n_parts"
+    counted = aggregate(
+        banded.where("NOT is_leader").repartition(n_tasks, "band"), ["band"], n_parts
+    )
+    crowded = materialize(counted.where("n_parts > 1"))
+    return F.broadcast(crowded) if crowded.count() <= MAX_BROADCAST_BANDS else crowded
+
+
+def _plausible(pairs: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose sizes and folded bitmaps allow the similarity. No similar pair is lost.
+
+    Chance candidates grow with the square of the network, and this spares them the whole bitmaps.
+    Each bit in which two folds differ stands for at least one minute that only one side has.
+    """
+    followers, leaders = _by_role(patterns, "number", "n_minutes", *_FOLD)
+    differing = " + ".join(f"bit_count(follower_{word} ^ leader_{word})" for word in _FOLD)
+    both = "(follower_n_minutes + leader_n_minutes)"
+    most_shared = f"least(follower_n_minutes, leader_n_minutes, ({both} - ({differing})) div 2)"
+    return (
+        pairs.join(followers, "follower_number")
+        .join(leaders, "leader_number")
+        .where(f"{most_shared} / ({both} - {most_shared}) >= {min_similarity}D")
+        .select(*_PAIR)
+    )
 
 
 def _by_role(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:

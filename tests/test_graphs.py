@@ -1,14 +1,17 @@
 """Connected components and the discovery of neighbours against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise, permutations
 
 import pytest
 
+from roadcast.operators import discovery
 from roadcast.operators.components import connected_components
 from roadcast.operators.discovery import discover_neighbours
 from roadcast.plans import congestion, congestion_sql
+from roadcast.workspace import materialize, settings
 from tests.support import assert_same, at, frame, neighbours_of, rows, stats_of
 
 EDGES = "src STRING, dst STRING"
@@ -65,3 +68,51 @@ def test_discovery_finds_nearly_all_similar_pairs_and_nothing_else(
 def test_discovery_on_the_archive(spark, data_dir, duck):
     found = congestion.discover_neighbours(spark, data_dir)
     assert_same(found, duck.sql(congestion_sql.ALL_SIMILAR_PAIRS))
+
+
+def jams_of(spark, jams):
+    return stats_of(spark, {(id_, at("2025-03-12", n)): 10 for id_ in jams for n in jams[id_]})
+
+
+def test_bands_are_shuffled_to_their_buckets_with_only_a_number(spark, capsys):
+    stats = jams_of(spark, {"a": [0, 5, 9], "b": [1, 6, 10]})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = discover_neighbours(stats, neighbours_of(spark, {"b": ["a"]}))
+        found.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"Input \[(\d+)\].*\nArguments: hashpartitioning\((\w+)", plan)
+    of_bands = {each for each in shuffles if re.search("band|bucket", each[1])}
+    assert of_bands == {("2", "bucket")}
+    assert rows(found) == [("b", "a", 1.0, True)]
+
+
+def test_crowded_bands_need_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "FOLLOWERS_PER_PART", 1)
+    monkeypatch.setattr(discovery, "MAX_BROADCAST_BANDS", 0)
+    stats = jams_of(spark, {"a": range(0, 20, 2), "b": range(1, 21, 2), "c": range(1, 19, 2)})
+    found = discover_neighbours(stats, neighbours_of(spark, {})).where("leader_id = 'a'")
+    assert_same(found, [("b", "a", 1.0, False), ("c", "a", 0.9, False)])
+
+
+def test_folded_bitmaps_turn_away_chance_candidates_but_no_similar_pair(spark):
+    draw = random.Random(7)
+    jams = {"just": {0, 2, 4}, "enough": {1, 3, 5, 7, 9}}
+    for road, size in enumerate([40] * 12 + [900]):
+        pattern = draw.sample(range(-1500, 1500), size)
+        for place in range(3):
+            jams[f"{road}.{place}"] = {n + place for n in pattern if draw.random() < 0.8}
+    similarity = {}
+    for follower, leader in permutations(jams, 2):
+        moved = {n + 1 for n in jams[leader]}
+        similarity[follower, leader] = len(jams[follower] & moved) / len(jams[follower] | moved)
+
+    members = materialize(discovery._jam_patterns(jams_of(spark, jams)))
+    patterns = materialize(discovery._distinct_patterns(members))
+    named = members.join(patterns, ["is_leader", "pattern"])
+    ids = dict(rows(named.select("number", "monitor_id")))
+    followers, leaders = discovery._by_role(patterns, "number")
+    plausible = discovery._plausible(followers.crossJoin(leaders), patterns, 0.6)
+    kept = {(ids[follower], ids[leader]) for follower, leader in rows(plausible)}
+    assert similarity["enough", "just"] == 0.6
+    assert {pair for pair in similarity if similarity[pair] >= 0.6} <= kept
+    assert len(kept) < 0.03 * len(similarity)
