@@ -36,7 +36,8 @@ def compact(store: MinuteStore, versions: Snapshots) -> str:
     """Write the store's content, one row per minute with its `n_writes`, and return the folder.
 
     The folder opens as a `MinuteStore`. The log stays as it is, so a stop midway loses nothing.
-    Rows are clustered by time and then by monitor, so that readers can skip most row groups.
+    Rows are clustered by time and then by monitor, so that readers can skip most row groups. Each
+    task sorts a range of bounded size, however many monitors report in one quarter of an hour.
     """
     resolved = store.marked.latest(store.marked.log(), "count(*) AS n_writes")
     minutes = drop_empty_windows(resolved).selectExpr(
@@ -44,7 +45,7 @@ def compact(store: MinuteStore, versions: Snapshots) -> str:
         f"{date_of('minute_ts')} AS stat_date",
         f"{period_number('minute_ts', QUARTER_HOUR)} AS quarter",
     )
-    clustered = minutes.hint("rebalance", "quarter")
+    clustered = minutes.repartitionByRange(store.n_tasks(), "quarter", "monitor_id")
     ordered = clustered.sortWithinPartitions("stat_date", "quarter", *MINUTE_KEY).drop("quarter")
     with versions.replace() as folder:
         ordered.write.partitionBy("stat_date").parquet(folder)

@@ -52,7 +52,7 @@ class TableHashStore:
 
     def read(self) -> DataFrame:
         """The whole store."""
-        return self._resolved(self._table.log(), self._dump)
+        return self._resolved(self._table.read(), self._dump)
 
     def history(self, monitors: DataFrame, minutes: DataFrame) -> DataFrame:
         wanted = minute_fields(minutes)
@@ -61,20 +61,21 @@ class TableHashStore:
             prefixed = rows.selectExpr("*", "left(hash_key, 9) AS prefix")
             return look_up(prefixed, wanted, wanted.columns, "left_semi").select(*rows.columns)
 
-        log = self._table.log(self._table.around(wanted.selectExpr("prefix AS hash_key")))
+        part = self._table.around(wanted.selectExpr("prefix AS hash_key"))
+        written = self._table.latest(only_wanted(self._table.log(part)), part=part)
         if self._dump is None:
-            return self._resolved(only_wanted(log), None)
+            return self._resolved(written, None)
         # A dump has no folders to skip, but its scan can skip by a range of keys.
         first, last = wanted.selectExpr("min(prefix)", "left(max(prefix), 8) || '~'").first()
         dump = self._dump.where(F.col("hash_key").between(first, last))
-        return self._resolved(only_wanted(log), only_wanted(dump))
+        return self._resolved(written, only_wanted(dump))
 
     def pointers(self, targets: DataFrame) -> DataFrame:
         undated = self._table.read_between(EPOCH, EPOCH)
         return from_pointer_rows(self._resolved(undated, self._dump))
 
-    def _resolved(self, log: DataFrame, dump: DataFrame | None) -> DataFrame:
-        written = self._table.latest(log).drop("write_id")
+    def _resolved(self, latest: DataFrame, dump: DataFrame | None) -> DataFrame:
+        written = latest.drop("write_id")
         if dump is None:
             return written
         return written.unionByName(dump.join(written, self._table.key, "left_anti"))

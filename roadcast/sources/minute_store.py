@@ -11,7 +11,7 @@ from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators.features import FIRST_WANTED, LAST_WANTED
 from roadcast.operators.joins import look_up
 from roadcast.operators.minutes import MINUTE_KEY, average_speed, drop_empty_windows
-from roadcast.sources.tables import UpsertTable
+from roadcast.sources.tables import Part, UpsertTable
 
 
 class MinuteStore(UpsertTable):
@@ -26,8 +26,8 @@ class MinuteStore(UpsertTable):
         schema = f"{schemas.MINUTE_STATS}, late_upto BIGINT"
         self.marked = UpsertTable(spark, path, schema, MINUTE_KEY, dated_by="minute_ts")
 
-    def latest(self, log: DataFrame, *measures: Sql) -> DataFrame:
-        return drop_empty_windows(super().latest(log, *measures))
+    def latest(self, log: DataFrame, *measures: Sql, part: Part = Part()) -> DataFrame:
+        return drop_empty_windows(super().latest(log, *measures, part=part))
 
     def scan(self, monitors: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """The history of the given `monitor_id`s from `start` to `end`, with `avg_speed`."""

@@ -3,6 +3,7 @@
 A table can have any number of readers, but only one writer at a time.
 """
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ from roadcast.functions.clock import date_of, in_utc, instant
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.sources import files
 
+# About half a million minutes. A row takes five bytes in Parquet, but over a hundred once grouped.
+STORED_BYTES_PER_TASK = 3 * 2**20
+
 _DATE_FOLDER = "stat_date="
 
 
@@ -91,12 +95,18 @@ class Table:
 
     def log(self, part: Part = Part()) -> DataFrame:
         """The rows as they were written."""
-        if part.dates == [] or not files.exists(self.spark, self.path):
+        folders = self._folders(part)
+        if not folders:
             return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{_DATE_FOLDER}{date}" for date in part.dates or []] or [self.path]
         stored = self.spark.read.schema(self.schema).parquet(*folders)
         return stored.drop("stat_date").where(part.where)
 
+    def n_tasks(self, part: Part = Part()) -> int:
+        """How many tasks it takes to hold a part's rows: one, or else at least one per core."""
+        n_bytes = sum(files.size(self.spark, folder) for folder in self._folders(part))
+        needed = math.ceil(n_bytes / STORED_BYTES_PER_TASK)
+        return max(needed, self.spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table lacks. A key with a null in it is never found."""
         return rows.join(self.read(self.around(rows)), self.key, "left_anti")
@@ -121,6 +131,11 @@ class Table:
             writer = dated.write.partitionBy("stat_date")
         files.appending(writer).parquet(self.path)
 
+    def _folders(self, part: Part) -> list[str]:
+        if part.dates == [] or not files.exists(self.spark, self.path):
+            return []
+        return [f"{self.path}/{_DATE_FOLDER}{date}" for date in part.dates or []] or [self.path]
+
     def _is_flat(self) -> bool:
         if self.dated_by is None or files.is_file(self.spark, self.path):
             return True
@@ -160,7 +175,7 @@ class UpsertTable(Table):
         self.values = [name for name in self.columns if name not in (*key, "write_id")]
 
     def read(self, part: Part = Part()) -> DataFrame:
-        return self.latest(self.log(part))
+        return self.latest(self.log(part), part=part)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. They get a new `write_id` unless they bring their own."""
@@ -186,7 +201,14 @@ class UpsertTable(Table):
         sums = (f"sum({name}) + coalesce(max(stored.{name}), 0) AS {name}" for name in self.values)
         self.upsert(aggregate(pending, self.key, *sums, "max(write_id) AS write_id"))
 
-    def latest(self, log: DataFrame, *measures: Sql) -> DataFrame:
-        """The winning write of each key in `log`, with `measures` over all of its writes."""
+    def latest(self, log: DataFrame, *measures: Sql, part: Part = Part()) -> DataFrame:
+        """The winning write of each key in `log`, with `measures` over all of its writes.
+
+        Most keys are written once, so grouping before the shuffle would hold a scan's whole split
+        in memory and save nothing. Writes are dealt out first, by the size of the `part` that they
+        were read from.
+        """
+        if (n_tasks := self.n_tasks(part)) > 1:
+            log = log.repartition(n_tasks, *self.key)
         winning = (f"max_by({name}, write_id) AS {name}" for name in self.values)
         return aggregate(log, self.key, *winning, "max(write_id) AS write_id", *measures)
