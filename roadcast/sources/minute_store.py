@@ -46,7 +46,7 @@ class MinuteStore(UpsertTable):
             "explode(monitors) AS monitor_id", "hour"
         )
         log = self.log(part).selectExpr("*", f"{period_number('minute_ts', HOUR)} AS hour")
-        return self.latest(look_up(log, needed.distinct(), needed.columns, "left_semi"))
+        return self.latest(look_up(log, needed.distinct(), needed.columns, "left_semi"), part=part)
 
     def upsert_on_time(self, totals: DataFrame) -> None:
         """Write the running totals of ingest, which know of no late message."""
