@@ -13,7 +13,7 @@ from roadcast.operators.minutes import MINUTE_KEY, READING_TOTALS, drop_empty_wi
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.snapshots import Snapshots
 from roadcast.sources.tables import Table, new_write_id
-from roadcast.workspace import materialize, together
+from roadcast.workspace import materialize, settings, settings_for, together
 
 COMPACT_SCHEMA = f"{schemas.MINUTE_WRITES}, n_writes BIGINT, stat_date DATE"
 
@@ -58,7 +58,8 @@ def backfill(store: MinuteStore, readings: DataFrame) -> DataFrame:
     Returns the whole store with each minute's `outcome`: `replaced`, `inserted` or `kept`.
     """
     write_id = new_write_id()
-    store.upsert(minute_stats(readings).withColumn("write_id", F.lit(write_id)))
+    with settings(readings.sparkSession, settings_for(readings)):
+        store.upsert(minute_stats(readings).withColumn("write_id", F.lit(write_id)))
     earlier = f"max_by(vehicle_count, write_id) FILTER (WHERE write_id < {write_id}) AS old_count"
     return store.latest(store.log(), earlier).selectExpr(
         *_STATS,

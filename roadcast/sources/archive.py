@@ -8,6 +8,7 @@ from roadcast import schemas
 from roadcast.sources.feed import stream_parquet
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
+from roadcast.sources.tables import read_in_splits
 
 TABLES = {
     "speed_readings": schemas.READINGS,
@@ -47,7 +48,8 @@ class Archive:
 
     def minute_stats(self) -> DataFrame:
         """The current content of that store."""
-        return self.minute_store().latest(self.read("minute_writes")).drop("write_id")
+        log = read_in_splits(self.spark, schemas.MINUTE_WRITES, self.path("minute_writes"))
+        return self.minute_store().latest(log).drop("write_id")
 
     def registry(self) -> ModelRegistry:
         """The registry whose log is `model_runs`."""

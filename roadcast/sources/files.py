@@ -1,10 +1,14 @@
 """The few file system calls that PySpark has no API for, on any Hadoop-compatible storage."""
 
 import secrets
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_MANY_FILES = 16
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
@@ -41,6 +45,15 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def input_size(rows: DataFrame) -> int:
+    """The bytes of the files that `rows` come from. A folder with many of them counts whole."""
+    folders = defaultdict(list)
+    for path in map(unquote, rows.inputFiles()):
+        folders[path.rpartition("/")[0]].append(path)
+    asked = (paths if len(paths) < _MANY_FILES else [folder] for folder, paths in folders.items())
+    return sum(size(rows.sparkSession, path) for paths in asked for path in paths)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadcast import workspace
 from roadcast.functions.clock import date_of, in_utc, instant
 from roadcast.functions.sql import Sql, aggregate
 from roadcast.sources import files
@@ -33,6 +34,22 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
+def read_in_splits(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """The columns of `schema` from Parquet, in splits that a task can hold or single row groups.
+
+    Before a shuffle to over 200 tasks, a task sorts all that it has read, and a usual split has
+    tens of millions of minutes. A scan is split by the settings of the session that opened it, so
+    large inputs are opened by one of their own. The union hands the rows back to `spark`.
+    """
+    n_bytes = sum(files.size(spark, path) for path in paths if files.exists(spark, path))
+    n_splits = workspace.extra_tasks(spark, n_bytes)
+    if n_splits is None:
+        return spark.read.schema(schema).parquet(*paths).drop("stat_date")
+    reader = workspace.session_with(spark, {workspace.SPLITS_SETTING: n_splits}).read
+    stored = reader.schema(schema).parquet(*paths).drop("stat_date")
+    return no_rows(spark, schema).unionByName(stored, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Part:
     """What to read of a table: the folders of some `dates`, or all, and a filter on their rows."""
@@ -98,8 +115,7 @@ class Table:
         folders = self._folders(part)
         if not folders:
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*folders)
-        return stored.drop("stat_date").where(part.where)
+        return read_in_splits(self.spark, self.schema, *folders).where(part.where)
 
     def n_tasks(self, part: Part = Part()) -> int:
         """How many tasks it takes to hold a part's rows: one, or else at least one per core."""
@@ -119,6 +135,7 @@ class Table:
         """Add rows without looking at those stored.
 
         Spark ignores the files that lie beside date folders, so a table without them gets none.
+        Row groups are kept small, because readers cannot share one among tasks.
         """
         if files.is_file(self.spark, self.path):
             raise NotADirectoryError(
@@ -129,6 +146,7 @@ class Table:
         else:
             dated = rows.selectExpr(*self.columns, f"{date_of(self.dated_by)} AS stat_date")
             writer = dated.write.partitionBy("stat_date")
+        writer = writer.option("parquet.block.size", workspace.INPUT_BYTES_PER_TASK)
         files.appending(writer).parquet(self.path)
 
     def _folders(self, part: Part) -> list[str]:

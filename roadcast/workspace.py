@@ -1,6 +1,7 @@
 """What jobs take from their session: shared scratch space, checkpoints and the number of tasks."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -11,8 +12,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from roadcast.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+
+# Under two million minutes or readings, which take about 200 MB while they are sorted.
+INPUT_BYTES_PER_TASK = 8 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,6 +81,43 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
+def extra_tasks(spark: SparkSession, n_bytes: int) -> int | None:
+    """How many tasks should share `n_bytes` of Parquet, or None if one per core is enough."""
+    needed = math.ceil(n_bytes / INPUT_BYTES_PER_TASK)
+    return needed if needed > spark.sparkContext.defaultParallelism else None
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The `parallelism`, or more if the files that `rows` come from are too large for it."""
+    return max(parallelism(rows.sparkSession), _tasks_by_input(rows) or 1)
+
+
+def deal_if_large(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a large input by the `keys` of its next step, into tasks of bounded size.
+
+    A small input is left as it is, so that adaptive execution can merge its tasks.
+    """
+    n_tasks = _tasks_by_input(rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
+def settings_for(rows: DataFrame) -> dict[str, int | bool]:
+    """The settings under which an action scans and groups `rows` in tasks of bounded size."""
+    if n_tasks := _tasks_by_input(rows):
+        return {SPLITS_SETTING: n_tasks, PARTITIONS_SETTING: n_tasks, COALESCE_SETTING: False}
+    return {}
+
+
+def session_with(spark: SparkSession, values: Mapping[str, str | int | bool]) -> SparkSession:
+    """A second session with the SQL and file system settings of `spark`, changed by `values`."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed, **values}.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def spread_distinct(rows: DataFrame, column: str) -> DataFrame:
     """A column's distinct values, over all tasks: each is a few bytes but a slow remote call."""
     values = rows.select(column).dropna().distinct()
@@ -98,3 +143,7 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _tasks_by_input(rows: DataFrame) -> int | None:
+    return None if rows.isStreaming else extra_tasks(rows.sparkSession, files.input_size(rows))
