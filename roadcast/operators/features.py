@@ -23,7 +23,7 @@ from roadcast.functions.clock import MINUTE, add_minutes, period_number, period_
 from roadcast.functions.speed import mean_speed, speed_class
 from roadcast.functions.sql import Sql, aggregate, let
 from roadcast.operators.joins import look_up
-from roadcast.workspace import parallelism
+from roadcast.workspace import deal_if_large, tasks_for
 
 # At most 63, so that any choice of a block's minutes fits the bits of one BIGINT.
 BLOCK_MINUTES = 60
@@ -47,10 +47,11 @@ def speed_series(stats: DataFrame, lags: int = LAGS) -> DataFrame:
         f"int(minute - block * {BLOCK_MINUTES} + {lags}) AS slot",
         "speed",
     )
+    key = ["monitor_id", "block_start"]
     # Groups are small and lists do not shrink, so collecting them before the shuffle gains nothing.
     return aggregate(
-        slotted.repartition("monitor_id", "block_start"),
-        ["monitor_id", "block_start"],
+        deal_if_large(slotted.repartition(*key), *key),
+        key,
         f"{_collect_by_index('slot', 'speed', lags + BLOCK_MINUTES)} AS speeds",
     )
 
@@ -92,7 +93,7 @@ def lagged_speeds(
     keys = [name for name in joined.columns if name not in ("monitor_id", "pos", "speeds")]
     # Panels are small but fan out into much work, so they are spread over all tasks.
     grouped = aggregate(
-        joined.repartition(parallelism(lists.sparkSession), *keys),
+        joined.repartition(tasks_for(series), *keys),
         keys,
         f"{_collect_by_index('pos', 'speeds', 'width + 1')} AS members",
     )

@@ -9,10 +9,11 @@ import pytest
 
 from roadcast import workspace
 from roadcast.jobs import minute_store as jobs
+from roadcast.plans import catalog
 from roadcast.sources import files
 from roadcast.sources.archive import Archive
 from roadcast.sources.minute_store import MinuteStore
-from tests.support import minute, rows
+from tests.support import assert_same, minute, rows
 
 N_TASKS = 10
 N_MONITORS = 300
@@ -106,3 +107,27 @@ def test_a_recount_is_shared_out_by_the_size_of_its_readings(spark, tmp_path):
     per_task = [pq.read_metadata(path).num_rows for path in Path(store.path).rglob("*.parquet")]
     assert max(per_task) < 2 * N_ROWS / N_TASKS
     assert spark.conf.getAll == before
+
+
+# How many of a query's steps hold the whole history: the scan, series, panels and what follows.
+LARGE_STEPS = {
+    "alarm_levels": 3,
+}
+
+
+@pytest.mark.parametrize("name", LARGE_STEPS)
+def test_each_large_step_gets_tasks_by_the_size_of_the_log(spark, data_dir, name):
+    query, context = catalog.queries()[name], spark.sparkContext
+    expected = rows(query(spark, data_dir))
+    with small_tasks(spark, Path(data_dir) / "minute_writes.parquet"):
+        context.setLocalProperty("spark.jobGroup.id", name)
+        try:
+            assert_same(query(spark, data_dir), expected)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = map(tracker.getStageInfo, {stage for job in started for stage in job.stageIds})
+    widths = [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+    assert expected
+    assert sum(width >= N_TASKS for width in widths) >= LARGE_STEPS[name]
