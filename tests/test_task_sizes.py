@@ -112,6 +112,7 @@ def test_a_recount_is_shared_out_by_the_size_of_its_readings(spark, tmp_path):
 # How many of a query's steps hold the whole history: the scan, series, panels and what follows.
 LARGE_STEPS = {
     "alarm_levels": 3,
+    "attach_label": 3,
 }
 
 
