@@ -115,6 +115,7 @@ LARGE_STEPS = {
     "attach_label": 3,
     "congestion_probability": 3,
     "fill_missing_speed": 3,
+    "lagged_speeds": 3,
 }
 
 
