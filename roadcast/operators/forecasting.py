@@ -15,7 +15,7 @@ from roadcast.functions.sql import Sql, aggregate
 from roadcast.operators import features, registry, softmax
 from roadcast.operators.joins import look_up
 from roadcast.operators.samples import history_range, minute_between
-from roadcast.workspace import materialize
+from roadcast.workspace import deal_if_large, materialize
 
 
 def score_features(vectors: DataFrame, models: DataFrame, on: list[str]) -> DataFrame:
@@ -81,7 +81,7 @@ def score_history(lists: DataFrame, series: DataFrame, models: DataFrame) -> Dat
     predictions. That is several times faster than evaluating `predicted_class` for each minute.
     """
     run = ["target_id", "run_id"]
-    panels = features.lagged_speeds(lists, series)
+    panels = deal_if_large(features.lagged_speeds(lists, series), *run)
     weighted = features.fill_missing_speed(panels).join(models.selectExpr(*run, "weights"), run)
     scored = weighted.withColumn("predictions", block_predictions("speeds"))
     return features.attach_label(scored).selectExpr("*", "predictions[place] AS prediction")

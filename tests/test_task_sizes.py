@@ -116,6 +116,7 @@ LARGE_STEPS = {
     "congestion_probability": 3,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
+    "model_accuracy": 4,
 }
 
 
