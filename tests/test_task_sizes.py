@@ -117,6 +117,7 @@ LARGE_STEPS = {
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
     "model_accuracy": 4,
+    "pooled_model": 3,
 }
 
 
