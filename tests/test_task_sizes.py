@@ -118,6 +118,7 @@ LARGE_STEPS = {
     "lagged_speeds": 3,
     "model_accuracy": 4,
     "pooled_model": 3,
+    "sample_quality": 3,
 }
 
 
