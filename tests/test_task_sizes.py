@@ -113,6 +113,7 @@ def test_a_recount_is_shared_out_by_the_size_of_its_readings(spark, tmp_path):
 LARGE_STEPS = {
     "alarm_levels": 3,
     "attach_label": 3,
+    "average_speed": 1,
     "congestion_probability": 3,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
