@@ -114,6 +114,7 @@ LARGE_STEPS = {
     "alarm_levels": 3,
     "attach_label": 3,
     "average_speed": 1,
+    "class_transitions": 2,
     "congestion_probability": 3,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
