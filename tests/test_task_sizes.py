@@ -115,6 +115,7 @@ LARGE_STEPS = {
     "attach_label": 3,
     "average_speed": 1,
     "class_transitions": 2,
+    "compare_model_versions": 4,
     "congestion_probability": 3,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
