@@ -117,6 +117,7 @@ LARGE_STEPS = {
     "class_transitions": 2,
     "compare_model_versions": 4,
     "congestion_probability": 3,
+    "congestion_verdict": 1,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
     "model_accuracy": 4,
