@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.functions.clock import date_digits, minute_from_digits, time_digits
 from roadcast.functions.sample_text import format_sample, sample_features, sample_label
 from roadcast.sources.snapshots import Snapshots
-from roadcast.workspace import parallelism, together
+from roadcast.workspace import tasks_for, together
 
 
 class TrainingReport:
@@ -27,7 +27,7 @@ class TrainingReport:
         key = ["target_id", "minute_ts"]
         ordered = (
             samples.selectExpr(*key, "label", "features")
-            .repartitionByRange(parallelism(self.spark), *key)
+            .repartitionByRange(tasks_for(samples), *key)
             .sortWithinPartitions(*key)
         )
         fields = [

@@ -118,6 +118,7 @@ LARGE_STEPS = {
     "compare_model_versions": 4,
     "congestion_probability": 3,
     "congestion_verdict": 1,
+    "export_training_report": 5,
     "fill_missing_speed": 3,
     "lagged_speeds": 3,
     "model_accuracy": 4,
