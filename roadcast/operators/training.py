@@ -24,7 +24,7 @@ from roadcast.operators.samples import (
     trained_as_of,
     training_range,
 )
-from roadcast.workspace import parallelism
+from roadcast.workspace import parallelism, tasks_for
 
 _WEIGHTS = pa.list_(pa.list_(pa.float64()))
 _HISTORY_FIT = pa.schema(
@@ -166,7 +166,7 @@ def fit_full_history(lists: DataFrame, stats: DataFrame, test_from: datetime) ->
     return (
         labelled_samples(lists, stats)
         .selectExpr("target_id", "minute_ts", "label", "features", is_train)
-        .repartition(parallelism(lists.sparkSession), "target_id")
+        .repartition(tasks_for(stats), "target_id")
         .groupBy("target_id")
         .applyInArrow(_fit_history, from_arrow_schema(_HISTORY_FIT))
     )

@@ -120,6 +120,7 @@ LARGE_STEPS = {
     "congestion_verdict": 1,
     "export_training_report": 5,
     "fill_missing_speed": 3,
+    "fit_full_history_models": 4,
     "lagged_speeds": 3,
     "model_accuracy": 4,
     "pooled_model": 3,
