@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from roadcast.functions.clock import period_number
 from roadcast.functions.sql import Sql, aggregate
+from roadcast.workspace import deal_if_large
 
 
 def with_adjacent(
@@ -32,8 +33,9 @@ def with_adjacent(
     at_slice_end = "(previous IS NULL OR next IS NULL)"
     within = f"OVER (PARTITION BY {key}, time_slice {ordering})"
     across = f"OVER (PARTITION BY {key}, interior_slice {ordering})"
+    sliced = rows.selectExpr("*", f"{time_slice} AS time_slice", f"{carried} AS carried")
     return (
-        rows.selectExpr("*", f"{time_slice} AS time_slice", f"{carried} AS carried")
+        deal_if_large(sliced, key, "time_slice")
         .selectExpr("*", f"lag(carried) {within} AS previous", f"lead(carried) {within} AS next")
         .where(f"{at_slice_end} OR ({keep})")
         .selectExpr("*", f"if({at_slice_end}, NULL, time_slice) AS interior_slice")

@@ -123,6 +123,7 @@ LARGE_STEPS = {
     "fit_full_history_models": 4,
     "lagged_speeds": 3,
     "model_accuracy": 4,
+    "monitor_outages": 2,
     "pooled_model": 3,
     "sample_quality": 3,
 }
