@@ -89,7 +89,9 @@ def lagged_speeds(
     if "block_start" in lists.columns:
         joined = look_up(members, series, ["monitor_id", "block_start"], "left")
     else:
-        joined = members.join(series, "monitor_id")
+        # A series is repeated for every list that names it, which adaptive execution cannot foresee
+        # when it merges tasks. Dealing out only the members still lets small lists be broadcast.
+        joined = deal_if_large(members, "monitor_id", sized_by=series).join(series, "monitor_id")
     keys = [name for name in joined.columns if name not in ("monitor_id", "pos", "speeds")]
     # Panels are small but fan out into much work, so they are spread over all tasks.
     grouped = aggregate(

@@ -92,12 +92,13 @@ def tasks_for(rows: DataFrame) -> int:
     return max(parallelism(rows.sparkSession), _tasks_by_input(rows) or 1)
 
 
-def deal_if_large(rows: DataFrame, *keys: str) -> DataFrame:
+def deal_if_large(rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> DataFrame:
     """Shuffle a large input by the `keys` of its next step, into tasks of bounded size.
 
-    A small input is left as it is, so that adaptive execution can merge its tasks.
+    A small input is left as it is, so that adaptive execution can merge its tasks. Before a join,
+    the tasks can be `sized_by` its other side.
     """
-    n_tasks = _tasks_by_input(rows)
+    n_tasks = _tasks_by_input(rows if sized_by is None else sized_by)
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 

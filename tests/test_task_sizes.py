@@ -145,3 +145,23 @@ def test_each_large_step_gets_tasks_by_the_size_of_the_log(spark, data_dir, name
     widths = [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
     assert expected
     assert sum(width >= N_TASKS for width in widths) >= LARGE_STEPS[name]
+
+
+@pytest.mark.parametrize("name", ["compare_model_versions", "lagged_speeds"])
+def test_lists_too_large_to_broadcast_meet_their_series_in_small_tasks(spark, data_dir, name):
+    query, context, group = catalog.queries()[name], spark.sparkContext, f"shuffled {name}"
+    expected = rows(query(spark, data_dir))
+    with small_tasks(spark, Path(data_dir) / "minute_writes.parquet"):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            with workspace.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+                assert_same(query(spark, data_dir), expected)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in started for stage in job.stageIds})
+    widths = [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+    assert expected
+    # The join is now a large step of its own.
+    assert sum(width >= N_TASKS for width in widths) >= LARGE_STEPS[name] + 1
