stream_silent_monitors: let monitors share state keys

Symptom: stream_silent_monitors took 2565 CPU seconds a GB on 2.2 million messages, 2237 of them in Python.
Evidence: The two state stages took 75 of 82 task seconds, 40 of them in a batch without input rows: each of 10,000 monitors made its own trip through pandas in each batch.
Fix: Key the state by 32 groups of monitors per task, with a deadline per monitor; every monitor stays in its task. The state's layout changes, so a running view needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1058 -> 536 s, shuffle 0.23 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4508 -> 1099 s, shuffle 1.38 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 1 GB of input CPU 1144 -> 537 s, shuffle 0.23 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,28 +1,47 @@
 """What live views remember of each monitor, in Spark's state store.
 
-Each function turns a stream of messages into a stream of one view's rows. A batch touches only the
-state of the monitors that it holds or whose timer is due. Times cross to Python as microseconds.
+Each view turns a stream of messages into a stream of its rows. A batch touches only the state of
+the monitors, or `monitor_groups`, that it holds or whose timer is due. Times cross to Python as
+microseconds.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadcast.defaults import CLASS_WIDTH, FREE_FROM_CLASS
 from roadcast.functions.clock import MICROS_PER_SECOND, MINUTE, minute_of, period_number
+from roadcast.functions.sql import Sql
 from roadcast.operators.messages import decode_messages, valid_readings
 from roadcast.streaming.windows import ARRIVAL_SLACK_SECONDS, reduce_in_tasks
 
 Frames = Iterator[pd.DataFrame]
 
+# Enough that Python works on only a small share of a task's rows at a time.
+GROUPS_PER_TASK = 32
+
 _MINUTE_MICROS = MINUTE * MICROS_PER_SECOND
 _READING = ("coalesce(bigint(speed), 0) AS speed_sum", "bigint(speed IS NOT NULL) AS vehicle_count")
 
 
+def monitor_groups(spark: SparkSession, n_tasks: int) -> Sql:
+    """The `monitor_group` with which a monitor shares its state key.
+
+    Each key costs milliseconds a batch on its way through pandas, far more than a monitor's own
+    work. Groups get numbers that hash to their monitors' own task, so tasks stay evenly loaded.
+    """
+    numbers = [[] for _ in range(n_tasks)]
+    candidates = spark.range(4 * GROUPS_PER_TASK * n_tasks, numPartitions=1)
+    for number, task in candidates.selectExpr("id", f"pmod(hash(id), {n_tasks})").collect():
+        numbers[task].append(number)
+    groups = [f"{own[place]}L" for place in range(GROUPS_PER_TASK) for own in numbers]
+    return f"array({', '.join(groups)})[pmod(hash(monitor_id), {len(groups)})] AS monitor_group"
+
+
 def verdict_changes(messages: DataFrame) -> DataFrame:
     """The closed minutes in which a monitor's verdict changed, with its `previous_change`.
 
@@ -52,7 +71,7 @@ def verdict_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def silences(messages: DataFrame, silent_seconds: int) -> DataFrame:
+def silences(messages: DataFrame, silent_seconds: int, n_tasks: int) -> DataFrame:
     """A row when a monitor has been silent for too long, and again with its `resumed_at`.
 
     Timers follow a watermark that only separate clock rows feed, so that no sighting is ever late.
@@ -69,12 +88,13 @@ def silences(messages: DataFrame, silent_seconds: int) -> DataFrame:
     found = (
         spans.selectExpr("*", "explode(array(timestamp_millis(last_seen), NULL)) AS clock")
         .withWatermark("clock", "0 seconds")
-        .where("if(clock IS NULL, monitor_id, NULL) IS NOT NULL")
-        .groupBy("monitor_id")
+        .where("if(clock IS NULL, monitor_id, NULL) IS NOT NULL AND last_seen IS NOT NULL")
+        .selectExpr("* EXCEPT (period)", monitor_groups(messages.sparkSession, n_tasks))
+        .groupBy("monitor_group")
         .applyInPandasWithState(
             partial(_find_silences, longest=silent_seconds * MICROS_PER_SECOND),
             "monitor_id STRING, last_seen BIGINT, resumed_at BIGINT",
-            "last_seen BIGINT",
+            "last_seen MAP<STRING, BIGINT>, deadline MAP<STRING, BIGINT>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -115,16 +135,22 @@ def _judge_closed_minutes(key: tuple, frames: Frames, state: GroupState) -> Fram
         yield _frame(changes, "minute", "avg_speed", "previous")
 
 
-def _find_silences(key: tuple, frames: Frames, state: GroupState, longest: int) -> Frames:
-    [last_seen] = state.getOption or [None]
-    found = [(*key, last_seen, None)] if state.hasTimedOut else []
-    for first, last in sorted(_values(frames, "first_seen", "last_seen")):
-        if last_seen is not None and first - last_seen > longest:
-            found.append((*key, last_seen, first))
-        last_seen = last if last_seen is None else max(last_seen, last)
-    if not state.hasTimedOut:
-        state.update((last_seen,))
-        state.setTimeoutTimestamp(max(last_seen + longest, state.getCurrentWatermarkMs()))
+def _find_silences(_: tuple, frames: Frames, state: GroupState, longest: int) -> Frames:
+    last_seen, deadlines = state.getOption or ({}, {})
+    now = state.getCurrentWatermarkMs()
+    found = []
+    for monitor_id, spans in _spans(frames, longest).items():
+        seen = last_seen.get(monitor_id)
+        for first, last in sorted(spans):
+            if seen is not None and first - seen > longest:
+                found.append((monitor_id, seen, first))
+            seen = last if seen is None else max(seen, last)
+        last_seen[monitor_id], deadlines[monitor_id] = seen, max(seen + longest, now)
+    found += [(id_, last_seen[id_], None) for id_, due in deadlines.items() if due < now]
+    deadlines = {id_: due for id_, due in deadlines.items() if due >= now}
+    state.update((last_seen, deadlines))
+    if deadlines:
+        state.setTimeoutTimestamp(min(deadlines.values()))
     if found:
         yield _frame(found, "last_seen", "resumed_at")
 
@@ -147,6 +173,18 @@ def _merged(known: Iterable[list[int]], frames: Frames) -> list[list[int]]:
     return [[minute, sums[minute], counts[minute]] for minute in sorted(counts) if counts[minute]]
 
 
+def _spans(frames: Frames, longest: int) -> dict[str, list[list[int]]]:
+    """Each monitor's `[first_seen, last_seen]`. Joining them as they come keeps a backlog small."""
+    spans = defaultdict(list)
+    for monitor_id, first, last in _values(frames, "monitor_id", "first_seen", "last_seen"):
+        own = spans[monitor_id]
+        if own and own[-1][0] <= first <= own[-1][1] + longest:
+            own[-1][1] = max(own[-1][1], last)
+        else:
+            own.append([first, last])
+    return spans
+
+
 def _values(frames: Frames, *columns: str) -> Iterator[tuple]:
     for frame in frames:
         yield from zip(*(frame[name].dropna().tolist() for name in columns))

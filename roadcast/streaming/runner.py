@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadcast.defaults import TRIGGER
+from roadcast.sources import files
 from roadcast.sources.tables import UpsertTable
 from roadcast.workspace import PARTITIONS_SETTING, cached, is_local, parallelism, settings
 
@@ -36,6 +37,13 @@ class Run:
         """The run of one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def state_tasks(self, spark: SparkSession) -> int:
+        """How many tasks share the query's state. Its first start fixes that number for good."""
+        folder = f"{self.checkpoint}/state_tasks"
+        if not files.has_match(spark, f"{folder}/[0-9]*"):
+            files.touch(spark, f"{folder}/{parallelism(spark)}")
+        return int(next(files.names_descending(spark, folder, "[0-9]*")))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query whose sink is set."""
         pace = {"availableNow": True} if self.trigger is None else {"processingTime": self.trigger}

@@ -22,10 +22,11 @@ from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.sources.tables import new_write_id
-from roadcast.streaming import forecasts, ingest, monitoring
+from roadcast.streaming import forecasts, ingest, monitor_state, monitoring
 from roadcast.streaming.heartbeats import Heartbeats, follow_feed
 from roadcast.streaming.publish import publish_stream
 from roadcast.streaming.runner import Run, wait_for
+from roadcast.workspace import PARTITIONS_SETTING, settings
 from tests.support import Stopped, assert_same, at, frame, minute, rows
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": "1"}
@@ -340,3 +341,56 @@ def test_a_warning_is_exact_and_comes_before_the_monitor_returns(spark, feed, ou
     send(spark, feed, ("early", 5, 200), ("just in time", 5, 180.000401))
     wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
     assert rows(silences.read().drop("write_id")) == [(*warning, at("2025-03-12", 0, 200))]
+
+
+MANY_MONITORS = ["", " 1", "é", *map(str, range(1000))]
+
+
+def n_state_keys(query) -> int:
+    return max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress)
+
+
+@pytest.mark.parametrize("n_tasks", [1, 7, 40])
+def test_groups_grow_with_the_tasks_and_move_no_monitor_to_another_task(spark, n_tasks):
+    monitors = spark.range(30_000).selectExpr("string(id) AS monitor_id")
+    grouped = (
+        monitors.repartition(n_tasks, "monitor_id")
+        .selectExpr("spark_partition_id() AS task", monitor_state.monitor_groups(spark, n_tasks))
+        .repartition(n_tasks, "monitor_group")
+        .selectExpr("monitor_group", "task != spark_partition_id() AS moved")
+    )
+    counts = grouped.selectExpr("count(DISTINCT monitor_group)", "count_if(moved)")
+    assert rows(counts) == [(n_tasks * monitor_state.GROUPS_PER_TASK, 0)]
+
+
+def test_monitors_that_share_state_are_each_warned_of_once(spark, feed, output, run):
+    quiet, busy = MANY_MONITORS[::2], MANY_MONITORS[1::2]
+    send(spark, feed, *[(id_, 5, 0) for id_ in MANY_MONITORS * 2])
+    send(spark, feed)
+    send(spark, feed, *[(id_, 5, 120) for id_ in busy], (None, 5, 181), (quiet[0], None, 181))
+    send(spark, feed, *[(id_, 5, 240) for id_ in busy[:50]])
+    silences = monitoring.silences_table(spark, output)
+    query = monitoring.silent_monitors(feed.read_messages(spark), silences, run)
+    wait_for(query)
+    written = [(id_, minute(0), None) for id_ in quiet]
+    assert_same(silences.log().drop("write_id"), written)
+
+    send(spark, feed, *[(id_, 5, 360) for id_ in quiet[:100]])
+    with settings(spark, {PARTITIONS_SETTING: 5}):
+        wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
+    written += [(id_, minute(0), minute(6)) for id_ in quiet[:100]]
+    written += [(id_, minute(2), None) for id_ in busy[50:]]
+    assert_same(silences.log().drop("write_id"), written)
+    assert n_state_keys(query) < len(MANY_MONITORS) / 10
+
+
+def test_a_sighting_from_the_past_is_warned_of_once_the_clock_moves(spark, feed, output, run):
+    send(spark, feed, *[(id_, 5, 600) for id_ in MANY_MONITORS])
+    send(spark, feed, ("straggler", 5, 0), ("1", 5, 0))
+    silences = monitoring.silences_table(spark, output)
+    wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
+    assert silences.log().isEmpty()
+
+    send(spark, feed, (None, None, 601))
+    wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
+    assert rows(silences.log().drop("write_id")) == [("straggler", minute(0), None)]
