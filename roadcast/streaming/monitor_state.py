@@ -5,8 +5,8 @@ the monitors, or `monitor_groups`, that it holds or whose timer is due. Times cr
 microseconds.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
@@ -20,6 +20,8 @@ from roadcast.operators.messages import decode_messages, valid_readings
 from roadcast.streaming.windows import ARRIVAL_SLACK_SECONDS, reduce_in_tasks
 
 Frames = Iterator[pd.DataFrame]
+# Each monitor's `[minute, speed_sum, vehicle_count]`, oldest first.
+Minutes = dict[str, list[list[int]]]
 
 # Enough that Python works on only a small share of a task's rows at a time.
 GROUPS_PER_TASK = 32
@@ -42,23 +44,33 @@ def monitor_groups(spark: SparkSession, n_tasks: int) -> Sql:
     return f"array({', '.join(groups)})[pmod(hash(monitor_id), {len(groups)})] AS monitor_group"
 
 
-def verdict_changes(messages: DataFrame) -> DataFrame:
+def verdict_changes(messages: DataFrame, n_tasks: int) -> DataFrame:
     """The closed minutes in which a monitor's verdict changed, with its `previous_change`.
 
-    Bad messages gather under a null monitor without vehicles, where they still move the clock.
+    Bad messages gather under an empty id. They add no vehicles to it, but still move the clock.
     """
     minute = f"unix_micros({minute_of('arrived_at')}) AS minute"
     readings = decode_messages(messages).selectExpr("monitor_id", "arrived_at", minute, *_READING)
     minutes = reduce_in_tasks(
         readings, ["monitor_id", "minute"], speed_sum="sum", vehicle_count="sum", arrived_at="max"
     )
+    timed = minutes.withWatermark("arrived_at", f"{ARRIVAL_SLACK_SECONDS} seconds")
+    # The last arrival also names its minute. Its metadata keeps it the watermark's column.
+    grouped = timed.where("arrived_at IS NOT NULL").selectExpr(
+        monitor_groups(messages.sparkSession, n_tasks),
+        "coalesce(monitor_id, '') AS monitor_id",
+        "unix_micros(arrived_at) AS arrival",
+        "speed_sum",
+        "vehicle_count",
+    )
     changes = (
-        minutes.withWatermark("arrived_at", f"{ARRIVAL_SLACK_SECONDS} seconds")
-        .groupBy("monitor_id")
+        grouped.withMetadata("arrival", timed.schema["arrived_at"].metadata)
+        .groupBy("monitor_group")
         .applyInPandasWithState(
             _judge_closed_minutes,
             "monitor_id STRING, minute BIGINT, avg_speed DOUBLE, previous BIGINT",
-            "open ARRAY<ARRAY<BIGINT>>, is_congested BOOLEAN, last_change BIGINT",
+            "open MAP<STRING, ARRAY<ARRAY<BIGINT>>>, is_congested MAP<STRING, BOOLEAN>,"
+            " last_change MAP<STRING, BIGINT>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -117,20 +129,22 @@ def newest_minutes(messages: DataFrame) -> DataFrame:
     return newest.selectExpr("* EXCEPT (minute)", "timestamp_micros(minute) AS minute_ts")
 
 
-def _judge_closed_minutes(key: tuple, frames: Frames, state: GroupState) -> Frames:
-    still_open, was_congested, last_change = state.getOption or ([], False, None)
-    minutes = _merged(still_open, frames)
+def _judge_closed_minutes(_: tuple, frames: Frames, state: GroupState) -> Frames:
+    known, is_congested, last_change = state.getOption or ({}, {}, {})
     closed_upto = state.getCurrentWatermarkMs() * 1000 - _MINUTE_MICROS
-    changes = []
-    for minute, speed_sum, vehicle_count in minutes:
-        speed = speed_sum / vehicle_count
-        if minute <= closed_upto and (speed < FREE_FROM_CLASS * CLASS_WIDTH) != was_congested:
-            changes.append((*key, minute, speed, last_change))
-            was_congested, last_change = not was_congested, minute
-    still_open = [totals for totals in minutes if totals[0] > closed_upto]
-    state.update((still_open, was_congested, last_change))
+    still_open, changes = {}, []
+    for monitor_id, minutes in _merged(known, frames, "arrival").items():
+        for minute, speed_sum, vehicle_count in minutes:
+            speed, was_congested = speed_sum / vehicle_count, is_congested.get(monitor_id, False)
+            if minute <= closed_upto and (speed < FREE_FROM_CLASS * CLASS_WIDTH) != was_congested:
+                changes.append((monitor_id, minute, speed, last_change.get(monitor_id)))
+                is_congested[monitor_id], last_change[monitor_id] = not was_congested, minute
+        if minutes[-1][0] > closed_upto:
+            still_open[monitor_id] = [totals for totals in minutes if totals[0] > closed_upto]
+    state.update((still_open, is_congested, last_change))
     if still_open:
-        state.setTimeoutTimestamp((still_open[0][0] + _MINUTE_MICROS) // 1000 - 1)
+        first_open = min(minutes[0][0] for minutes in still_open.values())
+        state.setTimeoutTimestamp((first_open + _MINUTE_MICROS) // 1000 - 1)
     if changes:
         yield _frame(changes, "minute", "avg_speed", "previous")
 
@@ -156,21 +170,26 @@ def _find_silences(_: tuple, frames: Frames, state: GroupState, longest: int) ->
 
 
 def _keep_newest(key: tuple, frames: Frames, state: GroupState) -> Frames:
-    known = [list(state.get)] if state.exists else []
-    *_, newest = _merged(known, frames)
-    if [newest] != known:
+    known = {key[0]: [list(state.get)]} if state.exists else {}
+    *_, newest = _merged(known, frames, "minute")[key[0]]
+    if tuple(newest) != state.getOption:
         state.update(tuple(newest))
         yield _frame([(*key, *newest)], "minute", "speed_sum", "vehicle_count")
 
 
-def _merged(known: Iterable[list[int]], frames: Frames) -> list[list[int]]:
-    """`[minute, speed_sum, vehicle_count]` of each minute with vehicles, oldest first."""
-    sums, counts = Counter(), Counter()
-    new = _values(frames, "minute", "speed_sum", "vehicle_count")
-    for minute, speed_sum, vehicle_count in [*known, *new]:
-        sums[minute] += speed_sum
-        counts[minute] += vehicle_count
-    return [[minute, sums[minute], counts[minute]] for minute in sorted(counts) if counts[minute]]
+def _merged(known: Minutes, frames: Frames, time: str) -> Minutes:
+    """The `known` minutes, with the rows that have vehicles added to the minute of their `time`."""
+    monitors = defaultdict(dict)
+    for monitor_id, minutes in known.items():
+        monitors[monitor_id] = {totals[0]: totals for totals in minutes}
+    new = _values(frames, "monitor_id", time, "speed_sum", "vehicle_count")
+    for monitor_id, micros, speed_sum, vehicle_count in new:
+        if vehicle_count:
+            minute = micros - micros % _MINUTE_MICROS
+            totals = monitors[monitor_id].setdefault(minute, [minute, 0, 0])
+            totals[1] += speed_sum
+            totals[2] += vehicle_count
+    return {monitor_id: sorted(minutes.values()) for monitor_id, minutes in monitors.items()}
 
 
 def _spans(frames: Frames, longest: int) -> dict[str, list[list[int]]]:

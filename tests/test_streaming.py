@@ -394,3 +394,25 @@ def test_a_sighting_from_the_past_is_warned_of_once_the_clock_moves(spark, feed,
     send(spark, feed, (None, None, 601))
     wait_for(monitoring.silent_monitors(feed.read_messages(spark), silences, run))
     assert rows(silences.log().drop("write_id")) == [("straggler", minute(0), None)]
+
+
+def test_monitors_that_share_state_keep_their_own_verdicts(spark, feed, output, run):
+    slow, fast = MANY_MONITORS[::2], MANY_MONITORS[1::2]
+    bad = [(None, 90, 1), (slow[0], None, 2), (slow[1], "fast", 3)]
+    send(spark, feed, *bad, *[(id_, 10, 5) for id_ in slow * 2], *[(id_, -5, 5) for id_ in fast])
+    send(spark, feed)
+    send(spark, feed, *[(id_, 40, 59) for id_ in slow], *[(id_, 65, 59) for id_ in fast])
+    send(spark, feed, (None, None, 70), *[(id_, 20, 185) for id_ in slow[:100]])
+    alerts = monitoring.alerts_table(spark, output)
+    query = monitoring.congestion_alerts(feed.read_messages(spark), alerts, run)
+    wait_for(query)
+    written = [(id_, minute(0), "congested", 20.0, None) for id_ in slow]
+    assert_same(alerts.log().drop("write_id"), written)
+
+    send(spark, feed, *[(id_, 40, 190) for id_ in slow[:50]], (fast[0], 29, 200), (None, 5, 250))
+    with settings(spark, {PARTITIONS_SETTING: 5}):
+        wait_for(monitoring.congestion_alerts(feed.read_messages(spark), alerts, run))
+    written += [(id_, minute(3), "free", 30.0, minute(0)) for id_ in slow[:50]]
+    written += [(fast[0], minute(3), "congested", 29.0, None)]
+    assert_same(alerts.log().drop("write_id"), written)
+    assert n_state_keys(query) < len(MANY_MONITORS) / 10
