ingest_event_minutes: stop caching messages that were counted

Symptom: ingest_event_minutes cached every raw message of a batch and read that cache four times, only to find the few that it sets aside.
Evidence: On 2.2 million messages the cache held 265 MB, and the stage that filled it took 17 of 27 JVM CPU seconds.
Fix: Drop sound messages that are not behind the batch's watermark before caching, since they are certain to have been counted. The other windowed ingest jobs share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 678 -> 737 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 1.76 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1865 -> 1802 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 49.33 -> 10.70 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 656 -> 546 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 1.76 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -3,7 +3,7 @@
 import secrets
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -54,6 +54,13 @@ def input_size(rows: DataFrame) -> int:
     return sum(size(rows.sparkSession, path) for paths in asked for path in paths)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

@@ -1,5 +1,6 @@
 """Starting, pacing and ending stream jobs."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -26,7 +27,8 @@ class Run:
     """How a stream job runs: where it resumes from, and its batch interval.
 
     With `trigger=None` it takes in what the source holds and then stops. A job that has its own
-    use for rows behind its watermark sets `any_order`, so that they are no error.
+    use for rows behind its watermark sets `any_order`, so that they are no error. Its batches then
+    have the column `watermark`, in microseconds.
     """
 
     checkpoint: str
@@ -62,7 +64,9 @@ class Run:
         spark = stream.sparkSession
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE), _ADAPTIVE_CACHE: True}
 
-        def run_batch(batch: DataFrame, _: int) -> None:
+        def run_batch(batch: DataFrame, number: int) -> None:
+            if self.any_order:
+                batch = batch.selectExpr("*", f"{self._watermark(spark, number)}L AS watermark")
             # Spark turns adaptive execution off for a stateful query, but what `handle` does is
             # ordinary batch work that needs it, to split hot keys and to avoid tiny files.
             with settings(batch.sparkSession, adaptive):
@@ -86,6 +90,11 @@ class Run:
         wait_for(backlog)
         return backlog if self.trigger is None else start(self)
 
+    def _watermark(self, spark: SparkSession, batch_number: int) -> int:
+        """Spark logs a batch's watermark with its offsets, but reports it only after the batch."""
+        lines = files.read_text(spark, f"{self.checkpoint}/offsets/{batch_number}").splitlines()
+        return json.loads(lines[1])["batchWatermarkMs"] * 1000
+
 
 def unless_empty(batch: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
     """Compute a batch once and, if it has rows, pass it on with its write id.

@@ -49,7 +49,9 @@ def count_or_set_aside(
     totals = stream_minute_stats(readings.where("reason IS NULL"), wait_seconds)
     passing = readings.selectExpr("unix_micros(ts) AS micros", "reason", "origin")
 
-    def deliver(batch: DataFrame) -> None:
+    def deliver(rows: DataFrame) -> None:
+        # A sound reading that is not behind the watermark has been counted, so it is not cached.
+        batch = rows.where("origin IS NULL OR reason IS NOT NULL OR micros < watermark")
         with cached(batch):
             first_open, earliest, n_refused = batch.selectExpr(
                 f"coalesce(unix_micros(min(minute_ts)), {2**63 - 1}L)",

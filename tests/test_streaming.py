@@ -4,6 +4,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from roadcast.sources.hash_store import TableHashStore
 from roadcast.sources.minute_store import MinuteStore
 from roadcast.sources.model_store import ModelRegistry, ModelTable
 from roadcast.sources.tables import new_write_id
-from roadcast.streaming import forecasts, ingest, monitor_state, monitoring
+from roadcast.streaming import forecasts, ingest, monitor_state, monitoring, windows
 from roadcast.streaming.heartbeats import Heartbeats, follow_feed
 from roadcast.streaming.publish import publish_stream
 from roadcast.streaming.runner import Run, wait_for
@@ -279,6 +280,48 @@ def test_ingest_sets_aside_what_comes_after_its_minute_and_keeps_only_totals_in_
     assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) <= 3
 
 
+def test_ingest_caches_only_the_messages_that_it_may_have_to_set_aside(
+    spark, feed, output, quarantine, run, monkeypatch
+):
+    store, off_time = MinuteStore(spark, output), ingest.set_aside_table(spark, f"{output}-side")
+    cached, held = windows.cached, []
+
+    @contextmanager
+    def watched(batch):
+        with cached(batch):
+            yield batch
+            held.extend(rows(batch.where("origin IS NOT NULL").select("origin.message_id")))
+
+    def restart_with(*messages):
+        feed.writer(frame(spark, schemas.MESSAGES, messages).coalesce(1)).save()
+        stream = feed.read_messages(spark)
+        wait_for(ingest.ingest_event_minutes(stream, store, quarantine, off_time, run))
+
+    monkeypatch.setattr(windows, "cached", watched)
+    # Made-up messages: repeated, untimed, broken, late, ahead, and at last some out of order.
+    sound = '{"monitor_id":"0001","speed":"050"}'
+    restart_with(
+        *[(1, sound, minute(30), minute(30)), (2, None, None, minute(30))] * 2,
+        (3, sound, None, minute(30.5)),
+        (4, "", minute(30), minute(30.5)),
+        (5, sound, minute(20), minute(30.5)),
+        (6, sound, minute(90), minute(30.5)),
+    )
+    restart_with()
+    restart_with(
+        (7, sound, minute(27.99), minute(28)),
+        (8, sound, minute(28), minute(28)),
+        (9, sound, minute(30), minute(31)),
+    )
+    totals = [("0001", minute(28), 50, 1), ("0001", minute(30), 200, 4)]
+    assert_same(store.read().drop("write_id"), totals)
+    columns = "message_id", "reason", "n_copies"
+    refused = [(2, "malformed", 2), (4, "malformed", 1), (7, "out_of_order", 1)]
+    assert rows(quarantine.read().select(*columns)) == refused
+    assert rows(off_time.read().select(*columns)) == [(5, "late", 1), (6, "ahead", 1)]
+    assert sorted(held) == [(2,), (2,), (4,), (5,), (6,), (7,), (8,)]
+
+
 def test_a_live_view_stops_as_soon_as_its_feed_is_out_of_order(spark, feed, tmp_path, output):
     for seconds in (1800, 1860, 0):
         send(spark, feed, ("1", 5, seconds))
